@@ -108,7 +108,7 @@ WITH RECURSIVE
 valid AS MATERIALIZED ({valid_records}),
 firsts AS MATERIALIZED (
     SELECT * FROM valid ANTI JOIN wastewater_samples USING ({KEY})
-    QUALIFY row_number() OVER (PARTITION BY load_no, {KEY} ORDER BY position) = 1),
+    QUALIFY position = min(position) OVER (PARTITION BY load_no, {KEY})),
 suspects AS MATERIALIZED (
     SELECT load_no, list(rescuers) AS rescuers, row_number() OVER (ORDER BY load_no) AS turn
     FROM (SELECT load_no, coalesce(list(load_no) FILTER (NOT isnan({VALUE})) OVER earlier, []) AS rescuers
@@ -124,7 +124,7 @@ verdicts AS (
 failed AS (SELECT DISTINCT unnest(failures) AS load_no FROM verdicts),
 added AS MATERIALIZED (
     SELECT * FROM firsts ANTI JOIN failed USING (load_no)
-    QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY load_no) = 1),
+    QUALIFY load_no = min(load_no) OVER (PARTITION BY {KEY})),
 history AS (SELECT {SAMPLE_COLUMNS} FROM wastewater_samples UNION ALL SELECT {SAMPLE_COLUMNS} FROM added)"""
 
 

@@ -52,6 +52,9 @@ class History:
             raise ValueError(f"The history at {path} exists already and doesn't continue {base}.")
         return history
 
+    def exists(self) -> bool:
+        return bool(self._folder.batch_ids())
+
     def stage(self) -> StagedBatch:
         """Begin the next batch."""
         return self._folder.stage()

@@ -10,8 +10,8 @@ from samplewatch.session import apply_defaults
 def read_parquet(spark: SparkSession, table_schema: StructType, *paths: str, **options: str) -> DataFrame:
     """Read Parquet with a fixed schema. No paths give a table that the planner knows is empty."""
     apply_defaults(spark)
-    rows = spark.read.schema(table_schema).options(**options).parquet(*paths)
-    return rows if paths else rows.limit(0)
+    reader = spark.read.schema(table_schema)
+    return reader.options(**options).parquet(*paths) if paths else reader.parquet().limit(0)
 
 
 def samples_path(data_dir: str) -> str:

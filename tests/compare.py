@@ -11,6 +11,7 @@ TABLES = ("wastewater_samples", "feed_records", "csv_downloads", "watchlists", "
 
 # Sums, logarithms and fits, whose last digits depend on the order of evaluation. All else is exact.
 COMPUTED_COLUMNS = {
+    "actual_log",
     "correlation",
     "excess_ratio",
     "expected_value",
@@ -18,6 +19,7 @@ COMPUTED_COLUMNS = {
     "flubv",
     "level_index",
     "mean_value",
+    "naive_log",
     "ratio",
     "rolling_mean",
     "rsv",

@@ -1,10 +1,14 @@
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from samplewatch.session import build_session
+from samplewatch.session import build_session, temporary_defaults
+from samplewatch.sources.history import History
+from samplewatch.sources.outbox import Outbox
+from tests import awkward
 
 
 @pytest.fixture(scope="session")
@@ -34,3 +38,28 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def data_dir(data_root: str) -> str:
     return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    awkward.write_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture
+def history(spark: SparkSession, tmp_path: Path) -> History:
+    return History.open(spark, str(tmp_path / "history"))
+
+
+@pytest.fixture
+def outbox(spark: SparkSession, tmp_path: Path) -> Outbox:
+    return Outbox(spark, str(tmp_path / "outbox"))
+
+
+@pytest.fixture
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Plan as for tables too large to broadcast or to merge into one partition."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with temporary_defaults(spark, settings):
+        yield
