@@ -1,22 +1,18 @@
-"""Geometry on arrays of doubles with a known, small length. Spelled out per axis, so it compiles."""
-
-from collections.abc import Iterable
+"""Geometry on arrays of doubles."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def distance(one: str, other: str, axes: int) -> Column:
-    """The Euclidean distance between two array columns."""
-    return _length(f"{one}[{axis}] - {other}[{axis}]" for axis in range(axes))
+def distance(one: Column, other: Column) -> Column:
+    """The Euclidean distance between two points."""
+    return _length(F.zip_with(one, other, lambda x, y: x - y))
 
 
-def distance_to_box(point: str, low: str, high: str, axes: int) -> Column:
+def distance_to_box(point: Column, low: Column, high: Column) -> Column:
     """The distance from a point to the nearest point of the box with corners ``low`` and ``high``."""
-    return _length(
-        f"greatest({low}[{axis}] - {point}[{axis}], {point}[{axis}] - {high}[{axis}], 0D)" for axis in range(axes)
-    )
+    return _length(F.transform(point, lambda x, axis: F.greatest(low[axis] - x, x - high[axis], F.lit(0.0))))
 
 
-def _length(components: Iterable[str]) -> Column:
-    return F.sqrt(F.expr(" + ".join(f"({component}) * ({component})" for component in components)))
+def _length(vector: Column) -> Column:
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x))

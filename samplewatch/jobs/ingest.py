@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from samplewatch.operators import constraints, decode, load
+from samplewatch.operators.skew import join_lookup
 from samplewatch.schema import DATE, KEY, LOAD, LOAD_COUNTERS, LOAD_ID, POLL, RECORD_ID, REJECTS, SAMPLE_COLUMNS, VALUE
 from samplewatch.sources.batches import BatchFolder, StagedBatch
 from samplewatch.sources.csv_text import BAD_HEADER, NO_BODY
@@ -42,23 +43,24 @@ def stage_loads(history: History, decoded: DataFrame, again: bool = False) -> St
     batch = history.stage()
     finished = history.loads().select(*LOAD)
     records, seen = materialize_measured(
-        decoded if again else decoded.join(finished, list(LOAD), "left_anti"),
+        decoded if again else join_lookup(decoded, finished, LOAD, "left_anti"),
         count=F.count("*"),
+        valid=F.count_if(decode.is_valid()),
         nans=F.count_if(F.isnan(VALUE)),
-        first_date=F.min(DATE),
-        last_date=F.max(DATE),
+        **{name: F.array(F.min(name), F.max(name)) for name in (DATE, *load.ARRIVAL)},
     )
     if not seen["count"]:
         return None
 
+    dates, *bounds = [seen[name] for name in (DATE, *load.ARRIVAL)] if seen["valid"] else [None]
     # The date is part of the key, so the history's other dates can't matter.
-    stored = history.samples(dated=seen["first_date"] and (seen["first_date"], seen["last_date"])).select(*KEY)
+    stored = history.samples(dated=dates).select(*KEY)
     samples = decode.valid(records)
     failed = load.failed_loads(samples, stored) if seen["nans"] else finished.limit(0)
 
-    new = load.new_samples(samples.join(failed, list(LOAD), "left_anti"), stored)
+    new = load.new_samples(join_lookup(samples, failed, LOAD, "left_anti"), stored, bounds)
     inserted = stage_samples(batch, new.select(*SAMPLE_COLUMNS, LOAD_ID))
-    batch.write(REJECTS_PART, decode.rejects(records).join(finished, list(LOAD), "left_anti"))
+    batch.write(REJECTS_PART, join_lookup(decode.rejects(records), finished, LOAD, "left_anti"))
     _stage_log(batch, load.load_log(records, inserted, load.rolled_back_keys(samples, failed, stored, inserted)))
     return batch
 

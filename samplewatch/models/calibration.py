@@ -1,9 +1,15 @@
 """Separate each site's own scale from its county's weekly course."""
 
+import math
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samplewatch.functions.times import week_of
+from samplewatch.operators import skew
 from samplewatch.operators.extracts import detected
 from samplewatch.schema import DATE, SERIES, SITE_SERIES, VALUE
 from samplewatch.sources.scratch import materialize
@@ -13,26 +19,62 @@ def site_factors(samples: DataFrame, sweeps: int = 10) -> DataFrame:
     """Fit log10(concentration) = site effect + week effect in each series, by alternating means.
 
     Dividing by ``site_factor`` makes the sites of a county comparable, even if they sampled at
-    different times. Both effects are tables and each half of a sweep is a join and a pre-aggregated
-    mean, so a county never has to fit in one task.
+    different times. A series that fits in a task goes through all sweeps there, after one shuffle.
+    A larger one stays spread over the cluster, and each of its sweeps is one pass.
     """
-    site, week = list(SITE_SERIES), [*SERIES, "week"]
-    cells = materialize(
-        detected(samples)
-        .repartition(*site)
-        .groupBy(*site, week_of(DATE).alias("week"))
-        .agg(F.count("*").alias("samples"), F.sum(F.log10(VALUE)).alias("log_sum"))
-    )
-    with_week_effects = cells.withColumn("effect", F.lit(0.0))
-    for _ in range(sweeps - 1):
-        site_effects = with_week_effects.groupBy(*site).agg(_remaining_mean().alias("effect"))
-        week_effects = cells.join(site_effects, site).groupBy(*week).agg(_remaining_mean().alias("effect"))
-        with_week_effects = cells.join(materialize(week_effects), week)
-    return with_week_effects.groupBy(*site).agg(
-        F.sum("samples").alias("samples"), F.pow(10.0, _remaining_mean()).alias("site_factor")
-    )
+    logs = detected(samples).select(*SITE_SERIES, week_of(DATE).alias("week"), F.log10(VALUE).alias("log"))
+    small, large = skew.split_by_size(logs, SERIES)
+    buckets = max(math.ceil(samples.count() / skew.ROWS_PER_TASK), 4 * samples.sparkSession.sparkContext.defaultParallelism)
+    effects = _fit_within_tasks(small, sweeps, buckets)
+    if large is not None:
+        effects = effects.unionByName(_fit_across_tasks(large, sweeps))
+    return effects.select(*SITE_SERIES, "samples", F.pow(10.0, "effect").alias("site_factor"))
+
+
+def _fit_within_tasks(logs: DataFrame, sweeps: int, buckets: int) -> DataFrame:
+    """Series share no site and no week, so a whole bucket of them can be fitted as if it were one."""
+
+    def fit_bucket(rows: pa.Table) -> pa.Table:
+        site, week, log = _group_numbers(rows, SITE_SERIES), _group_numbers(rows, (*SERIES, "week")), rows["log"].to_numpy()
+        site_samples, week_samples = np.bincount(site), np.bincount(week)
+        week_effect = np.zeros(len(week_samples))
+        for _ in range(sweeps):
+            site_effect = np.bincount(site, log - week_effect[week]) / site_samples
+            week_effect = np.bincount(week, log - site_effect[site]) / week_samples
+        names = rows.select(SITE_SERIES).take(np.unique(site, return_index=True)[1])
+        return names.append_column("samples", [site_samples]).append_column("effect", [site_effect])
+
+    result = ", ".join((*(f"{name} string" for name in SITE_SERIES), "samples long", "effect double"))
+    bucketed = logs.withColumn("bucket", F.pmod(F.xxhash64(*SERIES), F.lit(buckets)))
+    return bucketed.groupBy("bucket").applyInArrow(fit_bucket, result)
 
 
-def _remaining_mean() -> Column:
-    """The mean over a group's samples of the logarithm less the other kind of effect."""
-    return F.sum(F.col("log_sum") - F.col("samples") * F.col("effect")) / F.sum("samples")
+def _group_numbers(rows: pa.Table, key: Sequence[str]) -> np.ndarray:
+    """Number the distinct values of ``key`` from 0, and return each row's number."""
+    numbers = np.zeros(len(rows), dtype=np.int64)
+    for name in key:
+        codes = rows[name].combine_chunks().dictionary_encode().indices.to_numpy()
+        numbers = np.unique(numbers * len(rows) + codes, return_inverse=True)[1]
+    return numbers
+
+
+def _fit_across_tasks(logs: DataFrame, sweeps: int) -> DataFrame:
+    """With one row per site series and one map of week effects per series, only weekly sums are shuffled."""
+    sites = materialize(logs.groupBy(*SITE_SERIES).agg(F.collect_list(F.struct("week", "log")).alias("logs")))
+
+    def add_remainder(total: Column, sample: Column) -> Column:
+        return total + sample.log - F.coalesce(F.try_element_at("week_effects", sample.week), F.lit(0.0))
+
+    site_effect = (F.aggregate("logs", F.lit(0.0), add_remainder) / F.size("logs")).alias("effect")
+    fitted = sites.withColumn("week_effects", F.lit(None).cast("map<date, double>"))
+    for _ in range(sweeps - 1):
+        week_effects = (
+            fitted.select(*SERIES, "logs", site_effect)
+            .select(*SERIES, "effect", F.inline("logs"))
+            .groupBy(*SERIES, "week")
+            .agg(F.avg(F.col("log") - F.col("effect")).alias("effect"))
+            .groupBy(*SERIES)
+            .agg(F.map_from_entries(F.collect_list(F.struct("week", "effect"))).alias("week_effects"))
+        )
+        fitted = skew.join_lookup(sites, materialize(week_effects), SERIES)
+    return fitted.select(*SITE_SERIES, F.size("logs").cast("long").alias("samples"), site_effect)

@@ -45,4 +45,5 @@ def _with_distance(assigned: DataFrame, axes: int) -> DataFrame:
     centre = F.array(*(F.avg(F.col("vector")[axis]) for axis in range(axes)))
     # One row per cluster.
     centres = F.broadcast(assigned.groupBy("cluster").agg(centre.alias("centre")))
-    return assigned.join(centres, "cluster").withColumn("distance", distance("vector", "centre", axes)).drop("centre")
+    from_centre = distance(F.col("vector"), F.col("centre"))
+    return assigned.join(centres, "cluster").withColumn("distance", from_centre).drop("centre")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from samplewatch.functions.numbers import clamp, is_measured, sorted_median
 from samplewatch.functions.times import week_of
 from samplewatch.operators.extracts import measured
+from samplewatch.operators.skew import join_lookup
 from samplewatch.operators.trends import by_date
 from samplewatch.schema import DATE, KEY, SERIES, SITE_NAME, SITE_SERIES, VALUE
 from samplewatch.sources.scratch import materialize
@@ -98,6 +99,6 @@ def _with_peers(samples: DataFrame) -> DataFrame:
     own_site = Window.partitionBy(*county_week, SITE_NAME)
     peer_total = F.col("total") - F.coalesce(F.sum(bounded).over(own_site), F.lit(0.0))
     peer_samples = F.col("count") - F.count(bounded).over(own_site)
-    return samples.join(materialize(totals), county_week).withColumns(
+    return join_lookup(samples, materialize(totals), county_week).withColumns(
         {"peer_samples": peer_samples, "peer_deviation": F.try_divide(peer_total, peer_samples)}
     )

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from samplewatch.functions.numbers import clamp
 from samplewatch.operators.extracts import as_of_date, detected, measured, up_to_date
+from samplewatch.operators.skew import join_lookup
 from samplewatch.operators.trends import by_date
 from samplewatch.schema import DATE, KEY, PATHOGEN, VALUE
 from samplewatch.sources.scratch import materialize, materialize_measured
 
 FORECAST_LAGS = 8
 DETECTION_LAGS = 3
+RECENT_RATE_SAMPLES = 8
 # Steps of more than this many powers of ten are mostly unit errors, and count as this much.
 LARGEST_STEP = 0.75
 # With fewer training rows than this, no model is fitted and a simple rule stands in.
@@ -59,20 +61,17 @@ def forecast_newest(samples: DataFrame) -> DataFrame:
 def predict_detection(samples: DataFrame, test_days: int = 84) -> DataFrame:
     """Hold out the samples of the last days, and estimate for each the chance that it is above zero.
 
-    The model is a logistic regression on the series' recent detections, on how far those lay above
-    the least that it has ever detected, and on the pathogen's detection rate at that time of year.
+    The model is a logistic regression on the series' recent detections, on how strong those were
+    for the series, and on the pathogen's detection rate at that time of year.
     """
     label, log = F.col("label"), F.col("log")
-
-    def before(count: int) -> Window:
-        return by_date().rowsBetween(-count, -1)
-
+    just_before = by_date().rowsBetween(-RECENT_RATE_SAMPLES, -1)
     ever_before = by_date().rowsBetween(Window.unboundedPreceding, -1)
-    past = {"recent_rate": F.avg(label).over(before(8)), "long_run_rate": F.avg(label).over(ever_before)}
+    past = {"recent_rate": F.avg(label).over(just_before), "long_run_rate": F.avg(label).over(ever_before)}
     for back in range(1, DETECTION_LAGS + 1):
-        headroom = F.lag(log, back).over(by_date()) - F.avg(log).over(ever_before)
+        strength = F.lag(log, back).over(by_date()) - F.avg(log).over(ever_before)
         past[f"detected_{back}"] = F.lag(label, back).over(by_date())
-        past[f"headroom_{back}"] = F.coalesce(clamp(headroom, -2, 2), F.lit(0.0))
+        past[f"strength_{back}"] = F.coalesce(clamp(strength, -2, 2), F.lit(0.0))
     held_out = F.col("held_out")
     rows, counted = materialize_measured(
         measured(up_to_date(samples))
@@ -102,7 +101,7 @@ def _with_season(rows: DataFrame, neutral: float) -> DataFrame:
     rows = rows.withColumn("fortnight", F.least(F.floor(F.dayofyear(DATE) / 14), F.lit(25)))
     mean = (F.sum("label") + neutral * SEASON_PRIOR_SAMPLES) / (F.count("*") + SEASON_PRIOR_SAMPLES)
     seasons = rows.where(~F.col("held_out")).groupBy(PATHOGEN, "fortnight").agg(F.round(mean, 10).alias("season"))
-    return rows.join(materialize(seasons), [PATHOGEN, "fortnight"], "left").fillna(neutral, "season")
+    return join_lookup(rows, materialize(seasons), [PATHOGEN, "fortnight"], "left").fillna(neutral, "season")
 
 
 def _training_set(rows: DataFrame, features: Sequence[Column]) -> DataFrame:

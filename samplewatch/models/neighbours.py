@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from samplewatch.functions.vectors import distance_to_box
+from samplewatch.operators.skew import join_lookup
 from samplewatch.sources.scratch import materialize, materialize_measured
 
 CELL_SIZE = 512
@@ -23,6 +24,7 @@ _QUERIES_AT_ONCE = 256
 
 def nearest_neighbours(items: DataFrame, k: int, axes: int, cell_size: int = CELL_SIZE) -> DataFrame:
     """For each item (``name``, ``vector``) the ``k`` nearest others: ``position``, ``peer``, ``distance``."""
+    items = materialize(items)
     # However many items share a vector, only the first k + 1 by name can be anyone's neighbours.
     by_name = Window.partitionBy("vector").orderBy("name")
     points = materialize(
@@ -33,7 +35,7 @@ def nearest_neighbours(items: DataFrame, k: int, axes: int, cell_size: int = CEL
         .withColumn("id", F.monotonically_increasing_id())
     )
     nearest = F.slice(F.sort_array(F.collect_list(F.struct("distance", "peer"))), 1, k + 1)
-    shortlists = (
+    shortlists = materialize(
         _nearest_points(points.select("id", "vector"), k + 1, axes, cell_size)
         .join(points.select(F.col("id").alias("peer_id"), F.explode("names").alias("peer")), "peer_id")
         .groupBy("id")
@@ -42,7 +44,7 @@ def nearest_neighbours(items: DataFrame, k: int, axes: int, cell_size: int = CEL
     )
     others = F.slice(F.filter("nearest", lambda candidate: candidate.peer != F.col("name")), 1, k)
     return (
-        items.join(shortlists, "vector")
+        join_lookup(items, shortlists, ["vector"])
         .select("name", F.posexplode(others))
         .select("name", (F.col("pos") + 1).alias("position"), "col.peer", "col.distance")
     )
@@ -61,9 +63,8 @@ def _nearest_points(points: DataFrame, count: int, axes: int, cell_size: int) ->
     for cells in levels[1:]:
         children = cells.select(F.left("cell", F.length("cell") - 1).alias("parent"), "cell", "low", "high")
         visitors = (
-            visitors.withColumnRenamed("cell", "parent")
-            .join(children, "parent")
-            .where(distance_to_box("vector", "low", "high", axes) <= F.col("radius"))
+            join_lookup(visitors.withColumnRenamed("cell", "parent"), children, ["parent"])
+            .where(distance_to_box(F.col("vector"), F.col("low"), F.col("high")) <= F.col("radius"))
             .select(*visitors.columns)
         )
     away = _search(visitors.where(F.col("cell") != F.col("home")), points, count)
@@ -104,7 +105,7 @@ def _divide(points: DataFrame, axes: int, cell_size: int) -> tuple[DataFrame, li
         levels.append(cells)
         if not measured["oversized"]:
             return points, levels
-        points = materialize(points.join(cells, "cell").select("id", "vector", child.alias("cell")))
+        points = materialize(join_lookup(points, cells, ["cell"]).select("id", "vector", child.alias("cell")))
 
 
 def _search(queries: DataFrame, points: DataFrame, count: int) -> DataFrame:

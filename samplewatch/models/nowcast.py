@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from samplewatch.functions.numbers import clamp
 from samplewatch.functions.times import utc_date
 from samplewatch.operators.extracts import as_of_date, measured, up_to_date
+from samplewatch.operators.skew import join_lookup
 from samplewatch.schema import DATE, PATHOGEN, POLL, SERIES, SITE_SERIES, VALUE
 from samplewatch.sources.scratch import materialize
 
@@ -35,7 +36,7 @@ def county_nowcast(samples: DataFrame, confidence: float = 0.9) -> DataFrame:
     known, truth = F.col("known"), F.col("truth")
     estimate = known + F.col("drift") + F.col("reversion") * (F.col("recent") - known)
     counties = materialize(
-        sites.join(materialize(_corrections(sites)), [PATHOGEN, "age_weeks"], "left")
+        join_lookup(sites, materialize(_corrections(sites)), [PATHOGEN, "age_weeks"], "left")
         .fillna({"drift": 0.0, "reversion": 0.0, "expected_pending": 0.0, "variance": PRIOR_VARIANCE})
         .groupBy(*SERIES, "days_ago", "day")
         .agg(

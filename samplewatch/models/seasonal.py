@@ -21,6 +21,7 @@ def seasonal_baseline(samples: DataFrame, min_samples: int = 20, min_months: int
     is_latest = F.col("is_latest")
     terms = {"sin": F.sin(year_angle(DATE)), "cos": F.cos(year_angle(DATE)), "log": F.log10(VALUE)}
     products = [("sin", "sin"), ("cos", "cos"), ("sin", "cos"), ("sin", "log"), ("cos", "log")]
+    month_bit = F.pow(2, F.month(DATE)).cast("int")
     moments = (
         detected(up_to_date(samples))
         .withColumn("is_latest", F.isnull(F.lead(DATE).over(by_date())))
@@ -28,7 +29,7 @@ def seasonal_baseline(samples: DataFrame, min_samples: int = 20, min_months: int
         .groupBy(*SITE_SERIES)
         .agg(
             F.count("log").alias("training_samples"),
-            F.size(F.collect_set(F.when(~is_latest, F.month(DATE)))).alias("months"),
+            F.bit_count(F.bit_or(F.when(~is_latest, month_bit))).alias("months"),
             F.max(DATE).alias("latest_date"),
             F.max_by(VALUE, DATE).alias("latest_value"),
             *(F.avg(name).alias(name) for name in terms),

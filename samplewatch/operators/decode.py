@@ -5,6 +5,7 @@ import time
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from samplewatch.functions.evaluation import computed_once
 from samplewatch.functions.parsing import parse_date, parse_number, parse_wall_clock
 from samplewatch.functions.times import clock_status, localize, utc_offset
 from samplewatch.schema import (
@@ -50,10 +51,9 @@ def decode(records: DataFrame, zone: str = PUBLISHER_ZONE) -> DataFrame:
     reason = F.coalesce(*(F.when(F.isnull(name), why) for name, why in zip(checked, FIELD_REASONS)))
     if "well_formed" in records.columns:
         reason = F.when(F.col("well_formed"), reason).otherwise(WRONG_FIELD_COUNT)
-    outcome = F.struct(DATE, VALUE, UPDATED, utc_offset(wall_clock, instant).alias(OFFSET), reason.alias(REASON))
-    # Filters can't be pushed below a generator. Without it, each would parse the text once more.
+    outcome = computed_once(DATE, VALUE, UPDATED, utc_offset(wall_clock, instant).alias(OFFSET), reason.alias(REASON))
     others = (name for name in typed.columns if name not in checked)
-    return typed.select(*others, F.inline(F.array(outcome))).select(
+    return typed.select(*others, outcome).select(
         *records.columns, OFFSET, REASON, F.when(F.isnotnull(REASON), F.col("text")).alias("text")
     )
 

@@ -5,18 +5,15 @@ from pyspark.sql import functions as F
 
 from samplewatch.functions.numbers import is_detected, is_measured
 from samplewatch.functions.times import SECONDS_PER_DAY, add_days, utc_date
+from samplewatch.operators.skew import join_lookup
 from samplewatch.schema import DATE, KEY, OFFSET, POLL, UPDATED, VALUE
 
 RECENT_DAYS = 14
 
 
 def look_up(requests: DataFrame, samples: DataFrame) -> DataFrame:
-    """Answer each request with the stored sample of its key, if any. A retried request counts once.
-
-    Both sides reach the join through a plain shuffle, so adaptive execution splits a key that is
-    asked for very often.
-    """
-    answers = requests.distinct().join(samples, list(KEY), "left")
+    """Answer each request with the stored sample of its key, if any. A retried request counts once."""
+    answers = join_lookup(requests.distinct(), samples, KEY, "left")
     return answers.select("lookup_id", F.isnotnull(POLL).alias("found"), VALUE, UPDATED, OFFSET, POLL)
 
 

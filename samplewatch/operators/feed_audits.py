@@ -7,6 +7,7 @@ from samplewatch.operators import decode
 from samplewatch.operators.ranking import number_rows
 from samplewatch.schema import HEADERS, POLL, UPDATED
 from samplewatch.sources.csv_text import header_names
+from samplewatch.sources.scratch import materialize
 
 
 def audit_update_times(records: DataFrame) -> DataFrame:
@@ -43,8 +44,8 @@ def audit_downloads(downloads: DataFrame) -> DataFrame:
     Bodies and headers are compared by their SHA-256, so that no body is shuffled.
     """
     body, header = F.col("body"), F.col("header")
-    required = F.array(*map(F.lit, HEADERS.values()))
-    fetched = (
+    required = F.lit(list(HEADERS.values()))
+    fetched = materialize(
         downloads.where(body.isNotNull())
         .withColumn("header", header_names(body))
         .select(

@@ -9,6 +9,7 @@ from samplewatch.functions.numbers import is_finite
 from samplewatch.functions.times import month_of, utc_date
 from samplewatch.operators.extracts import as_of_date, detected, up_to_date
 from samplewatch.schema import COUNTY, DATE, GENE, KEY, PATHOGEN, POLL, SITE, SITE_SERIES, VALUE
+from samplewatch.sources.scratch import materialize
 
 
 def late_samples(samples: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def silent_sites(samples: DataFrame, quiet_days: int = 21, min_sampling_days: in
 def name_variants(samples: DataFrame) -> DataFrame:
     """The spellings of a name that differ only in ASCII case or padding, each with the most common one."""
     folded = F.translate(F.trim("spelling"), string.ascii_uppercase, string.ascii_lowercase)
-    spellings = (
+    spellings = materialize(
         samples.groupBy(*SITE_SERIES)
         .count()
         .unpivot("count", list(SITE_SERIES), "field", "spelling")

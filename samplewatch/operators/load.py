@@ -5,18 +5,23 @@ record of a key that isn't stored yet is new, and every later one is skipped. A
 record is NaN fails and stores nothing.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samplewatch.operators.decode import is_valid
+from samplewatch.operators.skew import join_lookup
 from samplewatch.schema import KEY, LOAD, LOAD_LOG, OFFSET, POLL, REASON, RECORD_ID, UPDATED, VALUE
-from samplewatch.sources.scratch import materialize, materialize_counted
+from samplewatch.sources.scratch import materialize, materialize_measured
 
 LOADED = "loaded"
 FAILED = "failed"
 
+# The order in which records apply.
+ARRIVAL = (*LOAD, RECORD_ID)
+
 _READING = (VALUE, UPDATED, OFFSET)
 
 
@@ -31,52 +36,49 @@ def first_per_load(samples: DataFrame, load: Sequence[str] = (POLL,)) -> DataFra
     )
 
 
-def new_samples(samples: DataFrame, stored: DataFrame) -> DataFrame:
+def new_samples(samples: DataFrame, stored: DataFrame, bounds: Sequence[tuple[int, int]] = ()) -> DataFrame:
     """The first record, in load and file order, of every key that ``stored`` lacks.
 
     Repeats collapse before the shuffle, and the anti join reuses that shuffle's partitioning.
+    Passing the least and greatest value of each ``ARRIVAL`` column as ``bounds`` makes it faster.
     """
-    first = F.min(F.struct(*LOAD, RECORD_ID, *_READING))
-    firsts = samples.groupBy(*KEY).agg(first.alias("first")).select(*KEY, "first.*")
-    return firsts.join(stored, list(KEY), "left_anti")
+    firsts = (F.min_by(name, "turn").alias(name) for name in (*ARRIVAL, *_READING))
+    return samples.withColumn("turn", _turn(bounds)).groupBy(*KEY).agg(*firsts).join(stored, list(KEY), "left_anti")
 
 
 def failed_loads(samples: DataFrame, stored: DataFrame) -> DataFrame:
     """The loads in which a new record is NaN.
 
-    Whether a record is new depends on which earlier loads failed. So this starts from no failures
-    and adds those that follow from the known ones until none does. Each pass settles one more link
-    of the longest chain of failures, and reads only the keys that are NaN somewhere.
+    A NaN is harmless if an earlier load has stored its key, which depends on whether that load
+    failed. So this starts from no failures and goes on until no load counts on one that has failed.
+    Each pass settles one link of such a chain, and reads only the keys that are NaN somewhere.
     """
     nan_keys = materialize(samples.where(F.isnan(VALUE)).select(*KEY).distinct())
-    contested = first_per_load(samples.join(nan_keys, list(KEY), "left_semi"), LOAD)
+    contested = first_per_load(join_lookup(samples, nan_keys, KEY, "left_semi"), LOAD)
     harmless = stored.join(nan_keys, list(KEY), "left_semi")
     claims = materialize(contested.join(harmless, list(KEY), "left_anti").select(*KEY, *LOAD, VALUE))
 
     load = F.struct(*LOAD)
-    failed, failures = claims.select(*LOAD).limit(0), 0
+    is_covered = F.coalesce(F.col("stored_by") < load, F.lit(False))
+    failed = claims.select(*LOAD).limit(0)
     while True:
-        stored_by = (
-            claims.where(~F.isnan(VALUE))
-            .join(failed, list(LOAD), "left_anti")
-            .groupBy(*KEY)
-            .agg(F.min(load).alias("stored_by"))
-        )
-        failed, count = materialize_counted(
+        numbers = claims.where(~F.isnan(VALUE)).join(failed, list(LOAD), "left_anti")
+        # Each NaN marks one load: the earlier one that it counts on, or else its own as failing.
+        marks, found = materialize_measured(
             claims.where(F.isnan(VALUE))
-            .join(stored_by, list(KEY), "left")
-            .where(F.isnull("stored_by") | (F.col("stored_by") > load))
-            .select(*LOAD)
-            .distinct()
+            .join(numbers.groupBy(*KEY).agg(F.min(load).alias("stored_by")), list(KEY), "left")
+            .groupBy(F.when(is_covered, F.col("stored_by")).otherwise(load).alias("load"))
+            .agg(F.bool_or(~is_covered).alias("fails"), F.bool_or(is_covered).alias("is_counted_on")),
+            unsettled=F.count_if(F.col("fails") & F.col("is_counted_on")),
         )
-        if count == failures:
+        failed = marks.where("fails").select("load.*")
+        if not found["unsettled"]:
             return failed
-        failures = count
 
 
 def rolled_back_keys(samples: DataFrame, failed: DataFrame, stored: DataFrame, inserted: DataFrame) -> DataFrame:
     """The keys that each failed load would have stored: those that no earlier load had stored."""
-    attempted = samples.join(failed, list(LOAD), "left_semi").select(*LOAD, *KEY).distinct()
+    attempted = join_lookup(samples, failed, LOAD, "left_semi").select(*LOAD, *KEY).distinct()
     stored_by = inserted.select(*KEY, F.struct(*LOAD).alias("stored_by"))
     return (
         attempted.join(stored, list(KEY), "left_anti")
@@ -95,11 +97,25 @@ def load_log(decoded: DataFrame, inserted: DataFrame, rolled_back: DataFrame) ->
     log = decoded.groupBy(*LOAD, "source_url", "file_fault").agg(
         F.count(REASON).alias("rejected"), F.count_if(is_valid()).alias("total")
     )
-    for counter, keys in (("inserted", inserted), ("rolled_back", rolled_back)):
-        log = log.join(keys.groupBy(*LOAD).agg(F.count("*").alias(counter)), list(LOAD), "left").fillna(0, counter)
+    new = inserted.select(*LOAD, F.lit(True).alias("kept")).union(rolled_back.select(*LOAD, F.lit(False)))
+    counts = new.groupBy(*LOAD).agg(F.count_if("kept").alias("inserted"), F.count_if(~F.col("kept")).alias("rolled_back"))
     outcome = {
         "status": F.coalesce("file_fault", F.when(F.col("rolled_back") > 0, FAILED).otherwise(LOADED)),
         "skipped": F.col("total") - F.col("inserted") - F.col("rolled_back"),
         "errors": F.lit(0).cast("long"),
     }
-    return log.withColumns(outcome).select(*LOAD_LOG.names)
+    return log.join(counts, list(LOAD), "left").fillna(0).withColumns(outcome).select(*LOAD_LOG.names)
+
+
+def _turn(bounds: Sequence[tuple[int, int]]) -> Column:
+    """A value that sorts records by ``ARRIVAL``: one integer if the bounds allow that, else a struct.
+
+    An integer lets Spark aggregate in a hash table, where a struct makes it sort its input first.
+    """
+    sizes = [greatest - least + 1 for least, greatest in bounds]
+    if not bounds or math.prod(sizes) >= 2**63:
+        return F.struct(*ARRIVAL)
+    turn = F.lit(0).cast("long")
+    for name, (least, _), size in zip(ARRIVAL, bounds, sizes):
+        turn = turn * size + (F.col(name) - least)
+    return turn

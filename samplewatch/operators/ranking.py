@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from samplewatch.functions.numbers import difference
+from samplewatch.functions.numbers import difference, sorted_median
+from samplewatch.operators.skew import split_by_size
 from samplewatch.schema import DATE, GENE, KEY, SERIES, SITE_NAME, VALUE
 from samplewatch.sources.scratch import materialize
 
@@ -43,12 +44,57 @@ def pair_with_previous(samples: DataFrame, series: Sequence[str] = SERIES) -> Da
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add each row's ``row_num`` in its group, the ``group_size``, and the ``next`` row's order values.
+    """Add each row's ``row_num`` in its group, the ``group_size``, and the ``next`` row's order values."""
+    small, large = split_by_size(rows, group)
+    whole = Window.partitionBy(*group)
+    numbered = small.select(
+        "*",
+        F.row_number().over(whole.orderBy(*order)).cast("long").alias("row_num"),
+        F.count("*").over(whole).alias("group_size"),
+        F.lead(F.struct(*order)).over(whole.orderBy(*order)).alias("next"),
+    )
+    return numbered if large is None else numbered.unionByName(_number_in_blocks(large, group, order))
+
+
+def rank_by_recency(samples: DataFrame) -> DataFrame:
+    """Number all samples of each series from the newest, with the change from the next older one."""
+    aged = samples.select(*KEY, VALUE, (-F.unix_date(DATE)).alias("age"))
+    return number_rows(aged, SERIES, ("age", SITE_NAME, GENE, VALUE)).select(
+        *KEY,
+        VALUE,
+        "row_num",
+        difference(F.col(VALUE), F.col("next")[VALUE]).alias("difference"),
+        F.date_from_unix_date(-F.col("next.age")).alias("previous_date"),
+    )
+
+
+def exact_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """The ``group_size`` and exact ``median`` of each group. ``rows`` are read more than once.
+
+    Only groups that fit in a task are sorted in memory. In larger ones, the other columns of
+    ``rows`` serve to spread a long run of equal values over several blocks.
+    """
+    small, large = split_by_size(rows, group)
+    medians = (
+        small.repartition(*group)
+        .groupBy(*group)
+        .agg(F.count("*").alias("group_size"), F.sort_array(F.collect_list(value)).alias("values"))
+        .select(*group, "group_size", sorted_median(F.col("values")).alias("median"))
+    )
+    if large is None:
+        return medians
+    values = large.select(*group, value, F.xxhash64(*rows.columns).alias("spread"))
+    is_middle = F.abs(2 * F.col("row_num") - F.col("group_size") - 1) <= 1
+    middles = _number_in_blocks(values, group, (value, "spread")).where(is_middle)
+    return medians.unionByName(middles.groupBy(*group, "group_size").agg(F.avg(value).alias("median")))
+
 
-    A plain window would sort a whole group in one task. Here a range partitioning cuts the sorted
-    rows into even blocks, each block is numbered alone, and a summary with one row per group and
-    block supplies what lies beyond its ends. The blocks are written down because their bounds come
-    from a sample, and both readers must see the same ones.
+def _number_in_blocks(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``number_rows`` for groups that are too large for one task's window.
+
+    A range partitioning cuts the sorted rows into even blocks, each block is numbered alone, and a
+    summary with one row per group and block supplies what lies beyond its ends. The blocks are
+    written down because their bounds come from a sample, and both readers must see the same ones.
     """
     blocks = materialize(rows.repartitionByRange(*group, *order).withColumn("block", F.spark_partition_id()))
     place = F.struct(*order)
@@ -72,30 +118,3 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
         "group_size",
         F.coalesce(F.lead(place).over(within), F.col("next_head")).alias("next"),
     )
-
-
-def rank_by_recency(samples: DataFrame) -> DataFrame:
-    """Number all samples of each series from the newest, with the change from the next older one."""
-    aged = samples.select(*KEY, VALUE, (-F.unix_date(DATE)).alias("age"))
-    return number_rows(aged, SERIES, ("age", SITE_NAME, GENE, VALUE)).select(
-        *KEY,
-        VALUE,
-        "row_num",
-        difference(F.col(VALUE), F.col("next")[VALUE]).alias("difference"),
-        F.date_from_unix_date(-F.col("next.age")).alias("previous_date"),
-    )
-
-
-def exact_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """The ``group_size`` and exact ``median`` of each group, without holding a group in memory.
-
-    The other columns of ``rows`` serve to spread a long run of equal values over several tasks.
-    """
-    values = rows.select(*group, value, F.xxhash64(*rows.columns).alias("spread"))
-    is_middle = F.abs(2 * F.col("row_num") - F.col("group_size") - 1) <= 1
-    return (
-        number_rows(values, group, (value, "spread"))
-        .where(is_middle)
-        .groupBy(*group, "group_size")
-        .agg(F.avg(value).alias("median"))
-    )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from samplewatch.operators.components import connected_components
 from samplewatch.operators.extracts import detected
+from samplewatch.operators.skew import join_lookup
 from samplewatch.schema import COUNTY, DATE, GENE, PATHOGEN, SITE_NAME, VALUE
 from samplewatch.sources.scratch import materialize, materialize_counted
 
@@ -34,16 +35,16 @@ def renamed_site_groups(samples: DataFrame, min_common: int = 3) -> DataFrame:
 
 def _shared_readings(samples: DataFrame) -> DataFrame:
     """One row per ``site`` and numbered ``reading`` that another site has too."""
-    positive = detected(samples)
+    positive = detected(samples).select(SITE_NAME, *_READING)
     shared = positive.groupBy(*_READING).agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
     numbered = materialize(shared.withColumn("reading", F.monotonically_increasing_id()))
     site = F.struct(COUNTY, SITE_NAME).alias("site")
-    return materialize(positive.join(numbered, _READING).select(site, "reading", "holders"))
+    return materialize(join_lookup(positive, numbered, _READING).select(site, "reading", "holders"))
 
 
 def _links_to_first_holder(holdings: DataFrame, min_common: int) -> DataFrame:
-    first_holders = holdings.groupBy("reading").agg(F.min("site").alias("a"))
-    return _links(holdings.withColumnRenamed("site", "b").join(first_holders, "reading"), min_common)
+    first_holders = materialize(holdings.groupBy("reading").agg(F.min("site").alias("a")))
+    return _links(join_lookup(holdings.withColumnRenamed("site", "b"), first_holders, ["reading"]), min_common)
 
 
 def _links_between_groups(holdings: DataFrame, groups: DataFrame, min_common: int) -> DataFrame:

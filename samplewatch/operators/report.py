@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from samplewatch.functions.numbers import difference
 from samplewatch.operators.ranking import pair_with_previous
-from samplewatch.operators.watchlist import Watchlist, expand_pairs
+from samplewatch.operators.skew import join_lookup
+from samplewatch.operators.watchlist import Watchlist, subscribed_pairs
 from samplewatch.schema import DATE, GENE, POLL, SERIES, SITE_NAME, VALUE
 from samplewatch.sources.scratch import materialize
 
@@ -33,24 +34,18 @@ def latest_change(samples: DataFrame, series: Sequence[str] = SERIES) -> DataFra
     return report_values(pair_with_previous(samples, series))
 
 
-def attach_changes(pairs: DataFrame, changes: DataFrame, on: Sequence[str] = SERIES) -> DataFrame:
-    """Give each watched pair its row of ``changes``. A pair without samples stays, as ``no_data``."""
-    status = F.when(F.isnull("latest_date"), "no_data").otherwise("ok")
-    values = (name for name in changes.columns if name not in on)
-    return pairs.join(changes, list(on), "left").select(*pairs.columns, status.alias("status"), *values)
-
-
 def watch_report(samples: DataFrame, watchlist: Watchlist = Watchlist()) -> DataFrame:
-    """One row per watched county and pathogen; ``ordinal`` gives the report's order."""
+    """One row per watched county and pathogen, ``no_data`` if it has no samples. ``ordinal`` gives their order."""
     # At most one row per watched pair is broadcast, however large the history is.
     changes = F.broadcast(latest_change(samples.where(watchlist.matches())))
-    return attach_changes(watchlist.pairs(samples.sparkSession), changes)
+    return watchlist.pairs(samples.sparkSession).join(changes, list(SERIES), "left").select(*_report_columns())
 
 
 def subscriber_reports(samples: DataFrame, watchlists: DataFrame) -> DataFrame:
     """Every subscriber's report. Each series is worked out once, however many follow it."""
-    pairs = expand_pairs(watchlists.select("watchlist_id", "counties", "pathogens"))
-    return attach_changes(pairs, materialize(latest_change(samples)))
+    pairs = subscribed_pairs(watchlists)
+    reports = join_lookup(pairs, materialize(latest_change(samples)), SERIES, "left")
+    return reports.select("watchlist_id", *_report_columns())
 
 
 def comparability(samples: DataFrame) -> DataFrame:
@@ -93,8 +88,8 @@ def latest_change_as_of(samples: DataFrame, moments: DataFrame | None = None) ->
     )
 
     in_period = Window.partitionBy(*SERIES, "period").orderBy(POLL)
-    so_far = _accumulate(polls, in_period)
-    period_ends = so_far.withColumn("is_last", F.isnull(F.lead(POLL).over(in_period))).where("is_last")
+    so_far = materialize(_accumulate(polls, in_period).withColumn("is_last", F.isnull(F.lead(POLL).over(in_period))))
+    period_ends = so_far.where("is_last")
 
     by_period = Window.partitionBy(*SERIES).orderBy("period")
     state = F.struct("known_samples", "latest", "previous")
@@ -110,6 +105,11 @@ def latest_change_as_of(samples: DataFrame, moments: DataFrame | None = None) ->
     return report_values(combined)
 
 
+def _report_columns() -> list[Column | str]:
+    status = F.when(F.isnull("latest_date"), "no_data").otherwise("ok")
+    return ["ordinal", *SERIES, status.alias("status"), *REPORT_VALUES]
+
+
 def _accumulate(steps: DataFrame, order: WindowSpec) -> DataFrame:
     """Turn each step's own count and two newest samples into those of all steps up to it.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from samplewatch.operators import decode
 from samplewatch.operators.load import first_per_load
+from samplewatch.operators.skew import join_lookup
 from samplewatch.schema import DATE, KEY, POLL, REASON, RECORD_ID, SAMPLE_COLUMNS, VALUE
 from samplewatch.sources.scratch import materialize
 
@@ -142,7 +143,7 @@ def _with_neighbours(records: DataFrame) -> DataFrame:
         "old_value": F.when(F.lag(POLL).over(by_poll) == F.col("previous_poll"), F.lag(VALUE).over(by_poll)),
         "new_value": F.when(F.lead(POLL).over(by_poll) == F.col("next_poll"), F.lead(VALUE).over(by_poll)),
     }
-    return listings(records).select(*KEY, POLL, VALUE).join(calendar, POLL).withColumns(neighbours)
+    return join_lookup(listings(records).select(*KEY, POLL, VALUE), calendar, [POLL]).withColumns(neighbours)
 
 
 def _change(poll: Column, change: Column, old_value: Column, new_value: Column) -> Column:

@@ -10,12 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from samplewatch.functions.evaluation import computed_once
 from samplewatch.functions.numbers import is_detected, sorted_median
 from samplewatch.functions.times import month_of, season_of, week_of
 from samplewatch.operators.extracts import detected, measured, up_to_date
 from samplewatch.operators.ranking import exact_median, pair_with_previous
 from samplewatch.operators.watchlist import Watchlist
 from samplewatch.schema import COUNTY, DATE, GENE, KEY, PATHOGEN, SERIES, SITE, SITE_NAME, SITE_SERIES, VALUE
+from samplewatch.sources.scratch import materialize
 
 
 def by_date() -> WindowSpec:
@@ -57,7 +59,7 @@ def county_weekly_index(samples: DataFrame) -> DataFrame:
     """A county's weekly level: the median of its site series, each scaled by its own median detection."""
     value = F.col(VALUE)
     baseline = F.percentile(F.when(value > 0, value), 0.5).over(Window.partitionBy(*SITE_SERIES))
-    levels = (
+    levels = materialize(
         measured(samples)
         .withColumn("baseline", baseline)
         .where(F.isnotnull("baseline"))
@@ -103,16 +105,17 @@ def top_risers(samples: DataFrame, count: int = 10, days: int = 42) -> DataFrame
 
 def surges(samples: DataFrame, factor: float = 4, lookback: int = 5) -> DataFrame:
     """The samples far above the median of the ones before them, or above zero after only zeros."""
-    value, baseline, earlier = F.col(VALUE), F.col("baseline"), F.col("earlier")
-    alert = F.when((baseline > 0) & (value > factor * baseline), "surge").when(
-        (F.array_max(earlier) == 0) & (value > 0), "new_detection"
-    )
-    lags = (F.lag(value, back).over(by_date()) for back in range(1, lookback + 1))
+    value, baseline = F.col(VALUE), F.col("baseline")
+    earlier = {f"lag_{back}": F.lag(value, back).over(by_date()) for back in range(1, lookback + 1)}
+    median = sorted_median(F.sort_array(F.array(*earlier)))
+    is_surge = (baseline > 0) & (value > factor * baseline)
+    alert = F.when(is_surge, "surge").when(F.array_max(F.array(*earlier)) == 0, "new_detection")
     return (
         measured(samples)
-        .withColumn("earlier", F.sort_array(F.array(*lags)))
-        .where(F.get(earlier, 0).isNotNull())
-        .withColumn("baseline", sorted_median(earlier))
+        .withColumns(earlier)
+        # Both alerts imply this, and it spares most samples the sort.
+        .where(F.isnotnull(f"lag_{lookback}") & (value > factor * F.array_min(F.array(*earlier))))
+        .select("*", computed_once(median.alias("baseline")))
         .select(*KEY, VALUE, "baseline", alert.alias("alert"))
         .where(F.isnotnull("alert"))
     )

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from samplewatch.operators.skew import join_lookup
 from samplewatch.schema import COUNTY, DATE, PATHOGEN, SERIES, SITE_NAME
 from samplewatch.sources.scratch import materialize
 
@@ -43,6 +44,11 @@ def expand_pairs(watchlists: DataFrame) -> DataFrame:
     )
 
 
+def subscribed_pairs(watchlists: DataFrame) -> DataFrame:
+    """The pairs of every subscriber's watchlist. Null and repeated entries keep their places."""
+    return expand_pairs(watchlists.select("watchlist_id", "counties", "pathogens"))
+
+
 def watchers(watchlists: DataFrame) -> DataFrame:
     """Count the watchlists that follow each series. Null and repeated entries don't count."""
     lists = (F.array_distinct(F.array_compact(name)).alias(name) for name in ("counties", "pathogens"))
@@ -52,7 +58,7 @@ def watchers(watchlists: DataFrame) -> DataFrame:
 def subscribed_samples(samples: DataFrame, watchlists: DataFrame) -> DataFrame:
     """The samples of the series that at least one watchlist follows."""
     followed = materialize(watchers(watchlists).select(*SERIES))
-    return samples.join(followed, list(SERIES), "left_semi").select(*samples.columns)
+    return join_lookup(samples, followed, SERIES, "left_semi").select(*samples.columns)
 
 
 def coverage(samples: DataFrame, watchlists: DataFrame) -> DataFrame:

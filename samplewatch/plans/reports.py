@@ -47,7 +47,7 @@ def report_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watchlist_cross(spark: SparkSession, data_dir: str) -> DataFrame:
     """The county and pathogen pairs that each watchlist stands for, with their place in its report."""
-    return watchlist.expand_pairs(tables.watchlists(spark, data_dir).select("watchlist_id", "counties", "pathogens"))
+    return watchlist.subscribed_pairs(tables.watchlists(spark, data_dir))
 
 
 def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

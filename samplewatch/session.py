@@ -9,14 +9,22 @@ from pyspark.sql import SparkSession
 RUNTIME_DEFAULTS = {
     # Spark's default, INT96, carries no statistics, so update-time filters could skip no files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A sample takes about eight bytes in Parquet, so even a small file is worth several tasks.
+    # A sample takes about eight bytes in Parquet and over ten times that in memory. So even a small
+    # file is worth several tasks, and its size alone mustn't pass it as fit to broadcast.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.sources.fileCompressionFactor": "10",
+    # Split a skewed join even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sorting on four names is slow, so hash a join's partitions where they turn out small enough.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load generates more classes than the default cache holds, and would compile them anew each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

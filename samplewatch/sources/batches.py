@@ -1,7 +1,7 @@
 """All-or-nothing writes on plain Parquet: write aside, then publish with one rename.
 
-A table is a folder of numbered batches, ``batch_id=<n>/<part>/``. The parts of a batch, such as
-new samples and their log entries, become visible together. This relies on a file system that
+A table is a folder of numbered batches, ``batch_id=<n>/part=<name>/``. The parts of a batch, such
+as new samples and their log entries, become visible together. This relies on a file system that
 renames a folder in one step, as HDFS and POSIX systems do and flat object stores don't.
 """
 
@@ -27,12 +27,13 @@ class StagedBatch:
 
     def write(self, part: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write one part, and return it as read back from the staged files."""
-        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{part}")
-        return read_parquet(self.spark, rows.schema, f"{self.path}/{part}")
+        path = _part_path(self.path, part)
+        rows.write.partitionBy(*partition_by).parquet(path)
+        return read_parquet(self.spark, rows.schema, path)
 
     def write_note(self, name: str, text: str) -> None:
-        """Store a short text with the batch."""
-        files.write_text(self.spark, f"{self.path}/{name}", text)
+        """Write a part that is just a short text."""
+        files.write_text(self.spark, _part_path(self.path, name), text)
 
     def commit(self) -> None:
         """Publish the batch. This fails if another writer has committed since it was begun."""
@@ -56,7 +57,7 @@ class BatchFolder:
         prefix = f"{BATCH_ID}="
         names = files.list_names(self.spark, self.path)
         numbers = sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
-        return [n for n in numbers if having is None or files.exists(self.spark, self._part_path(n, having))]
+        return [n for n in numbers if having is None or files.exists(self.spark, self._locate(n, having))]
 
     def stage(self) -> StagedBatch:
         """Begin the next batch. Call this before reading what the batch depends on."""
@@ -66,11 +67,16 @@ class BatchFolder:
         """One part of the given batches, or of all that have it, with each row's ``batch_id``."""
         numbers = self.batch_ids(having=part) if batch_ids is None else batch_ids
         with_batch = StructType([*schema, StructField(BATCH_ID, LongType())])
-        return read_parquet(self.spark, with_batch, *(self._part_path(n, part) for n in numbers), basePath=self.path)
+        paths = (self._locate(number, part) for number in numbers)
+        return read_parquet(self.spark, with_batch, *paths, basePath=self.path).select(*with_batch.names)
 
     def read_note(self, batch_id: int, name: str) -> str | None:
-        path = self._part_path(batch_id, name)
+        path = self._locate(batch_id, name)
         return files.read_text(self.spark, path) if files.exists(self.spark, path) else None
 
-    def _part_path(self, batch_id: int, part: str) -> str:
-        return f"{self.path}/{BATCH_ID}={batch_id}/{part}"
+    def _locate(self, batch_id: int, part: str) -> str:
+        return _part_path(f"{self.path}/{BATCH_ID}={batch_id}", part)
+
+
+def _part_path(batch_path: str, part: str) -> str:
+    return f"{batch_path}/part={part}"

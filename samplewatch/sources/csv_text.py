@@ -12,10 +12,11 @@ from samplewatch.schema import FIELDS, HEADERS
 
 # RFC 4180, read leniently: a quote that is never closed ends with the text, and quotes that don't
 # open a field are literal. Possessive quantifiers keep matching linear and off the stack.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
-_QUOTED_FIELD = rf'(?s)\A"({_QUOTED_TEXT})"?(.*)'
+_QUOTED = r'"(?:[^"]+|"")*+"?'
+_RECORD = rf'(?:[^"\r\n]+|(?<![^,\r\n]){_QUOTED}|")++'
+_COMMA_AND_FIELD = rf",((?:{_QUOTED})?+[^,]*)"
+# One stretch of a quoted field: up to a doubled quote, or else to the closing quote and all after it.
+_QUOTED_STRETCH = r'(?s)(?:\A"|(?!\A)\G)([^"]*)(?:"(")|"?(.*))'
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 NO_BODY = "no_body"
@@ -86,11 +87,9 @@ def _without_byte_order_mark(body: Column) -> Column:
 
 def _split_fields(record: Column) -> Column:
     """A record's fields, still quoted. Most records have no quotes and take the cheaper way."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_COMMA_AND_FIELD), 1)
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
 def _unquote(field: Column) -> Column:
-    inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_extract(field, _QUOTED_FIELD, 2)
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+    return F.when(field.startswith('"'), F.regexp_replace(field, _QUOTED_STRETCH, "$1$2$3")).otherwise(field)

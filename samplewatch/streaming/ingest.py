@@ -36,7 +36,8 @@ def load_landed_files(
 ) -> None:
     """Load the CSV files that have landed since the last call, each as one load, and leave one digest."""
     _load_stream(history, decode_downloads(read_landed_files(history.spark.readStream, landing)), folder)
-    announce(history, outbox, watchlist, wording)
+    if history.last_note(_LOADED_NOTE):
+        announce(history, outbox, watchlist, wording)
 
 
 def load_records(history: History, records: DataFrame, folder: str) -> None:

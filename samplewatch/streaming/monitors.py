@@ -1,5 +1,9 @@
 """Tables that follow a stream of records or samples. Each call catches up and returns its table."""
 
+from collections.abc import Iterator
+from itertools import batched
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +13,8 @@ from samplewatch.operators.extracts import measured
 from samplewatch.schema import COUNTY, DATE, KEY, POLL, REASON, SITE, SITE_SERIES, VALUE
 from samplewatch.streaming.runs import append_to_table, keep_totals
 
+_BATCHES_AT_ONCE = 100
+
 
 def feed_quality(records: DataFrame, folder: str) -> DataFrame:
     """Count the valid records, and the rejected ones by reason, per snapshot and county."""
@@ -28,8 +34,10 @@ def revision_alerts(records: DataFrame, stored: DataFrame, folder: str) -> DataF
     numbers = decode.valid(decode.decode(records)).where(~F.isnan(VALUE))
     # Adding zero turns -0.0 into 0.0, which the state would otherwise take for two values.
     published = numbers.select(*KEY, (F.col(VALUE) + 0.0).alias("published_value"))
-    revised = published.join(stored.select(*KEY, F.col(VALUE).alias("stored_value")), list(KEY)).where(
-        F.col("published_value") != F.col("stored_value")
+    revised = (
+        published.mapInArrow(_distinct_within_task, published.schema)
+        .join(stored.select(*KEY, F.col(VALUE).alias("stored_value")), list(KEY))
+        .where(F.col("published_value") != F.col("stored_value"))
     )
     return append_to_table(revised.dropDuplicates([*KEY, "published_value"]), folder)
 
@@ -70,3 +78,10 @@ def sampling_spells(samples: DataFrame, folder: str, max_gap_days: int = 21) ->
         )
         .drop("spell")
     )
+
+
+def _distinct_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Collapse repeats before the shuffle. A stream's joins and deduplication don't split a hot key."""
+    for some in batched(batches, _BATCHES_AT_ONCE):
+        rows = pa.Table.from_batches(some)
+        yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).cast(rows.schema).to_batches()

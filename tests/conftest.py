@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from samplewatch.operators import skew
 from samplewatch.session import build_session, temporary_defaults
 from samplewatch.sources.history import History
 from samplewatch.sources.outbox import Outbox
@@ -58,8 +59,10 @@ def outbox(spark: SparkSession, tmp_path: Path) -> Outbox:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Plan as for tables too large to broadcast or to merge into one partition."""
+def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Take the ways meant for large tables: nothing is broadcast, and all but tiny groups are hot."""
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 3)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with temporary_defaults(spark, settings):
         yield

@@ -25,3 +25,21 @@ def test_on_awkward_tables(spark, awkward_dir, name):
 )
 def test_on_sample_tables(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "county_weekly_index",
+        "download_audit",
+        "key_lookup",
+        "report_as_of_polls",
+        "series_filter",
+        "site_calibration",
+        "snapshot_changes",
+        "subscriber_digests",
+        "watched_series_ranked",
+    ],
+)
+def test_with_hot_keys_split(spark, awkward_dir, as_if_large, name):
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), SQL[name], awkward_dir)

@@ -91,7 +91,7 @@ def test_merges_replace_rows_by_key_across_rewrites(spark, tmp_path, monkeypatch
         table.merge(frame(spark, changes.items(), layout), step)
         expected |= changes
         assert (rows_of(table.read()), table.progress()) == (sorted(expected.items()), step)
-    assert len(list(tmp_path.glob("*/whole"))) == 2
+    assert len(list(tmp_path.glob("*/part=whole"))) == 2
 
 
 def test_the_latest_two_follow_the_history_and_serve_the_report(spark, history, tmp_path):
