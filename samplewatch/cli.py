@@ -26,9 +26,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def run(arguments: argparse.Namespace) -> None:
     """Load the new downloads, then leave one digest in the outbox."""
-    notify.poll_and_notify(
-        build_session(), arguments.source, arguments.history, arguments.outbox, arguments.base, *_digest_style(arguments)
-    )
+    locations = arguments.source, arguments.history, arguments.outbox, arguments.base
+    notify.poll_and_notify(build_session(), *locations, *_digest_style(arguments))
 
 
 def follow(arguments: argparse.Namespace) -> None:
@@ -79,7 +78,8 @@ def queries(_: argparse.Namespace) -> None:
 
 
 def _digest_style(arguments: argparse.Namespace) -> tuple[Watchlist, Wording]:
-    return Watchlist(tuple(arguments.counties), tuple(arguments.pathogens)), Wording(arguments.header, arguments.no_data)
+    watchlist = Watchlist(tuple(arguments.counties), tuple(arguments.pathogens))
+    return watchlist, Wording(arguments.header, arguments.no_data)
 
 
 def _existing_history(arguments: argparse.Namespace) -> History:
@@ -107,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="samplewatch", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(command: Callable[[argparse.Namespace], None], *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name = command.__name__.replace("_", "-")
         subparser = commands.add_parser(name, parents=parents, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
@@ -124,6 +124,6 @@ def _parser() -> argparse.ArgumentParser:
     ready_made = add(query)
     ready_made.add_argument("name", choices=all_queries(), metavar="NAME", help="one of the names that 'queries' lists")
     ready_made.add_argument("--data", required=True, help="folder of the input tables")
-    ready_made.add_argument("--output", help="new folder for the result as Parquet; without it, the first rows are shown")
+    ready_made.add_argument("--output", help="new folder for the result; without it, the first rows are shown")
     add(queries)
     return parser

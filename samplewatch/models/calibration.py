@@ -24,7 +24,8 @@ def site_factors(samples: DataFrame, sweeps: int = 10) -> DataFrame:
     """
     logs = detected(samples).select(*SITE_SERIES, week_of(DATE).alias("week"), F.log10(VALUE).alias("log"))
     small, large = skew.split_by_size(logs, SERIES)
-    buckets = max(math.ceil(samples.count() / skew.ROWS_PER_TASK), 4 * samples.sparkSession.sparkContext.defaultParallelism)
+    cores = samples.sparkSession.sparkContext.defaultParallelism
+    buckets = max(math.ceil(samples.count() / skew.ROWS_PER_TASK), 4 * cores)
     effects = _fit_within_tasks(small, sweeps, buckets)
     if large is not None:
         effects = effects.unionByName(_fit_across_tasks(large, sweeps))
@@ -35,7 +36,8 @@ def _fit_within_tasks(logs: DataFrame, sweeps: int, buckets: int) -> DataFrame:
     """Series share no site and no week, so a whole bucket of them can be fitted as if it were one."""
 
     def fit_bucket(rows: pa.Table) -> pa.Table:
-        site, week, log = _group_numbers(rows, SITE_SERIES), _group_numbers(rows, (*SERIES, "week")), rows["log"].to_numpy()
+        log = rows["log"].to_numpy()
+        site, week = _group_numbers(rows, SITE_SERIES), _group_numbers(rows, (*SERIES, "week"))
         site_samples, week_samples = np.bincount(site), np.bincount(week)
         week_effect = np.zeros(len(week_samples))
         for _ in range(sweeps):

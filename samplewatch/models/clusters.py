@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from samplewatch.functions.vectors import distance
 from samplewatch.sources.scratch import materialize_counted, materialize_measured
 
-STARTS = 3
+STARTS = 2
 
 
 def cluster(items: DataFrame, k: int, axes: int) -> DataFrame:

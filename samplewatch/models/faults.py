@@ -6,7 +6,7 @@ apart from the samples on both sides of it while the neighbouring sites do nothi
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from samplewatch.functions.numbers import clamp, is_measured, sorted_median
@@ -43,9 +43,8 @@ def fault_scores(samples: DataFrame) -> DataFrame:
     explained = F.when(deviation * peers > 0, F.least(F.abs(deviation), F.abs(peers))).otherwise(0.0)
     unexplained, noise = F.abs(deviation) - explained, F.col("noise")
 
-    t_constant = math.gamma((NOISE_DEGREES + 1) / 2) / math.gamma(NOISE_DEGREES / 2) / math.sqrt(NOISE_DEGREES * math.pi)
-    t_shape = F.pow(1 + F.pow(unexplained / noise, 2) / NOISE_DEGREES, -(NOISE_DEGREES + 1) / 2)
-    if_sound, if_faulty = (1 - FAULT_SHARE) * t_constant * t_shape / noise, FAULT_SHARE / (2 * FAULT_RANGE)
+    if_sound = (1 - FAULT_SHARE) * _student_density(unexplained / noise, NOISE_DEGREES) / noise
+    if_faulty = FAULT_SHARE / (2 * FAULT_RANGE)
 
     unit_steps = F.round(deviation / UNIT_STEP)
     is_unit_error = (unit_steps != 0) & (F.abs(deviation - UNIT_STEP * unit_steps) < 3 * noise) & (F.col(VALUE) > 0)
@@ -66,6 +65,11 @@ def fault_scores(samples: DataFrame) -> DataFrame:
     return judged.unionByName(impossible, allowMissingColumns=True)
 
 
+def _student_density(x: Column, degrees: int) -> Column:
+    scale = math.gamma((degrees + 1) / 2) / math.gamma(degrees / 2) / math.sqrt(degrees * math.pi)
+    return scale * F.pow(1 + x * x / degrees, -(degrees + 1) / 2)
+
+
 def _with_deviation(samples: DataFrame) -> DataFrame:
     """Add each sample's ``deviation`` from the median of the five around it, and its series' ``noise``.
 

@@ -1,6 +1,6 @@
 """Connected components, by the alternating star operations of Kiveris et al. (SoCC 2014).
 
-A chain of any length contracts in a logarithmic number of passes. Minima are found by aggregation
+A chain of any length collapses in a logarithmic number of passes. Minima are found by aggregation
 and handed back by a join, so no task ever holds all neighbours of a node.
 """
 

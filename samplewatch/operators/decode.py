@@ -9,6 +9,7 @@ from samplewatch.functions.evaluation import computed_once
 from samplewatch.functions.parsing import parse_date, parse_number, parse_wall_clock
 from samplewatch.functions.times import clock_status, localize, utc_offset
 from samplewatch.schema import (
+    BROKEN_RECORD,
     DATE,
     FIELDS,
     LOAD_ID,
@@ -61,8 +62,8 @@ def decode(records: DataFrame, zone: str = PUBLISHER_ZONE) -> DataFrame:
 def decode_snapshots(records: DataFrame) -> DataFrame:
     """Decode feed records for loading. Each snapshot is one load."""
     absent = F.lit(None).cast("string")
-    loads = {LOAD_ID: F.lit(0).cast("long"), "source_url": absent, "file_fault": absent}
-    return decode(records.withColumns(loads)).drop("well_formed")
+    padding = {name: absent for name in ("source_url", "file_fault", BROKEN_RECORD) if name not in records.columns}
+    return decode(records.withColumns({LOAD_ID: F.lit(0).cast("long"), **padding})).drop("well_formed")
 
 
 def decode_downloads(downloads: DataFrame) -> DataFrame:

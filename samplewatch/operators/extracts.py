@@ -7,13 +7,19 @@ from samplewatch.functions.numbers import is_detected, is_measured
 from samplewatch.functions.times import SECONDS_PER_DAY, add_days, utc_date
 from samplewatch.operators.skew import join_lookup
 from samplewatch.schema import DATE, KEY, OFFSET, POLL, UPDATED, VALUE
+from samplewatch.sources.scratch import materialize
 
 RECENT_DAYS = 14
 
 
 def look_up(requests: DataFrame, samples: DataFrame) -> DataFrame:
-    """Answer each request with the stored sample of its key, if any. A retried request counts once."""
-    answers = join_lookup(requests.distinct(), samples, KEY, "left")
+    """Answer each request with the stored sample of its key, if any. A retried request counts once.
+
+    The history meets each key once, however often it is asked for, and isn't shuffled for few keys.
+    """
+    keys = materialize(requests.select(*KEY).distinct())
+    found = materialize(samples.join(keys, list(KEY), "left_semi"))
+    answers = join_lookup(requests.distinct(), found, KEY, "left")
     return answers.select("lookup_id", F.isnotnull(POLL).alias("found"), VALUE, UPDATED, OFFSET, POLL)
 
 

@@ -1,12 +1,13 @@
-"""Checks on what publishers deliver, before any of it is loaded."""
+"""Checks on what publishers deliver."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from samplewatch.operators import decode
+from samplewatch.operators.load import FAILED
 from samplewatch.operators.ranking import number_rows
 from samplewatch.schema import HEADERS, POLL, UPDATED
-from samplewatch.sources.csv_text import header_names
+from samplewatch.sources.csv_text import BAD_HEADER, NO_BODY, header_names
 from samplewatch.sources.scratch import materialize
 
 
@@ -70,3 +71,17 @@ def audit_downloads(downloads: DataFrame) -> DataFrame:
         (F.col("body_hash") == F.col("next.body_hash")).alias("unchanged"),
     )
     return audited.unionByName(downloads.where(body.isNull()).select("download_id"), allowMissingColumns=True)
+
+
+def publisher_scorecard(log: DataFrame) -> DataFrame:
+    """Sum up the load log by publisher: how its files fare, and when it last brought anything new."""
+    status = F.col("status")
+    return log.groupBy("source_url").agg(
+        F.count("*").alias("downloads"),
+        F.count_if(status == FAILED).alias("failed"),
+        F.count_if(status.isin(NO_BODY, BAD_HEADER)).alias("unreadable"),
+        F.sum("inserted").alias("inserted"),
+        F.try_divide(F.sum("rejected"), F.sum("rejected") + F.sum("total")).alias("rejected_share"),
+        F.max(POLL).alias("last_poll"),
+        F.max(F.when(F.col("inserted") > 0, F.col(POLL))).alias("last_insert_poll"),
+    )

@@ -98,7 +98,8 @@ def load_log(decoded: DataFrame, inserted: DataFrame, rolled_back: DataFrame) ->
         F.count(REASON).alias("rejected"), F.count_if(is_valid()).alias("total")
     )
     new = inserted.select(*LOAD, F.lit(True).alias("kept")).union(rolled_back.select(*LOAD, F.lit(False)))
-    counts = new.groupBy(*LOAD).agg(F.count_if("kept").alias("inserted"), F.count_if(~F.col("kept")).alias("rolled_back"))
+    kept = F.col("kept")
+    counts = new.groupBy(*LOAD).agg(F.count_if(kept).alias("inserted"), F.count_if(~kept).alias("rolled_back"))
     outcome = {
         "status": F.coalesce("file_fault", F.when(F.col("rolled_back") > 0, FAILED).otherwise(LOADED)),
         "skipped": F.col("total") - F.col("inserted") - F.col("rolled_back"),

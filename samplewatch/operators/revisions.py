@@ -146,5 +146,5 @@ def _with_neighbours(records: DataFrame) -> DataFrame:
     return join_lookup(listings(records).select(*KEY, POLL, VALUE), calendar, [POLL]).withColumns(neighbours)
 
 
-def _change(poll: Column, change: Column, old_value: Column, new_value: Column) -> Column:
-    return F.struct(poll.alias(POLL), change.alias("change"), old_value.alias("old_value"), new_value.alias("new_value"))
+def _change(poll: Column, change: Column, old: Column, new: Column) -> Column:
+    return F.struct(poll.alias(POLL), change.alias("change"), old.alias("old_value"), new.alias("new_value"))

@@ -9,8 +9,6 @@ from samplewatch.sources.scratch import materialize_counted
 
 # A key with more rows than this is hot, and is spread over several tasks.
 ROWS_PER_TASK = 200_000
-# A table is broadcast only if its files, allowing for compression, come to no more than this.
-BROADCAST_BYTES = 64 * 2**20
 # Only so many keys are salted. Any other key then has less than a ten-thousandth of the rows.
 HOTTEST_KEYS = 10_000
 
@@ -22,7 +20,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     table's rows for that key are repeated to match. ``how`` is inner, left, left_semi or left_anti.
     """
     on = list(on)
-    if _stored_bytes(lookup) <= BROADCAST_BYTES:
+    if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
 
     most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -60,5 +58,7 @@ def _with_key_hash(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.withColumn("key_hash", F.xxhash64(*key))
 
 
-def _stored_bytes(table: DataFrame) -> int:
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table's files, allowing for compression, are within the session's broadcast threshold."""
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= max(table.sparkSession._jconf.autoBroadcastJoinThreshold(), 0)

@@ -34,7 +34,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     unreadable = csv_text.unreadable_files(downloads).groupBy("file_fault").agg(F.count("*"), F.min("download_id"))
     for fault, count, example in unreadable.collect():
         logger.warning("%d downloads gave no records (%s), among them download %d.", count, fault, example)
-    return csv_text.read_records(downloads)
+    return csv_text.read_records(downloads).select("download_id", "record_no", "well_formed", *FIELDS)
 
 
 def typed_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +53,12 @@ def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects.select(RECORD_ID, POLL, *FIELDS, REASON)
 
 
+def download_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected records of the downloads with the reason, to be sent back to their publishers."""
+    rejects = decode.rejects(decode.decode_downloads(tables.downloads(spark, data_dir)))
+    return rejects.withColumnsRenamed({LOAD_ID: "download_id", RECORD_ID: "record_no"})
+
+
 def normalize_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid records of the downloads under the history's column names and types."""
     samples = decode.valid(decode.decode_downloads(tables.downloads(spark, data_dir)))

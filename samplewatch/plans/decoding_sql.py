@@ -23,6 +23,13 @@ QUARANTINE_REJECTS = f"""
 SELECT feed_records.*, reject_reason FROM feed_records JOIN {DECODED_FEED} USING (record_id)
 WHERE reject_reason IS NOT NULL"""
 
+DOWNLOAD_REJECTS = f"""
+WITH records AS MATERIALIZED {CSV_RECORDS},
+reasons AS (SELECT download_id, record_no, reject_reason AS reason FROM {decoded("records")})
+SELECT poll_timestamp, download_id, record_no, {FIELDS}, if(well_formed, NULL, line) AS broken_record,
+       if(well_formed, reason, 'wrong_field_count') AS reject_reason
+FROM records JOIN reasons USING (download_id, record_no) WHERE reason IS NOT NULL"""
+
 NORMALIZE_SAMPLE = f"""
 SELECT download_id, record_no, {SAMPLE_COLUMNS} FROM {decoded(CSV_RECORDS)} WHERE reject_reason IS NULL"""
 

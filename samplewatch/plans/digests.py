@@ -50,6 +50,12 @@ def subscriber_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return outbox.read().select("watchlist_id", "webhook_url", "message", "form_body")
 
 
+def digest_message_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subscriber's digest cut into parts that are short enough for a chat service to accept."""
+    messages = digest.subscriber_messages(tables.samples(spark, data_dir), tables.watchlists(spark, data_dir))
+    return digest.with_form_body(digest.split_messages(messages))
+
+
 def digest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report values and the digest line of every stored county and pathogen."""
     return digest.with_lines(report.latest_change(tables.samples(spark, data_dir)))

@@ -37,7 +37,8 @@ known AS (
     SELECT run_id, {SAMPLE_COLUMNS} FROM watched JOIN wastewater_samples USING ({SERIES})
     UNION ALL
     SELECT run_id, {SAMPLE_COLUMNS} FROM watched JOIN added USING ({SERIES}) WHERE poll_timestamp <= run_id)
-SELECT run_id, (SELECT count(*) FROM added WHERE poll_timestamp = run_id) AS inserted, message, {_FORM_BODY} AS form_body
+SELECT run_id, (SELECT count(*) FROM added WHERE poll_timestamp = run_id) AS inserted,
+       message, {_FORM_BODY} AS form_body
 FROM (SELECT run_id, {_HEADER} || {_LINES} AS message FROM {report("watched", "known", f"run_id, {SERIES}")}
       GROUP BY run_id)"""
 

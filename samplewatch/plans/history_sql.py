@@ -18,7 +18,8 @@ RECENTLY_POLLED_SAMPLES = f"SELECT * FROM wastewater_samples WHERE {_RECENTLY_PO
 RECENTLY_UPDATED_SAMPLES = f"""
 SELECT *, strftime(timezone('UTC', date_updated) + to_seconds(date_updated_offset_s), '%Y-%m-%d %H:%M:%S.%f')
           || if(date_updated_offset_s < 0, '-', '+')
-          || printf('%02d:%02d', abs(date_updated_offset_s) // 3600, abs(date_updated_offset_s) // 60 % 60) AS updated_local
+          || printf('%02d:%02d', abs(date_updated_offset_s) // 3600, abs(date_updated_offset_s) // 60 % 60)
+          AS updated_local
 FROM wastewater_samples WHERE {_RECENTLY_UPDATED}"""
 
 RECENT_SCAN = f"SELECT * FROM wastewater_samples WHERE {_RECENTLY_POLLED} AND {_RECENTLY_UPDATED}"

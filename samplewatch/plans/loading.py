@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from samplewatch.jobs import ingest
-from samplewatch.operators import decode, load
+from samplewatch.operators import decode, feed_audits, load
 from samplewatch.plans.stores import continued_history, empty_history, history_with_downloads, history_with_snapshots
 from samplewatch.schema import BATCH_ID, KEY, LOAD, LOAD_COUNTERS, LOAD_ID, POLL, RECORD_ID, SAMPLE_COLUMNS
 from samplewatch.sources import tables
 from samplewatch.sources.history import History
-from samplewatch.streaming.replay import instalments
 
 
 def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +33,11 @@ def download_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.select(F.col(LOAD_ID).alias("download_id"), "source_url", POLL, "status", *LOAD_COUNTERS)
 
 
+def publisher_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How reliable each regional publisher is, judging by the loads of all its downloads."""
+    return feed_audits.publisher_scorecard(history_with_downloads(spark, data_dir).loads())
+
+
 def rebuild_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A history built from the archived snapshots alone, as on a first run or after losing the table."""
     history = empty_history(spark)
@@ -45,7 +49,7 @@ def resume_stopped_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: the samples added by an ingest that is stopped before a commit and restarted."""
     records = tables.feed_records(spark, data_dir)
     stopped = continued_history(spark, data_dir)
-    ingest.load_snapshots(stopped, instalments(records)[0])
+    ingest.load_snapshots(stopped, _before_newest_poll(records))
     ingest.stage_loads(stopped, decode.decode_snapshots(records))
 
     restarted = History.open(spark, stopped.path)
@@ -72,12 +76,17 @@ def ingest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The everyday run: the samples that the newest snapshot adds once all older ones are loaded."""
     records = tables.feed_records(spark, data_dir)
     history = continued_history(spark, data_dir)
-    ingest.load_snapshots(history, records.where(F.col(POLL) < records.agg(F.max(POLL)).scalar()))
+    ingest.load_snapshots(history, _before_newest_poll(records))
     caught_up = history.version()
     ingest.load_snapshots(history, records)
     return history.appended(after=caught_up).select(*SAMPLE_COLUMNS)
 
 
+def _before_newest_poll(records: DataFrame) -> DataFrame:
+    """The feed as it stood one poll ago."""
+    return records.where(F.col(POLL) < records.agg(F.max(POLL)).scalar())
+
+
 def _log_with_sizes(history: History) -> DataFrame:
     """The log, which has one row per snapshot and pass, with the size of the history after each load."""
     at_start = history.samples(version=0).agg(F.count("*")).scalar()

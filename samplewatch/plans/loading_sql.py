@@ -42,6 +42,13 @@ loads AS (
 {_COUNTED_LOADS}
 SELECT download_id, source_url, poll_timestamp, coalesce(fault, outcome) AS status, {_COUNTERS} FROM counted"""
 
+PUBLISHER_SCORECARD = f"""
+SELECT source_url, count(*) AS downloads, count(*) FILTER (status = 'failed') AS failed,
+       count(*) FILTER (status IN ('no_body', 'bad_header')) AS unreadable, sum(inserted)::BIGINT AS inserted,
+       sum(rejected) / nullif(sum(rejected + total), 0) AS rejected_share, max(poll_timestamp) AS last_poll,
+       max(poll_timestamp) FILTER (inserted > 0) AS last_insert_poll
+FROM ({DOWNLOAD_LOAD_STATS}) GROUP BY source_url"""
+
 # These two run the same load onto other stored samples, by shadowing the table.
 REBUILD_HISTORY = f"""
 WITH nothing_stored AS (SELECT {SAMPLE_COLUMNS} FROM {VALID_FEED} WHERE false)

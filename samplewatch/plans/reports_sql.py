@@ -65,7 +65,8 @@ kept AS (
     SELECT {SERIES}, count(*) AS samples, count(DISTINCT site_name) AS sites, max({DATE}) AS latest_date
     FROM wastewater_samples GROUP BY ALL)
 SELECT {SERIES}, coalesce(watchers, 0) AS watchers, coalesce(samples, 0) AS samples, coalesce(sites, 0) AS sites,
-       latest_date, CASE WHEN samples IS NULL THEN 'no_data' WHEN watchers IS NULL THEN 'unwatched' ELSE 'ok' END AS status
+       latest_date,
+       CASE WHEN samples IS NULL THEN 'no_data' WHEN watchers IS NULL THEN 'unwatched' ELSE 'ok' END AS status
 FROM watched FULL JOIN kept USING ({SERIES})"""
 
 SERIES_FILTER = f"SELECT * FROM wastewater_samples SEMI JOIN {SUBSCRIBED_PAIRS} USING ({SERIES})"

@@ -5,7 +5,8 @@ from samplewatch.schema import DATE, VALUE
 
 _WITH_LISTINGS = f"""
 WITH polls AS (
-    SELECT poll_timestamp, row_number() OVER (ORDER BY poll_timestamp) AS turn FROM feed_records GROUP BY poll_timestamp),
+    SELECT poll_timestamp, row_number() OVER (ORDER BY poll_timestamp) AS turn
+    FROM feed_records GROUP BY poll_timestamp),
 listed AS (SELECT * FROM {LISTINGS} JOIN polls USING (poll_timestamp))"""
 
 SNAPSHOT_CHANGES = f"""{_WITH_LISTINGS}

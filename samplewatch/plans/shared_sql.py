@@ -32,6 +32,9 @@ SUBSCRIBED_PAIRS = """(
            pathogens[ordinal % len(pathogens) + 1] AS pcr_pathogen_target
     FROM (SELECT *, unnest(range(len(counties) * len(pathogens))) AS ordinal FROM watchlists))"""
 
+_DATE = r"\d{4}-\d\d?-\d\d?"
+_TIME = r"([01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d\.\d{1,9}"
+
 
 def difference(latest: str, previous: str) -> str:
     return f"nullif({latest} - {previous}, 'NaN'::DOUBLE)"
@@ -50,13 +53,13 @@ def decoded(records: str) -> str:
                 WHEN clock_status = 'skipped' THEN 'skipped_local_time' END AS reject_reason
     FROM (
         SELECT * REPLACE (
-                   CASE WHEN regexp_full_match({DATE}, '\d{{4}}-\d\d?-\d\d?') AND {DATE} >= '0001'
+                   CASE WHEN regexp_full_match({DATE}, '{_DATE}') AND {DATE} >= '0001'
                         THEN TRY_CAST({DATE} AS DATE) END AS {DATE},
                    CASE WHEN regexp_full_match({VALUE}, '(?i)[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity|nan)')
                         THEN TRY_CAST({VALUE} AS DOUBLE) END AS {VALUE},
                    {names}),
-               CASE WHEN regexp_full_match(date_updated, '\d{{4}}-\d\d?-\d\d? ([01]?\d|2[0-3])(:[0-5]?\d){{2}}\.\d{{1,9}}')
-                    AND date_updated >= '0001' THEN TRY_CAST(date_updated AS TIMESTAMP) END AS wall_clock,
+               CASE WHEN regexp_full_match(date_updated, '{_DATE} {_TIME}') AND date_updated >= '0001'
+                    THEN TRY_CAST(date_updated AS TIMESTAMP) END AS wall_clock,
                timezone('UTC', wall_clock + INTERVAL 8 HOUR) AS winter,
                timezone('UTC', wall_clock + INTERVAL 7 HOUR) AS summer,
                timezone('{PUBLISHER_ZONE}', winter) = wall_clock AS in_winter,
@@ -71,17 +74,19 @@ LISTINGS = f"""(
     QUALIFY row_number() OVER (PARTITION BY poll_timestamp, {KEY} ORDER BY record_id) = 1)"""
 
 _CSV_FIELD = r"""(?:"(?:[^"]|"")*"?)?[^,\r\n]*"""
+_CSV_RECORD = f"{_CSV_FIELD}(?:,{_CSV_FIELD})*"
 _QUOTED_FIELD = r"""(?s)^"((?:[^"]|"")*)"?(.*)"""
 REQUIRED_HEADERS = str(list(HEADERS.values()))
 
 # Each download with its records as lists of cells, its header, and whether that is usable.
 CSV_FILES = f"""(
     SELECT *,
+           [line FOR line IN regexp_extract_all(regexp_replace(body, '^' || chr(65279), ''), '{_CSV_RECORD}')
+            IF line <> ''] AS lines,
            [[CASE WHEN cell LIKE '"%' THEN replace(regexp_extract(cell, '{_QUOTED_FIELD}', 1), '""', '"')
                                            || regexp_extract(cell, '{_QUOTED_FIELD}', 2) ELSE cell END
              FOR cell IN regexp_extract_all(',' || line, ',({_CSV_FIELD})', 1)]
-            FOR line IN regexp_extract_all(regexp_replace(body, '^' || chr(65279), ''), '{_CSV_FIELD}(?:,{_CSV_FIELD})*')
-            IF line <> ''] AS records,
+            FOR line IN lines] AS records,
            coalesce(records[1], []) AS header,
            list_sort([name FOR name IN header IF name IN {REQUIRED_HEADERS}]) = list_sort({REQUIRED_HEADERS}) AS usable
     FROM csv_downloads)"""
@@ -91,8 +96,9 @@ _BOUND_FIELDS = ", ".join(
     for name, header in HEADERS.items()
 )
 CSV_RECORDS = f"""(
-    SELECT download_id, poll_timestamp, record_no, len(cells) = len(header) AS well_formed, {_BOUND_FIELDS}
-    FROM (SELECT download_id, poll_timestamp, header, unnest(records) AS cells, unnest(range(len(records))) AS record_no
+    SELECT download_id, poll_timestamp, record_no, len(cells) = len(header) AS well_formed, line, {_BOUND_FIELDS}
+    FROM (SELECT download_id, poll_timestamp, header, unnest(lines) AS line, unnest(records) AS cells,
+                 unnest(range(len(records))) AS record_no
           FROM {CSV_FILES} WHERE usable)
     WHERE record_no > 0)"""
 

@@ -26,6 +26,8 @@ LOAD_ID = "load_id"
 RECORD_ID = "record_id"
 BATCH_ID = "batch_id"
 REASON = "reject_reason"
+# The text of a CSV record that has too few or too many fields; null for any other record.
+BROKEN_RECORD = "broken_record"
 
 # One site name can occur in several counties.
 SITE = (SITE_NAME, COUNTY)
@@ -105,7 +107,9 @@ LOAD_LOG = struct_type(
         **dict.fromkeys(LOAD_COUNTERS, LongType()),
     }
 )
-REJECTS = struct_type({**_LOAD_TYPES, RECORD_ID: LongType(), **_TEXT_FIELDS, REASON: StringType()})
+REJECTS = struct_type(
+    {**_LOAD_TYPES, RECORD_ID: LongType(), **_TEXT_FIELDS, BROKEN_RECORD: StringType(), REASON: StringType()}
+)
 OUTBOX = struct_type(
     {
         "run_id": LongType(),

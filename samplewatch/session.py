@@ -1,11 +1,10 @@
-"""Spark settings that suit these tables."""
+"""Spark settings that suit these tables. They affect speed only; results are the same without them."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# These affect speed only. Results are the same under any settings.
 RUNTIME_DEFAULTS = {
     # Spark's default, INT96, carries no statistics, so update-time filters could skip no files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -19,9 +18,10 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
+# These can only be set when a session starts.
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One load generates more classes than the default cache holds, and would compile them anew each time.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -29,27 +29,38 @@ STARTUP_DEFAULTS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session, or join the running one. ``settings`` override the defaults."""
-    builder = SparkSession.builder.appName("samplewatch")
-    spark = builder.config(map={**STARTUP_DEFAULTS, **(settings or {})}).getOrCreate()
+    """Join the running session, or start one. ``settings`` override the defaults."""
+    startup = {} if SparkSession.getActiveSession() else {"spark.app.name": "samplewatch", **STARTUP_DEFAULTS}
+    spark = SparkSession.builder.config(map={**startup, **(settings or {})}).getOrCreate()
     apply_defaults(spark)
     return spark
 
 
-def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_DEFAULTS) -> list[str]:
-    """Apply those of ``defaults`` that the session leaves unset, and return their names."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    return unset
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def apply_defaults(spark: SparkSession) -> None:
+    """Apply the runtime defaults that the session leaves unset, and size shuffles by its cores."""
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(200, 4 * cores)
+    _set_if_unset(spark, {**RUNTIME_DEFAULTS, "spark.sql.shuffle.partitions": str(partitions)})
 
 
 @contextmanager
 def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Like ``apply_defaults``, but only for the length of a ``with`` block."""
-    applied = apply_defaults(spark, defaults)
+    """Apply those of ``defaults`` that the session leaves unset, for the length of a ``with`` block."""
+    applied = _set_if_unset(spark, defaults)
     try:
         yield
     finally:
         for name in applied:
             spark.conf.unset(name)
+
+
+def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset

@@ -8,7 +8,7 @@ read in one pass without a shuffle, from a table or a stream alike.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from samplewatch.schema import FIELDS, HEADERS
+from samplewatch.schema import BROKEN_RECORD, FIELDS, HEADERS
 
 # RFC 4180, read leniently: a quote that is never closed ends with the text, and quotes that don't
 # open a field are literal. Possessive quantifiers keep matching linear and off the stack.
@@ -34,7 +34,7 @@ def split_downloads(downloads: DataFrame) -> DataFrame:
 
     The file's own row has ``record_no`` 0, so that a file without records leaves a trace too. Its
     ``file_fault`` says why the file couldn't be read, if so. A record is ``well_formed`` if it has
-    as many fields as the header; otherwise its seven text fields are null.
+    as many fields as the header; otherwise its seven fields are null and ``broken_record`` has its text.
     """
     carried = [name for name in downloads.columns if name != "body"]
     text = F.when(F.isnull("file_fault"), _without_byte_order_mark(F.col("body")))
@@ -53,6 +53,7 @@ def split_downloads(downloads: DataFrame) -> DataFrame:
         "file_fault",
         F.coalesce("record_no", F.lit(0)).cast("long").alias("record_no"),
         well_formed.alias("well_formed"),
+        F.when(~well_formed, F.col("record")).alias(BROKEN_RECORD),
         *picked,
     ).withColumns({name: _unquote(F.col(name)) for name in FIELDS})
 

@@ -3,7 +3,7 @@
 import datetime
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -70,13 +70,13 @@ class History:
         if compactions:
             older = self._folder.read(COMPACTED_PART, _COMPACTED, compactions[-1:])
             if dated:
-                older = older.where(F.col("month").between(dated[0].replace(day=1), dated[1]))
+                older = older.where(_between("month", dated[0].replace(day=1), dated[1]))
         else:
             base = self._folder.read_note(0, _BASE_NOTE)
             older = read_parquet(self.spark, SAMPLES, *([base] if base else []))
         newer = self.appended(max(compactions, default=0), newest)
         rows = older.select(*SAMPLE_COLUMNS).unionByName(newer.drop(BATCH_ID))
-        return rows.where(F.col(DATE).between(*dated)) if dated else rows
+        return rows.where(_between(DATE, *dated)) if dated else rows
 
     def appended(self, after: int = 0, upto: float = math.inf) -> DataFrame:
         """The samples that were added between two versions, each with its ``batch_id``."""
@@ -99,3 +99,8 @@ class History:
         """The newest text that a batch has stored under ``name``."""
         numbers = self._folder.batch_ids(having=name)
         return self._folder.read_note(numbers[-1], name) if numbers else None
+
+
+def _between(column: str, first: datetime.date, last: datetime.date) -> Column:
+    """Dates go to Spark as text, since date objects would pass through Java's Julian calendar."""
+    return F.col(column).between(F.to_date(F.lit(first.isoformat())), F.to_date(F.lit(last.isoformat())))

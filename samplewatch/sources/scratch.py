@@ -7,7 +7,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from samplewatch.session import is_local
 from samplewatch.sources import files
+from samplewatch.sources.tables import read_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -24,13 +26,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table, and return that table.
 
-    This cuts the lineage, and it tells the planner the true size: a later join broadcasts the
-    table only if that is under the session's threshold. Otherwise it shuffles both sides, which
-    is the shape in which adaptive execution can split a hot key.
+    This cuts the lineage, fixes any generated ids, and gives the table a true size by which a later
+    join can decide whether to broadcast it.
     """
     path = f"{new_folder(rows.sparkSession, 'table')}/rows"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return read_parquet(rows.sparkSession, rows.schema, path)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -52,7 +53,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="samplewatch-"))
     return context.getCheckpointDir()

@@ -11,11 +11,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from samplewatch.session import temporary_defaults
+from samplewatch.session import apply_defaults, temporary_defaults
 from samplewatch.sources import files
 from samplewatch.sources.keyed_table import KeyedTable
 from samplewatch.sources.tables import read_parquet
 
+# Nothing in a stream's state ever expires, so it is kept on disk rather than on the heap.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def append_to_table(stream: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Append the stream's new rows to a Parquet table in ``folder``, exactly once. Returns the table."""
@@ -61,9 +69,9 @@ def _name_state(state: DataFrame, schema: StructType, key_width: int) -> DataFra
 def _drain(stream: DataFrame, folder: str, **sink: str | list[str]) -> str:
     """Process all that has arrived, and return where the progress is saved."""
     spark, checkpoint = stream.sparkSession, f"{folder}/progress"
-    # Streams don't adapt their number of tasks to the data, so the cluster's size is the better guess.
-    tasks = str(spark.sparkContext.defaultParallelism)
-    sizing = {"spark.sql.shuffle.partitions": tasks, "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
-    with temporary_defaults(spark, sizing):
+    apply_defaults(spark)
+    # Spark would look up the files of a micro-batch with one task for each.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    with temporary_defaults(spark, {**STATE_DEFAULTS, **listing}):
         stream.writeStream.trigger(availableNow=True).start(checkpointLocation=checkpoint, **sink).awaitTermination()
     return checkpoint

@@ -40,7 +40,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Both must have the same columns, of the same types, and the same rows in any order."""
     found, expected = _normalized(result.toArrow()), _normalized(run_sql(sql, data_dir))
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
     assert found.num_rows == expected.num_rows
     for name in found.column_names:
         for row, (one, other) in enumerate(zip(found[name].to_pylist(), expected[name].to_pylist())):

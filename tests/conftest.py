@@ -61,7 +61,6 @@ def outbox(spark: SparkSession, tmp_path: Path) -> Outbox:
 @pytest.fixture
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Take the ways meant for large tables: nothing is broadcast, and all but tiny groups are hot."""
-    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 3)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with temporary_defaults(spark, settings):

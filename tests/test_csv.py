@@ -49,7 +49,7 @@ def test_files_without_a_usable_header_are_reported(spark):
 
 def test_random_text_is_split_as_by_the_csv_module(spark):
     chance = random.Random(11)
-    pieces = (",", ",", ",", ",", ",", ",", '"', '""', ',"', '",', "a", " ", "\U0001f600", "\u2028", "\ufeff", "\\", "\0")
+    pieces = (*",,,,,,", '"', '""', ',"', '",', "a", " ", "\U0001f600", "\u2028", "\ufeff", "\\", "\0")
     bodies = [
         chance.choice(("", "\ufeff", "\r\n"))
         + HEADER

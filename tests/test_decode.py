@@ -29,7 +29,8 @@ def test_dates_must_be_real_and_stand_alone(spark):
 
 
 def test_numbers_take_only_decimal_spellings(spark):
-    good = {"1e3": 1000, ".5": 0.5, "5.": 5, "+007.5E-1": 0.75, "inf": math.inf, "-Infinity": -math.inf, "1e999": math.inf}
+    good = {"1e3": 1000, ".5": 0.5, "5.": 5, "+007.5E-1": 0.75}
+    good |= {"inf": math.inf, "-Infinity": -math.inf, "1e999": math.inf}
     assert apply(spark, parse_number, good) == list(good.values())
     assert all(map(math.isnan, apply(spark, parse_number, ["NaN", "-nan", "+NAN"])))
     bad = [None, "", ".", "+", " 1.5", "1.5\n", "1d", "1f", "1e", "0x1p3", "1,000", "\uff11", "\u0131nf", "infinit"]

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from samplewatch.jobs import ingest
 from samplewatch.operators import decode
 from samplewatch.operators.constraints import ConstraintViolation
-from samplewatch.schema import LOAD, POLL, REASON, RECORD_ID, VALUE
+from samplewatch.schema import BROKEN_RECORD, LOAD, POLL, REASON, RECORD_ID, VALUE
 from samplewatch.sources import tables
 from samplewatch.sources.history import History
 from samplewatch.sources.scratch import new_folder
@@ -31,11 +31,11 @@ def test_counters_of_two_snapshots_and_their_repeats(spark, history):
         ("loaded", 0, 4, 0, 4, 0),
         ("loaded", 4, 10, 0, 10, 0),
     ]
-    assert rows_of(history.rejects().where(f"{POLL} = 0"), RECORD_ID, REASON) == [
-        (11, "bad_concentration"),
-        (12, "bad_date"),
-        (13, "wrong_field_count"),
-        (14, "wrong_field_count"),
+    assert rows_of(history.rejects().where(f"{POLL} = 0"), RECORD_ID, REASON, BROKEN_RECORD) == [
+        (11, "bad_concentration", None),
+        (12, "bad_date", None),
+        (13, "wrong_field_count", golden.FIRST_SNAPSHOT.splitlines()[13]),
+        (14, "wrong_field_count", golden.FIRST_SNAPSHOT.splitlines()[14]),
     ]
 
 
@@ -103,6 +103,13 @@ def test_loading_again_retries_a_failed_load_and_doubles_no_reject(spark, histor
     assert history.rejects().count() == 1
 
 
+@pytest.mark.parametrize("date", ["0001-01-01", "1582-10-10"])
+def test_a_stored_key_is_found_however_old_its_date(spark, history, date):
+    for poll in (1, 2):
+        ingest.load_snapshots(history, snapshots_frame(spark, {poll: [(date, *fields(0, "1")[1:])]}))
+    assert rows_of(history.samples(), POLL) == [(1,)]
+
+
 def test_appending_skips_stored_keys(spark, history):
     ingest.append_samples(history, samples_frame(spark, [sample(0, 1.0)]))
     ingest.append_samples(history, samples_frame(spark, [sample(0, 2.0), sample(1, 3.0)]))

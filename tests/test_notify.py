@@ -4,8 +4,9 @@ import pyarrow.parquet as pq
 
 from samplewatch import schema
 from samplewatch.jobs import ingest, notify, upkeep
-from samplewatch.operators.digest import Wording
+from samplewatch.operators.digest import Wording, split_messages
 from samplewatch.operators.watchlist import Watchlist
+from samplewatch.plans import digests
 from tests import golden
 from tests.builders import HEADER, downloads_frame, fields, frame, rows_of, sample, samples_frame, snapshots_frame
 
@@ -23,10 +24,10 @@ def test_the_whole_run_from_files_to_digest(spark, tmp_path):
     run()
     (landing / "200.csv").write_text(golden.SECOND_SNAPSHOT)
     run()
-    digests = rows_of(run(), "run_id", "inserted", "history_rows", "message", "form_body")
-    assert [digest[:3] for digest in digests] == [(100, 9, 9), (200, 3, 12)]
-    assert digests[1][3] == golden.DIGEST
-    assert parse_qs(digests[1][4]) == {"content": [golden.DIGEST]}
+    sent = rows_of(run(), "run_id", "inserted", "history_rows", "message", "form_body")
+    assert [digest[:3] for digest in sent] == [(100, 9, 9), (200, 3, 12)]
+    assert sent[1][3] == golden.DIGEST
+    assert parse_qs(sent[1][4]) == {"content": [golden.DIGEST]}
 
 
 def test_a_run_that_inserts_nothing_still_leaves_a_digest(spark, tmp_path):
@@ -48,13 +49,13 @@ def test_a_stop_between_load_and_digest_loses_no_count(spark, history, outbox):
 
 
 def test_each_successful_poll_gets_the_digest_of_its_time(spark, history, outbox):
-    snapshots = {1: [fields(9, "ND")], 2: [fields(9, "10")], 3: [fields(8, "NaN")], 4: [fields(5, "4")], 5: [fields(9, "7")]}
+    records = [fields(9, "ND"), fields(9, "10"), fields(8, "NaN"), fields(5, "4"), fields(9, "7")]
     for newest in (2, 5, 5):
-        arrived = {poll: records for poll, records in snapshots.items() if poll <= newest}
+        arrived = {poll: [record] for poll, record in enumerate(records[:newest], 1)}
         ingest.load_snapshots(history, snapshots_frame(spark, arrived))
         notify.announce_each_poll(history, outbox, KING_RSV)
-    digests = rows_of(outbox.read(), "run_id", "inserted", "message")
-    assert [(run, inserted, message.split("**: ")[1]) for run, inserted, message in digests] == [
+    sent = rows_of(outbox.read(), "run_id", "inserted", "message")
+    assert [(run, inserted, message.split("**: ")[1]) for run, inserted, message in sent] == [
         (1, 0, "No data available."),
         (2, 1, "10 (None) on 2023-01-11"),
         (4, 1, "10 (Some(6.0)) on 2023-01-11"),
@@ -71,3 +72,26 @@ def test_subscribers_get_one_digest_per_run(spark, outbox):
     message = "\n**King County - RSV**: 2.5 (None) on 2023-01-02\n** County - RSV**: No data available."
     assert rows_of(outbox.read(), "run_id", "watchlist_id", "message") == [(7, 1, message), (8, 1, message)]
     assert rows_of(unreachable, "watchlist_id") == [(2,)]
+
+
+def test_long_messages_are_cut_at_line_ends_where_possible(spark):
+    messages = ["", "ab\ncd", "a\nb\ncde\nf", "\U0001f600" * 7 + "\nxyz"]
+    parts = split_messages(frame(spark, enumerate(messages), "id int, message string"), limit=5)
+    assert rows_of(parts) == [
+        (0, 1, ""),
+        (1, 1, "ab\ncd"),
+        (2, 1, "a\nb\n"),
+        (2, 2, "cde\nf"),
+        (3, 1, "\U0001f600" * 5),
+        (3, 2, "\U0001f600" * 2 + "\n"),
+        (3, 3, "xyz"),
+    ]
+
+
+def test_the_parts_of_a_digest_add_up_to_it(spark, data_dir):
+    addressed = digests.digest_message_parts(spark, data_dir).where("webhook_url IS NOT NULL")
+    parts, joined = rows_of(addressed, "watchlist_id", "part", "message"), {}
+    for watchlist_id, _, message in parts:
+        joined[watchlist_id] = joined.get(watchlist_id, "") + message
+    assert len(parts) > len(joined) and max(len(message) for *_, message in parts) <= 2000
+    assert joined == dict(rows_of(digests.subscriber_digests(spark, data_dir), "watchlist_id", "message"))

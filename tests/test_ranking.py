@@ -20,8 +20,8 @@ def test_the_report_follows_the_watchlist_and_breaks_ties_by_site_then_gene(spar
         sample(2, math.inf, county="Clark"),
         sample(3, 0.0, county="Yakima"),
     ]
-    watched = report.watch_report(samples_frame(spark, rows), Watchlist(("Yakima", "King", "Pierce", "Clark"), ("RSV",)))
-    assert rows_of(watched) == [
+    watchlist = Watchlist(("Yakima", "King", "Pierce", "Clark"), ("RSV",))
+    assert rows_of(report.watch_report(samples_frame(spark, rows), watchlist)) == [
         (0, "Yakima", "RSV", "ok", 0.0, day(3), None, None),
         (1, "King", "RSV", "ok", 7.0, day(5), 5.0, day(5)),
         (2, "Pierce", "RSV", "no_data", None, None, None, None),

@@ -33,7 +33,8 @@ def test_distinct_key_estimates_are_close(spark, data_dir, awkward_dir):
         for poll, *key in sql_rows(f"SELECT poll_timestamp, {KEY} FROM {VALID_FEED}", folder):
             keys[poll].append(tuple(key))
         found = rows_of(estimates.approx_distinct_keys(spark, folder))
-        assert [row[:1] for row in found] == sorted(sql_rows("SELECT DISTINCT poll_timestamp FROM feed_records", folder))
+        polls = sql_rows("SELECT DISTINCT poll_timestamp FROM feed_records ORDER BY ALL", folder)
+        assert [row[:1] for row in found] == polls
         for poll, valid_records, own, so_far in found:
             seen.update(keys[poll])
             assert valid_records == len(keys[poll])
