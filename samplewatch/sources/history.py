@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from samplewatch.functions.times import month_of
 from samplewatch.schema import BATCH_ID, DATE, LOAD_LOG, REJECTS, SAMPLE_COLUMNS, SAMPLES
 from samplewatch.sources import files
 from samplewatch.sources.batches import BatchFolder, StagedBatch
@@ -102,5 +103,9 @@ class History:
 
 
 def _between(column: str, first: datetime.date, last: datetime.date) -> Column:
-    """Dates go to Spark as text, since date objects would pass through Java's Julian calendar."""
-    return F.col(column).between(F.to_date(F.lit(first.isoformat())), F.to_date(F.lit(last.isoformat())))
+    """A date range whose pushed-down part starts on the first of a month.
+
+    Pushed-down dates pass through Java's old calendar, which lacks some days but never a first.
+    """
+    start, end = (F.to_date(F.lit(bound.isoformat())) for bound in (first, last))
+    return F.col(column).between(month_of(start), end) & (F.datediff(column, start) >= 0)

@@ -112,6 +112,12 @@ def test_a_snapshot_file_that_lacks_a_column_is_an_error(spark, tmp_path):
         csv_files.read_snapshot_files(spark, str(tmp_path))
 
 
+def test_an_empty_snapshot_folder_has_no_records_but_a_missing_one_is_an_error(spark, tmp_path):
+    assert csv_files.read_snapshot_files(spark, str(tmp_path)).isEmpty()
+    with pytest.raises(FileNotFoundError):
+        csv_files.read_snapshot_files(spark, str(tmp_path / "typo"))
+
+
 def test_archived_snapshots_read_back_in_order(spark, tmp_path):
     sites = ["z", 'a,"b"', " pad ", "two\nlines", "crlf\r\ninside", "bare\rreturn", "#hash", "back\\", "", "a"]
     records = snapshots_frame(spark, {5: [fields(0, "1", site) for site in sites]})
