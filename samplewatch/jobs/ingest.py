@@ -6,16 +6,17 @@ wholly or not at all, and the log alone tells a restarted run which loads are fi
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from samplewatch.functions.times import month_of
 from samplewatch.operators import constraints, decode, load
 from samplewatch.operators.skew import join_lookup
 from samplewatch.schema import DATE, KEY, LOAD, LOAD_COUNTERS, LOAD_ID, POLL, RECORD_ID, REJECTS, SAMPLE_COLUMNS, VALUE
 from samplewatch.sources.batches import BatchFolder, StagedBatch
 from samplewatch.sources.csv_text import BAD_HEADER, NO_BODY
 from samplewatch.sources.history import LOADS_PART, REJECTS_PART, SAMPLES_PART, History
-from samplewatch.sources.scratch import materialize_measured
+from samplewatch.sources.scratch import materialize_measured, measure
 
 logger = logging.getLogger(__name__)
 
@@ -38,27 +39,30 @@ def apply_loads(history: History, decoded: DataFrame, again: bool = False) -> No
         batch.commit()
 
 
-def stage_loads(history: History, decoded: DataFrame, again: bool = False) -> StagedBatch | None:
-    """Write and check all that ``apply_loads`` commits. Returns None if there is nothing to load."""
+def stage_loads(
+    history: History, decoded: DataFrame, again: bool = False, on_storage: bool = False
+) -> StagedBatch | None:
+    """Write and check all that ``apply_loads`` commits. Returns None if there is nothing to load.
+
+    The decoded records are read several times, so they are written down unless they are ``on_storage``.
+    """
     batch = history.stage()
     finished = history.loads().select(*LOAD)
-    records, seen = materialize_measured(
-        decoded if again else join_lookup(decoded, finished, LOAD, "left_anti"),
-        count=F.count("*"),
-        valid=F.count_if(decode.is_valid()),
-        nans=F.count_if(F.isnan(VALUE)),
-        **{name: F.array(F.min(name), F.max(name)) for name in (DATE, *load.ARRIVAL)},
-    )
-    if not seen["count"]:
+    records = decoded if again else join_lookup(decoded, finished, LOAD, "left_anti")
+    if on_storage:
+        extent = measure(records, **_extent())
+    else:
+        records, extent = materialize_measured(records, **_extent())
+    if not extent["count"]:
         return None
 
-    dates, *bounds = [seen[name] for name in (DATE, *load.ARRIVAL)] if seen["valid"] else [None]
     # The date is part of the key, so the history's other dates can't matter.
-    stored = history.samples(dated=dates).select(*KEY)
+    stored = history.samples(dated=extent["dates"] if extent["valid"] else None).select(*KEY)
     samples = decode.valid(records)
-    failed = load.failed_loads(samples, stored) if seen["nans"] else finished.limit(0)
-
+    failed = load.failed_loads(samples, stored) if extent["nans"] else finished.limit(0)
+    bounds = [extent[name] for name in load.ARRIVAL] if extent["valid"] else ()
     new = load.new_samples(join_lookup(samples, failed, LOAD, "left_anti"), stored, bounds)
+
     inserted = stage_samples(batch, new.select(*SAMPLE_COLUMNS, LOAD_ID))
     batch.write(REJECTS_PART, join_lookup(decode.rejects(records), finished, LOAD, "left_anti"))
     _stage_log(batch, load.load_log(records, inserted, load.rolled_back_keys(samples, failed, stored, inserted)))
@@ -97,6 +101,18 @@ def quarantine(records: DataFrame, path: str) -> DataFrame:
     return folder.read(REJECTS_PART, REJECTS)
 
 
+def _extent() -> dict[str, Column]:
+    """The counts and bounds of decoded records from which a load is planned."""
+    return {
+        "count": F.count("*"),
+        "valid": F.count_if(decode.is_valid()),
+        "nans": F.count_if(decode.is_valid() & F.isnan(VALUE)),
+        # An observed date passes through Java's old calendar, which lacks some days but never a first.
+        "dates": F.array(month_of(F.min(DATE)), F.max(DATE)),
+        **{name: F.array(F.min(name), F.max(name)) for name in load.ARRIVAL},
+    }
+
+
 def _stage_log(batch: StagedBatch, log: DataFrame) -> None:
     observation = Observation()
     totals = (F.sum(counter).alias(counter) for counter in LOAD_COUNTERS)

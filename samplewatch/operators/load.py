@@ -69,9 +69,11 @@ def failed_loads(samples: DataFrame, stored: DataFrame) -> DataFrame:
             .join(numbers.groupBy(*KEY).agg(F.min(load).alias("stored_by")), list(KEY), "left")
             .groupBy(F.when(is_covered, F.col("stored_by")).otherwise(load).alias("load"))
             .agg(F.bool_or(~is_covered).alias("fails"), F.bool_or(is_covered).alias("is_counted_on")),
+            failures=F.count_if("fails"),
             unsettled=F.count_if(F.col("fails") & F.col("is_counted_on")),
         )
-        failed = marks.where("fails").select("load.*")
+        if found["failures"]:
+            failed = marks.where("fails").select("load.*")
         if not found["unsettled"]:
             return failed
 

@@ -103,9 +103,5 @@ class History:
 
 
 def _between(column: str, first: datetime.date, last: datetime.date) -> Column:
-    """A date range whose pushed-down part starts on the first of a month.
-
-    Pushed-down dates pass through Java's old calendar, which lacks some days but never a first.
-    """
-    start, end = (F.to_date(F.lit(bound.isoformat())) for bound in (first, last))
-    return F.col(column).between(month_of(start), end) & (F.datediff(column, start) >= 0)
+    """The bounds go to Spark as text, since date objects would pass through Java's old calendar."""
+    return F.col(column).between(F.to_date(F.lit(first.isoformat())), F.to_date(F.lit(last.isoformat())))

@@ -34,10 +34,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return read_parquet(rows.sparkSession, rows.schema, path)
 
 
+def measure(rows: DataFrame, **measures: Column) -> dict[str, Any]:
+    """Evaluate whole-table aggregates, by name."""
+    return rows.agg(*(aggregate.alias(name) for name, aggregate in measures.items())).first().asDict()
+
+
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``materialize``, and evaluate whole-table aggregates in the same pass."""
+    """``materialize`` and ``measure`` in one pass."""
     observation = Observation()
-    aggregates = (measure.alias(name) for name, measure in measures.items())
+    aggregates = (aggregate.alias(name) for name, aggregate in measures.items())
     table = materialize(rows.observe(observation, *aggregates))
     return table, observation.get
 

@@ -66,6 +66,7 @@ def _load_stream(history: History, decoded: DataFrame, folder: str) -> None:
     arrivals = [name.removeprefix(f"{_ARRIVAL}=") for name in files.list_names(history.spark, f"{folder}/table")]
     # The load log would skip loaded micro-batches too; the note spares reading them again.
     pending = set(arrivals) - set((history.last_note(_LOADED_NOTE) or "").split())
-    if batch := stage_loads(history, inbox.where(F.col(_ARRIVAL).isin([int(arrival) for arrival in pending]))):
+    new = inbox.where(F.col(_ARRIVAL).isin([int(arrival) for arrival in pending]))
+    if batch := stage_loads(history, new, on_storage=True):
         batch.write_note(_LOADED_NOTE, "\n".join(arrivals))
         batch.commit()
