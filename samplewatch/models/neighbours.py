@@ -6,6 +6,7 @@ those other cells whose bounding box is nearer than that. The cells are tables,
 unlimited, and one task sees one cell and its visitors.
 """
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from samplewatch.functions.vectors import distance_to_box
 from samplewatch.operators.skew import join_lookup
+from samplewatch.session import shuffle_partitions
 from samplewatch.sources.scratch import materialize, materialize_measured
 
 CELL_SIZE = 512
@@ -22,8 +24,12 @@ FAN_OUT = 4
 _QUERIES_AT_ONCE = 256
 
 
-def nearest_neighbours(items: DataFrame, k: int, axes: int, cell_size: int = CELL_SIZE) -> DataFrame:
-    """For each item (``name``, ``vector``) the ``k`` nearest others: ``position``, ``peer``, ``distance``."""
+def nearest_neighbours(items: DataFrame, k: int, axes: int, reach: float = 1, cell_size: int = CELL_SIZE) -> DataFrame:
+    """For each item (``name``, ``vector``) the ``k`` nearest others: ``position``, ``peer``, ``distance``.
+
+    The search is exact, unless ``reach`` limits its visits to that fraction of the bound. Then no
+    neighbour is more than ``1 / reach`` times as far as the true one (Arya et al., JACM 1998).
+    """
     items = materialize(items)
     # However many items share a vector, only the first k + 1 by name can be anyone's neighbours.
     by_name = Window.partitionBy("vector").orderBy("name")
@@ -36,7 +42,7 @@ def nearest_neighbours(items: DataFrame, k: int, axes: int, cell_size: int = CEL
     )
     nearest = F.slice(F.sort_array(F.collect_list(F.struct("distance", "peer"))), 1, k + 1)
     shortlists = materialize(
-        _nearest_points(points.select("id", "vector"), k + 1, axes, cell_size)
+        _nearest_points(*_divide(points.select("id", "vector"), axes, cell_size), k + 1, reach)
         .join(points.select(F.col("id").alias("peer_id"), F.explode("names").alias("peer")), "peer_id")
         .groupBy("id")
         .agg(nearest.alias("nearest"))
@@ -50,21 +56,22 @@ def nearest_neighbours(items: DataFrame, k: int, axes: int, cell_size: int = CEL
     )
 
 
-def _nearest_points(points: DataFrame, count: int, axes: int, cell_size: int) -> DataFrame:
+def _nearest_points(points: DataFrame, levels: list[DataFrame], count: int, reach: float) -> DataFrame:
     """The ``count`` nearest points of each point, itself included."""
-    points, levels = _divide(points, axes, cell_size)
-    at_home = materialize(_search(points, points, count))
-    radius = F.when(F.count("*") == count, F.max("distance")).otherwise(float("inf"))
+    at_home = materialize(_search(points.withColumn("radius", F.lit(math.inf)), points, count))
+    radius = F.when(F.count("*") == count, F.max("distance")).otherwise(math.inf)
     visitors = (
         points.withColumnRenamed("cell", "home")
         .join(at_home.groupBy("id").agg(radius.alias("radius")), "id")
         .withColumn("cell", F.lit(""))
+        # The work per visitor is far greater than its bytes suggest, so these partitions aren't to be merged.
+        .repartition(shuffle_partitions(points.sparkSession), "id")
     )
     for cells in levels[1:]:
         children = cells.select(F.left("cell", F.length("cell") - 1).alias("parent"), "cell", "low", "high")
         visitors = (
             join_lookup(visitors.withColumnRenamed("cell", "parent"), children, ["parent"])
-            .where(distance_to_box(F.col("vector"), F.col("low"), F.col("high")) <= F.col("radius"))
+            .where(distance_to_box(F.col("vector"), F.col("low"), F.col("high")) <= reach * F.col("radius"))
             .select(*visitors.columns)
         )
     away = _search(visitors.where(F.col("cell") != F.col("home")), points, count)
@@ -109,9 +116,9 @@ def _divide(points: DataFrame, axes: int, cell_size: int) -> tuple[DataFrame, li
 
 
 def _search(queries: DataFrame, points: DataFrame, count: int) -> DataFrame:
-    """The ``count`` nearest points of each query within the query's cell."""
+    """The ``count`` nearest points of each query within the query's ``cell`` and ``radius``."""
     residents = points.select(*(F.col(name).alias(f"peer_{name}") for name in ("cell", "id", "vector")))
-    together = queries.select("cell", "id", "vector").groupBy("cell").cogroup(residents.groupBy("peer_cell"))
+    together = queries.select("cell", "id", "vector", "radius").groupBy("cell").cogroup(residents.groupBy("peer_cell"))
     return together.applyInPandas(_cell_searcher(count), "id long, peer_id long, distance double")
 
 
@@ -129,7 +136,8 @@ def _cell_searcher(count: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.Data
                 "peer_id": peer_ids[nearest].ravel(),
                 "distance": np.take_along_axis(distances, nearest, axis=1).ravel(),
             }
-            found.append(pd.DataFrame(columns))
+            within_radius = columns["distance"] <= np.repeat(some["radius"].to_numpy(), nearest.shape[1])
+            found.append(pd.DataFrame(columns)[within_radius])
         return pd.concat(found) if found else pd.DataFrame()
 
     return search_cell

@@ -23,6 +23,12 @@ def look_up(requests: DataFrame, samples: DataFrame) -> DataFrame:
     return answers.select("lookup_id", F.isnotnull(POLL).alias("found"), VALUE, UPDATED, OFFSET, POLL)
 
 
+def on_stored_dates(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows that can have a stored key, judging by the date. Most of a feed is newer than the history."""
+    # At most one row for each day of the calendar is broadcast.
+    return rows.join(F.broadcast(stored.select(DATE).distinct()), DATE, "left_semi")
+
+
 def recently_polled(samples: DataFrame, days: int = RECENT_DAYS) -> Column:
     """Whether a sample was stored within ``days`` of the newest poll. The filter reaches Parquet."""
     return F.col(POLL) >= samples.agg(F.max(POLL) - days * SECONDS_PER_DAY).scalar()

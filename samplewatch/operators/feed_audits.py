@@ -27,6 +27,7 @@ def audit_update_times(records: DataFrame) -> DataFrame:
         F.max(F.struct("records", "instant")).alias("usual"),
     )
     usual = F.col("usual")
+    # This window has one row per snapshot.
     older_snapshots = Window.orderBy(POLL).rowsBetween(Window.unboundedPreceding, -1)
     return snapshots.select(
         POLL,

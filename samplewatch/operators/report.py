@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from samplewatch.functions.numbers import difference
 from samplewatch.operators.ranking import pair_with_previous
-from samplewatch.operators.skew import join_lookup
+from samplewatch.operators.skew import join_lookup, split_by_size
 from samplewatch.operators.watchlist import Watchlist, subscribed_pairs
 from samplewatch.schema import DATE, GENE, POLL, SERIES, SITE_NAME, VALUE
 from samplewatch.sources.scratch import materialize
 
 REPORT_VALUES = ("latest_value", "latest_date", "difference", "previous_date")
 
-# Polls are replayed in periods of 2**20 seconds, about twelve days.
-PERIOD_BITS = 20
+# A series with very many polls is replayed in periods of 2**16 seconds, about eighteen hours.
+PERIOD_BITS = 16
 
 
 def report_values(paired: DataFrame) -> DataFrame:
@@ -73,36 +73,17 @@ def latest_change_as_of(samples: DataFrame, moments: DataFrame | None = None) ->
     """The report values of each series as they stood after every poll that added to it.
 
     ``moments`` can ask for further rows, by series and poll time. ``known_samples`` counts the
-    samples stored by then. No task replays a whole series: each period is accumulated alone, and
-    then combined with the outcome of all periods before it.
+    samples stored by then.
     """
     step = [*SERIES, POLL]
     arrivals = samples.select(*step, F.lit(1).alias("known_samples"))
     if moments is not None:
         arrivals = arrivals.unionByName(moments.select(*step, F.lit(0).alias("known_samples")))
-    polls = (
-        arrivals.groupBy(*step)
-        .agg(F.sum("known_samples").alias("known_samples"))
-        .join(pair_with_previous(samples, step), step, "left")
-        .withColumn("period", F.shiftright(POLL, PERIOD_BITS))
-    )
-
-    in_period = Window.partitionBy(*SERIES, "period").orderBy(POLL)
-    so_far = materialize(_accumulate(polls, in_period).withColumn("is_last", F.isnull(F.lead(POLL).over(in_period))))
-    period_ends = so_far.where("is_last")
+    counts = arrivals.groupBy(*step).agg(F.sum("known_samples").alias("known_samples"))
+    short, long = split_by_size(materialize(counts.join(pair_with_previous(samples, step), step, "left")), SERIES)
 
-    by_period = Window.partitionBy(*SERIES).orderBy("period")
-    state = F.struct("known_samples", "latest", "previous")
-    carried = _accumulate(period_ends, by_period).select(*SERIES, "period", F.lag(state).over(by_period).alias("old"))
-
-    latest, old = F.col("latest"), F.col("old")
-    combined = so_far.join(carried, [*SERIES, "period"], "left").select(
-        *step,
-        (F.col("known_samples") + F.coalesce(old.known_samples, F.lit(0))).alias("known_samples"),
-        F.least(latest, old.latest).alias("latest"),
-        F.least("previous", old.previous, _older(latest, old.latest)).alias("previous"),
-    )
-    return report_values(combined)
+    states = _accumulate(short, Window.partitionBy(*SERIES).orderBy(POLL))
+    return report_values(states if long is None else states.unionByName(_accumulate_by_period(long)))
 
 
 def _report_columns() -> list[Column | str]:
@@ -131,6 +112,29 @@ def _accumulate(steps: DataFrame, order: WindowSpec) -> DataFrame:
     )
 
 
+def _accumulate_by_period(polls: DataFrame) -> DataFrame:
+    """``_accumulate`` for series with too many polls for one task.
+
+    Each period is accumulated alone, and then combined with the outcome of all periods before it.
+    """
+    in_period = Window.partitionBy(*SERIES, "period").orderBy(POLL)
+    so_far = _accumulate(polls.withColumn("period", F.shiftright(POLL, PERIOD_BITS)), in_period)
+    so_far = materialize(so_far.withColumn("is_last", F.isnull(F.lead(POLL).over(in_period))))
+
+    by_period = Window.partitionBy(*SERIES).orderBy("period")
+    before = F.lag(F.struct("known_samples", "latest", "previous")).over(by_period)
+    carried = _accumulate(so_far.where("is_last"), by_period).select(*SERIES, "period", before.alias("old"))
+
+    latest, old = F.col("latest"), F.col("old")
+    return so_far.join(carried, [*SERIES, "period"]).select(
+        *SERIES,
+        POLL,
+        (F.col("known_samples") + F.coalesce(old.known_samples, F.lit(0))).alias("known_samples"),
+        F.least(latest, old.latest).alias("latest"),
+        F.least("previous", old.previous, _older(latest, old.latest)).alias("previous"),
+    )
+
+
 def _older(one: Column, other: Column) -> Column:
     """The older of two samples, or null unless there are two."""
     return F.when(one.isNotNull() & other.isNotNull(), F.greatest(one, other))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from samplewatch.operators import decode
+from samplewatch.operators.extracts import on_stored_dates
 from samplewatch.operators.load import first_per_load
 from samplewatch.operators.skew import join_lookup
 from samplewatch.schema import DATE, KEY, POLL, REASON, RECORD_ID, SAMPLE_COLUMNS, VALUE
@@ -53,7 +54,7 @@ def versions(records: DataFrame) -> DataFrame:
 def ignored(records: DataFrame, stored: DataFrame) -> DataFrame:
     """The stored samples whose newest listing has another concentration."""
     published = (
-        listings(records)
+        on_stored_dates(listings(records), stored)
         .groupBy(*KEY)
         .agg(F.max_by(VALUE, POLL).alias("published_value"), F.max(POLL).alias("published_poll"))
     )
@@ -132,6 +133,7 @@ def corrections(records: DataFrame, current: DataFrame) -> DataFrame:
 
 def _with_neighbours(records: DataFrame) -> DataFrame:
     """Each listing with the polls just before and after it, and what those list for its key."""
+    # This window has one row per snapshot.
     in_time = Window.orderBy(POLL)
     calendar = materialize(
         records.select(POLL)

@@ -37,6 +37,7 @@ def distinct_keys(decoded: DataFrame) -> DataFrame:
     """Estimate the distinct keys in each snapshot, and in it and all older ones together."""
     sketch = F.hll_sketch_agg(F.when(is_valid(), F.xxhash64(*KEY)), DISTINCT_SKETCH_BITS)
     snapshots = decoded.groupBy(POLL).agg(F.count_if(is_valid()).alias("valid_records"), sketch.alias("sketch"))
+    # The window has one sketch per snapshot.
     return snapshots.select(
         POLL,
         "valid_records",

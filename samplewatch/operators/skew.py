@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from samplewatch.session import shuffle_partitions
 from samplewatch.sources.scratch import materialize_counted
 
 # A key with more rows than this is hot, and is spread over several tasks.
 ROWS_PER_TASK = 200_000
 # Only so many keys are salted. Any other key then has less than a ten-thousandth of the rows.
 HOTTEST_KEYS = 10_000
+# Salts fall on tasks at random, so it takes several for each to load them evenly.
+SALTS_PER_TASK = 4
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -23,10 +26,9 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
 
-    most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.least(4 * F.ceil(F.col("count") / ROWS_PER_TASK), F.lit(most_salts))
+    tasks = F.least(F.ceil(F.col("count") / ROWS_PER_TASK), F.lit(shuffle_partitions(rows.sparkSession)))
     hottest = _hot_keys(rows, on).orderBy(F.desc("count")).limit(HOTTEST_KEYS)
-    hot, hot_count = materialize_counted(hottest.select("key_hash", salts.alias("salts")))
+    hot, hot_count = materialize_counted(hottest.select("key_hash", (SALTS_PER_TASK * tasks).alias("salts")))
     if not hot_count:
         return rows.join(lookup, on, how)
 

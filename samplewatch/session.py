@@ -41,6 +41,10 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def apply_defaults(spark: SparkSession) -> None:
     """Apply the runtime defaults that the session leaves unset, and size shuffles by its cores."""
     cores = spark.sparkContext.defaultParallelism

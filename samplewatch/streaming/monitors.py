@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from samplewatch.functions.times import week_of
 from samplewatch.operators import decode
-from samplewatch.operators.extracts import measured
+from samplewatch.operators.extracts import measured, on_stored_dates
 from samplewatch.schema import COUNTY, DATE, KEY, POLL, REASON, SITE, SITE_SERIES, VALUE
 from samplewatch.streaming.runs import append_to_table, keep_totals
 
@@ -31,7 +31,7 @@ def revision_alerts(records: DataFrame, stored: DataFrame, folder: str) -> DataF
 
     Only differing values reach the stream's state, so it grows with the alerts and not with the feed.
     """
-    numbers = decode.valid(decode.decode(records)).where(~F.isnan(VALUE))
+    numbers = on_stored_dates(decode.valid(decode.decode(records)).where(~F.isnan(VALUE)), stored)
     # Adding zero turns -0.0 into 0.0, which the state would otherwise take for two values.
     published = numbers.select(*KEY, (F.col(VALUE) + 0.0).alias("published_value"))
     revised = (

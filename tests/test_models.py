@@ -49,6 +49,17 @@ def test_neighbours_across_many_cells_with_copies_and_outliers(spark):
     assert rows_of(found) == brute_force_neighbours(vectors, 3)
 
 
+def test_a_shorter_reach_still_finds_nearly_all_true_peers(spark, data_root):
+    vectors = np.array(run_sql(YEARLY_PROFILES, f"{data_root}/sf0.1")["vector"].to_pylist())
+    distances = np.linalg.norm(vectors[:, None] - vectors, axis=2)
+    fifth_nearest = np.sort(distances)[:, 5]
+    items = frame(spark, enumerate(vectors.tolist()), ITEMS)
+    found = rows_of(neighbours.nearest_neighbours(items, k=5, axes=12, reach=estimates.PEER_REACH, cell_size=100))
+    assert len(found) == 5 * len(vectors)
+    assert [row[3] for row in found] == pytest.approx([distances[name, peer] for name, _, peer, _ in found])
+    assert np.mean([distance <= fifth_nearest[name] + 1e-9 for name, _, _, distance in found]) > 0.97
+
+
 def test_with_few_items_all_others_are_neighbours(spark):
     vectors = {1: [0.0], 2: [0.0], 3: [2.0]}
     found = neighbours.nearest_neighbours(frame(spark, vectors.items(), ITEMS), k=5, axes=1)

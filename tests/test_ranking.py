@@ -51,7 +51,7 @@ def test_exact_medians_with_many_equal_values(spark, as_if_large):
     assert rows_of(medians) == [(size, size, statistics.median(values)) for size, values in groups.items()]
 
 
-def test_past_reports_within_and_across_periods(spark):
+def test_past_reports_within_and_across_periods(spark, as_if_large):
     chance = random.Random(4)
     polls = [chance.randrange(6 << report.PERIOD_BITS) for _ in range(40)]
     rows = [sample(on, chance.random(), poll=chance.choice(polls)) for on in range(90)]
