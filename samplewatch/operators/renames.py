@@ -3,6 +3,7 @@
 A renamed site is republished with its old samples, so its names share *readings*: the same county,
 day, assay and concentration. A reading can also be shared by very many sites, as when a laboratory
 reports its detection limit, so the holders of a reading are never simply paired with each other.
+Sites with few and with many shared readings are treated apart, after Deng et al. (SIGMOD 2018).
 """
 
 from pyspark.sql import DataFrame, Window
@@ -14,17 +15,21 @@ from samplewatch.operators.skew import join_lookup
 from samplewatch.schema import COUNTY, DATE, GENE, PATHOGEN, SITE_NAME, VALUE
 from samplewatch.sources.scratch import materialize, materialize_counted
 
+# A site with no more shared readings than this has at most 220 sets of three.
+FEW_READINGS = 12
+
 _READING = [COUNTY, DATE, PATHOGEN, GENE, VALUE]
 
 
 def renamed_site_groups(samples: DataFrame, min_common: int = 3) -> DataFrame:
     """Group the site names that a chain of links connects; a link is ``min_common`` shared readings.
 
-    The first step compares each holder of a reading with one other only, which finds nearly all
-    groups in linear time. The second looks for whatever links remain between those groups.
+    Two steps that are linear in the number of sites find nearly all groups. A third looks for
+    whatever links remain between those groups, so the result is exact.
     """
     holdings = _shared_readings(samples)
-    groups = connected_components(_links_to_first_holder(holdings, min_common))
+    links = _links_to_first_holder(holdings, min_common).union(_links_by_signature(holdings, min_common))
+    groups = connected_components(links)
     missed, count = materialize_counted(_links_between_groups(holdings, groups, min_common))
     if count:
         groups = connected_components(missed.union(groups))
@@ -34,32 +39,50 @@ def renamed_site_groups(samples: DataFrame, min_common: int = 3) -> DataFrame:
 
 
 def _shared_readings(samples: DataFrame) -> DataFrame:
-    """One row per ``site`` and numbered ``reading`` that another site has too."""
+    """One row per ``site`` and numbered ``reading`` that another site has too.
+
+    ``place`` ranks a site's readings from the most crowded, and ``has_few`` says whether they are few.
+    """
     positive = detected(samples).select(SITE_NAME, *_READING)
     shared = positive.groupBy(*_READING).agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
     numbered = materialize(shared.withColumn("reading", F.monotonically_increasing_id()))
-    site = F.struct(COUNTY, SITE_NAME).alias("site")
-    return materialize(join_lookup(positive, numbered, _READING).select(site, "reading", "holders"))
+    site = Window.partitionBy(COUNTY, SITE_NAME)
+    return materialize(
+        join_lookup(positive, numbered, _READING).select(
+            F.struct(COUNTY, SITE_NAME).alias("site"),
+            "reading",
+            F.row_number().over(site.orderBy(F.desc("holders"), "reading")).alias("place"),
+            (F.count("*").over(site) <= FEW_READINGS).alias("has_few"),
+        )
+    )
 
 
 def _links_to_first_holder(holdings: DataFrame, min_common: int) -> DataFrame:
-    first_holders = materialize(holdings.groupBy("reading").agg(F.min("site").alias("a")))
-    return _links(join_lookup(holdings.withColumnRenamed("site", "b"), first_holders, ["reading"]), min_common)
+    """The links that show when each holder of a reading is compared with its first holder only."""
+    return _links(_with_first_site(holdings, ["reading"]), min_common)
+
+
+def _links_by_signature(holdings: DataFrame, min_common: int) -> DataFrame:
+    """Enough links to connect all linked sites that have few readings: those share a whole set of them."""
+    signature = [f"reading_{n}" for n in range(min_common)]
+    sets = holdings.where("has_few").groupBy("site").agg(F.sort_array(F.collect_list("reading")).alias("rest"))
+    for name in signature:
+        sets = sets.select("*", F.posexplode("rest").alias("taken", name))
+        sets = sets.withColumn("rest", F.slice("rest", F.col("taken") + 2, F.size("rest"))).drop("taken")
+    return _with_first_site(sets, signature)
 
 
 def _links_between_groups(holdings: DataFrame, groups: DataFrame, min_common: int) -> DataFrame:
-    """Every link between sites that ``groups`` keeps apart.
+    """Every link between sites that ``groups`` keeps apart. One of the two must have many readings.
 
-    Two exact rules keep the candidates few. Linked sites still share a reading after each has set
-    aside its ``min_common - 1`` most crowded ones. And of two holders in different groups, at least
-    one is outside the group that has most of the reading's holders.
+    Two more exact rules keep the candidates few. Linked sites still share a reading after each has
+    set aside its ``min_common - 1`` most crowded ones. And of two holders in different groups, at
+    least one is outside the group that has most of the reading's holders.
     """
-    most_crowded_first = Window.partitionBy("site").orderBy(F.desc("holders"), "reading")
     telling = materialize(
-        holdings.withColumn("place", F.row_number().over(most_crowded_first))
-        .where(F.col("place") >= min_common)
+        holdings.where(F.col("place") >= min_common)
         .join(groups.withColumnRenamed("node", "site"), "site", "left")
-        .select("site", "reading", F.coalesce("root", "site").alias("group"))
+        .select("site", "reading", "has_few", F.coalesce("root", "site").alias("group"))
     )
     majorities = (
         telling.groupBy("reading", "group")
@@ -67,17 +90,24 @@ def _links_between_groups(holdings: DataFrame, groups: DataFrame, min_common: in
         .groupBy("reading")
         .agg(F.max(F.struct("count", "group"))["group"].alias("group"))
     )
-    outsiders = telling.join(majorities, ["reading", "group"], "left_anti")
+    partner_has_few = F.explode(F.when(F.col("has_few"), F.lit([False])).otherwise(F.lit([False, True])))
     candidates = (
-        outsiders.withColumnsRenamed({"site": "a", "group": "own_group"})
-        .join(telling.withColumnRenamed("site", "b"), "reading")
-        .where(F.col("own_group") != F.col("group"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        telling.join(majorities, ["reading", "group"], "left_anti")
+        .select("reading", F.struct("site", "group").alias("outsider"), partner_has_few.alias("has_few"))
+        .join(telling, ["reading", "has_few"])
+        .where(F.col("outsider.group") != F.col("group"))
+        .select(F.least("outsider.site", "site").alias("a"), F.greatest("outsider.site", "site").alias("b"))
         .distinct()
     )
     held_by_a, held_by_b = (holdings.select(F.col("site").alias(side), "reading") for side in "ab")
     return _links(candidates.join(held_by_a, "a").join(held_by_b, ["b", "reading"]), min_common)
 
 
+def _with_first_site(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Pair the site of each row, as ``b``, with the first site that has the same key, as ``a``."""
+    firsts = materialize(rows.groupBy(*key).agg(F.min("site").alias("a")))
+    return join_lookup(rows.select(*key, F.col("site").alias("b")), firsts, key).select("a", "b")
+
+
 def _links(common_readings: DataFrame, min_common: int) -> DataFrame:
     return common_readings.groupBy("a", "b").count().where(F.col("count") >= min_common).select("a", "b")

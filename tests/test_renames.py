@@ -1,6 +1,9 @@
 import random
 from itertools import combinations, pairwise
 
+import pytest
+
+from samplewatch.operators import renames
 from samplewatch.operators.components import connected_components
 from samplewatch.operators.renames import renamed_site_groups
 from tests.builders import frame, rows_of, sample, samples_frame
@@ -28,7 +31,9 @@ def test_components_of_a_long_chain_and_a_random_graph(spark):
     assert rows_of(found) == sorted((node, min(group)) for node, group in components_of(edges).items())
 
 
-def test_groups_equal_those_from_comparing_all_sites(spark):
+@pytest.mark.parametrize("few", [0, 4, 12])
+def test_groups_equal_those_from_comparing_all_sites(spark, monkeypatch, few):
+    monkeypatch.setattr(renames, "FEW_READINGS", few)
     chance = random.Random(6)
     readings = {f"site {n}": set(chance.sample(range(40), chance.choice((2, 3, 4, 5, 6)))) for n in range(120)}
     links = [(one, other) for one, other in combinations(readings, 2) if len(readings[one] & readings[other]) >= 3]
