@@ -40,7 +40,8 @@ def follow(arguments: argparse.Namespace) -> None:
 def load_snapshots(arguments: argparse.Namespace) -> None:
     """Load a folder of large CSV snapshots, and leave a digest for each."""
     history = History.open(build_session(), arguments.history, arguments.base)
-    records = csv_files.read_snapshot_files(history.spark, arguments.source, multiline=not arguments.single_line)
+    finished = [] if arguments.again else ingest.finished_snapshots(history)
+    records = csv_files.read_snapshot_files(history.spark, arguments.source, not arguments.single_line, finished)
     ingest.load_snapshots(history, records, again=arguments.again)
     notify.announce_each_poll(history, Outbox(history.spark, arguments.outbox), *_digest_style(arguments))
 

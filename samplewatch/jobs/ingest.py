@@ -25,7 +25,15 @@ _TROUBLES = (load.FAILED, NO_BODY, BAD_HEADER)
 
 def load_snapshots(history: History, records: DataFrame, again: bool = False) -> None:
     """Load each snapshot in a table of feed records, oldest first."""
-    apply_loads(history, decode.decode_snapshots(records), again)
+    # Unlike a join with the log, this filter lets Parquet skip the finished snapshots unread.
+    unfinished = records if again else records.where(~F.col(POLL).isin(finished_snapshots(history)))
+    apply_loads(history, decode.decode_snapshots(unfinished), again)
+
+
+def finished_snapshots(history: History) -> list[int]:
+    """The poll times of the snapshots that have loaded or failed."""
+    snapshots = history.loads().where((F.col(LOAD_ID) == decode.SNAPSHOT_LOAD_ID) & F.isnull("source_url"))
+    return measure(snapshots, polls=F.collect_set(POLL))["polls"]
 
 
 def load_downloads(history: History, downloads: DataFrame, again: bool = False) -> None:

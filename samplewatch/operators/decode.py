@@ -29,6 +29,9 @@ from samplewatch.sources import csv_text
 FIELD_REASONS = ("bad_date", "bad_concentration", "bad_update_time", "skipped_local_time")
 WRONG_FIELD_COUNT = "wrong_field_count"
 
+# The poll time alone identifies a snapshot, so all snapshots share one load id.
+SNAPSHOT_LOAD_ID = 0
+
 
 def decode(records: DataFrame, zone: str = PUBLISHER_ZONE) -> DataFrame:
     """Decode the seven text fields in place, each on its own. Other columns are kept.
@@ -63,7 +66,7 @@ def decode_snapshots(records: DataFrame) -> DataFrame:
     """Decode feed records for loading. Each snapshot is one load."""
     absent = F.lit(None).cast("string")
     padding = {name: absent for name in ("source_url", "file_fault", BROKEN_RECORD) if name not in records.columns}
-    return decode(records.withColumns({LOAD_ID: F.lit(0).cast("long"), **padding})).drop("well_formed")
+    return decode(records.withColumns({LOAD_ID: F.lit(SNAPSHOT_LOAD_ID).cast("long"), **padding})).drop("well_formed")
 
 
 def decode_downloads(downloads: DataFrame) -> DataFrame:

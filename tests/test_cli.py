@@ -30,8 +30,10 @@ def test_follow(places, outbox, tmp_path):
     assert rows_of(outbox.read(), "run_id", "message") == [(2, golden.DIGEST)]
 
 
-def test_load_snapshots(places, outbox):
+def test_load_snapshots_and_never_open_a_finished_one_again(places, outbox, tmp_path):
     main(["load-snapshots", *places, "--single-line"])
+    (tmp_path / "landing" / "1.csv").write_text("no longer readable")
+    main(["load-snapshots", *places])
     first, second = rows_of(outbox.read(), "run_id", "inserted", "message")
     assert (first[:2], second) == ((1, 9), (2, 3, golden.DIGEST))
 
