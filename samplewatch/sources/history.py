@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from samplewatch.functions.times import month_of
 from samplewatch.schema import BATCH_ID, DATE, LOAD_LOG, REJECTS, SAMPLE_COLUMNS, SAMPLES
 from samplewatch.sources import files
 from samplewatch.sources.batches import BatchFolder, StagedBatch

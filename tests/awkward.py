@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from samplewatch import schema
-from tests.builders import arrow_table, csv_body, day, poll_on, sample
+from tests.builders import arrow_table, csv_body, day, fields, poll_on, sample
 
 # The last two sort one way by code point and the other way in UTF-16.
 SITES = ("Alpha", "alpha ", "", " ", 'Beta, "North"', "two\nlines", "bare\rreturn", "back\\", "\uff21", "\U0001f600")
@@ -77,7 +77,7 @@ def _feed_records(chance: random.Random, keys: list[tuple]) -> list[tuple]:
     """Some snapshots are older than the newest stored poll, and one has no valid record."""
     polls = [poll_on(day(LAST_DAY + 7 * week)) for week in range(-2, 8)]
     records = [(poll, *_fields(chance, keys)) for poll in polls for _ in range(30)]
-    records.append((polls[4] + 1, *[None] * 7))
+    records += [(polls[4] + 1, *[None] * 7), (polls[-1], *fields(LAST_DAY + 30, "3"))]
     return [(number, *record) for number, record in zip(chance.sample(range(-(2**61), 2**61), len(records)), records)]
 
 

@@ -37,11 +37,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, may_be_empty: bool = False) -> None:
     """Both must have the same columns, of the same types, and the same rows in any order."""
     found, expected = _normalized(result.toArrow()), _normalized(run_sql(sql, data_dir))
     assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
     assert found.num_rows == expected.num_rows
+    assert expected.num_rows or may_be_empty, "With no rows, the comparison shows nothing."
     for name in found.column_names:
         for row, (one, other) in enumerate(zip(found[name].to_pylist(), expected[name].to_pylist())):
             if one != other and not _are_close(name, one, other):

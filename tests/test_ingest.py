@@ -3,6 +3,7 @@ import math
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from samplewatch.jobs import ingest
 from samplewatch.operators import decode
@@ -94,6 +95,24 @@ def test_a_stopped_load_is_invisible_and_a_finished_one_is_not_repeated(spark, h
         assert history.version() == 1
 
 
+def test_tasks_that_die_midway_change_neither_samples_nor_counters(spark, history, tmp_path):
+    def die_once(batches):
+        yield from batches
+        task = TaskContext.get()
+        if task.attemptNumber() == 0:
+            (tmp_path / f"died-{task.partitionId()}").touch()
+            raise OSError("This failure is made up for the test.")
+
+    snapshots = {poll: [fields(on, str(poll)) for on in range(10 * poll)] for poll in (1, 2, 3)}
+    snapshots[2] += [fields(50, "NaN"), fields(51, "ND")]
+    records = snapshots_frame(spark, snapshots).repartition(3)
+    ingest.load_snapshots(history, records.mapInArrow(die_once, records.schema))
+    assert len(list(tmp_path.glob("died-*"))) == 3
+    loader = Loader()
+    assert outcomes(history) == [loader.load(poll, snapshot) for poll, snapshot in snapshots.items()]
+    assert rows_of(history.samples()) == loader.samples()
+
+
 def test_loading_again_retries_a_failed_load_and_doubles_no_reject(spark, history):
     records = snapshots_frame(spark, {1: [fields(0, "NaN"), fields(1, "1"), fields(2, "ND")], 2: [fields(0, "2")]})
     ingest.load_snapshots(history, records)
