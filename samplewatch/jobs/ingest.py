@@ -68,8 +68,7 @@ def stage_loads(
     stored = history.samples(dated=extent["dates"] if extent["valid"] else None).select(*KEY)
     samples = decode.valid(records)
     failed = load.failed_loads(samples, stored) if extent["nans"] else finished.limit(0)
-    bounds = [extent[name] for name in load.ARRIVAL] if extent["valid"] else ()
-    new = load.new_samples(join_lookup(samples, failed, LOAD, "left_anti"), stored, bounds)
+    new = load.new_samples(join_lookup(samples, failed, LOAD, "left_anti"), stored, extent["arrivals"])
 
     inserted = stage_samples(batch, new.select(*SAMPLE_COLUMNS, LOAD_ID))
     batch.write(REJECTS_PART, join_lookup(decode.rejects(records), finished, LOAD, "left_anti"))
@@ -117,7 +116,7 @@ def _extent() -> dict[str, Column]:
         "nans": F.count_if(decode.is_valid() & F.isnan(VALUE)),
         # An observed date passes through Java's old calendar, which lacks some days but never a first.
         "dates": F.array(month_of(F.min(DATE)), F.max(DATE)),
-        **{name: F.array(F.min(name), F.max(name)) for name in load.ARRIVAL},
+        "arrivals": load.arrival_bounds(),
     }
 
 

@@ -20,10 +20,11 @@ LOADED = "loaded"
 FAILED = "failed"
 
 # The order in which records apply.
-ARRIVAL = (*LOAD, RECORD_ID)
-
+_ARRIVAL = (*LOAD, RECORD_ID)
 _READING = (VALUE, UPDATED, OFFSET)
 
+Bounds = Sequence[Sequence[int | None]]
+
 
 def first_per_load(samples: DataFrame, load: Sequence[str] = (POLL,)) -> DataFrame:
     """Keep each load's first record of every key, with the number of ``copies`` and whether they differ."""
@@ -36,13 +37,18 @@ def first_per_load(samples: DataFrame, load: Sequence[str] = (POLL,)) -> DataFra
     )
 
 
-def new_samples(samples: DataFrame, stored: DataFrame, bounds: Sequence[tuple[int, int]] = ()) -> DataFrame:
+def arrival_bounds() -> Column:
+    """An aggregate that gives the least and the greatest value of each column that orders records."""
+    return F.array(*(F.array(F.min(name), F.max(name)) for name in _ARRIVAL))
+
+
+def new_samples(samples: DataFrame, stored: DataFrame, bounds: Bounds = ()) -> DataFrame:
     """The first record, in load and file order, of every key that ``stored`` lacks.
 
     Repeats collapse before the shuffle, and the anti join reuses that shuffle's partitioning.
-    Passing the least and greatest value of each ``ARRIVAL`` column as ``bounds`` makes it faster.
+    Passing the records' ``arrival_bounds`` makes it faster.
     """
-    firsts = (F.min_by(name, "turn").alias(name) for name in (*ARRIVAL, *_READING))
+    firsts = (F.min_by(name, "turn").alias(name) for name in (*_ARRIVAL, *_READING))
     return samples.withColumn("turn", _turn(bounds)).groupBy(*KEY).agg(*firsts).join(stored, list(KEY), "left_anti")
 
 
@@ -110,15 +116,15 @@ def load_log(decoded: DataFrame, inserted: DataFrame, rolled_back: DataFrame) ->
     return log.join(counts, list(LOAD), "left").fillna(0).withColumns(outcome).select(*LOAD_LOG.names)
 
 
-def _turn(bounds: Sequence[tuple[int, int]]) -> Column:
-    """A value that sorts records by ``ARRIVAL``: one integer if the bounds allow that, else a struct.
+def _turn(bounds: Bounds) -> Column:
+    """A value that sorts records by arrival: one integer if the bounds allow that, else a struct.
 
     An integer lets Spark aggregate in a hash table, where a struct makes it sort its input first.
     """
-    sizes = [greatest - least + 1 for least, greatest in bounds]
-    if not bounds or math.prod(sizes) >= 2**63:
-        return F.struct(*ARRIVAL)
+    sizes = [greatest - least + 1 for least, greatest in bounds if least is not None]
+    if len(sizes) < len(_ARRIVAL) or math.prod(sizes) >= 2**63:
+        return F.struct(*_ARRIVAL)
     turn = F.lit(0).cast("long")
-    for name, (least, _), size in zip(ARRIVAL, bounds, sizes):
+    for name, (least, _), size in zip(_ARRIVAL, bounds, sizes):
         turn = turn * size + (F.col(name) - least)
     return turn

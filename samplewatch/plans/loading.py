@@ -68,8 +68,10 @@ def replay_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview that stores nothing: the feed's first valid record of each key that isn't stored."""
-    samples = decode.valid(decode.decode_snapshots(tables.feed_records(spark, data_dir)))
-    return load.new_samples(samples, tables.samples(spark, data_dir).select(*KEY)).select(RECORD_ID, *SAMPLE_COLUMNS)
+    records, stored = tables.feed_records(spark, data_dir), tables.samples(spark, data_dir).select(*KEY)
+    bounds = records.withColumn(LOAD_ID, F.lit(decode.SNAPSHOT_LOAD_ID)).agg(load.arrival_bounds()).first()[0]
+    samples = decode.valid(decode.decode_snapshots(records))
+    return load.new_samples(samples, stored, bounds).select(RECORD_ID, *SAMPLE_COLUMNS)
 
 
 def ingest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,9 @@ def load_landed_files(
     wording: Wording = Wording(),
 ) -> None:
     """Load the CSV files that have landed since the last call, each as one load, and leave one digest."""
-    _load_stream(history, decode_downloads(read_landed_files(history.spark.readStream, landing)), folder)
+    # By default a stream ignores files that were modified a week before the newest that it has seen.
+    reader = history.spark.readStream.option("maxFileAge", "36500d")
+    _load_stream(history, decode_downloads(read_landed_files(reader, landing)), folder)
     if history.last_note(_LOADED_NOTE):
         announce(history, outbox, watchlist, wording)
 

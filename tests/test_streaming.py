@@ -1,6 +1,7 @@
 """Each delivery is followed by a new run of the stream, which has only its saved progress to go on."""
 
 import math
+import os
 
 import pytest
 
@@ -57,6 +58,8 @@ def test_landed_files_give_one_digest_per_batch_despite_a_stop(history, outbox,
 
     ingest.load_landed_files(*arguments)
     (landing / "2.csv").write_text(golden.SECOND_SNAPSHOT)
+    # A copy can keep a modification time that is far older than that of the files before it.
+    os.utime(landing / "2.csv", (10**9, 10**9))
     ingest.load_landed_files(*arguments)
     ingest.load_landed_files(*arguments)
     assert rows_of(outbox.read(), "run_id", "inserted", "history_rows") == [(1, 9, 9), (2, 3, 12)]
