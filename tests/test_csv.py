@@ -77,6 +77,14 @@ def test_landed_files_are_the_downloads_byte_for_byte(spark, tmp_path):
     assert rows_of(landed, "download_id", POLL, "body") == [(-1, -1, bodies[0]), (1, 1, bodies[2])]
 
 
+def test_landed_files_may_be_compressed_and_unfinished_ones_are_left_alone(spark, tmp_path):
+    (tmp_path / "1_5.csv.gz").write_bytes(gzip.compress(b"packed"))
+    for name in ("2_6.CSV", "3_7.csv.part", ".4_8.csv"):
+        (tmp_path / name).write_text("plain")
+    landed = csv_files.read_landed_files(spark.read, str(tmp_path))
+    assert rows_of(landed, POLL, "download_id", "body") == [(1, 5, "packed"), (2, 6, "plain")]
+
+
 def test_a_landed_file_with_a_free_name_is_dated_by_its_modification_time(spark, tmp_path):
     (tmp_path / "latest.csv").write_text(HEADER)
     os.utime(tmp_path / "latest.csv", (1234, 1234))
@@ -112,6 +120,12 @@ def test_a_snapshot_file_that_lacks_a_column_is_an_error(spark, tmp_path):
         csv_files.read_snapshot_files(spark, str(tmp_path))
 
 
+def test_a_snapshot_file_without_a_poll_time_is_an_error(spark, tmp_path):
+    (tmp_path / "latest.csv").write_text(HEADER)
+    with pytest.raises(ValueError, match="latest.csv"):
+        csv_files.read_snapshot_files(spark, str(tmp_path))
+
+
 def test_an_empty_snapshot_folder_has_no_records_but_a_missing_one_is_an_error(spark, tmp_path):
     assert csv_files.read_snapshot_files(spark, str(tmp_path)).isEmpty()
     with pytest.raises(FileNotFoundError):
