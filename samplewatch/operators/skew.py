@@ -2,19 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
 from samplewatch.session import shuffle_partitions
-from samplewatch.sources.scratch import materialize_counted
+from samplewatch.sources.scratch import materialize_counted, measure
 
 # A key with more rows than this is hot, and is spread over several tasks.
 ROWS_PER_TASK = 200_000
-# Only so many keys are salted. Any other key then has less than a ten-thousandth of the rows.
-HOTTEST_KEYS = 10_000
+# Up to this many hot keys, of 24 bytes each, are broadcast. A longer list is joined like any table.
+BROADCAST_HOT_KEYS = 4_000_000
 # Salts fall on tasks at random, so it takes several for each to load them evenly.
 SALTS_PER_TASK = 4
 
+# What a value takes in one of Spark's rows, apart from any text or elements.
+_SLOT_BYTES = 8
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, however skewed, to a stored table that has few rows per key.
@@ -23,22 +27,25 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     table's rows for that key are repeated to match. ``how`` is inner, left, left_semi or left_anti.
     """
     on = list(on)
-    if _fits_broadcast(lookup):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
 
+    # Without the hints below, Spark would judge the table by its compressed size and might broadcast it.
     tasks = F.least(F.ceil(F.col("count") / ROWS_PER_TASK), F.lit(shuffle_partitions(rows.sparkSession)))
-    hottest = _hot_keys(rows, on).orderBy(F.desc("count")).limit(HOTTEST_KEYS)
-    hot, hot_count = materialize_counted(hottest.select("key_hash", (SALTS_PER_TASK * tasks).alias("salts")))
+    hot, hot_count = materialize_counted(_hot_keys(rows, on).select("key_hash", (SALTS_PER_TASK * tasks).alias("salts")))
     if not hot_count:
-        return rows.join(lookup, on, how)
+        return rows.join(lookup.hint("merge"), on, how)
+    if hot_count <= BROADCAST_HOT_KEYS:
+        hot = F.broadcast(hot)
 
     def with_salts(side: DataFrame) -> DataFrame:
-        return _with_key_hash(side, on).join(F.broadcast(hot), "key_hash", "left").fillna(1, "salts")
+        return _with_key_hash(side, on).join(hot, "key_hash", "left").fillna(1, "salts")
 
-    spread = with_salts(rows).select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), "salts").alias("salt"))
+    hashable = (field.name for field in rows.schema if _is_hashable(field.dataType))
+    spread = with_salts(rows).select(*rows.columns, F.pmod(F.xxhash64(*hashable), "salts").alias("salt"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
     repeated = with_salts(lookup).select(*lookup.columns, every_salt.alias("salt"))
-    return spread.join(repeated, [*on, "salt"], how).drop("salt")
+    return spread.join(repeated.hint("merge"), [*on, "salt"], how).drop("salt")
 
 
 def split_by_size(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -51,6 +58,18 @@ def split_by_size(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, Dat
     return small.drop("group_hash"), large.drop("group_hash")
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table's rows, uncompressed, are within the session's broadcast threshold.
+
+    Long repeated values compress to almost nothing, so small files prove nothing: their rows are measured.
+    """
+    threshold = max(table.sparkSession._jconf.autoBroadcastJoinThreshold(), 0)
+    estimate = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if not 0 < estimate <= threshold:
+        return estimate == 0
+    return (measure(table, size=F.sum(_size_of(F.struct("*"), table.schema)))["size"] or 0) <= threshold
+
+
 def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keys go by their hash, which has a fixed size. A collision only treats one more key as hot."""
     return _with_key_hash(rows, key).groupBy("key_hash").count().where(F.col("count") > ROWS_PER_TASK)
@@ -60,7 +79,24 @@ def _with_key_hash(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.withColumn("key_hash", F.xxhash64(*key))
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    """Whether a stored table's files, allowing for compression, are within the session's broadcast threshold."""
-    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= max(table.sparkSession._jconf.autoBroadcastJoinThreshold(), 0)
+def _size_of(value: Column, kind: DataType) -> Column:
+    """About how many bytes a value takes in memory."""
+    contents = zero = F.lit(0).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        contents = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        contents = sum((_size_of(value[field.name], field.dataType) for field in kind), zero)
+    elif isinstance(kind, ArrayType):
+        contents = F.aggregate(value, zero, lambda size, element: size + _size_of(element, kind.elementType))
+    elif isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        contents = _size_of(F.map_entries(value), ArrayType(entry))
+    return _SLOT_BYTES + F.coalesce(contents, zero)
+
+
+def _is_hashable(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_is_hashable(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _is_hashable(kind.elementType)
+    return not isinstance(kind, MapType | VariantType)

@@ -2,17 +2,26 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from samplewatch.session import is_local
+from samplewatch.session import is_local, temporary_defaults
 from samplewatch.sources import files
 from samplewatch.sources.tables import read_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written, the shuffles that led to it are of no more use.
+_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# The folders of the tables made in the innermost ``temporary_tables`` block.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """Make an empty folder below the shared folder. It is removed when the application ends."""
@@ -29,9 +38,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, fixes any generated ids, and gives the table a true size by which a later
     join can decide whether to broadcast it.
     """
-    path = f"{new_folder(rows.sparkSession, 'table')}/rows"
-    rows.write.parquet(path)
-    return read_parquet(rows.sparkSession, rows.schema, path)
+    return _write_table(rows, _made.get())
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove, at the end of a ``with`` block, the scratch tables that were made in it.
+
+    The block gets a version of ``materialize`` for results that are to outlive it.
+    """
+    outer, made = _made.get(), []
+    token = _made.set(made)
+    try:
+        yield lambda rows: _write_table(rows, outer)
+    finally:
+        _made.reset(token)
+        for folder in made:
+            system, target = files.resolve(spark, folder)
+            system.cancelDeleteOnExit(target)
+            system.delete(target, True)
 
 
 def measure(rows: DataFrame, **measures: Column) -> dict[str, Any]:
@@ -53,6 +78,16 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return table, measured["count"]
 
 
+def _write_table(rows: DataFrame, made: list[str] | None) -> DataFrame:
+    spark = rows.sparkSession
+    folder = new_folder(spark, "table")
+    if made is not None:
+        made.append(folder)
+    with temporary_defaults(spark, _DROP_SHUFFLES):
+        rows.write.parquet(f"{folder}/rows")
+    return read_parquet(spark, rows.schema, f"{folder}/rows")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

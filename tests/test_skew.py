@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from samplewatch.operators.skew import join_lookup, split_by_size
+from samplewatch.operators.skew import fits_broadcast, join_lookup, split_by_size
 from samplewatch.sources.scratch import materialize
 from tests.builders import rows_of
 
@@ -44,3 +44,19 @@ def test_splitting_by_size_loses_no_row(rows, as_if_large):
     small, large = split_by_size(rows, ["key"])
     assert (small.count(), large.count()) == (1200, 2800)
     assert split_by_size(small, ["key"])[1] is None
+
+
+def test_long_repeated_names_are_not_broadcast_however_well_they_compress(spark, rows, capsys):
+    name = F.repeat(F.lit("x"), 5000).alias("name")
+    wide = materialize(spark.range(200_000, numPartitions=1).select((F.col("id") % 7).alias("key"), name))
+    join_lookup(rows, wide, ["key"], "left").explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert not fits_broadcast(wide.select(F.array(F.struct(F.create_map("key", "name")))))
+    assert fits_broadcast(materialize(wide.limit(10)))
+
+
+def test_every_hot_key_is_salted_however_many_there_are(spark, as_if_large):
+    keys = materialize(spark.range(12_000).toDF("key"))
+    rows = spark.range(12_000 * 24).select("id", (F.col("id") % 12_000).alias("key"), F.create_map().alias("tags"))
+    joined = join_lookup(rows, keys, ["key"]).withColumn("task", F.spark_partition_id())
+    assert joined.groupBy("key").agg(F.count_distinct("task").alias("tasks")).where("tasks = 1").isEmpty()
