@@ -1,8 +1 @@
 """Operators that prepare a text corpus for training language models. Nothing else in the library uses them."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Code that runs in tasks travels with them, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -9,7 +9,7 @@ from samplewatch.llm.arrays import Ragged, eight_bytes, offsets_of, scramble
 # The two kinds of word. Both count every character beyond ASCII as part of a word, so they mean
 # the same whether they are matched against characters or bytes.
 UNSPACED = r"[^\x20\x09-\x0D]+"
-ALPHANUMERIC = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+ALPHANUMERIC = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def lower_case(data: np.ndarray) -> np.ndarray:
