@@ -66,7 +66,7 @@ class Page:
 def tokenize(markup: str) -> Page:
     """The tokens of any string. Starts and ends always balance, and one container holds all the others."""
     reader = _Reader()
-    parts = _MARKUP.split(markup.removeprefix("﻿"))
+    parts = _MARKUP.split(markup.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
     reader.read_text(parts[0])
     for slash, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         if slash:
