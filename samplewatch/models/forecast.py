@@ -1,7 +1,8 @@
 """Predict a site series' next sample: its concentration, and whether it detects anything.
 
 Both models are linear in features that don't depend on a site's unit of measure, so all sites train
-one model together. A sample's features use only the samples before it in its series.
+one model together. A sample's features use only the samples before it in its series. The same
+regularised model is fitted however few training rows there are. With none, a series' recent level stands.
 """
 
 from collections.abc import Sequence
@@ -24,8 +25,8 @@ DETECTION_LAGS = 3
 RECENT_RATE_SAMPLES = 8
 # Steps of more than this many powers of ten are mostly unit errors, and count as this much.
 LARGEST_STEP = 0.75
-# With fewer training rows than this, no model is fitted and a simple rule stands in.
-MIN_TRAINING_ROWS = 100
+# The weights are pulled towards zero as if by this many further rows, so that few rows give a cautious model.
+PRIOR_ROWS = 10
 # A seasonal mean is pulled towards its neutral value as if by this many further samples.
 SEASON_PRIOR_SAMPLES = 20
 
@@ -52,9 +53,9 @@ def forecast_newest(samples: DataFrame) -> DataFrame:
     rows = _with_season(rows, neutral=0.0)
 
     step, features = F.lit(0.0), [*map(F.col, steps), F.col("season")]
-    if counted["training"] >= MIN_TRAINING_ROWS:
-        model = LinearRegression(solver="normal", regParam=1e-4).fit(_training_set(rows, features))
-        step = _linear_score(model, features)
+    if counted["training"]:
+        regression = LinearRegression(solver="normal", regParam=PRIOR_ROWS / counted["training"])
+        step = _linear_score(regression.fit(_training_set(rows, features, (-LARGEST_STEP, LARGEST_STEP))), features)
     return rows.where("held_out").select(*KEY, "actual_log", "naive_log", (level + step).alias("predicted_log"))
 
 
@@ -79,14 +80,14 @@ def predict_detection(samples: DataFrame, test_days: int = 84) -> DataFrame:
         .withColumns({**past, "held_out": F.col(DATE) > F.date_sub(as_of_date(samples), test_days)})
         .where(F.isnotnull(f"detected_{DETECTION_LAGS}")),
         training=F.count_if(~held_out),
-        detections=F.count_if(~held_out & (label == 1)),
     )
     rows = _with_season(rows, neutral=0.5)
 
     probability = F.col("recent_rate")
-    if counted["training"] >= MIN_TRAINING_ROWS and 0 < counted["detections"] < counted["training"]:
+    if counted["training"]:
         features = [*map(F.col, past), F.log(F.col("season") / (1 - F.col("season")))]
-        model = LogisticRegression(regParam=1e-4, tol=1e-4).fit(_training_set(rows, features))
+        regression = LogisticRegression(regParam=PRIOR_ROWS / counted["training"], tol=1e-4)
+        model = regression.fit(_training_set(rows, features, (0.0, 1.0)))
         probability = 1 / (1 + F.exp(-_linear_score(model, features)))
     return rows.where(held_out).select(
         *KEY,
@@ -104,8 +105,11 @@ def _with_season(rows: DataFrame, neutral: float) -> DataFrame:
     return join_lookup(rows, materialize(seasons), [PATHOGEN, "fortnight"], "left").fillna(neutral, "season")
 
 
-def _training_set(rows: DataFrame, features: Sequence[Column]) -> DataFrame:
-    return rows.where(~F.col("held_out")).select("label", array_to_vector(F.array(*features)).alias("features"))
+def _training_set(rows: DataFrame, features: Sequence[Column], extremes: tuple[float, float]) -> DataFrame:
+    """The training rows, and a featureless row for each extreme label, with which a fit is always defined."""
+    examples = rows.where(~F.col("held_out")).select("label", F.array(*features).alias("features"))
+    priors = rows.sparkSession.range(1).select(F.explode(F.lit(list(extremes))), F.lit([0.0] * len(features)))
+    return examples.union(priors).withColumn("features", array_to_vector("features"))
 
 
 def _linear_score(model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[Column]) -> Column:

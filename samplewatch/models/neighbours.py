@@ -3,7 +3,7 @@
 The distinct vectors are divided, level by level, into cells of bounded size. Each is first searched
 for in its own cell, which gives an upper bound on how far its neighbours can be. It then visits only
 those other cells whose bounding box is nearer than that. The cells are tables, so their number is
-unlimited, and one task sees one cell and its visitors.
+unlimited, and one task sees one cell and a bounded share of its visitors.
 """
 
 import math
@@ -17,18 +17,23 @@ from pyspark.sql import functions as F
 from samplewatch.functions.vectors import distance_to_box
 from samplewatch.operators.skew import join_lookup
 from samplewatch.session import shuffle_partitions
-from samplewatch.sources.scratch import materialize, materialize_measured
+from samplewatch.sources.scratch import materialize, materialize_measured, measure
 
 CELL_SIZE = 512
 FAN_OUT = 4
+VISITORS_AT_ONCE = 8192
+# An approximate search first finds the true neighbours of this many points, to see how far it has to reach.
+PROBES = 1000
 _QUERIES_AT_ONCE = 256
 
 
-def nearest_neighbours(items: DataFrame, k: int, axes: int, reach: float = 1, cell_size: int = CELL_SIZE) -> DataFrame:
+def nearest_neighbours(
+    items: DataFrame, k: int, axes: int, recall: float = 1, cell_size: int = CELL_SIZE
+) -> DataFrame:
     """For each item (``name``, ``vector``) the ``k`` nearest others: ``position``, ``peer``, ``distance``.
 
-    The search is exact, unless ``reach`` limits its visits to that fraction of the bound. Then no
-    neighbour is more than ``1 / reach`` times as far as the true one (Arya et al., JACM 1998).
+    The search is exact, unless ``recall`` is below one. Then visits reach only a fraction of the bound
+    (Arya et al., JACM 1998): the least with which a sample of points finds that share of its neighbours.
     """
     items = materialize(items)
     # However many items share a vector, only the first k + 1 by name can be anyone's neighbours.
@@ -42,7 +47,7 @@ def nearest_neighbours(items: DataFrame, k: int, axes: int, reach: float = 1, ce
     )
     nearest = F.slice(F.sort_array(F.collect_list(F.struct("distance", "peer"))), 1, k + 1)
     shortlists = materialize(
-        _nearest_points(*_divide(points.select("id", "vector"), axes, cell_size), k + 1, reach)
+        _nearest_points(*_divide(points.select("id", "vector"), axes, cell_size), k + 1, recall)
         .join(points.select(F.col("id").alias("peer_id"), F.explode("names").alias("peer")), "peer_id")
         .groupBy("id")
         .agg(nearest.alias("nearest"))
@@ -56,27 +61,40 @@ def nearest_neighbours(items: DataFrame, k: int, axes: int, reach: float = 1, ce
     )
 
 
-def _nearest_points(points: DataFrame, levels: list[DataFrame], count: int, reach: float) -> DataFrame:
+def _nearest_points(points: DataFrame, levels: list[DataFrame], count: int, recall: float) -> DataFrame:
     """The ``count`` nearest points of each point, itself included."""
-    at_home = materialize(_search(points.withColumn("radius", F.lit(math.inf)), points, count))
+    at_home = points.withColumns({"radius": F.lit(math.inf), "reach": F.lit(0.0)})
+    at_home = materialize(_search(at_home, points, count))
     radius = F.when(F.count("*") == count, F.max("distance")).otherwise(math.inf)
-    visitors = (
-        points.withColumnRenamed("cell", "home")
-        .join(at_home.groupBy("id").agg(radius.alias("radius")), "id")
-        .withColumn("cell", F.lit(""))
-        # The work per visitor is far greater than its bytes suggest, so these partitions aren't to be merged.
-        .repartition(shuffle_partitions(points.sparkSession), "id")
-    )
+    travellers = points.withColumnRenamed("cell", "home").join(at_home.groupBy("id").agg(radius.alias("radius")), "id")
+
+    def nearest(some: DataFrame, reach: float) -> DataFrame:
+        found = at_home.join(some, "id", "left_semi").union(_search(_visits(some, levels, reach), points, count))
+        nearest_first = Window.partitionBy("id").orderBy("distance")
+        return found.withColumn("rank", F.rank().over(nearest_first)).where(F.col("rank") <= count)
+
+    reach = 1.0
+    if recall < 1 and len(levels) > 1:
+        true = nearest(materialize(travellers.orderBy(F.xxhash64("vector")).limit(PROBES)), reach)
+        reach = measure(true.where(F.col("id") != F.col("peer_id")), reach=F.percentile("reach", recall))["reach"]
+    return nearest(travellers, reach)
+
+
+def _visits(travellers: DataFrame, levels: list[DataFrame], reach: float) -> DataFrame:
+    """Each point in every other cell within reach, with the fraction of its radius that it has to ``reach``."""
+    # The work per visitor is far greater than its bytes suggest, so these partitions aren't to be merged.
+    visitors = travellers.repartition(shuffle_partitions(travellers.sparkSession), "id")
+    visitors = visitors.withColumns({"cell": F.lit(""), "reach": F.lit(0.0)})
+    needed = F.try_divide(distance_to_box(F.col("vector"), F.col("low"), F.col("high")), F.col("radius"))
     for cells in levels[1:]:
         children = cells.select(F.left("cell", F.length("cell") - 1).alias("parent"), "cell", "low", "high")
         visitors = (
             join_lookup(visitors.withColumnRenamed("cell", "parent"), children, ["parent"])
-            .where(distance_to_box(F.col("vector"), F.col("low"), F.col("high")) <= reach * F.col("radius"))
+            .withColumn("reach", needed)
+            .where(F.col("reach") <= reach)
             .select(*visitors.columns)
         )
-    away = _search(visitors.where(F.col("cell") != F.col("home")), points, count)
-    nearest_first = Window.partitionBy("id").orderBy("distance")
-    return at_home.union(away).withColumn("rank", F.rank().over(nearest_first)).where(F.col("rank") <= count)
+    return materialize(visitors.where(F.col("cell") != F.col("home")))
 
 
 def _divide(points: DataFrame, axes: int, cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
@@ -116,10 +134,17 @@ def _divide(points: DataFrame, axes: int, cell_size: int) -> tuple[DataFrame, li
 
 
 def _search(queries: DataFrame, points: DataFrame, count: int) -> DataFrame:
-    """The ``count`` nearest points of each query within the query's ``cell`` and ``radius``."""
-    residents = points.select(*(F.col(name).alias(f"peer_{name}") for name in ("cell", "id", "vector")))
-    together = queries.select("cell", "id", "vector", "radius").groupBy("cell").cogroup(residents.groupBy("peer_cell"))
-    return together.applyInPandas(_cell_searcher(count), "id long, peer_id long, distance double")
+    """The ``count`` nearest points of each stored query within the query's ``cell`` and ``radius``.
+
+    A cell's queries are dealt into parties of bounded size, and its points are repeated for each party.
+    """
+    parties = materialize(queries.groupBy("cell").agg(F.ceil(F.count("*") / VISITORS_AT_ONCE).alias("parties")))
+    dealt = join_lookup(queries, parties, ["cell"]).withColumn("party", F.pmod(F.xxhash64("id"), "parties"))
+    every_party = F.explode(F.sequence(F.lit(0), F.col("parties") - 1)).alias("peer_party")
+    peers = (F.col(name).alias(f"peer_{name}") for name in ("cell", "id", "vector"))
+    residents = join_lookup(points, parties, ["cell"]).select(*peers, every_party).groupBy("peer_cell", "peer_party")
+    together = dealt.select("cell", "party", "id", "vector", "radius", "reach").groupBy("cell", "party").cogroup(residents)
+    return together.applyInPandas(_cell_searcher(count), "id long, peer_id long, distance double, reach double")
 
 
 def _cell_searcher(count: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
@@ -135,6 +160,7 @@ def _cell_searcher(count: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.Data
                 "id": np.repeat(some["id"].to_numpy(), nearest.shape[1]),
                 "peer_id": peer_ids[nearest].ravel(),
                 "distance": np.take_along_axis(distances, nearest, axis=1).ravel(),
+                "reach": np.repeat(some["reach"].to_numpy(), nearest.shape[1]),
             }
             within_radius = columns["distance"] <= np.repeat(some["radius"].to_numpy(), nearest.shape[1])
             found.append(pd.DataFrame(columns)[within_radius])

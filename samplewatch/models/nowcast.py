@@ -22,9 +22,10 @@ from samplewatch.sources.scratch import materialize
 ACTIVE_DAYS = 42
 # The replayed days, as days before the as-of date. By then, most samples have been published.
 REPLAYED_DAYS_AGO = (21, 28, 35, 42, 49, 56)
-# A sample counts as at least and at most these multiples of its series' typical detection.
+# A sample that detects next to nothing counts as this multiple of its series' typical detection.
 LOWEST_MULTIPLE = 0.05
-HIGHEST_MULTIPLE = 50.0
+# In the fit, a difference of more than this many powers of ten counts as this much. Levels aren't capped.
+LARGEST_STEP = 3.0
 # A pathogen's correction is pulled towards none, and its variance towards this, as if by so many replays.
 PRIOR_REPLAYS = 20
 PRIOR_VARIANCE = 0.1
@@ -34,7 +35,7 @@ def county_nowcast(samples: DataFrame, confidence: float = 0.9) -> DataFrame:
     """One row per series with an active site: its level as published, the estimate and its range."""
     sites = materialize(_site_states(samples))
     known, truth = F.col("known"), F.col("truth")
-    estimate = known + F.col("drift") + F.col("reversion") * (F.col("recent") - known)
+    estimate = known + F.col("drift") + F.col("reversion") * _step_to("recent")
     counties = materialize(
         join_lookup(sites, materialize(_corrections(sites)), [PATHOGEN, "age_weeks"], "left")
         .fillna({"drift": 0.0, "reversion": 0.0, "expected_pending": 0.0, "variance": PRIOR_VARIANCE})
@@ -51,9 +52,9 @@ def county_nowcast(samples: DataFrame, confidence: float = 0.9) -> DataFrame:
 
     # Sites of a county don't err independently, so the replays say how many errors wide the range is.
     misses = F.abs(truth - F.col("estimate")) / F.col("error")
-    replayed_width = F.when(F.count("*") >= PRIOR_REPLAYS, F.percentile_approx(misses, confidence))
-    normal_width = F.lit(NormalDist().inv_cdf((1 + confidence) / 2))
-    width = counties.where(F.col("days_ago") > 0).agg(F.coalesce(replayed_width, normal_width)).scalar()
+    replayed = F.count("*") * F.coalesce(F.percentile_approx(misses, confidence), F.lit(0.0))
+    normal = PRIOR_REPLAYS * NormalDist().inv_cdf((1 + confidence) / 2)
+    width = counties.where(F.col("days_ago") > 0).agg((replayed + normal) / (F.count("*") + PRIOR_REPLAYS)).scalar()
     return counties.where(F.col("days_ago") == 0).select(
         *SERIES,
         F.col("day").alias("as_of_date"),
@@ -70,13 +71,13 @@ def _site_states(samples: DataFrame) -> DataFrame:
     """For the as-of date and each replayed day, what each active site series had published and collected."""
     value, day = F.col(VALUE), F.col("day")
     typical = F.percentile(F.when(value > 0, value), 0.5).over(Window.partitionBy(*SITE_SERIES))
-    multiple = F.coalesce(F.try_divide(value, "typical"), F.lit(0.0))
+    log = F.greatest(F.log10(value) - F.log10("typical"), F.log10(F.lit(LOWEST_MULTIPLE)))
     is_published = utc_date(F.col(POLL)) <= day
     published_date = F.when(is_published, F.col(DATE))
     return (
         measured(up_to_date(samples))
         .withColumn("typical", typical)
-        .withColumns({"log": F.log10(clamp(multiple, LOWEST_MULTIPLE, HIGHEST_MULTIPLE)), "day": as_of_date(samples)})
+        .withColumns({"log": log, "day": as_of_date(samples)})
         .withColumn("days_ago", F.explode(F.lit([0, *REPLAYED_DAYS_AGO])))
         .withColumn("day", F.date_sub(day, F.col("days_ago")))
         .where(F.datediff(day, DATE).between(0, ACTIVE_DAYS - 1))
@@ -94,7 +95,7 @@ def _site_states(samples: DataFrame) -> DataFrame:
 
 def _corrections(sites: DataFrame) -> DataFrame:
     """By pathogen and age of the published sample, regress the unseen change on the pull of the recent mean."""
-    change, pull = F.col("truth") - F.col("known"), F.col("recent") - F.col("known")
+    change, pull = _step_to("truth"), _step_to("recent")
     replays = F.count("*")
     reversion = replays * F.covar_pop(change, pull) / (replays * F.var_pop(pull) + PRIOR_REPLAYS * PRIOR_VARIANCE)
     left_over = F.var_pop(change) - 2 * reversion * F.covar_pop(change, pull) + reversion * reversion * F.var_pop(pull)
@@ -110,5 +111,9 @@ def _corrections(sites: DataFrame) -> DataFrame:
     )
 
 
+def _step_to(log: str) -> Column:
+    return clamp(F.col(log) - F.col("known"), -LARGEST_STEP, LARGEST_STEP)
+
+
 def _level(log: Column) -> Column:
     return F.pow(10.0, log)

@@ -10,8 +10,8 @@ from samplewatch.sources import tables
 from samplewatch.sources.scratch import new_folder
 
 PEERS = 5
-# Finds about 99% of the true peers; among a million profiles, with a quarter of an exact search's visits.
-PEER_REACH = 0.6
+# The share of the true peers that the search is tuned to find, on a sample of the very profiles searched.
+PEER_RECALL = 0.99
 CLUSTERS = 5
 
 
@@ -29,7 +29,7 @@ def similar_site_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each site, the five with the most similar yearly course, as peers or as stand-ins in an outage."""
     profiles = seasonal.yearly_profiles(tables.samples(spark, data_dir))
     peer_names = {SITE_NAME: "peer_site_name", COUNTY: "peer_county", GENE: "peer_gene_target"}
-    return neighbours.nearest_neighbours(profiles, PEERS, seasonal.MONTHS, PEER_REACH).select(
+    return neighbours.nearest_neighbours(profiles, PEERS, seasonal.MONTHS, PEER_RECALL).select(
         "name.*", "position", *(F.col("peer")[field].alias(name) for field, name in peer_names.items()), "distance"
     )
 

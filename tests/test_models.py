@@ -41,7 +41,8 @@ def test_similar_curves_are_the_true_nearest(spark, data_dir, profiles):
     assert found == brute_force_neighbours(profiles, 5)
 
 
-def test_neighbours_across_many_cells_with_copies_and_outliers(spark):
+def test_neighbours_across_many_cells_with_copies_and_outliers(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "VISITORS_AT_ONCE", 8)
     chance = random.Random(9)
     vectors = {name: [chance.gauss(0, spread) for spread in (3, 1, 0.1)] for name in range(400)}
     vectors |= dict.fromkeys(range(400, 600), vectors[0]) | {600: [1e6, 0.0, 0.0]}
@@ -54,7 +55,7 @@ def test_a_shorter_reach_still_finds_nearly_all_true_peers(spark, data_root):
     distances = np.linalg.norm(vectors[:, None] - vectors, axis=2)
     fifth_nearest = np.sort(distances)[:, 5]
     items = frame(spark, enumerate(vectors.tolist()), ITEMS)
-    found = rows_of(neighbours.nearest_neighbours(items, k=5, axes=12, reach=estimates.PEER_REACH, cell_size=100))
+    found = rows_of(neighbours.nearest_neighbours(items, k=5, axes=12, recall=estimates.PEER_RECALL, cell_size=100))
     assert len(found) == 5 * len(vectors)
     assert [row[3] for row in found] == pytest.approx([distances[name, peer] for name, _, peer, _ in found])
     assert np.mean([distance <= fifth_nearest[name] + 1e-9 for name, _, _, distance in found]) > 0.97
@@ -121,7 +122,7 @@ def test_detection_odds_beat_the_last_outcome_without_seeing_the_answer(spark, d
     assert earlier[0] == earlier[1]
 
 
-def test_predictions_fall_back_when_there_is_too_little_to_learn_from(spark):
+def test_the_recent_level_stands_when_there_is_nothing_to_learn_from(spark):
     samples = samples_frame(spark, [sample(on, 100.0) for on in range(9)])
     assert rows_of(forecast.forecast_newest(samples), "predicted_log") == [(pytest.approx(2.0),)]
     assert all(0.5 <= chance <= 1 for (chance,) in rows_of(forecast.predict_detection(samples), "probability"))
@@ -170,9 +171,15 @@ def test_planted_unit_errors_are_found_among_the_sample_tables(spark, data_dir):
 def test_a_nowcast_made_in_the_past_holds_up(spark, data_root):
     samples = tables.samples(spark, f"{data_root}/sf0.1")
     past = samples.where(utc_date(F.col(POLL)) <= F.date_sub(as_of_date(samples), 90))
-    last_poll, then = past.agg(F.max(POLL), utc_date(F.max(POLL))).first()
-    all_published = samples.where(F.col(DATE) <= then).withColumn(POLL, F.lit(last_poll))
-    truth = nowcast.county_nowcast(all_published).select(*SERIES, F.col("published_level").alias("truth"))
+    then = past.agg(utc_date(F.max(POLL))).first()[0]
+    collected = f"""
+        SELECT {", ".join(SERIES)}, geomean(multiple) AS truth FROM (
+            SELECT {SITE_SERIES},
+                   greatest(arg_max({VALUE}, {DATE}) / median({VALUE}) FILTER ({VALUE} > 0), 0.05) AS multiple
+            FROM wastewater_samples WHERE {IS_MEASURED} AND {DATE} <= DATE '{then}'
+            GROUP BY ALL HAVING max({DATE}) > DATE '{then}' - 42)
+        GROUP BY ALL"""
+    truth = spark.createDataFrame(run_sql(collected, f"{data_root}/sf0.1"))
     compared = nowcast.county_nowcast(past).join(truth, list(SERIES))
 
     truth, published, level, low, high = np.log10(
@@ -181,3 +188,17 @@ def test_a_nowcast_made_in_the_past_holds_up(spark, data_root):
     assert len(truth) > 500 and (low < level).all() and (level < high).all()
     assert 0.8 <= ((low <= truth) & (truth <= high)).mean() <= 0.97
     assert ((level - truth) ** 2).mean() < ((published - truth) ** 2).mean()
+
+
+def test_a_nowcast_shows_an_outbreak_of_any_size(spark):
+    samples = samples_frame(spark, [*(sample(7 * week, 2.0) for week in range(10)), sample(70, 20_000.0)])
+    assert rows_of(nowcast.county_nowcast(samples), "published_level", "level") == [pytest.approx((10_000, 10_000))]
+
+
+def test_even_a_few_training_rows_give_a_model(spark):
+    rising = samples_frame(spark, [sample(on, 10 ** (on / 10)) for on in range(40)])
+    [(naive, predicted)] = rows_of(forecast.forecast_newest(rising), "naive_log", "predicted_log")
+    assert naive < predicted < 3.95
+    alternating = samples_frame(spark, [sample(7 * week, float(week % 2)) for week in range(50)])
+    chances = rows_of(forecast.predict_detection(alternating), "detected", "probability")
+    assert chances and all(abs(detected - chance) < 0.3 for detected, chance in chances)
