@@ -3,20 +3,23 @@
 A renamed site is republished with its old samples, so its names share *readings*: the same county,
 day, assay and concentration. A reading can also be shared by very many sites, as when a laboratory
 reports its detection limit, so the holders of a reading are never simply paired with each other.
-Sites with few and with many shared readings are treated apart, after Deng et al. (SIGMOD 2018).
+Crowded readings are matched in pairs, and crowded pairs in threes, until few sites hold each set.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samplewatch.operators.components import connected_components
 from samplewatch.operators.extracts import detected
 from samplewatch.operators.skew import join_lookup
 from samplewatch.schema import COUNTY, DATE, GENE, PATHOGEN, SITE_NAME, VALUE
-from samplewatch.sources.scratch import materialize, materialize_counted
+from samplewatch.sources.scratch import materialize, materialize_counted, materialize_measured
 
-# A site with no more shared readings than this has at most 220 sets of three.
-FEW_READINGS = 12
+# The holders of a set of readings are compared with each other if there are no more than this many.
+FEW_HOLDERS = 4
 
 _READING = [COUNTY, DATE, PATHOGEN, GENE, VALUE]
 
@@ -24,13 +27,12 @@ _READING = [COUNTY, DATE, PATHOGEN, GENE, VALUE]
 def renamed_site_groups(samples: DataFrame, min_common: int = 3) -> DataFrame:
     """Group the site names that a chain of links connects; a link is ``min_common`` shared readings.
 
-    Two steps that are linear in the number of sites find nearly all groups. A third looks for
-    whatever links remain between those groups, so the result is exact.
+    One cheap step finds nearly all groups. A second looks for whatever links remain between those
+    groups, so the result is exact. Both are linear in the number of sites.
     """
     holdings = _shared_readings(samples)
-    links = _links_to_first_holder(holdings, min_common).union(_links_by_signature(holdings, min_common))
-    groups = connected_components(links)
-    missed, count = materialize_counted(_links_between_groups(holdings, groups, min_common))
+    groups = connected_components(_links_to_first_holder(holdings, min_common))
+    missed, count = materialize_counted(reduce(DataFrame.union, _links_between_groups(holdings, groups, min_common)))
     if count:
         groups = connected_components(missed.union(groups))
 
@@ -39,22 +41,12 @@ def renamed_site_groups(samples: DataFrame, min_common: int = 3) -> DataFrame:
 
 
 def _shared_readings(samples: DataFrame) -> DataFrame:
-    """One row per ``site`` and numbered ``reading`` that another site has too.
-
-    ``place`` ranks a site's readings from the most crowded, and ``has_few`` says whether they are few.
-    """
+    """One row per ``site`` and numbered ``reading`` that another site has too."""
     positive = detected(samples).select(SITE_NAME, *_READING)
-    shared = positive.groupBy(*_READING).agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
+    shared = positive.groupBy(*_READING).count().where(F.col("count") > 1)
     numbered = materialize(shared.withColumn("reading", F.monotonically_increasing_id()))
-    site = Window.partitionBy(COUNTY, SITE_NAME)
-    return materialize(
-        join_lookup(positive, numbered, _READING).select(
-            F.struct(COUNTY, SITE_NAME).alias("site"),
-            "reading",
-            F.row_number().over(site.orderBy(F.desc("holders"), "reading")).alias("place"),
-            (F.count("*").over(site) <= FEW_READINGS).alias("has_few"),
-        )
-    )
+    site = F.struct(COUNTY, SITE_NAME).alias("site")
+    return materialize(join_lookup(positive, numbered, _READING).select(site, "reading"))
 
 
 def _links_to_first_holder(holdings: DataFrame, min_common: int) -> DataFrame:
@@ -62,43 +54,37 @@ def _links_to_first_holder(holdings: DataFrame, min_common: int) -> DataFrame:
     return _links(_with_first_site(holdings, ["reading"]), min_common)
 
 
-def _links_by_signature(holdings: DataFrame, min_common: int) -> DataFrame:
-    """Enough links to connect all linked sites that have few readings: those share a whole set of them."""
-    signature = [f"reading_{n}" for n in range(min_common)]
-    sets = holdings.where("has_few").groupBy("site").agg(F.sort_array(F.collect_list("reading")).alias("rest"))
-    for name in signature:
-        sets = sets.select("*", F.posexplode("rest").alias("taken", name))
-        sets = sets.withColumn("rest", F.slice("rest", F.col("taken") + 2, F.size("rest"))).drop("taken")
-    return _with_first_site(sets, signature)
-
-
-def _links_between_groups(holdings: DataFrame, groups: DataFrame, min_common: int) -> DataFrame:
-    """Every link between sites that ``groups`` keeps apart. One of the two must have many readings.
+def _links_between_groups(holdings: DataFrame, groups: DataFrame, min_common: int) -> Iterator[DataFrame]:
+    """Enough links to connect all linked sites that ``groups`` keeps apart.
 
-    Two more exact rules keep the candidates few. Linked sites still share a reading after each has
-    set aside its ``min_common - 1`` most crowded ones. And of two holders in different groups, at
-    least one is outside the group that has most of the reading's holders.
+    A set of readings is its ``stem`` and its greatest ``reading``. It matters only while sites of two
+    groups hold it. Few holders are compared outright. A crowded set is extended by each further reading
+    of its holders; once it has ``min_common`` readings, all of them are linked to the first.
     """
-    telling = materialize(
-        holdings.where(F.col("place") >= min_common)
-        .join(groups.withColumnRenamed("node", "site"), "site", "left")
-        .select("site", "reading", "has_few", F.coalesce("root", "site").alias("group"))
-    )
-    majorities = (
-        telling.groupBy("reading", "group")
-        .count()
-        .groupBy("reading")
-        .agg(F.max(F.struct("count", "group"))["group"].alias("group"))
-    )
-    partner_has_few = F.explode(F.when(F.col("has_few"), F.lit([False])).otherwise(F.lit([False, True])))
-    candidates = (
-        telling.join(majorities, ["reading", "group"], "left_anti")
-        .select("reading", F.struct("site", "group").alias("outsider"), partner_has_few.alias("has_few"))
-        .join(telling, ["reading", "has_few"])
-        .where(F.col("outsider.group") != F.col("group"))
-        .select(F.least("outsider.site", "site").alias("a"), F.greatest("outsider.site", "site").alias("b"))
-        .distinct()
-    )
+    grouped = holdings.join(groups.withColumnRenamed("node", "site"), "site", "left")
+    sets = grouped.select("site", F.coalesce("root", "site").alias("group"), F.lit("").alias("stem"), "reading")
+    key, is_crowded = ["stem", "reading"], F.col("holders") > FEW_HOLDERS
+    for _ in range(min_common - 1):
+        sets = materialize(sets)
+        census = sets.groupBy(*key).agg(F.count("*").alias("holders"), (F.min("group") < F.max("group")).alias("mixed"))
+        mixed = join_lookup(sets, materialize(census.where("mixed")), key)
+        mixed, found = materialize_measured(mixed, crowded=F.count_if(is_crowded))
+        yield _confirmed(_pairs_of_holders(mixed.where(~is_crowded), key), holdings, min_common)
+        if not found["crowded"]:
+            return
+        crowded = mixed.where(is_crowded)
+        further = crowded.select("site", "stem", F.col("reading").alias("further"))
+        extended = crowded.join(further, ["site", "stem"]).where(F.col("further") > F.col("reading"))
+        sets = extended.select("site", "group", F.concat_ws(" ", *key).alias("stem"), F.col("further").alias("reading"))
+    yield _with_first_site(materialize(sets), key).where(F.col("a") != F.col("b"))
+
+
+def _pairs_of_holders(sets: DataFrame, key: list[str]) -> DataFrame:
+    one, other = (sets.select(*key, F.col("site").alias(side), F.col("group").alias(f"{side}_group")) for side in "ab")
+    return one.join(other, key).where(F.col("a_group") < F.col("b_group")).select("a", "b").distinct()
+
+
+def _confirmed(candidates: DataFrame, holdings: DataFrame, min_common: int) -> DataFrame:
     held_by_a, held_by_b = (holdings.select(F.col("site").alias(side), "reading") for side in "ab")
     return _links(candidates.join(held_by_a, "a").join(held_by_b, ["b", "reading"]), min_common)
 

@@ -1,5 +1,5 @@
 import random
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import pytest
 
@@ -33,7 +33,7 @@ def test_components_of_a_long_chain_and_a_random_graph(spark):
 
 @pytest.mark.parametrize("few", [0, 4, 12])
 def test_groups_equal_those_from_comparing_all_sites(spark, monkeypatch, few):
-    monkeypatch.setattr(renames, "FEW_READINGS", few)
+    monkeypatch.setattr(renames, "FEW_HOLDERS", few)
     chance = random.Random(6)
     readings = {f"site {n}": set(chance.sample(range(40), chance.choice((2, 3, 4, 5, 6)))) for n in range(120)}
     links = [(one, other) for one, other in combinations(readings, 2) if len(readings[one] & readings[other]) >= 3]
@@ -56,3 +56,17 @@ def test_zeros_and_other_counties_link_nothing(spark):
     zeros = [sample(on, 0.0, site) for on in range(3) for site in "ab"]
     elsewhere = [sample(on, 5.0, site, county=site) for on in range(3) for site in "cd"]
     assert renamed_site_groups(samples_frame(spark, zeros + elsewhere)).isEmpty()
+
+
+def test_four_times_the_sites_give_at_most_four_times_the_candidates(spark, monkeypatch):
+    candidates, confirm = [], renames._confirmed
+    monkeypatch.setattr(renames, "_confirmed", lambda pairs, *rest: candidates.append(pairs.count()) or confirm(pairs, *rest))
+
+    def candidates_among(sites):
+        # Two different parabolas meet twice at most, so every reading is crowded but no two sites are linked.
+        curves = random.Random(1).sample(list(product(range(13), repeat=3)), sites)
+        candidates.clear()
+        assert not groups_of(spark, {str((a, b, c)): {13 * x + (a * x * x + b * x + c) % 13 for x in range(13)} for a, b, c in curves})
+        return sum(candidates)
+
+    assert candidates_among(1600) <= 4 * candidates_among(400)
