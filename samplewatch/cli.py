@@ -14,7 +14,7 @@ from samplewatch.session import build_session
 from samplewatch.sources import csv_files
 from samplewatch.sources.history import History
 from samplewatch.sources.outbox import Outbox
-from samplewatch.streaming.ingest import load_landed_files
+from samplewatch.streaming.ingest import BATCH_BYTES, load_landed_files
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -27,22 +27,20 @@ def main(argv: Sequence[str] | None = None) -> None:
 def run(arguments: argparse.Namespace) -> None:
     """Load the new downloads, then leave one digest in the outbox."""
     locations = arguments.source, arguments.history, arguments.outbox, arguments.base
-    notify.poll_and_notify(build_session(), *locations, *_digest_style(arguments))
+    notify.poll_and_notify(build_session(), *locations, *_digest_style(arguments), arguments.format)
 
 
 def follow(arguments: argparse.Namespace) -> None:
-    """Like run, but as a stream, which opens only the files that have landed since the last call."""
+    """Like run, but as a stream, for many small files that are named for their poll times."""
     history = History.open(build_session(), arguments.history, arguments.base)
-    outbox = Outbox(history.spark, arguments.outbox)
-    load_landed_files(history, outbox, arguments.source, arguments.state, *_digest_style(arguments))
+    locations = Outbox(history.spark, arguments.outbox), arguments.source, arguments.state
+    load_landed_files(history, *locations, *_digest_style(arguments), arguments.batch_bytes)
 
 
 def load_snapshots(arguments: argparse.Namespace) -> None:
-    """Load a folder of large CSV snapshots, and leave a digest for each."""
+    """Like run, but leave one digest for each poll, to catch up on a backlog."""
     history = History.open(build_session(), arguments.history, arguments.base)
-    finished = [] if arguments.again else ingest.finished_snapshots(history)
-    records = csv_files.read_snapshot_files(history.spark, arguments.source, not arguments.single_line, finished)
-    ingest.load_snapshots(history, records, again=arguments.again)
+    ingest.load_files(history, csv_files.list_loads(history.spark, arguments.source), again=arguments.again)
     notify.announce_each_poll(history, Outbox(history.spark, arguments.outbox), *_digest_style(arguments))
 
 
@@ -114,10 +112,12 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    add(run, loading, style)
-    add(follow, loading, style).add_argument("--state", required=True, help="folder for the stream's saved progress")
+    formats = {"choices": notify.SOURCE_FORMATS, "default": "csv"}
+    add(run, loading, style).add_argument("--format", **formats, help="a folder of CSV files, or a table of downloads")
+    stream = add(follow, loading, style)
+    stream.add_argument("--state", required=True, help="folder for the stream's saved progress")
+    stream.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="most bytes of files in one micro-batch")
     snapshots = add(load_snapshots, loading, style)
-    snapshots.add_argument("--single-line", action="store_true", help="no field has a line break, so split large files")
     snapshots.add_argument("--again", action="store_true", help="also load finished snapshots, to retry failed ones")
     add(report, stored, style)
     add(compact, stored)

@@ -4,12 +4,17 @@ A wall-clock reading is held as the timestamp at which a UTC clock shows the sam
 those between zones without consulting the session's own zone.
 """
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 DAYS_PER_YEAR = 365.25
+# A filter on days is at most so many ranges.
+DAY_RANGES = 16
 
 
 def add_days(timestamp: Column, days: int) -> Column:
@@ -70,6 +75,25 @@ def utc_date(epoch_seconds: Column) -> Column:
     return F.date_from_unix_date(F.floor(epoch_seconds / SECONDS_PER_DAY).cast("int"))
 
 
+def day_set(date: Column | str) -> Column:
+    """An aggregate that gives the distinct days since 1970. The calendar bounds their number."""
+    return F.collect_set(F.unix_date(date))
+
+
+def around_days(date: Column, days: Iterable[int], whole_months: bool = False) -> Column:
+    """A filter that passes the given days since 1970, and few others.
+
+    It is ranges that leave out the widest gaps. Parquet skips files and row groups by those, whereas it
+    would treat a long list of days as one range, which a single stray date stretches over everything.
+    """
+    days = sorted(days)
+    gaps = sorted((gap for gap in zip(days, days[1:]) if gap[1] > gap[0] + 1), key=lambda gap: gap[0] - gap[1])
+    bounds = sorted([*days[:1], *days[-1:], *(day for gap in gaps[: DAY_RANGES - 1] for day in gap)])
+    dates = [F.date_from_unix_date(F.lit(day)) for day in bounds]
+    ranges = (date.between(month_of(first) if whole_months else first, last) for first, last in zip(dates[::2], dates[1::2]))
+    return reduce(lambda some, more: some | more, ranges, F.lit(False))
+
+
 def week_of(date: Column | str) -> Column:
     """The Monday on or before a date."""
     return F.trunc(date, "week")

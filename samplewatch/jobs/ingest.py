@@ -9,14 +9,15 @@ import logging
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from samplewatch.functions.times import month_of
+from samplewatch.functions.times import day_set, month_of
 from samplewatch.operators import constraints, decode, load
 from samplewatch.operators.skew import join_lookup
-from samplewatch.schema import DATE, KEY, LOAD, LOAD_COUNTERS, LOAD_ID, POLL, RECORD_ID, REJECTS, SAMPLE_COLUMNS, VALUE
+from samplewatch.schema import DATE, KEY, LOAD, LOAD_COUNTERS, LOAD_ID, POLL, RECORD_ID, REJECTS, SAMPLE_COLUMNS
+from samplewatch.sources import csv_files
 from samplewatch.sources.batches import BatchFolder, StagedBatch
 from samplewatch.sources.csv_text import BAD_HEADER, NO_BODY
-from samplewatch.sources.history import LOADS_PART, REJECTS_PART, SAMPLES_PART, History
-from samplewatch.sources.scratch import materialize_measured, measure
+from samplewatch.sources.history import LOADS_PART, MONTH, REJECTS_PART, SAMPLES_PART, History
+from samplewatch.sources.scratch import materialize_measured, measure, temporary_tables
 
 logger = logging.getLogger(__name__)
 
@@ -25,15 +26,21 @@ _TROUBLES = (load.FAILED, NO_BODY, BAD_HEADER)
 
 def load_snapshots(history: History, records: DataFrame, again: bool = False) -> None:
     """Load each snapshot in a table of feed records, oldest first."""
-    # Unlike a join with the log, this filter lets Parquet skip the finished snapshots unread.
-    unfinished = records if again else records.where(~F.col(POLL).isin(finished_snapshots(history)))
-    apply_loads(history, decode.decode_snapshots(unfinished), again)
+    if not again and history.version():
+        # Unlike the loader's join with the log, this filter lets Parquet skip the finished snapshots unread.
+        finished = history.loads().where(F.col(LOAD_ID) == decode.SNAPSHOT_LOAD_ID)
+        unfinished = records.select(POLL).distinct().join(finished, POLL, "left_anti")
+        records = records.where(F.col(POLL) >= F.lit(measure(unfinished, oldest=F.min(POLL))["oldest"]))
+    apply_loads(history, decode.decode_snapshots(records), again)
 
 
-def finished_snapshots(history: History) -> list[int]:
-    """The poll times of the snapshots that have loaded or failed."""
-    snapshots = history.loads().where((F.col(LOAD_ID) == decode.SNAPSHOT_LOAD_ID) & F.isnull("source_url"))
-    return measure(snapshots, polls=F.collect_set(POLL))["polls"]
+def load_files(history: History, loads: DataFrame, again: bool = False) -> None:
+    """Load the files that ``csv_files.list_loads`` names, oldest first. Finished ones aren't opened."""
+    if not again:
+        loads = loads.join(history.loads(), list(LOAD), "left_anti")
+    with temporary_tables(history.spark):
+        if not loads.isEmpty():
+            apply_loads(history, decode.decode_split(csv_files.split_files(loads)), again)
 
 
 def load_downloads(history: History, downloads: DataFrame, again: bool = False) -> None:
@@ -56,29 +63,31 @@ def stage_loads(
     """
     batch = history.stage()
     finished = history.loads().select(*LOAD)
-    records = decoded if again else join_lookup(decoded, finished, LOAD, "left_anti")
-    if on_storage:
-        extent = measure(records, **_extent())
-    else:
-        records, extent = materialize_measured(records, **_extent())
-    if not extent["count"]:
-        return None
-
-    # The date is part of the key, so the history's other dates can't matter.
-    stored = history.samples(dated=extent["dates"] if extent["valid"] else None).select(*KEY)
-    samples = decode.valid(records)
-    failed = load.failed_loads(samples, stored) if extent["nans"] else finished.limit(0)
-    new = load.new_samples(join_lookup(samples, failed, LOAD, "left_anti"), stored, extent["arrivals"])
-
-    inserted = stage_samples(batch, new.select(*SAMPLE_COLUMNS, LOAD_ID))
-    batch.write(REJECTS_PART, join_lookup(decode.rejects(records), finished, LOAD, "left_anti"))
-    _stage_log(batch, load.load_log(records, inserted, load.rolled_back_keys(samples, failed, stored, inserted)))
+    with temporary_tables(history.spark):
+        records = decoded if again else join_lookup(decoded, finished, LOAD, "left_anti")
+        if on_storage:
+            extent = measure(records, **_extent())
+        else:
+            records, extent = materialize_measured(records, **_extent())
+        if not extent["count"]:
+            return None
+
+        new, rolled_back = _settle(history, records, extent)
+        inserted = stage_samples(batch, new.select(*SAMPLE_COLUMNS, LOAD_ID))
+        rejects = decode.rejects(records)
+        batch.write(REJECTS_PART, join_lookup(rejects, finished, LOAD, "left_anti") if again else rejects)
+        _stage_log(batch, load.load_log(records, inserted, rolled_back))
     return batch
 
 
+def preview(history: History, decoded: DataFrame) -> DataFrame:
+    """The records that applying all these loads would store. Nothing is stored."""
+    return _settle(history, *materialize_measured(decoded, **_extent()))[0]
+
+
 def stage_samples(batch: StagedBatch, samples: DataFrame) -> DataFrame:
     """Write a batch's samples, check the written files against the history's rules, and return them."""
-    staged = batch.write(SAMPLES_PART, samples)
+    staged = batch.write(SAMPLES_PART, samples.withColumn(MONTH, month_of(DATE)), partition_by=[MONTH])
     try:
         constraints.enforce(staged)
     except constraints.ConstraintViolation:
@@ -90,7 +99,8 @@ def stage_samples(batch: StagedBatch, samples: DataFrame) -> DataFrame:
 def append_samples(history: History, samples: DataFrame) -> None:
     """Append samples that are already typed, all or none. Those whose key is stored are skipped."""
     batch = history.stage()
-    stage_samples(batch, samples.join(history.samples(), list(KEY), "left_anti").select(*SAMPLE_COLUMNS))
+    stored = history.samples(days=measure(samples, days=day_set(DATE))["days"])
+    stage_samples(batch, samples.join(stored, list(KEY), "left_anti").select(*SAMPLE_COLUMNS))
     batch.commit()
 
 
@@ -109,15 +119,15 @@ def quarantine(records: DataFrame, path: str) -> DataFrame:
 
 
 def _extent() -> dict[str, Column]:
-    """The counts and bounds of decoded records from which a load is planned."""
-    return {
-        "count": F.count("*"),
-        "valid": F.count_if(decode.is_valid()),
-        "nans": F.count_if(decode.is_valid() & F.isnan(VALUE)),
-        # An observed date passes through Java's old calendar, which lacks some days but never a first.
-        "dates": F.array(month_of(F.min(DATE)), F.max(DATE)),
-        "arrivals": load.arrival_bounds(),
-    }
+    """The count and the bounds of decoded records from which a load is planned."""
+    days = day_set(F.when(decode.is_valid(), F.col(DATE)))
+    return {"count": F.count("*"), "days": days, "arrivals": load.arrival_bounds()}
+
+
+def _settle(history: History, records: DataFrame, extent: dict) -> tuple[DataFrame, DataFrame]:
+    # The date is part of the key, so the history's other days can't matter.
+    stored = history.samples(days=extent["days"]).select(*KEY)
+    return load.settle(decode.valid(records), stored, extent["arrivals"])
 
 
 def _stage_log(batch: StagedBatch, log: DataFrame) -> None:

@@ -2,17 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
-from samplewatch.functions.times import month_of
+from samplewatch.functions.times import around_days, day_set, month_of
 from samplewatch.operators import constraints, revisions
 from samplewatch.operators.ranking import latest_k
-from samplewatch.schema import CORRECTED_SAMPLES, DATE, KEY, POLL, RANKED_SAMPLES, SAMPLE_COLUMNS, SERIES, SITE
+from samplewatch.operators.skew import join_lookup
+from samplewatch.schema import CORRECTED_SAMPLES, DATE, KEY, POLL, RANKED_SAMPLES, SAMPLE_COLUMNS, SAMPLES, SERIES, SITE
 from samplewatch.sources.batches import StagedBatch
-from samplewatch.sources.history import COMPACTED_PART, History
+from samplewatch.sources.history import COMPACTED_PART, MONTH, History
 from samplewatch.sources.keyed_table import KeyedTable
+from samplewatch.sources.scratch import materialize_measured, temporary_tables
 from samplewatch.sources.tables import read_parquet
 
 _NO_POLL_YET = -(2**63)
+_POLLS = StructType().add(POLL, LongType())
+_SIZE = StructType().add("samples", LongType())
 
 
 def compact(history: History) -> None:
@@ -28,8 +33,8 @@ def stage_compaction(history: History) -> StagedBatch:
     batch = history.stage()
     samples = history.samples()
     # Rebalancing splits a large month over several files; the sort lets reports skip row groups.
-    by_month = samples.withColumn("month", month_of(DATE)).hint("rebalance", "month")
-    written = batch.write(COMPACTED_PART, by_month.sortWithinPartitions("month", *SERIES), partition_by=["month"])
+    by_month = samples.withColumn(MONTH, month_of(DATE)).hint("rebalance", MONTH)
+    written = batch.write(COMPACTED_PART, by_month.sortWithinPartitions(MONTH, *SERIES), partition_by=[MONTH])
     constraints.enforce_same_rows(samples, written)
     return batch
 
@@ -38,7 +43,7 @@ def manifest(history: History) -> DataFrame:
     """What the newest compaction holds for each month."""
     return (
         history.compacted()
-        .groupBy("month")
+        .groupBy(MONTH)
         .agg(
             F.count("*").alias("samples"),
             F.count_distinct(*SITE).alias("sites"),
@@ -69,6 +74,21 @@ def merge_latest_two(current: DataFrame, added: DataFrame) -> DataFrame:
     return latest_k(contenders.distinct(), 2)
 
 
+def current_summary(history: History) -> tuple[DataFrame, DataFrame]:
+    """Each series' two newest samples, and one row with the number of ``samples``, as of the present version.
+
+    Both are kept in the history's folder, and brought up to date from the newly added samples alone.
+    """
+    latest = latest_two_table(history.spark, f"{history.path}/latest_two")
+    refresh_latest_two(latest, history)
+    size = KeyedTable(history.spark, f"{history.path}/size", _SIZE, _SIZE.names)
+    counted, version = size.progress(), latest.progress()
+    if counted != version:
+        added = history.samples(version) if counted is None else history.appended(counted, version)
+        size.replace(size.read().union(added.select(F.lit(1))).agg(F.sum("samples").alias("samples")).fillna(0), version)
+    return latest.read(), size.read()
+
+
 def corrected_table(spark: SparkSession, path: str, samples: DataFrame) -> KeyedTable:
     """The table in which the publisher's corrections count. It starts as a copy of ``samples``."""
     table = KeyedTable(spark, path, CORRECTED_SAMPLES, KEY)
@@ -78,11 +98,25 @@ def corrected_table(spark: SparkSession, path: str, samples: DataFrame) -> Keyed
 
 
 def apply_corrections(table: KeyedTable, records: DataFrame) -> None:
-    """Merge the snapshots that are newer than the last one merged, all in one commit."""
-    pending = records.where(F.col(POLL) > table.progress())
-    newest = pending.agg(F.max(POLL)).first()[0]
-    if newest is not None:
-        table.merge(revisions.corrections(pending, table.read()), newest)
+    """Merge the snapshots that haven't been merged yet, all in one commit.
+
+    The table logs what each snapshot listed. If one arrives late, the keys that it lists are replayed
+    from that log, so the outcome doesn't depend on the order of arrival.
+    """
+    with temporary_tables(records.sparkSession):
+        unmerged = records.select(POLL).distinct().join(table.read_log("polls", _POLLS), POLL, "left_anti")
+        polls, span = materialize_measured(unmerged, oldest=F.min(POLL), newest=F.max(POLL))
+        if span["oldest"] is None:
+            return
+        pending = join_lookup(records.where(F.col(POLL) >= span["oldest"]), polls, [POLL], "left_semi")
+        listed, found = materialize_measured(revisions.listings(pending), days=day_set(DATE))
+        is_near = around_days(F.col(DATE), found["days"])
+        if span["oldest"] > table.progress():
+            changed = revisions.corrections(listed, table.read().where(is_near))
+        else:
+            earlier = table.read_log("listings", SAMPLES).where(is_near).join(listed, list(KEY), "left_semi")
+            changed = revisions.corrections(listed.unionByName(earlier), table.read_original().where(is_near))
+        table.merge(changed, max(span["newest"], table.progress()), polls=polls, listings=listed)
 
 
 def write_versions(records: DataFrame, path: str) -> DataFrame:

@@ -76,7 +76,12 @@ def decode_downloads(downloads: DataFrame) -> DataFrame:
     nor rejected, so that a file without records is logged as well.
     """
     files = downloads.select(POLL, F.col("download_id").alias(LOAD_ID), "source_url", "body")
-    records = csv_text.split_downloads(files).withColumnRenamed("record_no", RECORD_ID)
+    return decode_split(csv_text.split_downloads(files))
+
+
+def decode_split(split: DataFrame) -> DataFrame:
+    """``decode_downloads`` for loads that are already split into records."""
+    records = split.withColumnRenamed("record_no", RECORD_ID)
     only_for_records = {name: F.when(F.col(RECORD_ID) > 0, F.col(name)) for name in (RECORD_ID, REASON)}
     return decode(records).withColumns(only_for_records).drop("well_formed")
 

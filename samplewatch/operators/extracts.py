@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samplewatch.functions.numbers import is_detected, is_measured
-from samplewatch.functions.times import SECONDS_PER_DAY, add_days, utc_date
-from samplewatch.operators.skew import join_lookup
+from samplewatch.functions.parsing import parse_date
+from samplewatch.functions.times import SECONDS_PER_DAY, add_days, around_days, day_set, utc_date
+from samplewatch.operators.skew import fits_broadcast, join_lookup
 from samplewatch.schema import DATE, KEY, OFFSET, POLL, UPDATED, VALUE
-from samplewatch.sources.scratch import materialize
+from samplewatch.sources.scratch import materialize, materialize_measured, measure
 
 RECENT_DAYS = 14
 
@@ -17,16 +18,17 @@ def look_up(requests: DataFrame, samples: DataFrame) -> DataFrame:
 
     The history meets each key once, however often it is asked for, and isn't shuffled for few keys.
     """
-    keys = materialize(requests.select(*KEY).distinct())
-    found = materialize(samples.join(keys, list(KEY), "left_semi"))
+    keys, asked = materialize_measured(requests.select(*KEY).distinct(), days=day_set(DATE))
+    keys = F.broadcast(keys) if fits_broadcast(keys) else keys.hint("merge")
+    found = materialize(samples.where(around_days(F.col(DATE), asked["days"])).join(keys, list(KEY), "left_semi"))
     answers = join_lookup(requests.distinct(), found, KEY, "left")
     return answers.select("lookup_id", F.isnotnull(POLL).alias("found"), VALUE, UPDATED, OFFSET, POLL)
 
 
-def on_stored_dates(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows that can have a stored key, judging by the date. Most of a feed is newer than the history."""
-    # At most one row for each day of the calendar is broadcast.
-    return rows.join(F.broadcast(stored.select(DATE).distinct()), DATE, "left_semi")
+def on_days_of(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored samples that can share a key with undecoded feed records. The filter reaches Parquet."""
+    days = measure(records.select(DATE).distinct(), days=day_set(parse_date(F.col(DATE))))["days"]
+    return stored.where(around_days(F.col(DATE), days))
 
 
 def recently_polled(samples: DataFrame, days: int = RECENT_DAYS) -> Column:

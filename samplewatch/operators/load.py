@@ -6,15 +6,16 @@ record is NaN fails and stores nothing.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samplewatch.operators.decode import is_valid
 from samplewatch.operators.skew import join_lookup
 from samplewatch.schema import KEY, LOAD, LOAD_LOG, OFFSET, POLL, REASON, RECORD_ID, UPDATED, VALUE
-from samplewatch.sources.scratch import materialize, materialize_measured
+from samplewatch.sources.scratch import materialize, materialize_counted, materialize_measured
 
 LOADED = "loaded"
 FAILED = "failed"
@@ -46,54 +47,36 @@ def new_samples(samples: DataFrame, stored: DataFrame, bounds: Bounds = ()) -> D
     """The first record, in load and file order, of every key that ``stored`` lacks.
 
     Repeats collapse before the shuffle, and the anti join reuses that shuffle's partitioning.
-    Passing the records' ``arrival_bounds`` makes it faster.
+    Passing the records' ``arrival_bounds`` makes it faster. ``has_nan`` says if any of its records is NaN.
     """
     firsts = (F.min_by(name, "turn").alias(name) for name in (*_ARRIVAL, *_READING))
-    return samples.withColumn("turn", _turn(bounds)).groupBy(*KEY).agg(*firsts).join(stored, list(KEY), "left_anti")
+    keys = samples.withColumn("turn", _turn(bounds)).groupBy(*KEY)
+    return keys.agg(*firsts, F.bool_or(F.isnan(VALUE)).alias("has_nan")).join(stored, list(KEY), "left_anti")
 
 
-def failed_loads(samples: DataFrame, stored: DataFrame) -> DataFrame:
-    """The loads in which a new record is NaN.
+def settle(samples: DataFrame, stored: DataFrame, bounds: Bounds = ()) -> tuple[DataFrame, DataFrame]:
+    """The records that the loads store, and the keys that each failed load would have stored.
 
-    A NaN is harmless if an earlier load has stored its key, which depends on whether that load
-    failed. So this starts from no failures and goes on until no load counts on one that has failed.
-    Each pass settles one link of such a chain, and reads only the keys that are NaN somewhere.
+    The history is read once. Failures concern only new keys that are NaN somewhere or that a failed
+    load brought first, so all later steps work on those alone.
     """
-    nan_keys = materialize(samples.where(F.isnan(VALUE)).select(*KEY).distinct())
-    contested = first_per_load(join_lookup(samples, nan_keys, KEY, "left_semi"), LOAD)
-    harmless = stored.join(nan_keys, list(KEY), "left_semi")
-    claims = materialize(contested.join(harmless, list(KEY), "left_anti").select(*KEY, *LOAD, VALUE))
-
-    load = F.struct(*LOAD)
-    is_covered = F.coalesce(F.col("stored_by") < load, F.lit(False))
-    failed = claims.select(*LOAD).limit(0)
-    while True:
-        numbers = claims.where(~F.isnan(VALUE)).join(failed, list(LOAD), "left_anti")
-        # Each NaN marks one load: the earlier one that it counts on, or else its own as failing.
-        marks, found = materialize_measured(
-            claims.where(F.isnan(VALUE))
-            .join(numbers.groupBy(*KEY).agg(F.min(load).alias("stored_by")), list(KEY), "left")
-            .groupBy(F.when(is_covered, F.col("stored_by")).otherwise(load).alias("load"))
-            .agg(F.bool_or(~is_covered).alias("fails"), F.bool_or(is_covered).alias("is_counted_on")),
-            failures=F.count_if("fails"),
-            unsettled=F.count_if(F.col("fails") & F.col("is_counted_on")),
-        )
-        if found["failures"]:
-            failed = marks.where("fails").select("load.*")
-        if not found["unsettled"]:
-            return failed
-
-
-def rolled_back_keys(samples: DataFrame, failed: DataFrame, stored: DataFrame, inserted: DataFrame) -> DataFrame:
-    """The keys that each failed load would have stored: those that no earlier load had stored."""
-    attempted = join_lookup(samples, failed, LOAD, "left_semi").select(*LOAD, *KEY).distinct()
-    stored_by = inserted.select(*KEY, F.struct(*LOAD).alias("stored_by"))
-    return (
-        attempted.join(stored, list(KEY), "left_anti")
-        .join(stored_by, list(KEY), "left")
-        .where(F.isnull("stored_by") | (F.col("stored_by") > F.struct(*LOAD)))
-        .drop("stored_by")
-    )
+    new, found = materialize_measured(new_samples(samples, stored, bounds), nans=F.count_if("has_nan"))
+    failures = 0
+    if found["nans"]:
+        failed, failures = materialize_counted(_failed_loads(_claims(samples, new.where("has_nan"))))
+    if not failures:
+        return new, new.limit(0)
+
+    failed = failed.withColumn("fails", F.lit(True))
+    reopened = materialize(join_lookup(new, failed, LOAD, "left_semi").select(*KEY))
+    claims = join_lookup(_claims(samples, reopened), failed, LOAD, "left")
+    # A key has one claim for each load at most. It falls to the first load that succeeds.
+    earlier = Window.partitionBy(*KEY).orderBy(*LOAD).rowsBetween(Window.unboundedPreceding, -1)
+    is_open = F.count_if(F.isnull("fails")).over(earlier) == 0
+    claims = materialize(claims.withColumn("is_open", is_open).where("is_open"))
+    record = (*KEY, *_ARRIVAL, *_READING)
+    kept = join_lookup(new, failed, LOAD, "left_anti").select(*record)
+    return kept.union(claims.where(F.isnull("fails")).select(*record)), claims.where("fails")
 
 
 def load_log(decoded: DataFrame, inserted: DataFrame, rolled_back: DataFrame) -> DataFrame:
@@ -116,6 +99,38 @@ def load_log(decoded: DataFrame, inserted: DataFrame, rolled_back: DataFrame) ->
     return log.join(counts, list(LOAD), "left").fillna(0).withColumns(outcome).select(*LOAD_LOG.names)
 
 
+def _claims(samples: DataFrame, keys: DataFrame) -> DataFrame:
+    """Each load's first record of the given keys."""
+    return first_per_load(join_lookup(samples, keys.select(*KEY), KEY, "left_semi"), LOAD)
+
+
+def _failed_loads(claims: DataFrame) -> DataFrame:
+    """The loads that claim a key with NaN before any load that succeeds has claimed it with a number.
+
+    One load's fate can hang on the one before, so they are judged in order. Keys that the same loads
+    claim in the same way are one case, so that pass sees a row per load and no samples.
+    """
+
+    def judge_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stored: set[str] = set()
+        for loads in batches:
+            fails = []
+            for nans, numbers in zip(loads["nans"], loads["numbers"]):
+                fails.append(not stored.issuperset(nans.as_py()))
+                stored.update([] if fails[-1] else numbers.as_py())
+            yield loads.select(LOAD).filter(fails)
+
+    claim = F.struct(*LOAD, F.isnan(VALUE).alias("is_nan"))
+    cases = claims.groupBy(*KEY).agg(F.sort_array(F.collect_list(claim)).alias("claims")).select("claims").distinct()
+    case, is_nan = F.col("case"), F.col("is_nan")
+    loads = (
+        cases.select(F.md5(F.to_json("claims")).alias("case"), F.inline("claims"))
+        .groupBy(*LOAD)
+        .agg(F.collect_list(F.when(is_nan, case)).alias("nans"), F.collect_list(F.when(~is_nan, case)).alias("numbers"))
+    )
+    return loads.repartition(1).sortWithinPartitions(*LOAD).mapInArrow(judge_in_order, loads.select(*LOAD).schema)
+
+
 def _turn(bounds: Bounds) -> Column:
     """A value that sorts records by arrival: one integer if the bounds allow that, else a struct.
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from samplewatch.operators import decode
-from samplewatch.operators.extracts import on_stored_dates
+from samplewatch.operators.extracts import on_days_of
 from samplewatch.operators.load import first_per_load
 from samplewatch.operators.skew import join_lookup
 from samplewatch.schema import DATE, KEY, POLL, REASON, RECORD_ID, SAMPLE_COLUMNS, VALUE
@@ -54,12 +54,13 @@ def versions(records: DataFrame) -> DataFrame:
 def ignored(records: DataFrame, stored: DataFrame) -> DataFrame:
     """The stored samples whose newest listing has another concentration."""
     published = (
-        on_stored_dates(listings(records), stored)
+        listings(records)
         .groupBy(*KEY)
         .agg(F.max_by(VALUE, POLL).alias("published_value"), F.max(POLL).alias("published_poll"))
     )
     return (
-        stored.select(*KEY, F.col(VALUE).alias("stored_value"))
+        on_days_of(records, stored)
+        .select(*KEY, F.col(VALUE).alias("stored_value"))
         .join(published, list(KEY))
         .where(F.col("published_value") != F.col("stored_value"))
         .withColumn("difference", F.col("published_value") - F.col("stored_value"))
@@ -80,7 +81,7 @@ def withdrawn(records: DataFrame, stored: DataFrame) -> DataFrame:
     )
     return (
         careers.where(F.col("last_poll") < records.agg(F.max(POLL)).scalar())
-        .join(stored.select(*KEY, F.lit(True).alias("in_history")), list(KEY), "left")
+        .join(on_days_of(records, stored).select(*KEY, F.lit(True).alias("in_history")), list(KEY), "left")
         .fillna(False, "in_history")
     )
 
@@ -112,12 +113,12 @@ def repaired(records: DataFrame) -> DataFrame:
     )
 
 
-def corrections(records: DataFrame, current: DataFrame) -> DataFrame:
-    """The rows to insert or replace in ``current`` so that each key has its last published value.
+def corrections(listed: DataFrame, current: DataFrame) -> DataFrame:
+    """The rows to insert or replace in ``current`` so that each key has the value of its last listing.
 
     ``revisions`` goes on counting how often a row's value has been replaced.
     """
-    listed = listings(records).withColumns({"step": F.col(POLL), "revisions": F.lit(0).cast("long")})
+    listed = listed.withColumns({"step": F.col(POLL), "revisions": F.lit(0).cast("long")})
     # A current row has no step, and so comes before all listings of its key.
     in_turn = Window.partitionBy(*KEY).orderBy(F.asc_nulls_first("step"))
     revisions = F.sum("revisions").over(in_turn) + F.row_number().over(in_turn) - 1

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from samplewatch.functions.parsing import parse_wall_clock
 from samplewatch.functions.times import clock_status, clock_text, localize, offset_text
 from samplewatch.jobs import ingest
-from samplewatch.operators import constraints, decode, feed_audits, load
+from samplewatch.operators import constraints, decode, extracts, feed_audits, load
 from samplewatch.schema import (
     FIELDS,
     KEY,
@@ -115,7 +115,8 @@ def first_wins_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each snapshot, as published, is from the history's not-null and unique-key rules."""
-    return constraints.audit(_decoded_feed(spark, data_dir), tables.samples(spark, data_dir))
+    stored = extracts.on_days_of(tables.feed_records(spark, data_dir), tables.samples(spark, data_dir))
+    return constraints.audit(_decoded_feed(spark, data_dir), stored)
 
 
 def snapshot_update_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ def poll_and_notify(spark: SparkSession, data_dir: str) -> DataFrame:
         history_path=new_folder(spark, "history"),
         outbox_path=new_folder(spark, "outbox"),
         base=tables.samples_path(data_dir),
+        source_format="parquet",
     )
     return outbox.select("run_id", "inserted", "history_rows", "message", "form_body")
 
@@ -75,8 +76,7 @@ def format_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fallback_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of every subscriber's digest, with the no-data notice where a pair has no samples."""
-    reports = report.subscriber_reports(tables.samples(spark, data_dir), tables.watchlists(spark, data_dir))
-    return digest.with_lines(reports).select("watchlist_id", "ordinal", "status", "line")
+    return digest.subscriber_lines(tables.samples(spark, data_dir), tables.watchlists(spark, data_dir))
 
 
 def _newest_poll(spark: SparkSession, data_dir: str) -> int | None:

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from samplewatch.jobs import ingest
-from samplewatch.operators import decode, feed_audits, load
+from samplewatch.operators import decode, extracts, feed_audits, load
 from samplewatch.plans.stores import continued_history, empty_history, history_with_downloads, history_with_snapshots
 from samplewatch.schema import BATCH_ID, KEY, LOAD, LOAD_COUNTERS, LOAD_ID, POLL, RECORD_ID, SAMPLE_COLUMNS
 from samplewatch.sources import tables
 from samplewatch.sources.history import History
+from samplewatch.sources.scratch import measure, temporary_tables
 
 
 def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +50,11 @@ def resume_stopped_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: the samples added by an ingest that is stopped before a commit and restarted."""
     records = tables.feed_records(spark, data_dir)
     stopped = continued_history(spark, data_dir)
-    ingest.load_snapshots(stopped, _before_newest_poll(records))
-    ingest.stage_loads(stopped, decode.decode_snapshots(records))
+    # The stop falls in the last load that adds any rows.
+    with temporary_tables(spark):
+        poll = F.lit(measure(ingest.preview(stopped, decode.decode_snapshots(records)), last=F.max(POLL))["last"])
+    ingest.load_snapshots(stopped, records.where(F.col(POLL) < poll))
+    ingest.stage_loads(stopped, decode.decode_snapshots(records.where(F.col(POLL) == poll)))
 
     restarted = History.open(spark, stopped.path)
     ingest.load_snapshots(restarted, records)
@@ -68,7 +72,8 @@ def replay_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview that stores nothing: the feed's first valid record of each key that isn't stored."""
-    records, stored = tables.feed_records(spark, data_dir), tables.samples(spark, data_dir).select(*KEY)
+    records = tables.feed_records(spark, data_dir)
+    stored = extracts.on_days_of(records, tables.samples(spark, data_dir)).select(*KEY)
     bounds = records.withColumn(LOAD_ID, F.lit(decode.SNAPSHOT_LOAD_ID)).agg(load.arrival_bounds()).first()[0]
     samples = decode.valid(decode.decode_snapshots(records))
     return load.new_samples(samples, stored, bounds).select(RECORD_ID, *SAMPLE_COLUMNS)

@@ -114,6 +114,7 @@ OUTBOX = struct_type(
     {
         "run_id": LongType(),
         "history_version": LongType(),
+        "report_key": StringType(),
         "watchlist_id": LongType(),
         "webhook_url": StringType(),
         "inserted": LongType(),

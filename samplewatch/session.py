@@ -5,9 +5,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Spark's default, INT96, carries no statistics, so update-time filters could skip no files.
+STORAGE_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+# On a cluster a shuffle starts with this many partitions for each core, and Spark merges them to suit the data.
+PARTITIONS_PER_CORE = 32
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 RUNTIME_DEFAULTS = {
-    # Spark's default, INT96, carries no statistics, so update-time filters could skip no files.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **STORAGE_DEFAULTS,
     # A sample takes about eight bytes in Parquet and over ten times that in memory. So even a small
     # file is worth several tasks, and its size alone mustn't pass it as fit to broadcast.
     "spark.sql.files.openCostInBytes": "256k",
@@ -32,7 +38,10 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Join the running session, or start one. ``settings`` override the defaults."""
     startup = {} if SparkSession.getActiveSession() else {"spark.app.name": "samplewatch", **STARTUP_DEFAULTS}
     spark = SparkSession.builder.config(map={**startup, **(settings or {})}).getOrCreate()
-    apply_defaults(spark)
+    cores = spark.sparkContext.defaultParallelism
+    if not is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        _set_if_unset(spark, {_INITIAL_PARTITIONS: str(max(2000, PARTITIONS_PER_CORE * cores))})
+    _set_if_unset(spark, {**RUNTIME_DEFAULTS, **fixed_partitions(spark)})
     return spark
 
 
@@ -42,14 +51,14 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many partitions a shuffle starts with."""
+    return int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Apply the runtime defaults that the session leaves unset, and size shuffles by its cores."""
+def fixed_partitions(spark: SparkSession) -> dict[str, str]:
+    """The setting for shuffles that Spark can't size by their data, such as a stream's."""
     cores = spark.sparkContext.defaultParallelism
-    partitions = cores if is_local(spark) else max(200, 4 * cores)
-    _set_if_unset(spark, {**RUNTIME_DEFAULTS, "spark.sql.shuffle.partitions": str(partitions)})
+    return {"spark.sql.shuffle.partitions": str(cores if is_local(spark) else max(200, 4 * cores))}
 
 
 @contextmanager

@@ -5,6 +5,7 @@ as new samples and their log entries, become visible together. This relies on a
 renames a folder in one step, as HDFS and POSIX systems do and flat object stores don't.
 """
 
+import re
 import uuid
 from collections.abc import Iterable, Sequence
 
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from samplewatch.schema import BATCH_ID
+from samplewatch.session import STORAGE_DEFAULTS, temporary_defaults
 from samplewatch.sources import files
 from samplewatch.sources.tables import read_parquet
 
@@ -28,7 +30,8 @@ class StagedBatch:
     def write(self, part: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write one part, and return it as read back from the staged files."""
         path = _part_path(self.path, part)
-        rows.write.partitionBy(*partition_by).parquet(path)
+        with temporary_defaults(self.spark, STORAGE_DEFAULTS):
+            rows.write.partitionBy(*partition_by).parquet(path)
         return read_parquet(self.spark, rows.schema, path)
 
     def write_note(self, name: str, text: str) -> None:
@@ -54,10 +57,9 @@ class BatchFolder:
 
     def batch_ids(self, having: str | None = None) -> list[int]:
         """The batch numbers in ascending order: all of them, or those that have a given part."""
-        prefix = f"{BATCH_ID}="
-        names = files.list_names(self.spark, self.path)
-        numbers = sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
-        return [n for n in numbers if having is None or files.exists(self.spark, self._locate(n, having))]
+        batches = f"{files.escape_glob(self.path)}/{BATCH_ID}=*"
+        paths = files.glob(self.spark, _part_path(batches, having) if having else batches)
+        return sorted(int(re.findall(rf"/{BATCH_ID}=(\d+)", path)[-1]) for path in paths)
 
     def stage(self) -> StagedBatch:
         """Begin the next batch. Call this before reading what the batch depends on."""

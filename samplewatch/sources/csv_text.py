@@ -14,10 +14,11 @@ from samplewatch.schema import BROKEN_RECORD, FIELDS, HEADERS
 # open a field are literal. Possessive quantifiers keep matching linear and off the stack.
 _QUOTED = r'"(?:[^"]+|"")*+"?'
 _RECORD = rf'(?:[^"\r\n]+|(?<![^,\r\n]){_QUOTED}|")++'
+_ENDS_IN_QUOTES = r'\A(?:[^"]++|(?<=[^,\r\n])"|"(?:[^"]++|"")*+")*+"'
 _COMMA_AND_FIELD = rf",((?:{_QUOTED})?+[^,]*)"
 # One stretch of a quoted field: up to a doubled quote, or else to the closing quote and all after it.
 _QUOTED_STRETCH = r'(?s)(?:\A"|(?!\A)\G)([^"]*)(?:"(")|"?(.*))'
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 NO_BODY = "no_body"
 BAD_HEADER = "bad_header"
@@ -25,10 +26,29 @@ BAD_HEADER = "bad_header"
 
 def header_names(body: Column) -> Column:
     """The names in a file's first record. A file without records has none."""
-    record = F.regexp_extract(_without_byte_order_mark(body), _RECORD, 0)
+    record = first_record(_without_byte_order_mark(body))
     return F.when(record == "", F.array()).otherwise(F.transform(_split_fields(record), _unquote))
 
 
+def is_usable(header: Column) -> Column:
+    """Whether each of the seven fields occurs exactly once among a header's names."""
+    required = F.lit(list(HEADERS.values()))
+    return F.sort_array(F.filter(header, lambda name: F.array_contains(required, name))) == F.sort_array(required)
+
+
+def first_record(text: Column) -> Column:
+    return F.regexp_extract(text, _RECORD, 0)
+
+
+def record_count(text: Column) -> Column:
+    return F.regexp_count(text, F.lit(_RECORD))
+
+
+def ends_in_quotes(text: Column) -> Column:
+    """Whether a text that begins with a record ends inside a quoted field."""
+    return text.rlike(_ENDS_IN_QUOTES)
+
+
 def split_downloads(downloads: DataFrame) -> DataFrame:
     """Replace ``body`` by one row for the file itself and one for each record after the header.
 
@@ -69,21 +89,19 @@ def unreadable_files(downloads: DataFrame) -> DataFrame:
 
 
 def _bind_header(downloads: DataFrame) -> DataFrame:
-    """Add the header's ``width`` and the ``places`` of the seven fields. Each must occur exactly once."""
+    """Add the header's ``width`` and the ``places`` of the seven fields."""
     header, body = F.col("header"), F.col("body")
     required = F.lit(list(HEADERS.values()))
-    found = F.filter(header, lambda name: F.array_contains(required, name))
-    usable = F.sort_array(found) == F.sort_array(required)
     return downloads.withColumn("header", header_names(body)).select(
         *downloads.columns,
-        F.when(body.isNull(), NO_BODY).when(~usable, BAD_HEADER).alias("file_fault"),
+        F.when(body.isNull(), NO_BODY).when(~is_usable(header), BAD_HEADER).alias("file_fault"),
         F.size(header).alias("width"),
         F.transform(required, lambda name: F.array_position(header, name).cast("int") - 1).alias("places"),
     )
 
 
 def _without_byte_order_mark(body: Column) -> Column:
-    return F.when(body.startswith(_BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
+    return F.when(body.startswith(BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
 
 
 def _split_fields(record: Column) -> Column:

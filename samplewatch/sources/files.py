@@ -1,9 +1,22 @@
 """The few file operations that DataFrames lack. They go through Hadoop, as Spark's own do."""
 
+import re
+from typing import NamedTuple
+
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+class Entry(NamedTuple):
+    """A file or folder. ``modified`` is in epoch seconds."""
+
+    name: str
+    path: str
+    uri: str
+    size: int
+    modified: int
+
+
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
     target = _hadoop_class(spark, "Path")(path)
@@ -24,6 +37,30 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def list_entries(spark: SparkSession, folder: str) -> list[Entry]:
+    """What is in a folder, without hidden names. Unlike Spark's readers, this also sees empty files."""
+    system, target = resolve(spark, folder)
+    if not system.exists(target):
+        raise FileNotFoundError(folder)
+    entries = []
+    for status in system.listStatus(target):
+        path = status.getPath()
+        if not (name := path.getName()).startswith(("_", ".")):
+            details = path.toUri().toString(), status.getLen(), status.getModificationTime() // 1000
+            entries.append(Entry(name, f"{folder}/{name}", *details))
+    return entries
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    system, target = resolve(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(target) or ()]
+
+
+def escape_glob(path: str) -> str:
+    """A pattern that matches just this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme, which means the same to every process."""
     system, target = resolve(spark, path)

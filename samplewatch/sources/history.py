@@ -1,12 +1,13 @@
 """The append-only history of samples, with its load log and its quarantine."""
 
-import datetime
 import math
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from samplewatch.functions.times import around_days
 from samplewatch.schema import BATCH_ID, DATE, LOAD_LOG, REJECTS, SAMPLE_COLUMNS, SAMPLES
 from samplewatch.sources import files
 from samplewatch.sources.batches import BatchFolder, StagedBatch
@@ -20,9 +21,9 @@ REJECTS_PART = "rejects"
 COMPACTED_PART = "compacted"
 
 _BASE_NOTE = "base"
-_COMPACTED = StructType([*SAMPLES, StructField("month", DateType())])
-
-DateRange = tuple[datetime.date, datetime.date]
+# Appended and compacted samples lie in one folder for each collection month.
+MONTH = "month"
+_BY_MONTH = StructType([*SAMPLES, StructField(MONTH, DateType())])
 
 
 class History:
@@ -63,29 +64,29 @@ class History:
         """The number of the newest committed batch; 0 for a new history."""
         return max(self._folder.batch_ids(), default=0)
 
-    def samples(self, version: int | None = None, dated: DateRange | None = None) -> DataFrame:
-        """The stored samples: at present or as of a version, and optionally within a range of dates."""
+    def samples(self, version: int | None = None, days: Collection[int] | None = None) -> DataFrame:
+        """The stored samples, at present or as of a version.
+
+        With ``days`` since 1970, only those days' samples are sure to be there, and other months stay unopened.
+        """
         newest = math.inf if version is None else version
         compactions = [n for n in self._folder.batch_ids(having=COMPACTED_PART) if n <= newest]
-        if compactions:
-            older = self._folder.read(COMPACTED_PART, _COMPACTED, compactions[-1:])
-            if dated:
-                older = older.where(_between("month", dated[0].replace(day=1), dated[1]))
-        else:
-            base = self._folder.read_note(0, _BASE_NOTE)
-            older = read_parquet(self.spark, SAMPLES, *([base] if base else []))
-        newer = self.appended(max(compactions, default=0), newest)
-        rows = older.select(*SAMPLE_COLUMNS).unionByName(newer.drop(BATCH_ID))
-        return rows.where(_between(DATE, *dated)) if dated else rows
+        rows = self._appended(max(compactions, default=0), newest)
+        rows = rows.union(self._folder.read(COMPACTED_PART, _BY_MONTH, compactions[-1:]))
+        if days is not None:
+            rows = rows.where(around_days(F.col(MONTH), days, whole_months=True))
+        rows = rows.select(*SAMPLE_COLUMNS)
+        if not compactions and (base := self._folder.read_note(0, _BASE_NOTE)):
+            rows = read_parquet(self.spark, SAMPLES, base).unionByName(rows)
+        return rows if days is None else rows.where(around_days(F.col(DATE), days))
 
     def appended(self, after: int = 0, upto: float = math.inf) -> DataFrame:
         """The samples that were added between two versions, each with its ``batch_id``."""
-        numbers = [n for n in self._folder.batch_ids(having=SAMPLES_PART) if after < n <= upto]
-        return self._folder.read(SAMPLES_PART, SAMPLES, numbers)
+        return self._appended(after, upto).drop(MONTH)
 
     def compacted(self) -> DataFrame:
         """The table that the newest compaction wrote, with its ``month`` partitions."""
-        return self._folder.read(COMPACTED_PART, _COMPACTED, self._folder.batch_ids(having=COMPACTED_PART)[-1:])
+        return self._folder.read(COMPACTED_PART, _BY_MONTH, self._folder.batch_ids(having=COMPACTED_PART)[-1:])
 
     def loads(self) -> DataFrame:
         """The load log: the status and the counters of every finished load, failed ones included."""
@@ -100,7 +101,6 @@ class History:
         numbers = self._folder.batch_ids(having=name)
         return self._folder.read_note(numbers[-1], name) if numbers else None
 
-
-def _between(column: str, first: datetime.date, last: datetime.date) -> Column:
-    """The bounds go to Spark as text, since date objects would pass through Java's old calendar."""
-    return F.col(column).between(F.to_date(F.lit(first.isoformat())), F.to_date(F.lit(last.isoformat())))
+    def _appended(self, after: int, upto: float) -> DataFrame:
+        numbers = [n for n in self._folder.batch_ids(having=SAMPLES_PART) if after < n <= upto]
+        return self._folder.read(SAMPLES_PART, _BY_MONTH, numbers)

@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from samplewatch import schema
-from samplewatch.session import apply_defaults
 
 
 def read_parquet(spark: SparkSession, table_schema: StructType, *paths: str, **options: str) -> DataFrame:
     """Read Parquet with a fixed schema. No paths give a table that the planner knows is empty."""
-    apply_defaults(spark)
     reader = spark.read.schema(table_schema)
     return reader.options(**options).parquet(*paths) if paths else reader.parquet().limit(0)
 

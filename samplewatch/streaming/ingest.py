@@ -5,25 +5,26 @@ inbox's new micro-batches. The history itself is the record of known keys, so th
 need no copy in a state store.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samplewatch.jobs.ingest import stage_loads
+from samplewatch.jobs.ingest import load_files, stage_loads
 from samplewatch.jobs.notify import announce
 from samplewatch.operators.decode import decode_downloads, decode_snapshots
 from samplewatch.operators.digest import Wording
 from samplewatch.operators.watchlist import Watchlist
 from samplewatch.schema import FIELDS, LOAD_ID, REASON, VALUE
-from samplewatch.sources import files
-from samplewatch.sources.csv_files import read_landed_files
+from samplewatch.sources.csv_files import list_loads, read_landed_files
 from samplewatch.sources.history import History
 from samplewatch.sources.outbox import Outbox
-from samplewatch.streaming.runs import append_to_table
+from samplewatch.sources.scratch import measure
+from samplewatch.streaming.runs import arrival, take_from_inbox
 
 NOT_A_NUMBER = "not_a_number"
+# A micro-batch takes files up to this size in all, so that a long backlog is saved in steps.
+BATCH_BYTES = 16 << 30
 
-_ARRIVAL = "arrival"
-_LOADED_NOTE = "loaded_arrivals"
+_BOOKMARK_NOTE = "bookmark"
 
 
 def load_landed_files(
@@ -33,12 +34,24 @@ def load_landed_files(
     folder: str,
     watchlist: Watchlist = Watchlist(),
     wording: Wording = Wording(),
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
-    """Load the CSV files that have landed since the last call, each as one load, and leave one digest."""
+    """Load the CSV files that have landed since the last call, each as one load, and leave one digest.
+
+    A stream never opens a name twice, so it would miss a file that is republished. Names that don't
+    give their poll time are therefore refused.
+    """
+    landed = list_loads(history.spark, landing)
+    found = measure(landed, undated=F.min(F.when(~F.col("is_dated"), F.col("path"))), least=F.min("size"))
+    if found["undated"]:
+        raise ValueError(f"{found['undated']} isn't named for its poll time, as every file that a stream follows must be.")
+    if found["least"] == 0:
+        # A stream passes over empty files, but they belong in the load log.
+        load_files(history, landed.where(F.col("size") == 0))
     # By default a stream ignores files that were modified a week before the newest that it has seen.
-    reader = history.spark.readStream.option("maxFileAge", "36500d")
+    reader = history.spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
     _load_stream(history, decode_downloads(read_landed_files(reader, landing)), folder)
-    if history.last_note(_LOADED_NOTE):
+    if history.version():
         announce(history, outbox, watchlist, wording)
 
 
@@ -50,7 +63,7 @@ def load_records(history: History, records: DataFrame, folder: str) -> None:
     is_nan = F.isnull(REASON) & F.isnan(VALUE)
     decoded = decode_snapshots(records.withColumn("as_published", F.struct(*FIELDS))).withColumns(
         {
-            LOAD_ID: _arrival(),
+            LOAD_ID: arrival(),
             REASON: F.when(is_nan, NOT_A_NUMBER).otherwise(F.col(REASON)),
             "text": F.when(is_nan, F.col("as_published")).otherwise(F.col("text")),
         }
@@ -58,17 +71,9 @@ def load_records(history: History, records: DataFrame, folder: str) -> None:
     _load_stream(history, decoded.drop("as_published"), folder)
 
 
-def _arrival() -> Column:
-    """Names a micro-batch. A stream's clock stands still within one, also when it is run again."""
-    return F.unix_millis(F.current_timestamp())
-
-
 def _load_stream(history: History, decoded: DataFrame, folder: str) -> None:
-    inbox = append_to_table(decoded.withColumn(_ARRIVAL, _arrival()), folder, partition_by=[_ARRIVAL])
-    arrivals = [name.removeprefix(f"{_ARRIVAL}=") for name in files.list_names(history.spark, f"{folder}/table")]
-    # The load log would skip loaded micro-batches too; the note spares reading them again.
-    pending = set(arrivals) - set((history.last_note(_LOADED_NOTE) or "").split())
-    new = inbox.where(F.col(_ARRIVAL).isin([int(arrival) for arrival in pending]))
+    # The load log would skip loaded micro-batches too; the bookmark spares reading them again.
+    new, bookmark = take_from_inbox(decoded, folder, history.last_note(_BOOKMARK_NOTE))
     if batch := stage_loads(history, new, on_storage=True):
-        batch.write_note(_LOADED_NOTE, "\n".join(arrivals))
+        batch.write_note(_BOOKMARK_NOTE, bookmark)
         batch.commit()

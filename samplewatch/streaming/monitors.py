@@ -1,19 +1,18 @@
 """Tables that follow a stream of records or samples. Each call catches up and returns its table."""
 
-from collections.abc import Iterator
-from itertools import batched
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from samplewatch.functions.times import week_of
+from samplewatch.functions.times import around_days, day_set, week_of
 from samplewatch.operators import decode
-from samplewatch.operators.extracts import measured, on_stored_dates
-from samplewatch.schema import COUNTY, DATE, KEY, POLL, REASON, SITE, SITE_SERIES, VALUE
-from samplewatch.streaming.runs import append_to_table, keep_totals
+from samplewatch.operators.extracts import measured
+from samplewatch.schema import BATCH_ID, COUNTY, DATE, KEY, POLL, REASON, SITE, SITE_SERIES, VALUE
+from samplewatch.sources.batches import BatchFolder
+from samplewatch.sources.scratch import measure
+from samplewatch.streaming.runs import keep_totals, take_from_inbox
 
-_BATCHES_AT_ONCE = 100
+_ALERTS_PART = "alerts"
+_BOOKMARK_NOTE = "bookmark"
 
 
 def feed_quality(records: DataFrame, folder: str) -> DataFrame:
@@ -29,17 +28,26 @@ def feed_quality(records: DataFrame, folder: str) -> DataFrame:
 def revision_alerts(records: DataFrame, stored: DataFrame, folder: str) -> DataFrame:
     """Alert once for each value, other than the stored one, that the feed shows for a stored sample.
 
-    Only differing values reach the stream's state, so it grows with the alerts and not with the feed.
+    The stream decodes into an inbox. What is new there then meets the history once, on its own days
+    only. The table of alerts is itself the record of what has been alerted.
     """
-    numbers = on_stored_dates(decode.valid(decode.decode(records)).where(~F.isnan(VALUE)), stored)
-    # Adding zero turns -0.0 into 0.0, which the state would otherwise take for two values.
-    published = numbers.select(*KEY, (F.col(VALUE) + 0.0).alias("published_value"))
+    table = BatchFolder(records.sparkSession, f"{folder}/alerts")
+    batch = table.stage()
+    numbers = decode.valid(decode.decode(records)).where(~F.isnan(VALUE))
+    published = numbers.select(*KEY, F.col(VALUE).alias("published_value"))
+    new, bookmark = take_from_inbox(published, folder, table.read_note(batch.batch_id - 1, _BOOKMARK_NOTE))
+
+    is_near = around_days(F.col(DATE), measure(new, days=day_set(DATE))["days"])
     revised = (
-        published.mapInArrow(_distinct_within_task, published.schema)
-        .join(stored.select(*KEY, F.col(VALUE).alias("stored_value")), list(KEY))
+        new.distinct()
+        .join(stored.where(is_near).select(*KEY, F.col(VALUE).alias("stored_value")), list(KEY))
         .where(F.col("published_value") != F.col("stored_value"))
     )
-    return append_to_table(revised.dropDuplicates([*KEY, "published_value"]), folder)
+    alerted = table.read(_ALERTS_PART, revised.schema).where(is_near)
+    batch.write(_ALERTS_PART, revised.join(alerted, new.columns, "left_anti"))
+    batch.write_note(_BOOKMARK_NOTE, bookmark)
+    batch.commit()
+    return table.read(_ALERTS_PART, revised.schema).drop(BATCH_ID)
 
 
 def weekly_levels(samples: DataFrame, folder: str) -> DataFrame:
@@ -78,10 +86,3 @@ def sampling_spells(samples: DataFrame, folder: str, max_gap_days: int = 21) ->
         )
         .drop("spell")
     )
-
-
-def _distinct_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Collapse repeats before the shuffle. A stream's joins and deduplication don't split a hot key."""
-    for some in batched(batches, _BATCHES_AT_ONCE):
-        rows = pa.Table.from_batches(some)
-        yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).cast(rows.schema).to_batches()

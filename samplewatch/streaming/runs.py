@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from samplewatch.session import apply_defaults, temporary_defaults
+from samplewatch.session import STORAGE_DEFAULTS, fixed_partitions, temporary_defaults
 from samplewatch.sources import files
 from samplewatch.sources.keyed_table import KeyedTable
 from samplewatch.sources.tables import read_parquet
@@ -24,6 +24,8 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_ARRIVAL = "arrival"
+
 
 def append_to_table(stream: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Append the stream's new rows to a Parquet table in ``folder``, exactly once. Returns the table."""
@@ -32,6 +34,25 @@ def append_to_table(stream: DataFrame, folder: str, partition_by: Sequence[str]
     return read_parquet(stream.sparkSession, stream.schema, table)
 
 
+def arrival() -> Column:
+    """Names a micro-batch. A stream's clock stands still within one, also when it is run again."""
+    return F.unix_millis(F.current_timestamp())
+
+
+def take_from_inbox(stream: DataFrame, folder: str, bookmark: str | None) -> tuple[DataFrame, str]:
+    """Append the stream to an inbox, and return the rows after a bookmark, with the bookmark for next time.
+
+    A bookmark is the newest micro-batch taken and their number. Should the clock have gone back, the
+    two disagree and all rows are returned, so the caller must be able to take a row twice.
+    """
+    inbox = append_to_table(stream.withColumn(_ARRIVAL, arrival()), folder, partition_by=[_ARRIVAL])
+    arrivals = [int(name.partition("=")[2]) for name in files.list_names(stream.sparkSession, f"{folder}/table")]
+    newest, taken = map(int, (bookmark or "0 0").split())
+    if sum(earlier <= newest for earlier in arrivals) == taken:
+        inbox = inbox.where(F.col(_ARRIVAL) > newest)
+    return inbox.drop(_ARRIVAL), f"{max(arrivals, default=0)} {len(arrivals)}"
+
+
 def keep_totals(stream: DataFrame, key: Sequence[str], totals: dict[str, Column], folder: str) -> DataFrame:
     """Aggregate a stream by ``key``, merge the groups that changed into a table, and return that.
 
@@ -69,9 +90,8 @@ def _name_state(state: DataFrame, schema: StructType, key_width: int) -> DataFra
 def _drain(stream: DataFrame, folder: str, **sink: str | list[str]) -> str:
     """Process all that has arrived, and return where the progress is saved."""
     spark, checkpoint = stream.sparkSession, f"{folder}/progress"
-    apply_defaults(spark)
     # Spark would look up the files of a micro-batch with one task for each.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-    with temporary_defaults(spark, {**STATE_DEFAULTS, **listing}):
+    with temporary_defaults(spark, {**STATE_DEFAULTS, **STORAGE_DEFAULTS, **fixed_partitions(spark), **listing}):
         stream.writeStream.trigger(availableNow=True).start(checkpointLocation=checkpoint, **sink).awaitTermination()
     return checkpoint

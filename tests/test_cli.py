@@ -31,7 +31,7 @@ def test_follow(places, outbox, tmp_path):
 
 
 def test_load_snapshots_and_never_open_a_finished_one_again(places, outbox, tmp_path):
-    main(["load-snapshots", *places, "--single-line"])
+    main(["load-snapshots", *places])
     (tmp_path / "landing" / "1.csv").write_text("no longer readable")
     main(["load-snapshots", *places])
     first, second = rows_of(outbox.read(), "run_id", "inserted", "message")
@@ -53,3 +53,18 @@ def test_every_query_is_listed_with_one_line_on_what_it_does(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == list(all_queries())
     assert all(line.endswith(".") for line in lines)
+
+
+@pytest.mark.parametrize("command", ["run", "load-snapshots", "follow"])
+def test_an_empty_file_is_logged_and_still_gives_a_digest(places, history, outbox, tmp_path, command):
+    for name in ("1.csv", "2.csv"):
+        (tmp_path / "landing" / name).write_text("")
+    main([command, *places, *(["--state", str(tmp_path / "state")] if command == "follow" else [])])
+    assert rows_of(history.loads(), "status") == [("bad_header",)] * 2
+    assert rows_of(outbox.read(), "run_id", "inserted")[-1] == (2, 0)
+
+
+def test_follow_refuses_a_name_that_could_be_republished(places, tmp_path):
+    (tmp_path / "landing" / "latest.csv").write_text(golden.FIRST_SNAPSHOT)
+    with pytest.raises(ValueError, match="latest.csv"):
+        main(["follow", *places, "--state", str(tmp_path / "state")])

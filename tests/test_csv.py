@@ -3,13 +3,14 @@
 import gzip
 import os
 import random
+import re
 
 import pytest
 
 from samplewatch.jobs import ingest
 from samplewatch.schema import FIELDS, HEADERS, OFFSET, POLL, REASON, RECORD_ID, SITE_NAME, VALUE
 from samplewatch.session import temporary_defaults
-from samplewatch.sources import csv_files, csv_text, tables
+from samplewatch.sources import csv_blocks, csv_files, csv_text, tables
 from samplewatch.streaming.replay import land_downloads
 from tests import row_by_row
 from tests.builders import HEADER, csv_body, downloads_frame, fields, rows_of, snapshots_frame
@@ -47,7 +48,13 @@ def test_files_without_a_usable_header_are_reported(spark):
     assert faults == [(0, "no_body"), *((n, "bad_header") for n in range(1, 6))]
 
 
-def test_random_text_is_split_as_by_the_csv_module(spark):
+def read_files(spark, bodies, folder):
+    for number, body in enumerate(bodies):
+        (folder / f"{number}.csv").write_bytes(body.encode())
+    return rows_of(csv_files.read_snapshot_files(spark, str(folder)), POLL, RECORD_ID, "well_formed", *FIELDS)
+
+
+def test_random_text_is_split_as_by_the_csv_module(spark, tmp_path, monkeypatch):
     chance = random.Random(11)
     pieces = (*",,,,,,", '"', '""', ',"', '",', "a", " ", "\U0001f600", "\u2028", "\ufeff", "\\", "\0")
     bodies = [
@@ -63,6 +70,34 @@ def test_random_text_is_split_as_by_the_csv_module(spark):
     ]
     assert sum(row[2] for row in expected) > 300
     assert read(spark, bodies) == expected
+    monkeypatch.setattr(csv_blocks, "LINES_PER_BLOCK", 2)
+    assert read_files(spark, bodies, tmp_path) == expected
+
+
+def test_files_are_read_just_as_texts_are(spark, tmp_path):
+    line = ",".join(fields(0, "5"))
+    bodies = [
+        f"{HEADER}\r\n{line}\n{line}\n{line}\n",
+        f"{HEADER}\n{line}\r\n{line}\r\n",
+        csv_body([fields(0, "5", site="a\r\nb")]),
+        f"county,{HEADER}\nx," + line.replace("Alpha", '"a"b'),
+        f"\ufeff\ufeff{HEADER}\n{line}",
+        "\n" * 3000 + f"{HEADER}\r{line}",
+        "<html>",
+        "",
+    ]
+    folder = tmp_path / "odd [name] 100%"
+    folder.mkdir()
+    assert read_files(spark, bodies, folder) == read(spark, bodies)
+
+
+def test_one_large_file_with_line_breaks_in_its_fields_is_read_by_many_tasks(spark, tmp_path):
+    records = [fields(n, str(n), site=f'"{n}",\n\r\nnext' * (n % 3)) for n in range(5000)]
+    with temporary_defaults(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        found = read_files(spark, [csv_body(records)], tmp_path)
+        blocks = csv_blocks.read_blocks(spark, [str(tmp_path / "0.csv")])
+    assert found == [(0, number, True, *record) for number, record in enumerate(records, 1)]
+    assert blocks.select("block.file_block_start").distinct().count() > 10
 
 
 def test_very_long_fields_and_very_wide_records(spark):
@@ -91,14 +126,13 @@ def test_a_landed_file_with_a_free_name_is_dated_by_its_modification_time(spark,
     assert rows_of(csv_files.read_landed_files(spark.read, str(tmp_path)), POLL) == [(1234,)]
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_snapshot_files_keep_their_order_across_splits_and_layouts(spark, tmp_path, multiline):
+def test_snapshot_files_keep_their_order_across_splits_and_layouts(spark, tmp_path):
     records = [fields(n, str(n)) for n in range(400)]
     (tmp_path / "20.csv").write_text(csv_body([*records, ["short"], [*records[0], "long"]]))
     reordered = csv_body([("note", *reversed(fields(0, "", site="")))], ["Lab. Note", *reversed(HEADERS.values())])
     (tmp_path / "100.csv.gz").write_bytes(gzip.compress(reordered.encode("utf-8-sig")))
     with temporary_defaults(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
-        scanned = csv_files.read_snapshot_files(spark, str(tmp_path), multiline)
+        scanned = csv_files.read_snapshot_files(spark, str(tmp_path))
         assert rows_of(scanned, POLL, RECORD_ID, "well_formed", *FIELDS) == [
             *((20, number, True, *record) for number, record in enumerate(records, 1)),
             (20, 401, False, *NO_FIELDS),
@@ -114,16 +148,20 @@ def test_snapshot_files_load_like_feed_records(spark, history, tmp_path):
     assert rows_of(history.rejects(), RECORD_ID, REASON) == [(1, "wrong_field_count")]
 
 
-def test_a_snapshot_file_that_lacks_a_column_is_an_error(spark, tmp_path):
-    (tmp_path / "1.csv").write_text(HEADER.replace("County", "county"))
-    with pytest.raises(ValueError, match="County"):
-        csv_files.read_snapshot_files(spark, str(tmp_path))
+def test_unusable_files_are_logged_and_block_nothing(spark, history, tmp_path):
+    for poll, body in enumerate([HEADER.replace("County", "county"), "<html>", "", HEADER, csv_body([fields(0, "1")])]):
+        (tmp_path / f"{poll}.csv").write_text(body)
+    ingest.load_files(history, csv_files.list_loads(spark, str(tmp_path)))
+    log = [row[1:] for row in rows_of(history.loads(), POLL, "status", "inserted")]
+    assert log == [*[("bad_header", 0)] * 3, ("loaded", 0), ("loaded", 1)]
 
 
-def test_a_snapshot_file_without_a_poll_time_is_an_error(spark, tmp_path):
-    (tmp_path / "latest.csv").write_text(HEADER)
-    with pytest.raises(ValueError, match="latest.csv"):
-        csv_files.read_snapshot_files(spark, str(tmp_path))
+def test_a_file_that_is_republished_under_one_name_is_loaded_each_time(spark, history, tmp_path):
+    for poll in (10, 20, 20):
+        (tmp_path / "latest.csv").write_text(csv_body([fields(0, "1"), fields(poll, "2")]))
+        os.utime(tmp_path / "latest.csv", (poll, poll))
+        ingest.load_files(history, csv_files.list_loads(spark, str(tmp_path)))
+    assert rows_of(history.loads(), POLL, "inserted") == [(10, 2), (20, 1)]
 
 
 def test_an_empty_snapshot_folder_has_no_records_but_a_missing_one_is_an_error(spark, tmp_path):
@@ -140,13 +178,15 @@ def test_archived_snapshots_read_back_in_order(spark, tmp_path):
     assert rows_of(scanned, RECORD_ID, SITE_NAME) == list(enumerate(sites, 1))
 
 
-def test_an_export_can_be_loaded_again(spark, history, awkward_dir, tmp_path):
+def test_an_export_can_be_loaded_again(spark, history, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "RECORDS_PER_EXPORT_FILE", 300)
     samples = tables.samples(spark, awkward_dir)
     csv_files.export_samples(samples, str(tmp_path / "export"))
     ingest.load_downloads(history, csv_files.read_landed_files(spark.read, str(tmp_path / "export")))
     assert rows_of(history.samples(), *FIELDS, OFFSET) == rows_of(samples, *FIELDS, OFFSET)
 
     bodies = [path.read_bytes().decode() for path in (tmp_path / "export").glob("*.csv")]
-    assert all(body.startswith(HEADER) for body in bodies)
+    assert all(body.startswith(f"{HEADER}\r\n") for body in bodies)
+    assert {end for body in bodies for end in re.findall("[\r\n]+", re.sub('"[^"]*"', "", body))} == {"\r\n"}
     exported = (row_by_row.decode(record) for body in bodies for record in row_by_row.read_csv(body))
     assert sorted((*key, *values) for key, *values in exported) == rows_of(samples, *FIELDS, OFFSET)

@@ -1,4 +1,5 @@
 import math
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -147,3 +148,24 @@ def test_quarantining_a_snapshot_again_doubles_nothing(spark, tmp_path):
     ingest.quarantine(snapshots_frame(spark, snapshots), str(tmp_path))
     table = ingest.quarantine(snapshots_frame(spark, {**snapshots, 2: [fields(0, None)]}), str(tmp_path))
     assert rows_of(table, POLL, VALUE) == [(1, "ND"), (1, "ND"), (2, None)]
+
+
+def test_a_long_chain_of_failures_takes_no_more_jobs_than_a_short_one(spark):
+    def jobs_for(length):
+        history = History.open(spark, new_folder(spark, "history"))
+        spark.sparkContext.setJobGroup(history.path, "")
+        chain = {n: [fields(n, "NaN"), fields(n + 1, "1")] for n in range(length)}
+        ingest.load_snapshots(history, snapshots_frame(spark, chain))
+        assert [outcome[0] for outcome in outcomes(history)] == ["failed"] * length
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(history.path))
+
+    assert jobs_for(30) <= jobs_for(2) + 3
+
+
+def test_a_stray_date_opens_only_its_own_month(spark, history):
+    ingest.append_samples(history, samples_frame(spark, [sample(on, 1.0) for on in (0, 40, 400)]))
+    # The month in between is deliberately corrupted, so that opening it would fail.
+    assert [file.write_text("corrupt") for file in Path(history.path).glob("*/*/month=2023-02-01/*.parquet")]
+    records = [fields(0, "2"), fields(40, "ND"), fields(400, "NaN"), fields(401, "3")]
+    ingest.load_snapshots(history, snapshots_frame(spark, {1: records}))
+    assert outcomes(history) == [("loaded", 1, 3, 1, 2, 0)]

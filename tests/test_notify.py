@@ -1,12 +1,15 @@
+from pathlib import Path
 from urllib.parse import parse_qs
 
 import pyarrow.parquet as pq
+import pytest
 
 from samplewatch import schema
 from samplewatch.jobs import ingest, notify, upkeep
 from samplewatch.operators.digest import Wording, split_messages
 from samplewatch.operators.watchlist import Watchlist
 from samplewatch.plans import digests
+from samplewatch.sources.scratch import new_folder
 from tests import golden
 from tests.builders import HEADER, downloads_frame, fields, frame, rows_of, sample, samples_frame, snapshots_frame
 
@@ -33,9 +36,8 @@ def test_the_whole_run_from_files_to_digest(spark, tmp_path):
 def test_a_run_that_inserts_nothing_still_leaves_a_digest(spark, tmp_path):
     source = str(tmp_path / "downloads.parquet")
     pq.write_table(downloads_frame(spark, [HEADER]).toArrow(), source)
-    outbox = notify.poll_and_notify(
-        spark, source, str(tmp_path / "history"), str(tmp_path / "outbox"), None, KING_RSV, Wording("Hi", "Nothing.")
-    )
+    places = source, str(tmp_path / "history"), str(tmp_path / "outbox")
+    outbox = notify.poll_and_notify(spark, *places, None, KING_RSV, Wording("Hi", "Nothing."), "parquet")
     assert rows_of(outbox, "inserted", "history_rows", "message") == [(0, 0, "Hi\n**King County - RSV**: Nothing.")]
 
 
@@ -95,3 +97,34 @@ def test_the_parts_of_a_digest_add_up_to_it(spark, data_dir):
         joined[watchlist_id] = joined.get(watchlist_id, "") + message
     assert len(parts) > len(joined) and max(len(message) for *_, message in parts) <= 2000
     assert joined == dict(rows_of(digests.subscriber_digests(spark, data_dir), "watchlist_id", "message"))
+
+
+def test_a_partitioned_table_is_loaded_and_never_taken_for_an_empty_csv_folder(spark, tmp_path):
+    places = [str(tmp_path / name) for name in ("downloads", "history", "outbox")]
+    downloads_frame(spark, [golden.FIRST_SNAPSHOT, golden.SECOND_SNAPSHOT]).write.partitionBy(schema.POLL).parquet(places[0])
+    with pytest.raises(ValueError, match="no CSV file"):
+        notify.poll_and_notify(spark, *places)
+    assert rows_of(notify.poll_and_notify(spark, *places, source_format="parquet"), "run_id", "inserted") == [(1, 12)]
+
+
+def test_two_watchlists_get_a_digest_each_and_a_pair_without_data_a_warning(spark, history, outbox, caplog):
+    ingest.load_snapshots(history, snapshots_frame(spark, {1: [fields(0, "1")]}))
+    for watchlist in (KING_RSV, Watchlist(("Clark",), ("RSV",)), KING_RSV):
+        notify.announce(history, outbox, watchlist)
+    assert rows_of(outbox.read(), "run_id", "inserted") == [(1, 1), (1, 1)]
+    assert "RSV in Clark County" in caplog.text and "King County" not in caplog.text
+
+
+def test_a_later_run_opens_no_old_sample_file_and_leaves_no_scratch_table(spark, history, outbox):
+    ingest.load_snapshots(history, snapshots_frame(spark, {1: [fields(0, "1"), fields(1, "4")]}))
+    notify.announce(history, outbox, KING_RSV)
+    # The old files are deliberately corrupted, so that opening one would fail.
+    assert [file.write_text("corrupt") for file in Path(history.path).glob("*/part=samples/*/*.parquet")]
+    scratch = Path(new_folder(spark, "probe").removeprefix("file:")).parent
+    before = set(scratch.iterdir())
+
+    ingest.load_snapshots(history, snapshots_frame(spark, {2: [fields(60, "9")], 3: [fields(61, "NaN")]}))
+    notify.announce(history, outbox, KING_RSV)
+    size, message = rows_of(outbox.read(), "history_rows", "message")[-1]
+    assert (size, message.split("**: ")[1]) == (3, "9 (Some(5.0)) on 2023-03-03")
+    assert set(scratch.iterdir()) == before

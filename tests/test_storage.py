@@ -1,3 +1,4 @@
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +10,7 @@ from samplewatch.jobs import ingest, upkeep
 from samplewatch.operators import constraints
 from samplewatch.operators.report import watch_report
 from samplewatch.plans import history as history_queries
-from samplewatch.plans import history_sql
+from samplewatch.plans import history_sql, loading
 from samplewatch.schema import POLL, VALUE
 from samplewatch.sources import keyed_table, scratch
 from samplewatch.sources.history import History
@@ -61,7 +62,7 @@ def test_compaction_changes_no_row_and_switches_only_on_commit(history):
 
     append(history, sample(1, 9.0), rows[3])
     assert rows_of(history.samples()) == rows
-    assert rows_of(history.samples(dated=(day(1), day(40)))) == rows[1:3]
+    assert rows_of(history.samples(days=[(day(on) - date(1970, 1, 1)).days for on in (1, 40)])) == rows[1:3]
     assert rows_of(history.samples(version=1)) == [rows[0], rows[2]]
 
 
@@ -125,3 +126,28 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
         scratch.new_folder(cluster, "table")
+
+
+def test_snapshots_that_arrive_late_give_the_same_corrections(spark, tmp_path):
+    stored = samples_frame(spark, [sample(0, 1.0, poll=50), sample(1, 5.0, poll=50)])
+    snapshots = {1: [fields(0, "2"), fields(3, "8")], 2: [fields(0, "1"), fields(1, "6")], 3: [fields(0, "1.0")]}
+    for poll in (3, 1, 2, 1):
+        table = upkeep.corrected_table(spark, str(tmp_path), stored)
+        upkeep.apply_corrections(table, snapshots_frame(spark, {poll: snapshots[poll]}))
+    assert rows_of(table.read(), VALUE, POLL, "revisions") == [(1.0, 2, 2), (6.0, 2, 1), (8.0, 1, 0)]
+
+
+def test_the_recovery_drill_stops_in_a_load_that_has_written_rows(spark, tmp_path):
+    snapshots = {1: [fields(0, "1")], 2: [fields(1, "2")], 3: [fields(1, "2")], 4: [fields(2, "3"), fields(3, "NaN")]}
+    snapshots_frame(spark, snapshots).write.parquet(str(tmp_path / "feed_records.parquet"))
+    samples_frame(spark, []).write.parquet(str(tmp_path / "wastewater_samples.parquet"))
+    added = loading.resume_stopped_ingest(spark, str(tmp_path))
+    abandoned = spark.read.parquet(added.inputFiles()[0].partition("batch_id=")[0] + "_staging/*/part=samples/*")
+    assert (rows_of(added, POLL), rows_of(abandoned, POLL)) == ([(1,), (2,)], [(2,)])
+
+
+def test_reading_a_table_leaves_the_session_as_it_is(spark, data_dir):
+    plain = spark.newSession()
+    before = plain.conf.getAll
+    history_queries.key_lookup(plain, data_dir)
+    assert plain.conf.getAll == before
