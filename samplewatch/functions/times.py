@@ -90,8 +90,8 @@ def around_days(date: Column, days: Iterable[int], whole_months: bool = False) -
     gaps = sorted((gap for gap in zip(days, days[1:]) if gap[1] > gap[0] + 1), key=lambda gap: gap[0] - gap[1])
     bounds = sorted([*days[:1], *days[-1:], *(day for gap in gaps[: DAY_RANGES - 1] for day in gap)])
     dates = [F.date_from_unix_date(F.lit(day)) for day in bounds]
-    ranges = (date.between(month_of(first) if whole_months else first, last) for first, last in zip(dates[::2], dates[1::2]))
-    return reduce(lambda some, more: some | more, ranges, F.lit(False))
+    firsts = map(month_of, dates[::2]) if whole_months else dates[::2]
+    return reduce(lambda some, more: some | more, map(date.between, firsts, dates[1::2]), F.lit(False))
 
 
 def week_of(date: Column | str) -> Column:

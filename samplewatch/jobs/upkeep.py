@@ -85,7 +85,8 @@ def current_summary(history: History) -> tuple[DataFrame, DataFrame]:
     counted, version = size.progress(), latest.progress()
     if counted != version:
         added = history.samples(version) if counted is None else history.appended(counted, version)
-        size.replace(size.read().union(added.select(F.lit(1))).agg(F.sum("samples").alias("samples")).fillna(0), version)
+        total = size.read().union(added.select(F.lit(1))).agg(F.sum("samples").alias("samples"))
+        size.replace(total.fillna(0), version)
     return latest.read(), size.read()
 
 

@@ -143,7 +143,8 @@ def _search(queries: DataFrame, points: DataFrame, count: int) -> DataFrame:
     every_party = F.explode(F.sequence(F.lit(0), F.col("parties") - 1)).alias("peer_party")
     peers = (F.col(name).alias(f"peer_{name}") for name in ("cell", "id", "vector"))
     residents = join_lookup(points, parties, ["cell"]).select(*peers, every_party).groupBy("peer_cell", "peer_party")
-    together = dealt.select("cell", "party", "id", "vector", "radius", "reach").groupBy("cell", "party").cogroup(residents)
+    visitors = dealt.select("cell", "party", "id", "vector", "radius", "reach").groupBy("cell", "party")
+    together = visitors.cogroup(residents)
     return together.applyInPandas(_cell_searcher(count), "id long, peer_id long, distance double, reach double")
 
 

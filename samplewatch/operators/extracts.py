@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from samplewatch.functions.numbers import is_detected, is_measured
 from samplewatch.functions.parsing import parse_date
 from samplewatch.functions.times import SECONDS_PER_DAY, add_days, around_days, day_set, utc_date
-from samplewatch.operators.skew import fits_broadcast, join_lookup
+from samplewatch.operators.skew import broadcast_if_small, join_lookup
 from samplewatch.schema import DATE, KEY, OFFSET, POLL, UPDATED, VALUE
 from samplewatch.sources.scratch import materialize, materialize_measured, measure
 
@@ -19,8 +19,8 @@ def look_up(requests: DataFrame, samples: DataFrame) -> DataFrame:
     The history meets each key once, however often it is asked for, and isn't shuffled for few keys.
     """
     keys, asked = materialize_measured(requests.select(*KEY).distinct(), days=day_set(DATE))
-    keys = F.broadcast(keys) if fits_broadcast(keys) else keys.hint("merge")
-    found = materialize(samples.where(around_days(F.col(DATE), asked["days"])).join(keys, list(KEY), "left_semi"))
+    nearby = samples.where(around_days(F.col(DATE), asked["days"]))
+    found = materialize(nearby.join(broadcast_if_small(keys), list(KEY), "left_semi"))
     answers = join_lookup(requests.distinct(), found, KEY, "left")
     return answers.select("lookup_id", F.isnotnull(POLL).alias("found"), VALUE, UPDATED, OFFSET, POLL)
 

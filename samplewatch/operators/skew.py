@@ -32,7 +32,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
     # Without the hints below, Spark would judge the table by its compressed size and might broadcast it.
     tasks = F.least(F.ceil(F.col("count") / ROWS_PER_TASK), F.lit(shuffle_partitions(rows.sparkSession)))
-    hot, hot_count = materialize_counted(_hot_keys(rows, on).select("key_hash", (SALTS_PER_TASK * tasks).alias("salts")))
+    salts = (SALTS_PER_TASK * tasks).alias("salts")
+    hot, hot_count = materialize_counted(_hot_keys(rows, on).select("key_hash", salts))
     if not hot_count:
         return rows.join(lookup.hint("merge"), on, how)
     if hot_count <= BROADCAST_HOT_KEYS:
@@ -48,6 +49,11 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return spread.join(repeated.hint("merge"), [*on, "salt"], how).drop("salt")
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Prepare a stored table for a join with rows that have no hot key, which spares the pass that finds those."""
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup.hint("merge")
+
+
 def split_by_size(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that fit in one task, and those of the larger groups if there are any."""
     hot, hot_count = materialize_counted(_hot_keys(rows, group).select(F.col("key_hash").alias("group_hash")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from samplewatch.functions.times import around_days
-from samplewatch.schema import BATCH_ID, DATE, LOAD_LOG, REJECTS, SAMPLE_COLUMNS, SAMPLES
+from samplewatch.schema import DATE, LOAD_LOG, REJECTS, SAMPLE_COLUMNS, SAMPLES
 from samplewatch.sources import files
 from samplewatch.sources.batches import BatchFolder, StagedBatch
 from samplewatch.sources.tables import read_parquet

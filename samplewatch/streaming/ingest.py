@@ -44,7 +44,7 @@ def load_landed_files(
     landed = list_loads(history.spark, landing)
     found = measure(landed, undated=F.min(F.when(~F.col("is_dated"), F.col("path"))), least=F.min("size"))
     if found["undated"]:
-        raise ValueError(f"{found['undated']} isn't named for its poll time, as every file that a stream follows must be.")
+        raise ValueError(f"{found['undated']} isn't named for its poll time, which a stream requires.")
     if found["least"] == 0:
         # A stream passes over empty files, but they belong in the load log.
         load_files(history, landed.where(F.col("size") == 0))

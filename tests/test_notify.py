@@ -101,7 +101,8 @@ def test_the_parts_of_a_digest_add_up_to_it(spark, data_dir):
 
 def test_a_partitioned_table_is_loaded_and_never_taken_for_an_empty_csv_folder(spark, tmp_path):
     places = [str(tmp_path / name) for name in ("downloads", "history", "outbox")]
-    downloads_frame(spark, [golden.FIRST_SNAPSHOT, golden.SECOND_SNAPSHOT]).write.partitionBy(schema.POLL).parquet(places[0])
+    downloads = downloads_frame(spark, [golden.FIRST_SNAPSHOT, golden.SECOND_SNAPSHOT])
+    downloads.write.partitionBy(schema.POLL).parquet(places[0])
     with pytest.raises(ValueError, match="no CSV file"):
         notify.poll_and_notify(spark, *places)
     assert rows_of(notify.poll_and_notify(spark, *places, source_format="parquet"), "run_id", "inserted") == [(1, 12)]

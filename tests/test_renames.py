@@ -59,14 +59,19 @@ def test_zeros_and_other_counties_link_nothing(spark):
 
 
 def test_four_times_the_sites_give_at_most_four_times_the_candidates(spark, monkeypatch):
-    candidates, confirm = [], renames._confirmed
-    monkeypatch.setattr(renames, "_confirmed", lambda pairs, *rest: candidates.append(pairs.count()) or confirm(pairs, *rest))
+    counts, confirm = [], renames._confirmed
+
+    def count_and_confirm(candidates, *others):
+        counts.append(candidates.count())
+        return confirm(candidates, *others)
 
     def candidates_among(sites):
         # Two different parabolas meet twice at most, so every reading is crowded but no two sites are linked.
         curves = random.Random(1).sample(list(product(range(13), repeat=3)), sites)
-        candidates.clear()
-        assert not groups_of(spark, {str((a, b, c)): {13 * x + (a * x * x + b * x + c) % 13 for x in range(13)} for a, b, c in curves})
-        return sum(candidates)
+        readings = {f"{a} {b} {c}": {13 * x + (a * x * x + b * x + c) % 13 for x in range(13)} for a, b, c in curves}
+        counts.clear()
+        assert not groups_of(spark, readings)
+        return sum(counts)
 
+    monkeypatch.setattr(renames, "_confirmed", count_and_confirm)
     assert candidates_among(1600) <= 4 * candidates_among(400)

@@ -31,7 +31,8 @@ def test_lookups_are_exact_and_a_retry_counts_once(spark):
     key = sample(3, 0.0)[:5]
     requests = [(1, *key), (1, *key), (2, day(3), "alpha", *key[2:]), (3, None, *key[1:]), (4, *key)]
     answers = extracts.look_up(frame(spark, requests, schema.LOOKUPS), samples_frame(spark, [sample(3, 7.0)]))
-    assert rows_of(answers, "lookup_id", "found", VALUE) == [(1, True, 7), (2, False, None), (3, False, None), (4, True, 7)]
+    expected = [(1, True, 7), (2, False, None), (3, False, None), (4, True, 7)]
+    assert rows_of(answers, "lookup_id", "found", VALUE) == expected
 
 
 def test_coverage_and_subscribed_samples(spark, watchlists):
@@ -67,7 +68,8 @@ def test_download_audit(spark):
 
 def test_update_time_audit(spark):
     at, stray = int(UPDATE.timestamp()), (*fields(2, "1")[:-1], "2024-09-11 08:00:00.0")
-    snapshots = {at + 60: [fields(0, "1"), fields(1, "1"), stray], at + 90: [fields(0, "1")], at + 99: [fields(0, "ND")]}
+    usual = [fields(0, "1"), fields(1, "1")]
+    snapshots = {at + 60: [*usual, stray], at + 90: usual[:1], at + 99: [fields(0, "ND")]}
     assert rows_of(feed_audits.audit_update_times(snapshots_frame(spark, snapshots))) == [
         (at + 60, 3, 2, UPDATE, 1, 60, False),
         (at + 90, 1, 1, UPDATE, 0, 90, True),
@@ -76,7 +78,8 @@ def test_update_time_audit(spark):
 
 
 def test_publisher_scorecard(spark):
-    log = [(1, 0, "a", "loaded", 1, 5, 4, 1, 0, 0), (2, 0, "a", "failed", 1, 1, 0, 0, 1, 0), (3, 0, "b", "no_body", *[0] * 6)]
+    log = [(1, 0, "a", "loaded", 1, 5, 4, 1, 0, 0), (2, 0, "a", "failed", 1, 1, 0, 0, 1, 0)]
+    log += [(3, 0, "b", "no_body", 0, 0, 0, 0, 0, 0)]
     scorecard = feed_audits.publisher_scorecard(frame(spark, log, schema.LOAD_LOG))
     assert rows_of(scorecard) == [("a", 2, 1, 0, 4, 0.25, 2, 1), ("b", 1, 0, 1, 0, None, 3, None)]
 
@@ -119,7 +122,8 @@ def test_gene_agreement(spark):
 def test_top_risers(spark):
     courses = {"doubled": (10, 20), "tripled": (1, 3), "fell": (5, 4), "from nothing": (0, 9)}
     rows = [sample(on, float(value), site) for site, values in courses.items() for on, value in enumerate(values)]
-    assert rows_of(trends.top_risers(samples_frame(spark, rows)), "position", SITE_NAME) == [(1, "tripled"), (2, "doubled")]
+    risers = trends.top_risers(samples_frame(spark, rows))
+    assert rows_of(risers, "position", SITE_NAME) == [(1, "tripled"), (2, "doubled")]
 
 
 def test_pathogen_panel(spark):
@@ -143,7 +147,8 @@ def test_detection_rollup(spark):
 
 def test_season_peaks(spark):
     rows = [sample(on, float(value)) for on, value in {0: 4, 1: 5, 2: 10, 3: 10, 4: 1, 5: 6, 180: 99}.items()]
-    assert [row[4:] for row in rows_of(trends.season_peaks(samples_frame(spark, rows)))] == [(2022, 6, 10, day(2), day(1), day(5))]
+    peaks = trends.season_peaks(samples_frame(spark, rows))
+    assert [row[4:] for row in rows_of(peaks)] == [(2022, 6, 10, day(2), day(1), day(5))]
 
 
 def test_the_seasonal_baseline_of_a_pure_wave(spark):
@@ -152,4 +157,5 @@ def test_the_seasonal_baseline_of_a_pure_wave(spark):
 
     rows = [*(sample(on, wave(on)) for on in range(0, 360, 12)), sample(400, 5 * wave(400))]
     baseline = seasonal.seasonal_baseline(samples_frame(spark, rows))
-    assert rows_of(baseline, "training_samples", "expected_value", "excess_ratio") == [pytest.approx((30, wave(400), 5))]
+    [found] = rows_of(baseline, "training_samples", "expected_value", "excess_ratio")
+    assert found == pytest.approx((30, wave(400), 5))
