@@ -5,8 +5,9 @@ from collections.abc import Callable
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from samplewatch.llm.arrays import CHUNK_BYTES, Ragged, bytes_of
+from samplewatch.llm.arrays import Ragged, bytes_of
 
 SPANS = "array<struct<start: int, end: int>>"
 
@@ -35,13 +36,11 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def map_texts(
-    function: Callable[[Ragged], pa.Array], text: Column, result_type: str, chunk_bytes: int = CHUNK_BYTES
-) -> Column:
+def map_texts(function: Callable[[Ragged], pa.Array], text: Column, result_type: DataType | str) -> Column:
     """Apply a function from a chunk of texts, as bytes, to one value per text. Null reads as empty."""
 
     def map_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(chunk) for chunk in bytes_of(texts).chunks(chunk_bytes)])
+        return pa.concat_arrays([function(chunk) for chunk in bytes_of(texts).chunks()])
 
     # The function is deterministic. Saying otherwise stops Spark from copying it into later filters.
     return F.arrow_udf(map_batch, result_type).asNondeterministic()(text.cast("binary"))

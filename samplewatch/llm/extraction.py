@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from samplewatch.llm.arrays import CHUNK_BYTES, Ragged, bytes_of, runs_of_size
 from samplewatch.llm.columns import map_texts
@@ -36,17 +37,20 @@ TOLERANCE = 0.1
 
 _PAGES_AT_ONCE = 256
 
-_SKELETON = "keys array<long>, kinds array<byte>, prose array<int>, times array<int>"
-_SKELETON_TYPE = pa.struct(
-    {"keys": pa.list_(pa.int64()), "kinds": pa.list_(pa.int8()), "prose": pa.list_(pa.int32()), "times": pa.list_(pa.int32())}
-)
-_SIGHTING = "key: long, class: int, element: long, position: int, slot: long, prose: double, times: int, invalid: boolean"
-_SIGHTING_TYPE = pa.struct(
-    {"key": "int64", "class": "int32", "element": "int64", "position": "int32", "slot": "int64"}
-    | {"prose": "double", "times": "int32", "invalid": "bool"}
-)
-_BLOCK = "slot: long, text: string, in_article: boolean"
-_BLOCK_TYPE = pa.struct({"slot": "int64", "text": "string", "in_article": "bool"})
+_COUNTS = pa.list_(pa.int32())
+_SKELETON = pa.struct({"keys": pa.list_(pa.int64()), "kinds": pa.list_(pa.int8()), "prose": _COUNTS, "times": _COUNTS})
+_SIGHTING = {
+    "key": "int64",
+    "class": "int32",
+    "element": "int64",
+    "position": "int32",
+    "slot": "int64",
+    "prose": "double",
+    "times": "int32",
+    "invalid": "bool",
+}
+_SIGHTINGS = pa.list_(pa.struct(_SIGHTING))
+_BLOCKS = pa.list_(pa.struct({"slot": "int64", "text": "string", "in_article": "bool"}))
 
 
 def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
@@ -75,15 +79,16 @@ def extract(pages: DataFrame, templates: DataFrame) -> DataFrame:
     repeated. Other columns are ignored.
     """
     hosted = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), F.col("html").cast("binary"))
-    blocks = F.arrow_udf(_fill_slots, f"array<struct<{_BLOCK}>>")("host", "classes", "html")
+    blocks = F.arrow_udf(_fill_slots, from_arrow_type(_BLOCKS))("host", "classes", "html")
     filled = join_lookup(hosted, templates, ["host"], "left").select("page_id", "url", blocks.alias("blocks"))
-    return filled.withColumn("text", F.array_join(F.filter("blocks", lambda block: block["in_article"])["text"], "\n\n"))
+    article = F.filter("blocks", lambda block: block["in_article"])
+    return filled.withColumn("text", F.array_join(article["text"], "\n\n"))
 
 
 def _distinct_skeletons(pages: DataFrame) -> DataFrame:
     """Each host's distinct pages as their tokens, without any text."""
     hosted = pages.select(host_of(F.col("url")).alias("host"), "html").where(F.isnotnull("host"))
-    parsed = hosted.select("host", map_texts(_skeletons, F.col("html"), _SKELETON).alias("skeleton"))
+    parsed = hosted.select("host", map_texts(_skeletons, F.col("html"), from_arrow_type(_SKELETON)).alias("skeleton"))
     content = F.xxhash64(F.zip_with("skeleton.keys", "skeleton.prose", lambda key, prose: F.when(prose > 0, key)))
     return parsed.groupBy("host", content.alias("page")).agg(F.min("skeleton").alias("skeleton"))
 
@@ -117,7 +122,7 @@ def _equivalence_classes(skeletons: DataFrame, min_pages: int, min_share: float)
 
 def _validate(pages: DataFrame) -> DataFrame:
     """Nest the candidate classes on every page, break up the invalid ones, and measure the slots."""
-    sightings = F.arrow_udf(_sight_tokens, f"array<struct<{_SIGHTING}>>")("host", "classes", "skeleton")
+    sightings = F.arrow_udf(_sight_tokens, from_arrow_type(_SIGHTINGS))("host", "classes", "skeleton")
     is_valid = F.avg(F.col("invalid").cast("int")) <= TOLERANCE
     tokens = (
         pages.select("host", F.inline_outer(sightings))
@@ -152,7 +157,7 @@ def _skeletons(markups: Ragged) -> pa.Array:
         page = tokenize(markup.tobytes().decode(errors="replace"))
         times = Counter(page.keys)
         rows.append((page.keys, page.kinds, page.prose, [times.pop(key, 0) for key in page.keys]))
-    return pa.array(rows, _SKELETON_TYPE)
+    return pa.array(rows, _SKELETON)
 
 
 def _templates(hosts: pa.Array, classes: pa.Array) -> list[Template]:
@@ -166,10 +171,11 @@ def _sight_tokens(hosts: pa.Array, classes: pa.Array, skeletons: pa.Array) -> pa
     parts = []
     for first in range(0, len(hosts), _PAGES_AT_ONCE):
         some = slice(first, first + _PAGES_AT_ONCE)
-        columns = ([row.tolist() for row in field.to_numpy(zero_copy_only=False)] for field in skeletons[some].flatten())
+        fields = (field.to_numpy(zero_copy_only=False) for field in skeletons[some].flatten())
+        columns = ([row.tolist() for row in field] for field in fields)
         rows = zip(_templates(hosts[some], classes[some]), *columns)
         sightings = [_sightings(template, Page(*tokens), times) for template, *tokens, times in rows]
-        parts.append(pa.array(sightings, pa.list_(_SIGHTING_TYPE)))
+        parts.append(pa.array(sightings, _SIGHTINGS))
     return pa.concat_arrays(parts)
 
 
@@ -181,7 +187,8 @@ def _sightings(template: Template, page: Page, times: list[int]) -> list[tuple]:
         if times[index] and key in places:
             number = places[key][0]
             own = element if element in places and places[element][0] == number else None
-            sightings.append((key, number, own, index, slots[index], held.get(index, 0), times[index], number in invalid))
+            measured = slots[index], held.get(index, 0), times[index], number in invalid
+            sightings.append((key, number, own, index, *measured))
     return sightings
 
 
@@ -190,7 +197,7 @@ def _fill_slots(hosts: pa.Array, classes: pa.Array, markups: pa.Array) -> pa.Arr
     for first, last in runs_of_size(markups.offsets, CHUNK_BYTES):
         rows = zip(_templates(hosts[first:last], classes[first:last]), markups.between(first, last))
         blocks = [list(_blocks(template, markup.tobytes().decode(errors="replace"))) for template, markup in rows]
-        parts.append(pa.array(blocks, pa.list_(_BLOCK_TYPE)))
+        parts.append(pa.array(blocks, _BLOCKS))
     return pa.concat_arrays(parts)
 
 

@@ -20,11 +20,23 @@ _UNSEEN = "script|style|title|noscript|template|textarea|select|button|svg|ifram
 _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption caption address".split())
 _LISTS = frozenset("ul ol li dl dt dd table thead tbody tfoot tr th figure details summary hgroup".split())
 _FURNITURE = frozenset("nav aside header footer form fieldset menu dialog".split())
-_KINDS = dict.fromkeys(_PROSE | _LISTS | _FURNITURE, ELEMENT) | dict.fromkeys(["div", "section", "td", "center"], CONTAINER)
-_KINDS |= {"h1": HEADLINE, "main": MAIN, "article": ARTICLE}
+_KINDS = {
+    **dict.fromkeys(_PROSE | _LISTS | _FURNITURE, ELEMENT),
+    **dict.fromkeys(["div", "section", "td", "center"], CONTAINER),
+    "h1": HEADLINE,
+    "main": MAIN,
+    "article": ARTICLE,
+}
 _INLINE_BOXES = frozenset("span a small ins label".split())
 # Start tags that end an open element of these kinds, as HTML lets its end tag be left out.
-_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDS = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # Words in a class, id or role that mark what surrounds an article.
 _MASTHEAD_WORDS = frozenset("header masthead topbar logo banner".split())

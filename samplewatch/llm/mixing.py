@@ -176,7 +176,8 @@ def _descend(wanted: DataFrame, documents: DataFrame, whole: list[str], part: st
     """Turn each position ``within`` a whole into the part that holds it, and the position within that."""
     parts = documents.groupBy(*whole, part).agg(F.sum("size").alias("size"))
     start = F.sum("size").over(Window.partitionBy(*whole).orderBy(part)) - F.col("size")
-    located = parts.withColumn("start", start).join(wanted, whole).withColumn("within", F.col("within") - F.col("start"))
+    located = parts.withColumn("start", start).join(wanted, whole)
+    located = located.withColumn("within", F.col("within") - F.col("start"))
     return located.where(F.col("within").between(0, F.col("size") - 1)).drop("start")
 
 

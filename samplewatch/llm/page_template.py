@@ -19,7 +19,9 @@ class Template:
     def __init__(self, classes: Sequence[Mapping] | None):
         classes = classes or ()
         self._classes = [entry["tokens"] for entry in classes]
-        self.places = {key: (number, rank) for number, keys in enumerate(self._classes) for rank, key in enumerate(keys)}
+        self.places = {
+            key: (number, rank) for number, keys in enumerate(self._classes) for rank, key in enumerate(keys)
+        }
         self._repeating = {key for entry in classes if entry.get("repeats") for key in entry["tokens"]}
         self._prose = {key: mean for entry in classes for key, mean in zip(entry["tokens"], entry.get("prose", ()))}
 

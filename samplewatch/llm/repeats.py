@@ -60,7 +60,8 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_group: int
 
     marked = join_lookup(docs, spans, ["document"], "left").withColumn("spans", F.coalesce("spans", F.array()))
     n_bytes, kept = F.length("data").cast("long").alias("n_bytes"), let(F.col("data"), remainder).alias("kept")
-    return marked.select("doc_id", n_bytes, "spans", kept).withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    return marked.select("doc_id", n_bytes, "spans", kept).withColumn("text", text)
 
 
 def _repeated_spans(pieces: DataFrame, window: int, max_group: int) -> Iterator[DataFrame]:
@@ -71,10 +72,10 @@ def _repeated_spans(pieces: DataFrame, window: int, max_group: int) -> Iterator[
     places = window - window // 6
     while True:
         anchored = _anchor(pieces, window, gram=window - max(places, 1) + 1)
-        start, known = F.col("offset"), F.col("known")
         whole = F.array(span(F.lit(0), F.col("length")))
-        evident = F.explode(F.when(F.col("has_copy"), whole).otherwise(F.col("periodic"))).alias("known")
-        yield anchored.select("*", evident).select("document", span(start + known["start"], start + known["end"]).alias("span"))
+        evident = anchored.select("*", F.inline(F.when(F.col("has_copy"), whole).otherwise(F.col("periodic"))))
+        offset = F.col("offset")
+        yield evident.select("document", span(offset + F.col("start"), offset + F.col("end")).alias("span"))
 
         # After a search by whole windows, all that can still crowd an anchor are collisions of its hash.
         is_crowded = (F.col("count") > max_group) & F.lit(places > 0)
@@ -88,8 +89,9 @@ def _repeated_spans(pieces: DataFrame, window: int, max_group: int) -> Iterator[
 
 def _anchor(pieces: DataFrame, window: int, gram: int) -> DataFrame:
     """Each piece's segments and periodic stretches, and whether it ``has_copy``. One copy stands for all."""
-    found = map_texts(partial(find_segments, window=window, gram=gram), F.col("data"), ANCHORED).alias("found")
-    described = pieces.select("document", "offset", F.length("data").alias("length"), digest(F.col("data")).alias("content"), found)
+    data = F.col("data")
+    found = map_texts(partial(find_segments, window=window, gram=gram), data, ANCHORED)
+    described = pieces.withColumns({"length": F.length(data), "content": digest(data), "found": found}).drop("data")
     described = materialize(described.withColumn("number", F.monotonically_increasing_id()))
     copies = described.groupBy("content").agg(F.count("*").alias("count"), F.min("number").alias("first"))
     has_copy = F.isnotnull("first")
@@ -106,7 +108,8 @@ def _shared_segments(pieces: DataFrame, anchored: DataFrame) -> DataFrame:
     segments = anchored.select("document", "offset", F.inline("segments"))
     shared = materialize(segments.groupBy("hash").count().where(F.col("count") > 1))
     wanted = join_lookup(segments, shared, ["hash"]).groupBy("document", "offset")
-    wanted = materialize(wanted.agg(F.collect_list(F.struct("hash", "count", "start", "anchor", "end")).alias("wanted")))
+    segment = F.struct("hash", "count", "start", "anchor", "end")
+    wanted = materialize(wanted.agg(F.collect_list(segment).alias("wanted")))
 
     def as_piece(data: Column, segment: Column) -> Column:
         return F.struct(

@@ -73,7 +73,8 @@ def resolve_revisits(records: DataFrame, accept_unvalidated: bool = False) -> Da
         place = (canonical_url(F.col("url")).alias("canonical_url"), "captured_at")
         index = materialize(records.where(is_revisit | is_full).select(*place, "record_id", key, revisit))
         revisits = index.where(F.isnotnull("revisit")).select("canonical_url", "captured_at", "revisit")
-        matched = keep(join_lookup(revisits, materialize(_latest_earlier(index)), ["canonical_url", "captured_at"], "left"))
+        in_force = materialize(_latest_earlier(index))
+        matched = keep(join_lookup(revisits, in_force, ["canonical_url", "captured_at"], "left"))
         wanted = keep(matched.select("response_key").distinct())
 
     responses = records.where(is_full).select(key, F.struct(*capture, "payload").alias("response"))
@@ -98,13 +99,11 @@ def merge_headers(stored: Column, fresh: Column) -> Column:
 
 def _latest_earlier(index: DataFrame) -> DataFrame:
     """For each URL and instant at which it was revisited, the ``response_key`` then in force."""
+    response = F.when(F.isnotnull("response_key"), F.struct("record_id", "response_key"))
     moments = materialize(
         index.dropna(subset=["canonical_url", "captured_at"])
         .groupBy("canonical_url", "captured_at")
-        .agg(
-            F.max(F.when(F.isnotnull("response_key"), F.struct("record_id", "response_key")))["response_key"].alias("own"),
-            F.bool_or(F.isnull("response_key")).alias("is_revisited"),
-        )
+        .agg(F.max(response)["response_key"].alias("own"), F.bool_or(F.isnull(response)).alias("is_revisited"))
         .withColumn("period", F.floor(F.unix_seconds("captured_at") / _PERIOD_SECONDS))
     )
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, StructType
 
 from samplewatch.llm.columns import digest, gaps, let, merge_spans, or_empty, packed
-from samplewatch.operators.skew import join_lookup
+from samplewatch.operators.skew import broadcast_if_small, join_lookup
 from samplewatch.sources.batches import BatchFolder
 from samplewatch.sources.scratch import materialize, materialize_measured, temporary_tables
 
@@ -55,7 +55,12 @@ class Rule:
 
 # Assigned credentials, cloud access key ids and long hexadecimal strings.
 GENERIC_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=6,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
@@ -88,7 +93,7 @@ class Ledger:
         with temporary_tables(versions.sparkSession):
             pending, found = materialize_measured(self._pending(texts), pairs=F.sum(F.size("rules")))
             if found["pairs"]:
-                batch.write(_FINDINGS_PART, self._scan(join_lookup(texts, pending, ["blob", "holder"])))
+                batch.write(_FINDINGS_PART, self._scan(texts.join(broadcast_if_small(pending), ["blob", "holder"])))
                 batch.write(_SCANNED_PART, pending.select(*_SCANNED.names))
                 batch.commit()
         return found["pairs"] or 0
@@ -146,6 +151,7 @@ def redact(versions: DataFrame, ledger: Ledger, key: Sequence[str] = ("doc_id",)
     """
     ledger.update(versions, key)
     text = F.col("row.text")
+    # The holder tells a blob's copies apart, so that the join can spread them over tasks.
     holder = F.xxhash64(*(F.col("row")[name] for name in key))
     rows = packed(versions).withColumns({"blob": digest(or_empty(text)), "holder": holder})
     secrets = materialize(ledger.findings().select("blob", merge_spans(F.col("findings")).alias("spans")))

@@ -85,7 +85,8 @@ def _search(members: DataFrame, test: PairTest) -> DataFrame:
             links = pa.record_batch({"group": rows["group"], "a": nodes, "b": nodes[roots]})
             yield links.filter(nodes != nodes[roots])
 
-    tiled = members.withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
+    both = ("block", "partner")
+    tiled = members.withColumns({"low_block": F.least(*both), "high_block": F.greatest(*both)})
     # The work is far greater than the bytes suggest, so these partitions aren't to be merged.
     together = tiled.repartition(shuffle_partitions(members.sparkSession), *_TILE)
     ordered = together.sortWithinPartitions(*_TILE, F.desc("leads"), "node")

@@ -7,7 +7,11 @@ from samplewatch.llm.columns import let
 
 # Scheme, host, port, path and query. Credentials and the fragment are passed over, and so are the
 # angle brackets in which some web archives write a URL.
-_URL = r"^[\s<]*+([A-Za-z][A-Za-z0-9+.-]*+)://(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s>]++)(?::0*(\d*))?([^?#>]*+)\??([^#>]*+)"
+_URL = (
+    r"^[\s<]*+([A-Za-z][A-Za-z0-9+.-]*+)://"
+    r"(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s>]++)(?::0*(\d*))?"
+    r"([^?#>]*+)\??([^#>]*+)"
+)
 _DEFAULT_PORTS = ("http:80", "https:443")
 # Query parameters that only say how the visitor arrived.
 _TRACKING = r"(?i)^(utm_\w+|gclid|fbclid|msclkid)(=|$)"

@@ -50,7 +50,7 @@ def parse_records(archive: DataFrame) -> DataFrame:
     from the HTTP message. Whatever is missing or malformed is null. Every row gives one row.
     """
 
-    def described(fields: Column, http: Column, payload: Column) -> Column:
+    def described(fields: Column, http: Column, block: Column) -> Column:
         def field(name: str) -> Column:
             return F.get(F.regexp_extract_all(fields, F.lit(rf"\n(?i:WARC-{name}):[ \t]*([^\r\n]*[^\s])")), 0)
 
@@ -65,7 +65,7 @@ def parse_records(archive: DataFrame) -> DataFrame:
             F.isnotnull(field("(?:Truncated|Segment-Number)")).alias("is_partial"),
             status.alias("status"),
             _parse_headers(http).alias("headers"),
-            payload.alias("payload"),
+            F.coalesce(_after(block, http), block).alias("payload"),
         )
 
     def from_fields(record: Column, fields: Column) -> Column:
@@ -74,7 +74,7 @@ def parse_records(archive: DataFrame) -> DataFrame:
 
     def from_block(fields: Column, block: Column) -> Column:
         http = F.when(block.cast("string").startswith("HTTP/"), _head(block))
-        return let(http, lambda http: described(fields, F.make_valid_utf8(http), F.coalesce(_after(block, http), block)))
+        return let(http, lambda http: described(fields, http, block))
 
     parsed = let(F.col("record"), lambda record: let(_head(record), lambda fields: from_fields(record, fields)))
     # Unlike a projection, a generator isn't copied into every filter that follows it.

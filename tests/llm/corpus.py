@@ -38,6 +38,11 @@ def odd_rows() -> list[tuple]:
     ]
 
 
+def odd_texts() -> list[tuple]:
+    """The id and the text of each odd row."""
+    return [row[:2] for row in odd_rows()]
+
+
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     """Texts numbered from 0, in a few partitions."""
     return table(spark, list(enumerate(texts)), "doc_id long, text string")
@@ -52,7 +57,8 @@ def table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.select("*", *(F.lit(name).alias(name) for name in CLASHING), F.create_map(F.lit(1), F.lit(2)).alias("map"))
+    unhashable = F.create_map(F.lit(1), F.lit(2)).alias("map")
+    return rows.select("*", *(F.lit(name).alias(name) for name in CLASHING), unhashable)
 
 
 def in_any_order(rows: DataFrame | Iterable[tuple]) -> list[tuple]:

@@ -6,7 +6,7 @@ from fractions import Fraction
 import pytest
 
 from samplewatch.llm import context_tree, queries
-from tests.llm.corpus import documents, given_rows, in_any_order, odd_documents, odd_rows, table
+from tests.llm.corpus import documents, given_rows, in_any_order, odd_documents, odd_texts, table
 
 
 def coded(text):
@@ -59,7 +59,8 @@ def test_the_probabilities_of_all_bytes_add_up_to_one(spark):
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     scores = context_tree.score(docs, context_tree.train(docs), head_size=1000)
-    assert in_any_order(scores.select("doc_id", "n_bytes")) == in_any_order((r[0], len(coded(r[1]))) for r in odd_rows())
+    sizes = [(doc_id, len(coded(text))) for doc_id, text in odd_texts()]
+    assert in_any_order(scores.select("doc_id", "n_bytes")) == in_any_order(sizes)
     assert all(-math.inf < row.log10_probability < 0 for row in scores.collect())
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from samplewatch.llm import queries
 from samplewatch.llm.decontamination import contamination, longest_matches, remove_contaminated
-from tests.llm.corpus import documents, given_rows, in_any_order, odd_documents, odd_rows, prose, table
+from tests.llm.corpus import documents, given_rows, in_any_order, odd_documents, odd_texts, prose, table
 
 BENCHMARK = "item_id long, text string"
 
@@ -71,8 +71,8 @@ def test_every_suffix_gets_its_longest_match_and_first_location(spark, tangle):
 
 
 def test_a_twentieth_is_contaminated_and_twelve_words_are_no_hit(spark):
-    item = prose(0, 30).split()
-    texts = [f"{prose(n, rest)} {' '.join(item[2 : 2 + n]).upper()}" for n, rest in ((13, 247), (13, 248), (12, 0), (20, 5))]
+    item, lengths = prose(0, 30).split(), ((13, 247), (13, 248), (12, 0), (20, 5))
+    texts = [f"{prose(n, rest)} {' '.join(item[2 : 2 + n]).upper()}" for n, rest in lengths]
     docs, benchmark = documents(spark, texts), table(spark, [(1, " ".join(item))], BENCHMARK)
     assert sorted(row.doc_id for row in remove_contaminated(docs, benchmark).collect()) == [1, 2]
     last = contamination(docs, benchmark).where("doc_id = 3").first()
@@ -83,7 +83,7 @@ def test_odd_rows(spark):
     long_item = (10, prose(4, 3000))
     items = [long_item, long_item, (9, prose(4, 14)), (None, prose(7, 20)), (2, "Ünï"), (3, "ünï"), (4, ""), (5, None)]
     result = contamination(odd_documents(spark), table(spark, items, BENCHMARK))
-    assert found(result) == in_any_order(brute_force([row[:2] for row in odd_rows()], items))
+    assert found(result) == in_any_order(brute_force(odd_texts(), items))
 
 
 def test_empty_tables(spark):

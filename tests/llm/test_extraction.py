@@ -14,6 +14,7 @@ from samplewatch.llm.page_template import Template
 from tests.llm.corpus import given_rows, in_any_order, prose, table, with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
+SCRAPS = '<p> </p> <div> </div> <li> <tr> <td> <h1> <nav> </nav> <a <!-- <script> < > " = & x'.split()
 
 
 def article_of(markup):
@@ -28,11 +29,13 @@ def extracted(pages):
 def unnamed_page(n):
     """A page whose markup says nothing about its parts, and its article. Every fifth article is very short."""
     blocks = [prose(n, 5), *(prose(100 * n + k, 60 if n % 5 else 2) for k in range(1, 2 + n % 3))]
-    readers = "".join(f"<div class=e><div>{prose(n + k, 2)}</div><p>{prose(n * k + 7, 40)}</p></div>" for k in range(n % 4))
+    readers = (f"<div class=e><div>{prose(n + k, 2)}</div><p>{prose(n * k + 7, 40)}</p></div>" for k in range(n % 4))
     markup = (
-        f"<div class=a><a href=/>Home</a> | <a href=/{n}>{prose(n, 1)}</a></div><div class=b>{prose(9000 + n, 25)}</div>"
+        f"<div class=a><a href=/>Home</a> | <a href=/{n}>{prose(n, 1)}</a></div>"
+        f"<div class=b>{prose(9000 + n, 25)}</div>"
         f"<div id=c{n}><h1>{blocks[0]}</h1><p>Filed by our desk.</p>{''.join(f'<p>{text}' for text in blocks[1:])}"
-        f"<div class=x>Tell a friend about us!</div></div><div class=d>{readers}</div><div class=f>{prose(-1, 300)}</div>"
+        f"<div class=x>Tell a friend about us!</div></div><div class=d>{''.join(readers)}</div>"
+        f"<div class=f>{prose(-1, 300)}</div>"
     )
     return markup, "\n\n".join(blocks)
 
@@ -55,10 +58,13 @@ def test_classes_nest_and_the_rest_fills_their_slots(spark, as_if_large):
     assert (len(whole.tokens), whole.slot, whole.repeats) == (9, None, False)
     assert (len(item.tokens), item.slot, item.repeats) == (7, whole.tokens[6], True)
     blocks = extract(pages, templates).where("page_id = 4").first().blocks
-    assert [block[:2] for block in blocks] == [(whole.tokens[4], "Shop 4"), (item.tokens[4], "4.0"), (item.tokens[4], "4.1")]
+    name, price = whole.tokens[4], item.tokens[4]
+    assert [block[:2] for block in blocks] == [(name, "Shop 4"), (price, "4.0"), (price, "4.1")]
 
 
-@pytest.mark.parametrize("keys, invalid", [([1, 3, 4, 3, 4, 2], set()), ([1, 3, 2, 4], {1}), ([2, 1], {0}), ([1, 1, 2, 2], {0})])
+@pytest.mark.parametrize(
+    "keys, invalid", [([1, 3, 4, 3, 4, 2], set()), ([1, 3, 2, 4], {1}), ([2, 1], {0}), ([1, 1, 2, 2], {0})]
+)
 def test_classes_must_be_ordered_and_nested(keys, invalid):
     assert Template([{"tokens": [1, 2]}, {"tokens": [3, 4]}]).nest(Page(keys))[1] == invalid
 
@@ -78,11 +84,23 @@ def test_recurring_text_is_kept_unless_a_valid_class_writes_it(spark):
 @pytest.mark.parametrize(
     "markup, blocks",
     [
-        ("<P>a <b>bold</b>ly\n set &amp;amp; &#233;&lt;p&gt; 1 < 2<br>x<br> <br>y", ["a boldly set &amp; é<p> 1 < 2 x", "y"]),
+        (
+            "<P>a <b>bold</b>ly\n set &amp;amp; &#233;&lt;p&gt; 1 < 2<br>x<br> <br>y",
+            ["a boldly set &amp; é<p> 1 < 2 x", "y"],
+        ),
         ('<title>t</title><script>"</p>x"</script><p title="a>b">one<!-- <p>no --></p><STYLE>p{}</STYLE>', ["one"]),
-        ("<header><h1>Site</h1></header><article><header><h1>T</h1></header><p>x<footer>f</footer></article>", ["T", "x"]),
-        ("<main><p>a<aside>side</aside><form><p>Mail</form><div hidden>h</div><p>b <span class=ad>buy</span></main>", ["a", "b"]),
-        ("<h1>T</h1><div><p>long text</p><ul><li>a<li>b</ul></div><div id=userComments><p>a much longer remark", ["T", "long text", "a", "b"]),
+        (
+            "<header><h1>Site</h1></header><article><header><h1>T</h1></header><p>x<footer>f</footer></article>",
+            ["T", "x"],
+        ),
+        (
+            "<main><p>a<aside>side</aside><form><p>Mail</form><div hidden>h</div><p>b <span class=ad>buy</span></main>",
+            ["a", "b"],
+        ),
+        (
+            "<h1>T</h1><div><p>long text</p><ul><li>a<li>b</ul></div><div id=userComments><p>a much longer remark",
+            ["T", "long text", "a", "b"],
+        ),
         ("<form><div class='has-sidebar'><h1>T</h1><p>x</p><div class=sidebar>side</div></div></form>", ["T", "x"]),
         ("<nav>menu</nav><article></article><footer>foot</footer>", []),
         ("plain text", ["plain text"]),
@@ -93,7 +111,7 @@ def test_single_pages(markup, blocks):
     assert article_of(markup) == blocks
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <tr> <td> <h1> <nav> </nav> <a <!-- <script> < > \" = & x".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_balanced_tokens(parts):
     page = tokenize("".join(parts))
     assert page.kinds.count(END) == sum(kind > END for kind in page.kinds)
@@ -103,7 +121,8 @@ def test_any_markup_gives_balanced_tokens(parts):
 def test_odd_rows(spark):
     long, url = [prose(n, 50) for n in range(4000)], "https://a.example/"
     rows = [(1, url, None), (2, url, ""), (None, None, "<p>x"), (4, "no url", "<div>" * 20_000 + "deep")]
-    rows += [(5, url, "<p>".join(long)), (6, url, "<p>y"), (6, url, "<p>y"), (7, None, "<div id=a>one</div><div id=b>two</div>")]
+    rows += [(5, url, "<p>".join(long)), (6, url, "<p>y"), (6, url, "<p>y")]
+    rows += [(7, None, "<div id=a>one</div><div id=b>two</div>")]
     expected = [(1, ""), (2, ""), (None, "x"), (4, "deep"), (5, "\n\n".join(long)), (6, "y"), (6, "y"), (7, "one")]
     assert extracted(with_clashing_columns(table(spark, rows, PAGES))) == in_any_order(expected)
 

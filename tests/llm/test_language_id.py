@@ -68,8 +68,9 @@ def test_the_whole_text_counts_and_ties_go_to_the_first_name(spark):
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     verdicts = language_id.identify(docs, language_id.train(docs)).select("doc_id", "lang", "confidence")
-    without_letters, others = (1, 2, 3, None), (4, 5, None, 7, 7, 8, 8)
-    assert in_any_order(verdicts) == in_any_order([(n, "und", 0.0) for n in without_letters] + [(n, "xx", 1.0) for n in others])
+    without_letters = [(doc_id, "und", 0.0) for doc_id in (1, 2, 3, None)]
+    others = [(doc_id, "xx", 1.0) for doc_id in (4, 5, None, 7, 7, 8, 8)]
+    assert in_any_order(verdicts) == in_any_order(without_letters + others)
 
 
 def test_empty_tables(spark, labelled):

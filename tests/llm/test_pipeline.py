@@ -47,7 +47,8 @@ def test_the_mix_carries_the_columns_of_odd_rows(spark, folder):
     docs = odd_documents(spark)
     mixed = materialize(corpus_pipeline.mix_sources(spark, docs.withColumn("epoch", docs.lang), folder))
     assert mixed.columns == [*docs.columns, "epoch", "drawn_for"]
-    assert in_any_order(mixed.where("doc_id = 5").select("epoch", "drawn_for", "lot")) == [(0, None, "lot"), (1, None, "lot")]
+    without_source = mixed.where("doc_id = 5").select("epoch", "drawn_for", "lot")
+    assert in_any_order(without_source) == [(0, None, "lot"), (1, None, "lot")]
 
 
 def test_an_empty_table(spark, folder):

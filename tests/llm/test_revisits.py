@@ -19,9 +19,11 @@ NOT_MODIFIED = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/server-not
 def record(name, url, second, status, *headers, payload=b"", fields=()):
     block = "\r\n".join([f"HTTP/1.1 {status} X", *headers, "", ""]).encode() + payload if status else b""
     date = None if second is None else f"{datetime.fromtimestamp(second, UTC):%Y-%m-%dT%H:%M:%SZ}"
-    named = {"Type": "revisit" if status in (304, None) else "response", "Record-ID": name, "Target-URI": url, "Date": date}
+    kind = "revisit" if status in (304, None) else "response"
+    named = {"Type": kind, "Record-ID": name, "Target-URI": url, "Date": date}
     lines = [f"WARC-{field}: {value}" for field, value in named.items() if value]
-    return "\r\n".join(["WARC/1.1", *lines, *fields, f"Content-Length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
+    head = "\r\n".join(["WARC/1.1", *lines, *fields, f"Content-Length: {len(block)}", "", ""])
+    return head.encode() + block + b"\r\n\r\n"
 
 
 def parsed(spark, records):
@@ -43,10 +45,9 @@ def test_canonical_urls(spark):
 
 
 def test_a_random_crawl_with_a_hot_url_matches_brute_force(spark, as_if_large):
-    generator = random.Random(0)
+    pick = random.Random(0).choice
     visits = [
-        (f"r{n:03}", generator.choice("aaaaabcdefg"), 900 * generator.randrange(40), generator.choice([200, 304, 304, 404]), n % 2)
-        for n in range(400)
+        (f"r{n:03}", pick("aaaaabcdefg"), 900 * pick(range(40)), pick([200, 304, 304, 404]), n % 2) for n in range(400)
     ]
     expected = []
     for name, page, second, _, version in (visit for visit in visits if visit[3] == 304):
@@ -58,12 +59,13 @@ def test_a_random_crawl_with_a_hot_url_matches_brute_force(spark, as_if_large):
         record(name, f"http://X.example/{page}#{name}", second, status, f'ETag: "{version}"', payload=name.encode())
         for name, page, second, status, version in visits
     ]
-    result = resolve_revisits(parsed(spark, records))
-    assert in_any_order(result.select("record_id", "response_id", "outcome", F.col("payload").cast("string"))) == in_any_order(expected)
+    result = resolve_revisits(parsed(spark, records)).withColumn("payload", F.col("payload").cast("string"))
+    assert in_any_order(result.select("record_id", "response_id", "outcome", "payload")) == in_any_order(expected)
 
 
 def test_validators_and_merged_headers(spark):
-    url, date, digest = "http://x.example/", "Last-Modified: Mon, 01 Jan 2024 00:00:00 GMT", "WARC-Payload-Digest: sha1:AB"
+    url, digest = "http://x.example/", "WARC-Payload-Digest: sha1:AB"
+    date = "Last-Modified: Mon, 01 Jan 2024 00:00:00 GMT"
     stored = ['ETag: "1"', date, "Content-Length: 2", "Link: a", "LINK: b", "X-Hop: kept"]
     fresh = ['etag: W/"1"', "Content-Length: 0", "link: c,\r\n\td", "Connection: close, X-Hop", "X-Hop: no", "Age: 3"]
     records = [
@@ -85,7 +87,7 @@ def test_validators_and_merged_headers(spark):
         "bare": (None, "no_validator", None),
     }
     merged = [date, "Content-Length: 2", "X-Hop: kept", 'etag: W/"1"', "link: c, d", "Age: 3"]
-    assert [[": ".join(header) for header in rows[name].headers] for name in ("by etag", "by digest")] == [merged, stored]
+    assert [list(map(": ".join, rows[name].headers)) for name in ("by etag", "by digest")] == [merged, stored]
     lenient = resolve_revisits(parsed(spark, records), accept_unvalidated=True)
     assert lenient.where("record_id = 'bare'").first().outcome == "resolved"
 
@@ -94,7 +96,8 @@ def test_odd_rows(spark):
     url, tag, long = "http://x.example/", 'ETag: "1"', bytes(range(256)) * 20_000
     records = 2 * [record(None, url, 1, 200, tag, payload=long), record("twice", url, 2, 304, tag)]
     records += [record("empty", f"{url}e", 1, 200, tag), record(None, f"{url}e", 2, 304, tag), None, b"", b"\xff junk"]
-    records += [record("no url", None, 2, 304, tag), record("no time", url, None, 304, tag), record("tie", url, 1, 304, tag)]
+    records += [record("no url", None, 2, 304, tag), record("no time", url, None, 304, tag)]
+    records += [record("tie", url, 1, 304, tag)]
     result = resolve_revisits(with_clashing_columns(parsed(spark, records)))
     assert in_any_order(result.select("record_id", "outcome", F.length("payload"))) == in_any_order(
         [("no url", "no_url_or_time", None), ("no time", "no_url_or_time", None), ("tie", "no_response", None)]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from samplewatch.llm.winnowing import CHARACTERS, WORDS, Winnowing, fingerprints, likeness, shared_positions, spelled
-from tests.llm.corpus import documents, in_any_order, odd_documents, odd_rows, prose, table
+from tests.llm.corpus import documents, in_any_order, odd_documents, odd_texts, prose, table
 
 
 def brute_force(text, k=5, window=8, token=WORDS):
@@ -49,7 +49,8 @@ def test_a_run_of_the_guaranteed_length_is_located_and_one_below_k_never_matches
 
 def test_likeness_follows_the_shared_part(spark):
     text = prose(0, 900)
-    rows = [(text, text.upper()), (text, f"{prose(0, 600)} {prose(1, 300)}"), (text, prose(2, 900)), ("", None), ("", "a")]
+    rows = [(text, text.upper()), (text, f"{prose(0, 600)} {prose(1, 300)}"), (text, prose(2, 900))]
+    rows += [("", None), ("", "a")]
     prints = [Winnowing().fingerprint(F.col(name)) for name in ("one", "other")]
     result = table(spark, rows, "one string, other string").select(likeness(*prints), spelled(prints[1])).collect()
     assert [row[0] for row in result] == [1, pytest.approx(0.5, abs=0.05), 0, 1, 0]
@@ -57,7 +58,8 @@ def test_likeness_follows_the_shared_part(spark):
 
 
 def test_odd_rows(spark):
-    assert found(fingerprints(odd_documents(spark))) == in_any_order((row[0], brute_force(row[1])) for row in odd_rows())
+    expected = [(doc_id, brute_force(text)) for doc_id, text in odd_texts()]
+    assert found(fingerprints(odd_documents(spark))) == in_any_order(expected)
 
 
 def test_an_empty_table(spark):
