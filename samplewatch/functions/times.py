@@ -4,7 +4,7 @@ A wall-clock reading is held as the timestamp at which a UTC clock shows the sam
 those between zones without consulting the session's own zone.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import Column
@@ -15,6 +15,8 @@ MICROS_PER_SECOND = 1_000_000
 DAYS_PER_YEAR = 365.25
 # A filter on days is at most so many ranges.
 DAY_RANGES = 16
+# 5 to 14 October 1582. A bound on its way to Parquet passes through Java's old calendar, which lacks them.
+_MISSING_DAYS = range(-141_437, -141_427)
 
 
 def add_days(timestamp: Column, days: int) -> Column:
@@ -80,13 +82,13 @@ def day_set(date: Column | str) -> Column:
     return F.collect_set(F.unix_date(date))
 
 
-def around_days(date: Column, days: Iterable[int], whole_months: bool = False) -> Column:
+def around_days(date: Column, days: Collection[int], whole_months: bool = False) -> Column:
     """A filter that passes the given days since 1970, and few others.
 
     It is ranges that leave out the widest gaps. Parquet skips files and row groups by those, whereas it
     would treat a long list of days as one range, which a single stray date stretches over everything.
     """
-    days = sorted(days)
+    days = sorted({*days, *(_MISSING_DAYS.start - 1 for day in days if day in _MISSING_DAYS)})
     gaps = sorted((gap for gap in zip(days, days[1:]) if gap[1] > gap[0] + 1), key=lambda gap: gap[0] - gap[1])
     bounds = sorted([*days[:1], *days[-1:], *(day for gap in gaps[: DAY_RANGES - 1] for day in gap)])
     dates = [F.date_from_unix_date(F.lit(day)) for day in bounds]
