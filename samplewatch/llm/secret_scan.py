@@ -39,7 +39,8 @@ _FINDINGS = (
 class Rule:
     """A kind of secret, as a Java regular expression that can't match the empty text.
 
-    Matches are leftmost and don't overlap. One is dropped if its ``group`` is shorter than ``min_length``.
+    Matches are leftmost and don't overlap. The secret is a match's ``group``, which must reach to its
+    end; what comes before only introduces it. A secret shorter than ``min_length`` is dropped.
     """
 
     kind: str
@@ -68,7 +69,7 @@ GENERIC_RULES = (
 FORMAT_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]{1,32}-----)?"),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
-    Rule("url_password", r"://[^\s/:@]++:[^\s/@]++@"),
+    Rule("url_password", r"://[^\s/:@]++:([^\s/@\[]++)(?=@)", group=1),
 )
 RULES = GENERIC_RULES + FORMAT_RULES
 
@@ -128,7 +129,7 @@ class Ledger:
         # A row that is repeated whole is scanned once for each copy.
         found = found.repartition("blob", "rule").distinct()
         end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("blob", "rule").orderBy("index"))
-        placed = found.withColumn("end", end.cast("int")).withColumn("start", F.col("end") - F.col("length"))
+        placed = found.withColumn("end", end.cast("int")).withColumn("start", F.col("end") - F.col("secret"))
         return placed.where("counts").select(*_FINDINGS.names)
 
 
@@ -169,7 +170,7 @@ def redact(versions: DataFrame, ledger: Ledger, key: Sequence[str] = ("doc_id",)
 
 
 def _matches(rule: Rule) -> Column:
-    """A pending rule's matches in order, each with its length and the gap before it. Null if there are none.
+    """A pending rule's matches in order, as the lengths of the gap before, the match and its secret; or null.
 
     Spark has no function for the positions of all matches, but these lengths add up to them.
     """
@@ -186,6 +187,7 @@ def _matches(rule: Rule) -> Column:
             index.alias("index"),
             F.length(part["gap"]).alias("gap"),
             F.length(part["match"]).alias("length"),
+            F.length(part["secret"]).alias("secret"),
             (F.length(part["secret"]) >= rule.min_length).alias("counts"),
         )
 

@@ -26,7 +26,7 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, folder):
     mixed = corpus_pipeline.run(spark, folder).collect()
     copies = Counter(row.doc_id for row in mixed)
     assert set(copies) == set(range(400)) and Counter(copies.values()) == {1: 200, 2: 200}
-    texts[0] = texts[0].replace("token=abcdeabcde", "[REDACTED]")
+    texts[0] = texts[0].replace("token=abcdeabcde", "token=[REDACTED]")
     assert all((row.text, row.n_chars) == (texts[row.doc_id], len(row.text)) for row in mixed)
 
 
