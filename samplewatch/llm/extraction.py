@@ -181,8 +181,8 @@ def _sight_tokens(hosts: pa.Array, classes: pa.Array, skeletons: pa.Array) -> pa
 
 def _sightings(template: Template, page: Page, times: list[int]) -> list[tuple]:
     """What one page shows about each candidate token on it. ``element`` is null unless it is of the same class."""
-    (slots, invalid), held, places = template.nest(page), template.prose_held(page), template.places
-    sightings = []
+    (slots, invalid), places = template.nest(page), template.places
+    held, sightings = template.prose_held(page, template.holders(page)), []
     for index, (key, element) in enumerate(zip(page.keys, enclosing_elements(page))):
         if times[index] and key in places:
             number = places[key][0]

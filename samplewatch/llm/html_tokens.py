@@ -12,8 +12,9 @@ from dataclasses import dataclass, field
 
 from xxhash import xxh3_64_intdigest
 
-# The kinds of token. Those from ELEMENT on start an element, and those from CONTAINER on can hold an article.
-TEXT, END, ELEMENT, HEADLINE, CONTAINER, MAIN, ARTICLE = range(7)
+# The kinds of token. Those from ELEMENT on start an element, and those from BOX on can hold an article.
+# A box is a division or a cell without a name, so its siblings may have any role.
+TEXT, END, ELEMENT, HEADLINE, BOX, CONTAINER, MAIN, ARTICLE = range(8)
 
 # Elements, by what they mean for the text in them.
 _UNSEEN = "script|style|title|noscript|template|textarea|select|button|svg|iframe|object|video|audio|canvas"
@@ -38,7 +39,9 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# Words in a class, id or role that mark what surrounds an article.
+# Words in a class, id or role that mark an article, the part of the page that holds it, and what surrounds it.
+_ARTICLE_WORDS = frozenset("article post entry story".split())
+_MAIN_WORDS = frozenset("main content".split())
 _MASTHEAD_WORDS = frozenset("header masthead topbar logo banner".split())
 _FURNITURE_WORDS = frozenset(
     """
@@ -59,6 +62,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# The part of a name that is likely to differ from page to page, as in "post-123".
+_SERIAL_NUMBER = {"class": re.compile(r"[-_]\d{3,}"), "id": re.compile(r"[-_]\d+|\d{3,}")}
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # How surely an element is furniture. A mere hint is taken back if the page's article starts inside it.
@@ -144,14 +149,11 @@ class _Reader:
             self._add(_extend(self._paths.pop(), "</>"), END)
 
     def _start_element(self, tag: str, attributes: dict[str, str]) -> None:
-        kind = MAIN if attributes.get("role") == "main" else _KINDS[tag]
-        if kind in (HEADLINE, MAIN) and self._furniture[-1] == _HINTED:
+        if self._furniture[-1] == _HINTED and (tag in ("h1", "main") or attributes.get("role") == "main"):
             self._furniture = [_NOT] * len(self._furniture)
         furniture = max(self._furniture[-1], self._judge(tag, attributes))
-        # Numbers and later classes tend to vary from page to page, so they are no part of the role.
-        names = (attributes.get("class") or attributes.get("id") or "").split()
-        path = _extend(self._paths[-1], f"<{tag} {' '.join(_NAME_PART.findall(names[0])) if names else ''}>")
-        self._add(path, ELEMENT if furniture == _SURELY else kind)
+        path = _extend(self._paths[-1], f"<{tag} {_role_name(attributes)}>")
+        self._add(path, ELEMENT if furniture == _SURELY else _kind(tag, attributes))
         self._tags.append(tag)
         self._paths.append(path)
         self._furniture.append(furniture)
@@ -161,8 +163,7 @@ class _Reader:
         """How surely an element's own markup makes it furniture. A header inside an article is part of it."""
         if not attributes and tag not in _FURNITURE:
             return _NOT
-        names = " ".join([attributes.get(name, "") for name in ("class", "id", "role")])
-        words = {word.lower() for word in _NAME_PART.findall(names)}
+        words = _name_words(attributes)
         if "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", "")):
             return _SURELY
         if tag == "header" or "header" in words:
@@ -189,6 +190,27 @@ def _extend(path: int, step: str) -> int:
     return xxh3_64_intdigest(step.encode(), path) >> 1
 
 
+def _kind(tag: str, attributes: dict[str, str]) -> int:
+    if _KINDS[tag] != CONTAINER:
+        return _KINDS[tag]
+    words = _name_words(attributes)
+    if not words and tag != "section":
+        return BOX
+    return ARTICLE if words & _ARTICLE_WORDS else MAIN if words & _MAIN_WORDS else CONTAINER
+
+
+def _role_name(attributes: dict[str, str]) -> str:
+    """The first class, or else the id. Later classes tend to vary from page to page."""
+    for attribute, serial_number in _SERIAL_NUMBER.items():
+        if names := attributes.get(attribute, "").split():
+            return serial_number.sub("", names[0])
+    return ""
+
+
+def _name_words(attributes: dict[str, str]) -> set[str]:
+    return {word.lower() for name in ("class", "id", "role") for word in _NAME_PART.findall(attributes.get(name, ""))}
+
+
 def _parse_attributes(text: str) -> dict[str, str]:
     """The attributes that say what an element is for."""
     found = ((name.lower(), "".join(value)) for name, *value in _ATTRIBUTE.findall(text)) if text else ()

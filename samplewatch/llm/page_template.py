@@ -2,11 +2,13 @@
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
-from samplewatch.llm.html_tokens import ARTICLE, CONTAINER, END, HEADLINE, MAIN, TEXT, Page
+from samplewatch.llm.html_tokens import ARTICLE, BOX, END, HEADLINE, MAIN, TEXT, Page
 
-# Prose counts so many times over where the markup itself says that it is the article.
+# Prose counts so many times over where the markup says that it is the article, and beside a headline.
 _MARKED_UP_BONUS = 8
+_HEADLINE_BONUS = 4
 
 
 class Template:
@@ -50,41 +52,62 @@ class Template:
             slot = next((self._classes[outer][last] for outer, last in reversed(under_way.items())), None)
         return slots, invalid
 
-    def prose_held(self, page: Page) -> dict[int, float]:
-        """How much prose fills the slots of each container that occurs just once, by its start token's index.
+    def holders(self, page: Page) -> list[tuple[int, float]]:
+        """For each token, the index of the container whose slots it fills, and how much prose counts there.
 
-        Paragraphs count in full. Prose deeper down, as in a list of reader comments, counts much less.
+        A container holds what is in it if its role is its own: if it occurs just once, or is a box of
+        several blocks. Its paragraphs count in full. What lies deeper, as reader comments do, counts less.
         """
-        times, held = Counter(page.keys), {}
-        stack = [(0, 0, 1)]
+        times, ends = Counter(page.keys), _element_ends(page)
+        blocks = list(accumulate(kind == TEXT for kind in page.kinds))
+        holders, stack = [], [(0, 0, 1)]
         for index, (key, kind) in enumerate(zip(page.keys, page.kinds)):
             holder, depth, bonus = stack[-1]
+            is_single = times[key] == 1 and key not in self._repeating
             if kind == END:
                 stack.pop()
-            elif kind == TEXT:
-                held[holder] += 0 if key in self.places else bonus * page.prose[index] / max(depth, 1) ** 2
-            elif kind >= CONTAINER and times[key] == 1 and key not in self._repeating:
-                held[index] = 0.0
-                stack.append((index, 0, _MARKED_UP_BONUS if kind >= MAIN else bonus))
-            else:
+            elif kind >= BOX and is_single or kind == BOX and blocks[ends[index]] - blocks[index] > 1:
+                holder = index
+                stack.append((holder, 0, _MARKED_UP_BONUS if kind >= MAIN else bonus))
+            elif kind != TEXT:
                 stack.append((holder, depth + 1, bonus))
-        return held
+            holders.append((holder, bonus / max(depth, 1) ** 2))
+        return holders
+
+    def prose_held(self, page: Page, holders: list[tuple[int, float]]) -> dict[int, float]:
+        """How much prose fills the slots of each holder."""
+        held, headed = {holder: 0.0 for holder, _ in holders}, set()
+        for key, kind, prose, (holder, weight) in zip(page.keys, page.kinds, page.prose, holders):
+            if kind == HEADLINE:
+                headed.add(holder)
+            elif prose and key not in self.places:
+                held[holder] += weight * prose
+        return {holder: prose * (_HEADLINE_BONUS if holder in headed else 1) for holder, prose in held.items()}
 
     def article(self, page: Page) -> set[int]:
         """The indexes of the article's text tokens.
 
-        It is the container that holds the most prose: on the host's pages if the template knows it,
-        so that a short article still beats a long sidebar, and otherwise on this page. An ``article`` or
-        ``main`` element around it is taken whole, and the last headline before it belongs to it.
+        Its core is the container that holds the most prose: on the host's pages if the template knows
+        it, so that a short article still beats a long sidebar, and otherwise on this page. Around the
+        core, an element marked as the article is taken whole, and one marked as the main part gives its
+        own paragraphs. The last headline before the end belongs to it too.
         """
-        held = self.prose_held(page)
-        best = max(held, key=lambda index: (self._prose.get(page.keys[index], held[index]), page.kinds[index]))
-        ends = _element_ends(page)
-        around = [index for index in held if index <= best < ends[index] and page.kinds[index] >= MAIN]
-        start = min(around, key=lambda index: (page.kinds[index] != ARTICLE, index), default=best)
+        holders, ends, times = self.holders(page), _element_ends(page), Counter(page.keys)
+        held = self.prose_held(page, holders)
+
+        def merit(index: int) -> tuple[float, int]:
+            key = page.keys[index]
+            is_known = key in self._prose and times[key] == 1 and key not in self._repeating
+            return self._prose[key] if is_known else held[index], page.kinds[index]
+
+        core = max(held, key=merit)
+        around = [index for index in held if index <= core < ends[index]]
+        start = next((index for index in around if page.kinds[index] == ARTICLE), core)
         headlines = [index for index in ends if page.kinds[index] == HEADLINE and index < ends[start]]
-        inside = (index for first in (start, *headlines[-1:]) for index in range(first, ends[first]))
-        return {index for index in inside if page.prose[index] and page.keys[index] not in self.places}
+        chosen = {index for first in (start, *headlines[-1:]) for index in range(first, ends[first])}
+        main = [index for index in around if page.kinds[index] == MAIN][-1:]
+        chosen.update(index for index, (holder, _) in enumerate(holders) if holder in main)
+        return {index for index in chosen if page.prose[index] and page.keys[index] not in self.places}
 
 
 def enclosing_elements(page: Page) -> list[int]:

@@ -33,7 +33,7 @@ def unnamed_page(n):
     markup = (
         f"<div class=a><a href=/>Home</a> | <a href=/{n}>{prose(n, 1)}</a></div>"
         f"<div class=b>{prose(9000 + n, 25)}</div>"
-        f"<div id=c{n}><h1>{blocks[0]}</h1><p>Filed by our desk.</p>{''.join(f'<p>{text}' for text in blocks[1:])}"
+        f"<div id=c-{n}><h1>{blocks[0]}</h1><p>Filed by our desk.</p>{''.join(f'<p>{text}' for text in blocks[1:])}"
         f"<div class=x>Tell a friend about us!</div></div><div class=d>{''.join(readers)}</div>"
         f"<div class=f>{prose(-1, 300)}</div>"
     )
@@ -103,6 +103,12 @@ def test_recurring_text_is_kept_unless_a_valid_class_writes_it(spark):
         ),
         ("<form><div class='has-sidebar'><h1>T</h1><p>x</p><div class=sidebar>side</div></div></form>", ["T", "x"]),
         ("<nav>menu</nav><article></article><footer>foot</footer>", []),
+        ("<div class=c1><p>far longer aside</div><div class=c2><h1>Title</h1><p>text</div>", ["Title", "text"]),
+        ("<div><p>one<p>aside</div><div><p>the longer<p>text</div><div>advert</div>", ["the longer", "text"]),
+        ("<table><tr><td><a href=/>a</a><td>the first<br><br>and second<td>side</table>", ["the first", "and second"]),
+        ("<div><div>first</div><div><p>second</div></div><div class=x>other</div>", ["first", "second"]),
+        ("<main><p>lead<div class=x><p>the long body</div><div class=y><p>aside</div>", ["lead", "the long body"]),
+        ("<div class=post><div class=x>lead</div><div class=y>the body</div></div><p>aside", ["lead", "the body"]),
         ("plain text", ["plain text"]),
         ("<p>cut off<a href='", ["cut off"]),
     ],
