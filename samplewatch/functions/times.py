@@ -15,8 +15,8 @@ MICROS_PER_SECOND = 1_000_000
 DAYS_PER_YEAR = 365.25
 # A filter on days is at most so many ranges.
 DAY_RANGES = 16
-# 5 to 14 October 1582. A bound on its way to Parquet passes through Java's old calendar, which lacks them.
-_MISSING_DAYS = range(-141_437, -141_427)
+# 4 to 15 October 1582. No bound may lie in between, since it reaches Parquet through a calendar that lacks those days.
+_CALENDAR_REFORM = frozenset(range(-141_438, -141_426))
 
 
 def add_days(timestamp: Column, days: int) -> Column:
@@ -88,7 +88,7 @@ def around_days(date: Column, days: Collection[int], whole_months: bool = False)
     It is ranges that leave out the widest gaps. Parquet skips files and row groups by those, whereas it
     would treat a long list of days as one range, which a single stray date stretches over everything.
     """
-    days = sorted({*days, *(_MISSING_DAYS.start - 1 for day in days if day in _MISSING_DAYS)})
+    days = sorted(days if _CALENDAR_REFORM.isdisjoint(days) else _CALENDAR_REFORM.union(days))
     gaps = sorted((gap for gap in zip(days, days[1:]) if gap[1] > gap[0] + 1), key=lambda gap: gap[0] - gap[1])
     bounds = sorted([*days[:1], *days[-1:], *(day for gap in gaps[: DAY_RANGES - 1] for day in gap)])
     dates = [F.date_from_unix_date(F.lit(day)) for day in bounds]
