@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samplewatch.llm import decontamination, language_id, mixing, near_duplicates, queries, secret_scan, tables
-from samplewatch.sources.scratch import materialize, new_folder, temporary_tables
+from samplewatch.sources.scratch import new_folder, temporary_tables
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,9 +58,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in a folder. Each reads the last one's result from Parquet."""
-    docs = tables.documents(spark, sf_dir)
-    with temporary_tables(spark) as keep:
-        for number, (_, stage) in enumerate(STAGES, 1):
-            store = keep if number == len(STAGES) else materialize
-            docs = store(stage(spark, docs, sf_dir))
-    return docs
+
+    def after(count: int) -> DataFrame:
+        if not count:
+            return tables.documents(spark, sf_dir)
+        _, stage = STAGES[count - 1]
+        # A stage's input is removed once its result is written, so the corpus is never stored more than twice.
+        with temporary_tables(spark) as keep:
+            return keep(stage(spark, after(count - 1), sf_dir))
+
+    return after(len(STAGES))
