@@ -24,14 +24,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hang each node's greater neighbours on its least neighbour."""
     least = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return links.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    return links.join(_dealt_anew(least), "root", "left").select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hang each node and its lesser neighbours on the least of those."""
     least = links.groupBy("node").agg(F.min("root").alias("least"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return links.join(least, "node").select(moved.alias("node"), F.col("least").alias("root")).distinct()
+    hung = links.join(_dealt_anew(least), "node")
+    return hung.select(moved.alias("node"), F.col("least").alias("root")).distinct()
+
+
+def _dealt_anew(minima: DataFrame) -> DataFrame:
+    """Spark splits a join's hot keys only if both sides are shuffled for it, and not one reused from an aggregation."""
+    return minima.hint("rebalance")
 
 
 def _are_stars(links: DataFrame) -> bool:
