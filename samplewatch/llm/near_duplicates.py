@@ -24,7 +24,7 @@ from samplewatch.llm.columns import digest, map_texts, or_empty, packed, row_dig
 from samplewatch.llm.odd_sketch import SIGNATURE, Sketcher
 from samplewatch.llm.spanning import spanning_links
 from samplewatch.operators.components import connected_components
-from samplewatch.operators.skew import join_lookup
+from samplewatch.operators.skew import broadcast_if_small, join_lookup
 from samplewatch.sources.scratch import materialize, temporary_tables
 
 THRESHOLD = 0.8
@@ -75,9 +75,9 @@ def _components(docs: DataFrame, sketcher: Sketcher, block_members: int) -> Data
         texts = texts.agg(first, F.any_value("bands").alias("bands"), F.any_value("sketch").alias("sketch"))
         texts = materialize(texts.withColumn("node", F.monotonically_increasing_id()))
 
-        clustered = materialize(_clusters(texts, sketcher, block_members))
+        clustered = broadcast_if_small(materialize(_clusters(texts, sketcher, block_members)))
         size = F.greatest(F.octet_length("text"), F.lit(BLOCK_BYTES // block_members))
-        members = materialize(join_lookup(docs.drop("doc_id"), clustered, ["document"]).withColumn("size", size))
+        members = materialize(docs.drop("doc_id").join(clustered, "document").withColumn("size", size))
         members = members.drop("document").withColumn("text", F.col("text").cast("binary"))
         roots = connected_components(spanning_links(members, partial(_exact_test, sketcher), BLOCK_BYTES))
 
