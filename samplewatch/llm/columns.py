@@ -17,8 +17,11 @@ def or_empty(text: Column | str) -> Column:
 
 
 def digest(content: Column) -> Column:
-    """A content address: the first 16 bytes of SHA-256."""
-    return F.unhex(F.substring(F.sha2(content, 256), 1, 32))
+    """A content address: the first 16 bytes of SHA-256.
+
+    It is never null, or a join on it would compute it a second time just to filter nulls out.
+    """
+    return F.coalesce(F.unhex(F.substring(F.sha2(content, 256), 1, 32)), F.lit(b""))
 
 
 def row_digest(doc_id: Column, text: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from samplewatch.llm.columns import digest, let
 from samplewatch.llm.urls import canonical_url
 from samplewatch.llm.warc import HEADERS, header
-from samplewatch.operators.skew import join_lookup
+from samplewatch.operators.skew import broadcast_if_small, join_lookup
 from samplewatch.sources.scratch import materialize, temporary_tables
 
 RESOLVED = "resolved"
@@ -65,8 +65,8 @@ def resolve_revisits(records: DataFrame, accept_unvalidated: bool = False) -> Da
     is_full = (F.col("warc_type") == "response") & (F.col("status") == 200) & F.isnotnull("payload")
     is_full &= ~F.coalesce("is_partial", F.lit(False))
     capture = ("record_id", "captured_at", "headers", "payload_digest")
-    identity = F.struct("record_id", "url", F.unix_micros("captured_at"), F.xxhash64("headers", "payload"))
-    key = F.when(is_full, digest(F.to_json(identity))).alias("response_key")
+    identity = digest(F.concat_ws("\n", F.xxhash64(*capture, "payload"), "record_id", "url"))
+    key = F.when(is_full, identity).alias("response_key")
 
     with temporary_tables(records.sparkSession) as keep:
         revisit = F.when(is_revisit, F.struct("url", *capture)).alias("revisit")
@@ -77,8 +77,10 @@ def resolve_revisits(records: DataFrame, accept_unvalidated: bool = False) -> Da
         matched = keep(join_lookup(revisits, in_force, ["canonical_url", "captured_at"], "left"))
         wanted = keep(matched.select("response_key").distinct())
 
-    responses = records.where(is_full).select(key, F.struct(*capture, "payload").alias("response"))
-    referred_to = join_lookup(responses, wanted, ["response_key"], "left_semi").dropDuplicates(["response_key"])
+    response = F.struct(*capture, "payload").alias("response")
+    responses = records.where(is_full).select(identity.alias("response_key"), response)
+    referred_to = responses.join(broadcast_if_small(wanted), "response_key", "left_semi")
+    referred_to = referred_to.dropDuplicates(["response_key"])
     has_response = F.isnotnull("response_key")
     pairs = join_lookup(matched.where(has_response), referred_to, ["response_key"])
     return _judge(pairs.unionByName(matched.where(~has_response), allowMissingColumns=True), accept_unvalidated)

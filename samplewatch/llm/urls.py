@@ -31,19 +31,16 @@ def canonical_url(url: Column) -> Column:
     sorted by name. ``http`` and ``https`` stay apart, and so do paths with and without a final slash.
     """
 
-    def from_trimmed(url: Column) -> Column:
-        scheme, _, port, path, query = (F.regexp_extract(url, _URL, group) for group in range(1, 6))
-        address = let(F.concat(F.lower(scheme), F.lit(":"), port), _scheme_and_port)
-        resource = F.concat(let(path, _without_dots), let(query, _sorted_query))
-        return let(address, lambda it: F.concat(it["scheme"], F.lit("://"), host_of(url), it["port"], resource))
+    def from_parts(parts: Column) -> Column:
+        scheme, host, port, path, query = (F.get(parts, index) for index in range(5))
+        is_implied = (port == "") | F.concat_ws(":", F.lower(scheme), port).isin(*_DEFAULT_PORTS)
+        origin = F.lower(F.concat(scheme, F.lit("://"), F.rtrim(host, F.lit("."))))
+        port = F.when(is_implied, "").otherwise(F.concat(F.lit(":"), port))
+        return F.concat(origin, port, _without_dots(path), _sorted_query(query))
 
-    return let(_plain_escapes(F.trim(url)), from_trimmed)
-
-
-def _scheme_and_port(both: Column) -> Column:
-    is_implied = both.isin(*_DEFAULT_PORTS) | both.endswith(":")
-    port = F.when(is_implied, "").otherwise(F.concat(F.lit(":"), F.substring_index(both, ":", -1)))
-    return F.struct(F.substring_index(both, ":", 1).alias("scheme"), port.alias("port"))
+    # Without its fragment a URL has no "#", so that can separate its parts. One that doesn't match has only one part.
+    plain = let(F.substring_index(F.trim(url), "#", 1), _plain_escapes)
+    return let(F.split(F.regexp_replace(plain, f"(?s){_URL}.*", "$1#$2#$3#$4#$5"), "#"), from_parts)
 
 
 def _plain_escapes(url: Column) -> Column:
@@ -72,4 +69,5 @@ def _sorted_query(query: Column) -> Column:
     """Parameters of one name keep their order, since it may matter."""
     parameters = F.filter(F.split(query, "&"), lambda parameter: (parameter != "") & ~parameter.rlike(_TRACKING))
     keyed = F.transform(parameters, lambda it, index: F.struct(F.substring_index(it, "=", 1), index, it.alias("text")))
-    return F.regexp_replace(F.array_join(F.sort_array(keyed)["text"], "&"), "^(?=.)", "?")
+    ordered = F.array_join(F.sort_array(keyed)["text"], "&")
+    return F.when(query == "", "").otherwise(F.regexp_replace(ordered, "^(?=.)", "?"))

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from samplewatch.llm.columns import let
+from samplewatch.functions.evaluation import computed_once
 
 HEADERS = "array<struct<name: string, value: string>>"
 
@@ -49,36 +49,37 @@ def parse_records(archive: DataFrame) -> DataFrame:
     ``is_partial`` (truncated or segmented) from the WARC fields, and ``status``, ``headers`` and ``payload``
     from the HTTP message. Whatever is missing or malformed is null. Every row gives one row.
     """
-
-    def described(fields: Column, http: Column, block: Column) -> Column:
-        def field(name: str) -> Column:
-            return F.get(F.regexp_extract_all(fields, F.lit(rf"\n(?i:WARC-{name}):[ \t]*([^\r\n]*[^\s])")), 0)
-
-        status = F.regexp_extract(http, r"^HTTP/[\d.]+ +(\d{3})\b", 1).try_cast("int")
-        return F.struct(
-            field("Record-ID").alias("record_id"),
-            F.lower(field("Type")).alias("warc_type"),
-            field("Target-URI").alias("url"),
-            field("Date").try_cast("timestamp").alias("captured_at"),
-            field("Profile").alias("profile"),
-            field("Payload-Digest").alias("payload_digest"),
-            F.isnotnull(field("(?:Truncated|Segment-Number)")).alias("is_partial"),
-            status.alias("status"),
-            _parse_headers(http).alias("headers"),
-            F.coalesce(_after(block, http), block).alias("payload"),
-        )
-
-    def from_fields(record: Column, fields: Column) -> Column:
-        length = F.regexp_extract(fields, r"\n(?i:Content-Length):[ \t]*(\d+)", 1).try_cast("int")
-        return let(F.substring(_after(record, fields), 1, length), lambda block: from_block(fields, block))
-
-    def from_block(fields: Column, block: Column) -> Column:
-        http = F.when(block.cast("string").startswith("HTTP/"), _head(block))
-        return let(http, lambda http: described(fields, http, block))
-
-    parsed = let(F.col("record"), lambda record: let(_head(record), lambda fields: from_fields(record, fields)))
-    # Unlike a projection, a generator isn't copied into every filter that follows it.
-    return archive.select(F.inline(F.array(parsed)))
+    record, fields, block, http = map(F.col, ("record", "fields", "block", "http"))
+
+    def field(name: str) -> Column:
+        return F.get(F.regexp_extract_all(fields, F.lit(rf"\n(?i:{name}):[ \t]*([^\r\n]*[^\s])")), 0)
+
+    parts = (
+        archive.select(record, _head(record).alias("fields"))
+        .withColumn("block", F.substring(_after(record, fields), 1, field("Content-Length").try_cast("int")))
+        .withColumn("http", F.when(block.cast("string").startswith("HTTP/"), _head(block)))
+    )
+    # What filters ask about is worked out first, and the rest only for the records that pass.
+    outline = computed_once(
+        fields,
+        http,
+        F.lower(field("WARC-Type")).alias("warc_type"),
+        F.isnotnull(field("WARC-(?:Truncated|Segment-Number)")).alias("is_partial"),
+        F.regexp_extract(http, r"^HTTP/[\d.]+ +(\d{3})\b", 1).try_cast("int").alias("status"),
+        F.coalesce(_after(block, http), block).alias("payload"),
+    )
+    return parts.select(outline).select(
+        field("WARC-Record-ID").alias("record_id"),
+        "warc_type",
+        field("WARC-Target-URI").alias("url"),
+        field("WARC-Date").try_cast("timestamp").alias("captured_at"),
+        field("WARC-Profile").alias("profile"),
+        field("WARC-Payload-Digest").alias("payload_digest"),
+        "is_partial",
+        "status",
+        _parse_headers(http).alias("headers"),
+        "payload",
+    )
 
 
 def header(headers: Column, name: str) -> Column:
