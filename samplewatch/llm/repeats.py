@@ -23,7 +23,7 @@ from samplewatch.llm.anchors import ANCHORED, find_segments
 from samplewatch.llm.arrays import Ragged, bytes_of, ranges, runs_of_size, whole_groups
 from samplewatch.llm.columns import digest, gaps, let, map_texts, merge_spans, or_empty, row_digest, span
 from samplewatch.llm.suffix_sort import sort_suffixes
-from samplewatch.operators.skew import join_lookup
+from samplewatch.operators.skew import broadcast_if_small, join_lookup
 from samplewatch.sources.scratch import materialize, materialize_measured, temporary_tables
 
 MIN_LENGTH = 400
@@ -58,7 +58,8 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_group: int
         parts = F.transform(gaps(F.col("spans"), F.length(data)), lambda gap: _cut(data, gap).cast("string"))
         return F.array_join(parts, "").cast("binary")
 
-    marked = join_lookup(docs, spans, ["document"], "left").withColumn("spans", F.coalesce("spans", F.array()))
+    marked = docs.join(broadcast_if_small(spans), "document", "left")
+    marked = marked.withColumn("spans", F.coalesce("spans", F.array()))
     n_bytes, kept = F.length("data").cast("long").alias("n_bytes"), let(F.col("data"), remainder).alias("kept")
     text = F.make_valid_utf8(F.col("kept").cast("string"))
     return marked.select("doc_id", n_bytes, "spans", kept).withColumn("text", text)
@@ -121,7 +122,7 @@ def _shared_segments(pieces: DataFrame, anchored: DataFrame) -> DataFrame:
         )
 
     cut_out = let(F.col("data"), lambda data: F.transform("wanted", lambda segment: as_piece(data, segment)))
-    return join_lookup(pieces, wanted, ["document", "offset"]).select("document", F.inline(cut_out))
+    return pieces.join(broadcast_if_small(wanted), ["document", "offset"]).select("document", F.inline(cut_out))
 
 
 def _cut(data: Column, part: Column) -> Column:
