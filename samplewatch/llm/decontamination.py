@@ -2,16 +2,17 @@
 
 Each task cuts its documents into shards and builds a suffix array over the words of each. Every
 suffix of every benchmark item is then found in it by binary search, which gives the suffix's longest
-verbatim match and all its locations. No text is shuffled.
+verbatim match and all its locations. The search shuffles no text.
 
 Words are runs of letters, digits and characters beyond ASCII, with A to Z lowered, and are compared
 by 64-bit hash. A null text has none. The benchmark (``item_id``, ``text``) is broadcast in blocks of
-a measured size; one that needs several blocks takes a pass over the documents for each.
+a measured size. Each further block takes a pass over the documents that writes down only its hits.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -21,10 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samplewatch.llm.arrays import Ragged, bytes_of, lists_by_row, ranges, records, runs_of_size
-from samplewatch.llm.columns import SPANS, merge_spans, packed
+from samplewatch.llm.columns import SPANS, digest, merge_spans
 from samplewatch.llm.suffix_array import STOP, SuffixArray
 from samplewatch.llm.words import ALPHANUMERIC, word_hashes
-from samplewatch.sources.scratch import materialize, measure
+from samplewatch.operators.skew import join_lookup
+from samplewatch.sources.scratch import materialize, measure, temporary_tables
 
 WINDOW = 13
 MIN_PERCENT = 5
@@ -33,6 +35,7 @@ SHARD_BYTES = 2 << 20
 BLOCK_BYTES = 4 << 20
 
 _OVERLAP = f"struct<n_words: long, spans: {SPANS}, item_ids: array<string>>"
+_HITS = ("spans", "item_ids")
 _LONGEST = "item_id string, item_position long, length long, occurrences long, doc_id long, doc_position long"
 
 
@@ -54,7 +57,7 @@ def contamination(
     however often it occurs; an item without one causes hits but isn't listed. With an empty benchmark
     nothing is hit. Other columns are ignored.
     """
-    overlaps = _with_overlap(packed(docs.select("doc_id", "text")), benchmark, window, block_bytes)
+    overlaps = _with_overlap(docs, F.struct("doc_id"), benchmark, window, block_bytes)
     return _judged(overlaps, min_percent).select("row.doc_id", "*").drop("row")
 
 
@@ -66,7 +69,7 @@ def remove_contaminated(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The rows that ``contamination`` finds clean, with all their columns. Empty and null texts stay."""
-    overlaps = _with_overlap(packed(docs), benchmark, window, block_bytes)
+    overlaps = _with_overlap(docs, F.struct("*"), benchmark, window, block_bytes)
     return _judged(overlaps, min_percent).where(~F.col("contaminated")).select("row.*")
 
 
@@ -117,18 +120,36 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
         yield benchmark.sparkSession.sparkContext.broadcast(block.toArrow())
 
 
-def _with_overlap(rows: DataFrame, benchmark: DataFrame, window: int, block_bytes: int) -> DataFrame:
-    """Each packed ``row`` with its ``n_words``, and the ``spans`` and ``item_ids`` of its matches."""
+def _with_overlap(docs: DataFrame, row: Column, benchmark: DataFrame, window: int, block_bytes: int) -> DataFrame:
+    """Each document's ``row`` with its ``n_words``, and the ``spans`` and ``item_ids`` of its matches."""
     if window < 1:
         raise ValueError("window must be at least one word.")
-    rows = rows.withColumns({"spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")})
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
-        # Ending the pass first means that no task holds two blocks.
-        rows = materialize(rows) if number else rows
-        so_far = (F.concat(name, f"overlap.{name}").alias(name) for name in ("spans", "item_ids"))
-        rows = rows.withColumn("overlap", _overlap(F.col("row.text"), block, window))
-        rows = rows.select("row", "overlap.n_words", *so_far)
-    return rows
+    blocks, text = _blocks(benchmark, block_bytes), F.col("text")
+    searched = (row.alias("row"), _overlap(text, next(blocks), window).alias("overlap"))
+    further = _stored_hits(docs, blocks, window)
+    if further is None:
+        return docs.select(*searched).select("row", "overlap.*")
+
+    # The id tells a text's copies apart, so that the join can spread them over tasks.
+    rows = docs.select(*searched, "doc_id", digest(text).alias("content"))
+    hits = (F.concat(f"overlap.{name}", F.coalesce(name, F.array())).alias(name) for name in _HITS)
+    return join_lookup(rows, further, ["content"], "left").select("row", "overlap.n_words", *hits)
+
+
+def _stored_hits(docs: DataFrame, blocks: Iterator[Broadcast], window: int) -> DataFrame | None:
+    """The ``spans`` and ``item_ids`` of each ``content`` that any of the blocks hits. None without blocks."""
+    text, tables = F.col("text"), []
+    with temporary_tables(docs.sparkSession) as keep:
+        for block in blocks:
+            searched = docs.select(text, _overlap(text, block, window).alias("overlap")).select(text, "overlap.*")
+            hits = searched.where(F.size("spans") > 0).select(digest(text).alias("content"), *_HITS)
+            tables.append(materialize(hits.dropDuplicates(["content"])))
+            # Its hits are on storage, so no task can need the block again.
+            block.destroy()
+        if not tables:
+            return None
+        by_content = reduce(DataFrame.union, tables).groupBy("content")
+        return keep(by_content.agg(*(F.flatten(F.collect_list(name)).alias(name) for name in _HITS)))
 
 
 def _judged(overlaps: DataFrame, min_percent: float) -> DataFrame:

@@ -8,7 +8,17 @@ import pytest
 
 from samplewatch.llm import queries
 from samplewatch.llm.decontamination import contamination, longest_matches, remove_contaminated
-from tests.llm.corpus import documents, given_rows, in_any_order, odd_documents, odd_texts, prose, table
+from samplewatch.sources.scratch import materialize
+from tests.llm.corpus import (
+    documents,
+    given_rows,
+    in_any_order,
+    odd_documents,
+    odd_texts,
+    prose,
+    table,
+    with_clashing_columns,
+)
 
 BENCHMARK = "item_id long, text string"
 
@@ -57,6 +67,17 @@ def test_overlaps_match_brute_force_in_one_block_or_several(spark, tangle, block
     assert found(result) == in_any_order(brute_force(enumerate(texts), items, 7))
 
 
+def test_further_blocks_store_only_their_hits(spark, as_if_large):
+    items = [(n, prose(n, 20)) for n in range(6)]
+    texts = [text for _, text in items] * 5 + [None, "", *(prose(100 + n, 50) for n in range(40))]
+    docs = materialize(with_clashing_columns(documents(spark, texts)))
+    clean = remove_contaminated(docs, table(spark, items, BENCHMARK), block_bytes=300)
+    assert clean.dtypes == docs.dtypes
+    assert sorted(row.doc_id for row in clean.collect()) == list(range(30, 72))
+    stored = [spark.read.parquet(name) for name in set(clean.inputFiles()) - set(docs.inputFiles())]
+    assert stored and not any({"row", "text"} & set(part.columns) or part.count() > len(items) for part in stored)
+
+
 def test_every_suffix_gets_its_longest_match_and_first_location(spark, tangle):
     texts, items = tangle
     suffixes = [(doc_id, at, text[at:]) for doc_id, text in enumerate(map(words, texts)) for at in range(len(text))]
