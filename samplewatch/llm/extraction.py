@@ -205,5 +205,5 @@ def _blocks(template: Template, markup: str) -> Iterator[tuple[int | None, str,
     page = tokenize(markup)
     (slots, _), article = template.nest(page), template.article(page)
     for index, text in page.texts.items():
-        if page.keys[index] not in template.places:
+        if index in article or page.keys[index] not in template.places:
             yield slots[index], text, index in article

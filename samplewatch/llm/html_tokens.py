@@ -104,7 +104,8 @@ class _Reader:
         self._pieces: list[str] = []
         self._unlinked = 0
         self._in_link = self._after_break = False
-        self._muted_by: str | None = None
+        # The tag of an open inline element that is furniture, once more for each of its kind open inside it.
+        self._muted_by: list[str] = []
 
     def read_text(self, text: str) -> None:
         if not self._muted_by:
@@ -126,8 +127,8 @@ class _Reader:
             self._after_break = True
         elif tag in _INLINE_BOXES:
             self._in_link |= tag == "a" and "href" in attributes.lower()
-            if not self._muted_by and self._judge(tag, _parse_attributes(attributes)):
-                self._muted_by = tag
+            if tag in self._muted_by[-1:] or not self._muted_by and self._judge(tag, _parse_attributes(attributes)):
+                self._muted_by.append(tag)
 
     def end(self, tag: str) -> None:
         if self._open[tag]:
@@ -135,8 +136,8 @@ class _Reader:
         elif tag == "p":
             self._end_block()
         self._in_link &= tag != "a"
-        if tag == self._muted_by:
-            self._muted_by = None
+        if tag in self._muted_by[-1:]:
+            self._muted_by.pop()
 
     def close(self, tag: str) -> None:
         """End the innermost open element of this tag, and all inside it."""
@@ -178,7 +179,7 @@ class _Reader:
             self.page.texts[len(self.page.keys)] = text
             prose = 0 if self._furniture[-1] or is_menu else max(self._unlinked, 1)
             self._add(_extend(self._paths[-1], f" {text}"), TEXT, prose)
-        self._pieces, self._unlinked, self._after_break, self._muted_by = [], 0, False, None
+        self._pieces, self._unlinked, self._after_break, self._muted_by = [], 0, False, []
 
     def _add(self, key: int, kind: int, prose: int = 0) -> None:
         self.page.keys.append(key)

@@ -91,6 +91,9 @@ class Template:
         it, so that a short article still beats a long sidebar, and otherwise on this page. Around the
         core, an element marked as the article is taken whole, and one marked as the main part gives its
         own paragraphs. The last headline before the end belongs to it too.
+
+        What the template writes is left out, unless that is most of a marked article. The host's pages
+        are then versions of one story, and what they share is the story itself.
         """
         holders, ends, times = self.holders(page), _element_ends(page), Counter(page.keys)
         held = self.prose_held(page, holders)
@@ -107,7 +110,13 @@ class Template:
         chosen = {index for first in (start, *headlines[-1:]) for index in range(first, ends[first])}
         main = [index for index in around if page.kinds[index] == MAIN][-1:]
         chosen.update(index for index, (holder, _) in enumerate(holders) if holder in main)
-        return {index for index in chosen if page.prose[index] and page.keys[index] not in self.places}
+        texts = {index for index in chosen if page.prose[index]}
+        written = {index for index in texts if page.keys[index] in self.places}
+        if written and page.kinds[start] == ARTICLE:
+            shared = Template(None).prose_held(page, holders)[core] - held[core]
+            if shared > merit(core)[0]:
+                written.difference_update(range(start, ends[start]))
+        return texts - written
 
 
 def enclosing_elements(page: Page) -> list[int]:

@@ -81,6 +81,13 @@ def test_recurring_text_is_kept_unless_a_valid_class_writes_it(spark):
     assert extracted(table(spark, rows, PAGES)) == in_any_order((n, "\n\n".join(blocks)) for n, (_, blocks) in cases)
 
 
+def test_a_host_with_versions_of_one_story_keeps_the_story_whole(spark):
+    versions = [[prose(0, 40), prose(1, 40), f"Update {n}.", prose(2, 40)] for n in range(6)]
+    pages = (f"<main><p>Welcome.</p><article><p>{'<p>'.join(blocks)}</article></main>" for blocks in versions)
+    rows = [(n, "https://live.example/", markup) for n, markup in enumerate(pages)]
+    assert extracted(table(spark, rows, PAGES)) == in_any_order(enumerate(map("\n\n".join, versions)))
+
+
 @pytest.mark.parametrize(
     "markup, blocks",
     [
@@ -109,6 +116,7 @@ def test_recurring_text_is_kept_unless_a_valid_class_writes_it(spark):
         ("<div><div>first</div><div><p>second</div></div><div class=x>other</div>", ["first", "second"]),
         ("<main><p>lead<div class=x><p>the long body</div><div class=y><p>aside</div>", ["lead", "the long body"]),
         ("<div class=post><div class=x>lead</div><div class=y>the body</div></div><p>aside", ["lead", "the body"]),
+        ("<p>a <span class=ad><span>buy</span> now</span> b", ["a b"]),
         ("plain text", ["plain text"]),
         ("<p>cut off<a href='", ["cut off"]),
     ],
