@@ -109,8 +109,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group under links of 85% similarity, and whether it is the one to keep."""
-    return near_duplicates.near_duplicates(tables.documents(spark, data_dir), threshold=0.85)
+    """Each document's group under links of 85% similarity, and whether its id is the one that names the group."""
+    groups = near_duplicates.near_duplicates(tables.documents(spark, data_dir), threshold=0.85)
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:

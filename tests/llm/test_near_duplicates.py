@@ -94,6 +94,13 @@ def test_one_row_of_a_group_stays_even_where_ids_are_null_or_tie(spark):
     assert in_any_order((row.doc_id, row.text[:50]) for row in kept.collect()) == [(9, one[:50]), (None, other[:50])]
 
 
+def test_the_report_keeps_every_row_whose_id_names_its_group(spark, tmp_path):
+    rows = [(doc_id, f"{prose(0, 200)} {end}") for doc_id, end in ((1, "x"), (1, "y"), (2, "z"))]
+    table(spark, rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    report = queries.near_duplicate_groups(spark, str(tmp_path))
+    assert in_any_order(report.drop("n_shingles")) == [(1, 1, True), (1, 1, True), (2, 1, False)]
+
+
 def test_an_empty_table(spark):
     assert not near_duplicates(documents(spark, [])).collect()
 
