@@ -33,7 +33,9 @@ def digest_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def digest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard report as one chat message, and the form body that would deliver it."""
-    return digest_outbox(spark, data_dir).select("message", "form_body")
+    outbox = empty_outbox(spark)
+    notify.announce_samples(tables.samples(spark, data_dir), outbox, _newest_poll(spark, data_dir))
+    return outbox.read().select("message", "form_body")
 
 
 def digest_per_run(spark: SparkSession, data_dir: str) -> DataFrame:

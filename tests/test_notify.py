@@ -41,6 +41,13 @@ def test_a_run_that_inserts_nothing_still_leaves_a_digest(spark, tmp_path):
     assert rows_of(outbox, "inserted", "history_rows", "message") == [(0, 0, "Hi\n**King County - RSV**: Nothing.")]
 
 
+def test_a_plain_table_gets_one_digest_for_each_run(spark, outbox, caplog):
+    for run_id in (1, 1, 2):
+        notify.announce_samples(samples_frame(spark, []), outbox, run_id, KING_RSV, Wording("Hi", "Nothing."))
+    assert rows_of(outbox.read(), "run_id", "message") == [(n, "Hi\n**King County - RSV**: Nothing.") for n in (1, 2)]
+    assert "no sample of RSV in King County" in caplog.text
+
+
 def test_a_stop_between_load_and_digest_loses_no_count(spark, history, outbox):
     ingest.load_snapshots(history, snapshots_frame(spark, {1: [fields(0, "1")]}))
     ingest.load_snapshots(history, snapshots_frame(spark, {2: [fields(1, "2")]}))
