@@ -22,6 +22,8 @@ CHARACTERS = r"[\p{L}\p{N}\p{M}]"
 
 # Appending to a Spark array copies it, so the rolling hash is started afresh after this many steps.
 _STEPS_PER_RUN = 16
+# The strides of a binary search, enough for any array of longs that Spark can hold.
+_STRIDES = [1 << power for power in reversed(range(29))]
 
 
 @dataclass(frozen=True)
@@ -97,12 +99,15 @@ def likeness(one: Column, other: Column) -> Column:
 
 
 def shared_positions(one: Column, other: Column) -> Column:
-    """The positions in one fingerprint whose hash the other has too: where the shared passages lie."""
+    """The positions in one fingerprint whose hash the other has too: where the shared passages lie.
 
-    def positions(shared: Column) -> Column:
-        return F.filter(one, lambda mark: F.array_contains(shared, mark["hash"]))["position"]
+    Each hash is found by binary search, so two long texts that share everything don't take quadratic time.
+    """
+
+    def positions(hashes: Column) -> Column:
+        return F.filter(one, lambda mark: _sorted_contains(hashes, mark["hash"]))["position"]
 
-    return let(F.array_intersect(one["hash"], other["hash"]), positions)
+    return let(F.sort_array(other["hash"]), positions)
 
 
 def spelled(fingerprint: Column) -> Column:
@@ -111,5 +116,12 @@ def spelled(fingerprint: Column) -> Column:
     return F.array_join(marks, ",")
 
 
+def _sorted_contains(values: Column, wanted: Column) -> Column:
+    def advance(lesser: Column, stride: Column) -> Column:
+        return F.when(F.get(values, lesser + stride - 1) < wanted, lesser + stride).otherwise(lesser)
+
+    return F.get(values, F.aggregate(F.lit(_STRIDES), F.lit(0), advance)).eqNullSafe(wanted)
+
+
 def _rotate(value: Column, bits: int) -> Column:
     return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits)) if bits else value

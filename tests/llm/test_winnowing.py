@@ -69,3 +69,13 @@ def test_an_empty_table(spark):
 def test_the_plan_has_neither_python_nor_a_shuffle(spark, data_dir, capsys):
     fingerprints(spark.read.parquet(f"{data_dir}/documents.parquet")).explain()
     assert not re.search("Python|Arrow|Exchange", capsys.readouterr().out)
+
+
+def test_shared_positions_of_very_long_and_of_empty_fingerprints(spark):
+    def marks(count, step):
+        return F.expr(f"transform(sequence(0, {count - 1}), n -> struct(xxhash64(n * {step}) as hash, n as position))")
+
+    one, other = marks(150_000, 1), marks(50_000, 2)
+    none = F.slice(other, 1, 0)
+    found = spark.range(1).select(*(shared_positions(*pair) for pair in [(one, other), (one, none), (none, one)]))
+    assert tuple(found.first()) == (list(range(0, 100_000, 2)), [], [])
