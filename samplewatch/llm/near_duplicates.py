@@ -4,7 +4,8 @@
 2. Texts that share a band are compared by their sketches. Pairs that may reach the threshold join
    them into clusters. So far no text has been shuffled.
 3. The texts of each cluster are brought together. Pairs that pass the sketch test are confirmed on
-   their full shingle sets, and the confirmed links give the components.
+   their full shingle sets, and the confirmed links give the components. In a cluster of many blocks,
+   a text is sent only to those in which another shares a band with it.
 
 No bucket or cluster is capped, and none has to fit in a task; see ``spanning``. There are no false
 links. A pair right at the threshold is missed about once in 100,000, and closer pairs far less often.
@@ -48,7 +49,7 @@ def near_duplicates(
 
     A component keeps its least id and is named by it. Null ids come last, and equal ones go by their
     texts' digests. Every row gets a result; rows equal in id and text get the same. Other columns are
-    ignored. ``block_members`` bounds a task's work and doesn't affect the result.
+    ignored. ``block_members`` bounds a task's work; at any value, no link within a band is lost.
     """
     return _components(docs, Sketcher(threshold, shingle_words), block_members).drop("document")
 
@@ -58,8 +59,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that ``near_duplicates`` keeps, with all their columns. Of rows equal in id and text, one stays."""
     kept = _components(docs, Sketcher(threshold, shingle_words), BLOCK_MEMBERS).where("kept")
+    kept = broadcast_if_small(materialize(kept.select("document").distinct()))
     rows = packed(docs).withColumn("document", row_digest(F.col("row.doc_id"), F.col("row.text")))
-    return rows.join(kept, "document", "left_semi").dropDuplicates(["document"]).select("row.*")
+    # Repeated rows collapse before the shuffle, which the join then reuses, so they never pile up in one task.
+    return rows.dropDuplicates(["document"]).join(kept, "document", "left_semi").select("row.*")
 
 
 def _components(docs: DataFrame, sketcher: Sketcher, block_members: int) -> DataFrame:
@@ -75,11 +78,13 @@ def _components(docs: DataFrame, sketcher: Sketcher, block_members: int) -> Data
         texts = texts.agg(first, F.any_value("bands").alias("bands"), F.any_value("sketch").alias("sketch"))
         texts = materialize(texts.withColumn("node", F.monotonically_increasing_id()))
 
-        clustered = broadcast_if_small(materialize(_clusters(texts, sketcher, block_members)))
+        candidates = materialize(_candidates(texts))
+        clustered = broadcast_if_small(materialize(_clusters(candidates, sketcher, block_members)))
         size = F.greatest(F.octet_length("text"), F.lit(BLOCK_BYTES // block_members))
         members = materialize(docs.drop("doc_id").join(clustered, "document").withColumn("size", size))
         members = members.drop("document").withColumn("text", F.col("text").cast("binary"))
-        roots = connected_components(spanning_links(members, partial(_exact_test, sketcher), BLOCK_BYTES))
+        buckets = candidates.select("node", "buckets")
+        roots = connected_components(spanning_links(members, partial(_exact_test, sketcher), BLOCK_BYTES, buckets))
 
         rooted = texts.join(roots, "node", "left").select("content", "first", F.coalesce("root", "node").alias("root"))
         rooted = materialize(rooted)
@@ -97,15 +102,18 @@ def _components(docs: DataFrame, sketcher: Sketcher, block_members: int) -> Data
         )
 
 
-def _clusters(texts: DataFrame, sketcher: Sketcher, block_members: int) -> DataFrame:
-    """The texts that have a plausible partner, each with its cluster as ``group``."""
+def _candidates(texts: DataFrame) -> DataFrame:
+    """The texts that share a band with another, each with those bands as ``buckets``."""
     banded = texts.select("node", F.explode("bands").alias("group"))
     shared = materialize(banded.groupBy("group").count().where(F.col("count") > 1))
     # The text that meets the most others in its buckets lies nearest the middle of its group.
     buckets = join_lookup(banded, shared, ["group"]).groupBy("node")
     buckets = buckets.agg(F.collect_list("group").alias("buckets"), F.sum("count").alias("centrality"))
-    candidates = materialize(buckets.join(texts.select("node", "sketch", "first.document"), "node"))
+    return buckets.join(texts.select("node", "sketch", "first.document"), "node")
+
 
+def _clusters(candidates: DataFrame, sketcher: Sketcher, block_members: int) -> DataFrame:
+    """The texts that have a plausible partner, each with its cluster as ``group``."""
     in_buckets = candidates.select(F.explode("buckets").alias("group"), "node", "centrality", "sketch")
     plausible = spanning_links(in_buckets.withColumn("size", F.lit(1)), partial(_sketch_test, sketcher), block_members)
     return connected_components(plausible).withColumnRenamed("root", "group").join(candidates.drop("buckets"), "node")

@@ -3,7 +3,8 @@
 A task searches one tile of members and returns one link per member at most, so the output is linear.
 A small group is one tile. A large one is cut into blocks, each of which also gets the group's most
 central member. All that connects to that leader is connected, which settles a tight group in linear
-time. Only the members left over are then compared with the other blocks, so no link is lost.
+time. Only the members left over are then compared with the other blocks, so no link is lost. Where
+links need a common bucket, a member visits only blocks that have one of its own, so chains are linear too.
 """
 
 import itertools
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samplewatch.llm.arrays import whole_groups
-from samplewatch.operators.skew import join_lookup
+from samplewatch.operators.skew import broadcast_if_small, join_lookup
 from samplewatch.session import shuffle_partitions
 from samplewatch.sources.scratch import materialize, materialize_counted
 
@@ -25,11 +26,12 @@ PairTest = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
 _TILE = ("group", "low_block", "high_block")
 
 
-def spanning_links(members: DataFrame, test: PairTest, block_size: int) -> DataFrame:
+def spanning_links(members: DataFrame, test: PairTest, block_size: int, buckets: DataFrame | None = None) -> DataFrame:
     """Links ``(a, b)`` that connect just those nodes that passing pairs within a group connect.
 
     ``members`` reads from storage. It has the longs ``group``, ``node``, ``centrality`` and ``size``, and
     whatever the test needs. A tile holds one or two blocks, whose sizes add up to about ``block_size`` each.
+    With a stored table of each ``node`` and its array of ``buckets``, pairs that share none may go untested.
     """
 
     def blocks_for(size: Column) -> Column:
@@ -55,14 +57,30 @@ def spanning_links(members: DataFrame, test: PairTest, block_size: int) -> DataF
         blocks_for(F.when(~settled, F.col("size"))).alias("loose_blocks"),
         blocks_for(F.when(settled, F.col("size"))).alias("settled_blocks"),
     )
-    # The loose blocks come first. They meet every block, and the settled ones meet only them.
     loose = F.col("loose_blocks")
-    tiles = (
-        join_lookup(crowd, materialize(counts.where(loose > 0)), ["group"])
+    unsettled, any_unsettled = materialize_counted(counts.where(loose > 0))
+    if not any_unsettled:
+        return first.select("a", "b")
+
+    # The loose blocks come first. They can reach every block, and the settled ones only them.
+    dealt = (
+        join_lookup(crowd, unsettled, ["group"])
         .withColumn("block", F.when(settled, loose + _one_of("settled_blocks")).otherwise(_one_of("loose_blocks")))
-        .withColumn("partner", F.explode(_up_to(F.when(settled, loose).otherwise(loose + F.col("settled_blocks")))))
+        .withColumn("reach", F.when(settled, loose).otherwise(loose + F.col("settled_blocks")))
     )
-    return first.union(_search(tiles, test)).select("a", "b")
+    return first.union(_search(_visits(dealt, buckets), test)).select("a", "b")
+
+
+def _visits(dealt: DataFrame, buckets: DataFrame | None) -> DataFrame:
+    """Each member once for each ``partner``: the blocks below its ``reach`` in which it may have a link."""
+    if buckets is None:
+        return dealt.withColumn("partner", F.explode(_up_to(F.col("reach"))))
+    places = materialize(dealt.select("group", "node", "block", "reach").join(buckets.hint("merge"), "node"))
+    places = places.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    spread = materialize(places.groupBy("group", "bucket").agg(F.collect_set("block").alias("blocks")))
+    partner = F.explode(F.filter("blocks", lambda block: block < F.col("reach"))).alias("partner")
+    partners = join_lookup(places, spread, ["group", "bucket"]).select("group", "node", partner).distinct()
+    return dealt.join(broadcast_if_small(materialize(partners)), ["group", "node"])
 
 
 def _one_of(count: str) -> Column:

@@ -38,6 +38,11 @@ def edited(text, edits, seed):
     return " ".join(words)
 
 
+def one_group(spark, size):
+    members = spark.range(size).select(*(F.col("id").alias(name) for name in ("node", "centrality")))
+    return materialize(members.withColumns({"group": F.lit(0).cast("long"), "size": F.lit(1)}))
+
+
 @pytest.mark.parametrize("block_members", [1024, 8])
 def test_clouds_and_chains_around_the_threshold_match_brute_force(spark, block_members):
     cloud = [edited(prose(0, 200), seed % 6, seed) for seed in range(90)]
@@ -73,12 +78,39 @@ def test_a_large_tight_group_is_settled_in_small_tiles_with_linear_work(spark):
         rows_seen.add(len(rows))
         return lambda row, others: np.ones(len(others), bool)
 
-    members = spark.range(5000).select(*(F.col("id").alias(name) for name in ("node", "centrality")))
-    members = materialize(members.withColumns({"group": F.lit(0).cast("long"), "size": F.lit(1)}))
-    assert in_any_order(spanning_links(members, everything_passes, 100)) == in_any_order((n, 4999) for n in range(4999))
+    links = spanning_links(one_group(spark, 5000), everything_passes, 100)
+    assert in_any_order(links) == in_any_order((n, 4999) for n in range(4999))
     assert rows_seen.value < 5100
 
 
+@pytest.mark.parametrize("settings", ["spark", "as_if_large"])
+def test_a_long_chain_is_linked_whole_with_linear_work(spark, request, settings):
+    request.getfixturevalue(settings)
+    length, rows_seen = 3000, spark.sparkContext.accumulator(0)
+
+    def neighbours_pass(rows):
+        rows_seen.add(len(rows))
+        nodes = rows["node"].to_numpy()
+        return lambda row, others: abs(nodes[others] - nodes[row]) == 1
+
+    members = one_group(spark, length)
+    # Each node lies in two overlapping buckets of four, so it has five others to meet.
+    buckets = members.select("node", F.expr("array(node div 4, -1 - (node + 2) div 4)").alias("buckets"))
+    component = np.arange(length)
+    for a, b in spanning_links(members, neighbours_pass, 50, buckets).collect():
+        component[component == component[a]] = component[b]
+    assert len(set(component)) == 1
+    assert rows_seen.value < 8 * length
+
+
+def test_repeated_rows_collapse_before_they_are_joined(spark, as_if_large):
+    rows = 50 * [(1, prose(0, 20))] + [(2, prose(1, 20)), (3, prose(1, 20) + " x")]
+    kept = drop_near_duplicates(table(spark, rows, "doc_id long, text string"))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Join") < plan.index("Exchange") < plan.index("partial_first")
+    assert in_any_order(kept) == [rows[0], rows[50]]
+
+
 def test_odd_rows(spark):
     assert in_any_order(near_duplicates(odd_documents(spark))) == in_any_order(
         [(1, 0, 1, True), (2, 0, 2, True), (3, 0, 3, True), (4, 199_996, 4, True), (5, 1, 5, True)]
