@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from samplewatch.operators import trends
+from samplewatch.operators import trends, waves
 from samplewatch.sources import tables
 
 
@@ -54,3 +54,8 @@ def daily_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
 def season_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each wave rose, peaked and faded, by site series and respiratory season."""
     return trends.season_peaks(tables.samples(spark, data_dir))
+
+
+def county_wave_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how many weeks each county's waves run ahead of the overall course, to show which give early warning."""
+    return waves.wave_leads(trends.county_weekly_index(tables.samples(spark, data_dir)))

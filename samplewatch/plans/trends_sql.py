@@ -80,3 +80,14 @@ peaks AS (SELECT {SITE_SERIES}, season, count(*) AS samples, max({VALUE}) AS pea
 SELECT {SITE_SERIES}, season, samples, peak_value, min({DATE}) FILTER ({VALUE} = peak_value) AS peak_date,
        min({DATE}) AS onset_date, max({DATE}) AS end_date
 FROM peaks JOIN seasons USING ({SITE_SERIES}, season) WHERE samples >= 5 AND {VALUE} >= peak_value / 2 GROUP BY ALL"""
+
+COUNTY_WAVE_LEADS = f"""
+WITH levels AS MATERIALIZED ({COUNTY_WEEKLY_INDEX}),
+course AS (SELECT pcr_pathogen_target, week, median(level_index) AS overall FROM levels GROUP BY ALL),
+shifts AS (
+    SELECT {SERIES}, ((course.week - levels.week) // 7)::INT AS lead_weeks, count(*) AS weeks,
+           corr(ln(1 + level_index), ln(1 + overall)) AS correlation
+    FROM levels JOIN course USING (pcr_pathogen_target) WHERE abs(course.week - levels.week) <= 56
+    GROUP BY ALL HAVING weeks >= 26 AND min(level_index) < max(level_index) AND min(overall) < max(overall)),
+best AS (SELECT * FROM shifts QUALIFY correlation >= max(correlation) OVER (PARTITION BY {SERIES}) - 1e-9)
+SELECT * FROM best QUALIFY row_number() OVER (PARTITION BY {SERIES} ORDER BY abs(lead_weeks), lead_weeks) = 1"""
