@@ -81,15 +81,17 @@ def name_variants(samples: DataFrame) -> DataFrame:
 
 def implausible_samples(samples: DataFrame) -> DataFrame:
     """One row per stored sample and reason why it can't be right."""
-    value = F.col(VALUE)
-    problems = {
-        "infinite": ~is_finite(value),
-        "negative": is_finite(value) & (value < 0),
-        "future_date": _delay_days() < 0,
-        "empty_name": F.greatest(*(F.trim(name) == "" for name in SITE_SERIES)),
-    }
-    found = F.array_compact(F.array(*(F.when(applies, problem) for problem, applies in problems.items())))
-    return samples.where(F.greatest(*problems.values())).select(*KEY, F.explode(found).alias("problem"), VALUE)
+    return samples.where(is_implausible()).select(*KEY, F.explode(problems()).alias("problem"), VALUE)
+
+
+def is_implausible() -> Column:
+    """Whether a stored sample has any of the ``problems``."""
+    return F.greatest(*_problem_tests().values())
+
+
+def problems() -> Column:
+    """The reasons why a stored sample can't be right, as an array of their names."""
+    return F.array_compact(F.array(*(F.when(applies, problem) for problem, applies in _problem_tests().items())))
 
 
 def gene_agreement(samples: DataFrame, min_dates: int = 5) -> DataFrame:
@@ -123,6 +125,16 @@ def gene_agreement(samples: DataFrame, min_dates: int = 5) -> DataFrame:
     )
 
 
+def _problem_tests() -> dict[str, Column]:
+    value = F.col(VALUE)
+    return {
+        "infinite": ~is_finite(value),
+        "negative": is_finite(value) & (value < 0),
+        "future_date": _delay_days() < 0,
+        "empty_name": F.greatest(*(F.trim(name) == "" for name in SITE_SERIES)),
+    }
+
+
 def _delay_days() -> Column:
     """The days from a sample's collection to the poll that stored it."""
     return F.datediff(utc_date(F.col(POLL)), DATE)

@@ -1,9 +1,11 @@
-"""Audits of the stored samples."""
+"""Audits of the stored samples, and a copy that is cleaned of what they find."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from samplewatch.jobs.curation import CuratedHistory
 from samplewatch.operators import history_audits, renames
 from samplewatch.sources import tables
+from samplewatch.sources.scratch import new_folder
 
 
 def late_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +41,10 @@ def gene_target_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def renamed_site_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of names that belong to one renamed site, judged by the samples that they share."""
     return renames.renamed_site_groups(tables.samples(spark, data_dir))
+
+
+def curated_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy for analysts: spellings unified, impossible samples set aside, renamed sites joined, doubles merged."""
+    curated = CuratedHistory(spark, new_folder(spark, "curated"))
+    curated.publish(tables.samples(spark, data_dir))
+    return curated.samples()

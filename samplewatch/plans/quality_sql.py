@@ -2,6 +2,7 @@
 
 import string
 
+from samplewatch import schema
 from samplewatch.plans.shared_sql import AS_OF_DATE, IS_DETECTED, KEY, MONTH, POLL_DATE, SITE_SERIES
 from samplewatch.schema import DATE, VALUE
 
@@ -68,3 +69,21 @@ reach AS (
     SELECT reach.county, reach.site_name, links.other
     FROM reach JOIN links ON links.county = reach.county AND links.site_name = reach.other)
 SELECT county, site_name, min(other) AS group_name, count(*) AS group_size FROM reach GROUP BY ALL"""
+
+_USUAL_NAMES = ", ".join(
+    f"coalesce((SELECT usual_spelling FROM variants WHERE field = '{name}' AND spelling = {name}), {name}) AS {name}"
+    for name in schema.SITE_SERIES
+)
+
+# The sites are grouped on the respelled rows, by shadowing the table.
+CURATED_HISTORY = f"""
+WITH variants AS MATERIALIZED ({NAME_VARIANTS}),
+respelled AS MATERIALIZED (
+    SELECT * REPLACE ({_USUAL_NAMES})
+    FROM (SELECT * FROM wastewater_samples ANTI JOIN ({IMPLAUSIBLE_SAMPLES}) USING ({KEY}))),
+renamed AS (
+    WITH wastewater_samples AS (SELECT DISTINCT {KEY}, {VALUE} FROM respelled) SELECT * FROM ({RENAMED_SITE_GROUPS}))
+SELECT {KEY}, {VALUE}, poll_timestamp, count(*) OVER (PARTITION BY {KEY}) AS source_rows
+FROM (SELECT respelled.* REPLACE (coalesce(group_name, site_name) AS site_name)
+      FROM respelled LEFT JOIN renamed USING (county, site_name))
+QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY poll_timestamp, {VALUE}) = 1"""

@@ -75,6 +75,8 @@ _SAMPLE_TYPES = {
 
 SAMPLES = struct_type(_SAMPLE_TYPES)
 CORRECTED_SAMPLES = struct_type({**_SAMPLE_TYPES, "revisions": LongType()})
+CURATED_SAMPLES = struct_type({**_KEY_TYPES, VALUE: DoubleType(), POLL: LongType(), "source_rows": LongType()})
+SAMPLES_SET_ASIDE = struct_type({**_SAMPLE_TYPES, "problems": ArrayType(StringType())})
 RANKED_SAMPLES = struct_type({**_SAMPLE_TYPES, "row_num": IntegerType()})
 FEED_RECORDS = struct_type({RECORD_ID: LongType(), POLL: LongType(), **_TEXT_FIELDS})
 LOOKUPS = struct_type({"lookup_id": LongType(), **_KEY_TYPES})
@@ -119,6 +121,7 @@ OUTBOX = struct_type(
         "webhook_url": StringType(),
         "inserted": LongType(),
         "history_rows": LongType(),
+        "warnings": IntegerType(),
         "message": StringType(),
         "form_body": StringType(),
     }
