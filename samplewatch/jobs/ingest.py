@@ -6,13 +6,24 @@ wholly or not at all, and the log alone tells a restarted run which loads are fi
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from samplewatch.functions.times import day_set, month_of
 from samplewatch.operators import constraints, decode, load
 from samplewatch.operators.skew import join_lookup
-from samplewatch.schema import DATE, KEY, LOAD, LOAD_COUNTERS, LOAD_ID, POLL, RECORD_ID, REJECTS, SAMPLE_COLUMNS
+from samplewatch.schema import (
+    BATCH_ID,
+    DATE,
+    KEY,
+    LOAD,
+    LOAD_COUNTERS,
+    LOAD_ID,
+    POLL,
+    RECORD_ID,
+    REJECTS,
+    SAMPLE_COLUMNS,
+)
 from samplewatch.sources import csv_files
 from samplewatch.sources.batches import BatchFolder, StagedBatch
 from samplewatch.sources.csv_text import BAD_HEADER, NO_BODY
@@ -38,9 +49,12 @@ def load_files(history: History, loads: DataFrame, again: bool = False) -> None:
     """Load the files that ``csv_files.list_loads`` names, oldest first. Finished ones aren't opened."""
     if not again:
         loads = loads.join(history.loads(), list(LOAD), "left_anti")
-    with temporary_tables(history.spark):
-        if not loads.isEmpty():
-            apply_loads(history, decode.decode_split(csv_files.split_files(loads)), again)
+    # Spark's reader needs the list of files anyway. Fetching it first spares joining it with the log at every use.
+    listing = loads.toArrow()
+    if listing.num_rows:
+        with temporary_tables(history.spark):
+            split = csv_files.split_files(history.spark.createDataFrame(listing))
+            apply_loads(history, decode.decode_split(split), again)
 
 
 def load_downloads(history: History, downloads: DataFrame, again: bool = False) -> None:
@@ -49,7 +63,7 @@ def load_downloads(history: History, downloads: DataFrame, again: bool = False)
 
 
 def apply_loads(history: History, decoded: DataFrame, again: bool = False) -> None:
-    """Apply the loads that aren't in the log yet, or with ``again`` all of them."""
+    """Apply the loads that aren't in the log yet, or with ``again`` all that haven't been retracted."""
     if batch := stage_loads(history, decoded, again):
         batch.commit()
 
@@ -64,7 +78,7 @@ def stage_loads(
     batch = history.stage()
     finished = history.loads().select(*LOAD)
     with temporary_tables(history.spark):
-        records = decoded if again else join_lookup(decoded, finished, LOAD, "left_anti")
+        records = decoded.where(~history.is_retracted()) if again else join_lookup(decoded, finished, LOAD, "left_anti")
         if on_storage:
             extent = measure(records, **_extent())
         else:
@@ -118,6 +132,14 @@ def quarantine(records: DataFrame, path: str) -> DataFrame:
     return folder.read(REJECTS_PART, REJECTS)
 
 
+def log_with_sizes(history: History) -> DataFrame:
+    """The log, which has one row per load and pass, with the size of the history after each load."""
+    at_start = history.samples(version=0).agg(F.count("*")).scalar()
+    inserted_so_far = F.sum("inserted").over(Window.orderBy(BATCH_ID, *LOAD))
+    lost = sum((F.col(BATCH_ID) > done.version).cast("long") * done.lost for done in history.retractions())
+    return history.loads().withColumn("history_rows", at_start + inserted_so_far - lost)
+
+
 def _extent() -> dict[str, Column]:
     """The count and the bounds of decoded records from which a load is planned."""
     days = day_set(F.when(decode.is_valid(), F.col(DATE)))

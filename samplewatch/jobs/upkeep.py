@@ -60,9 +60,9 @@ def latest_two_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def refresh_latest_two(table: KeyedTable, history: History) -> None:
-    """Build the table on first use. After that, read only the samples added since the last refresh."""
+    """Build the table on first use and after a retraction. Otherwise read only the samples added since."""
     merged, version = table.progress(), history.version()
-    if merged is None:
+    if merged is None or history.retractions(merged, version):
         table.replace(latest_k(history.samples(version), 2), version)
     elif merged < version:
         table.replace(merge_latest_two(table.read(), history.appended(merged, version)), version)
@@ -83,10 +83,11 @@ def current_summary(history: History) -> tuple[DataFrame, DataFrame]:
     refresh_latest_two(latest, history)
     size = KeyedTable(history.spark, f"{history.path}/size", _SIZE, _SIZE.names)
     counted, version = size.progress(), latest.progress()
-    if counted != version:
-        added = history.samples(version) if counted is None else history.appended(counted, version)
-        total = size.read().union(added.select(F.lit(1))).agg(F.sum("samples").alias("samples"))
-        size.replace(total.fillna(0), version)
+    if counted is None or history.retractions(counted, version):
+        size.replace(history.samples(version).agg(F.count("*").alias("samples")), version)
+    elif counted != version:
+        added = history.appended(counted, version).select(F.lit(1))
+        size.replace(size.read().union(added).agg(F.sum("samples").alias("samples")), version)
     return latest.read(), size.read()
 
 

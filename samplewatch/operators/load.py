@@ -43,15 +43,19 @@ def arrival_bounds() -> Column:
     return F.array(*(F.array(F.min(name), F.max(name)) for name in _ARRIVAL))
 
 
-def new_samples(samples: DataFrame, stored: DataFrame, bounds: Bounds = ()) -> DataFrame:
-    """The first record, in load and file order, of every key that ``stored`` lacks.
+def first_arrivals(samples: DataFrame, bounds: Bounds = ()) -> DataFrame:
+    """The first record of every key, in load and file order. Repeats collapse before the shuffle.
 
-    Repeats collapse before the shuffle, and the anti join reuses that shuffle's partitioning.
     Passing the records' ``arrival_bounds`` makes it faster. ``has_nan`` says if any of its records is NaN.
     """
     firsts = (F.min_by(name, "turn").alias(name) for name in (*_ARRIVAL, *_READING))
     keys = samples.withColumn("turn", _turn(bounds)).groupBy(*KEY)
-    return keys.agg(*firsts, F.bool_or(F.isnan(VALUE)).alias("has_nan")).join(stored, list(KEY), "left_anti")
+    return keys.agg(*firsts, F.bool_or(F.isnan(VALUE)).alias("has_nan"))
+
+
+def new_samples(samples: DataFrame, stored: DataFrame, bounds: Bounds = ()) -> DataFrame:
+    """The ``first_arrivals`` of the keys that ``stored`` lacks. The anti join reuses their partitioning."""
+    return first_arrivals(samples, bounds).join(stored, list(KEY), "left_anti")
 
 
 def settle(samples: DataFrame, stored: DataFrame, bounds: Bounds = ()) -> tuple[DataFrame, DataFrame]:

@@ -1,12 +1,12 @@
 """Loading snapshots and CSV downloads into the history."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from samplewatch.jobs import ingest
+from samplewatch.jobs import ingest, retraction
 from samplewatch.operators import decode, extracts, feed_audits, load
 from samplewatch.plans.stores import continued_history, empty_history, history_with_downloads, history_with_snapshots
-from samplewatch.schema import BATCH_ID, KEY, LOAD, LOAD_COUNTERS, LOAD_ID, POLL, RECORD_ID, SAMPLE_COLUMNS
+from samplewatch.schema import BATCH_ID, KEY, LOAD_COUNTERS, LOAD_ID, POLL, RECORD_ID, SAMPLE_COLUMNS
 from samplewatch.sources import tables
 from samplewatch.sources.history import History
 from samplewatch.sources.scratch import measure, temporary_tables
@@ -19,7 +19,7 @@ def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each snapshot's load rejected, inserted and skipped, and the size of the history after it."""
-    log = _log_with_sizes(history_with_snapshots(spark, data_dir))
+    log = ingest.log_with_sizes(history_with_snapshots(spark, data_dir))
     return log.select(POLL, "status", *LOAD_COUNTERS, "history_rows")
 
 
@@ -66,7 +66,7 @@ def replay_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     history = history_with_snapshots(spark, data_dir)
     first_pass = history.loads().select(POLL, F.col("status").alias("first_status"))
     ingest.load_snapshots(history, tables.feed_records(spark, data_dir), again=True)
-    second_pass = _log_with_sizes(history).where(F.col(BATCH_ID) == history.version())
+    second_pass = ingest.log_with_sizes(history).where(F.col(BATCH_ID) == history.version())
     return first_pass.join(second_pass.select(POLL, "status", "total", "inserted", "skipped", "history_rows"), POLL)
 
 
@@ -89,13 +89,16 @@ def ingest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.appended(after=caught_up).select(*SAMPLE_COLUMNS)
 
 
+def retract_load(spark: SparkSession, data_dir: str, poll: int | None = None) -> DataFrame:
+    """What replaces each sample of a snapshot that is taken back; by default, of the one that inserted most."""
+    history = history_with_snapshots(spark, data_dir)
+    if poll is None:
+        poll = measure(history.loads(), poll=F.min_by(POLL, F.struct(-F.col("inserted"), POLL)))["poll"]
+    if poll is not None:
+        retraction.retract_snapshot(history, tables.feed_records(spark, data_dir), poll)
+    return retraction.outcomes(history)
+
+
 def _before_newest_poll(records: DataFrame) -> DataFrame:
     """The feed as it stood one poll ago."""
     return records.where(F.col(POLL) < records.agg(F.max(POLL)).scalar())
-
-
-def _log_with_sizes(history: History) -> DataFrame:
-    """The log, which has one row per snapshot and pass, with the size of the history after each load."""
-    at_start = history.samples(version=0).agg(F.count("*")).scalar()
-    inserted_so_far = F.sum("inserted").over(Window.orderBy(BATCH_ID, *LOAD))
-    return history.loads().withColumn("history_rows", at_start + inserted_so_far)

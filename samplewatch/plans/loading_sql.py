@@ -3,12 +3,14 @@
 from samplewatch.plans.shared_sql import (
     CSV_FILES,
     KEY,
+    LISTINGS,
     NUMBERED_DOWNLOADS,
     SAMPLE_COLUMNS,
     VALID_FEED,
     WITH_DOWNLOADS_LOADED,
     WITH_SNAPSHOTS_LOADED,
 )
+from samplewatch.schema import VALUE
 
 # Extends a table ``loads``, with ``load_no`` and the count of ``records``, by the outcome of each.
 _COUNTED_LOADS = f"""
@@ -68,3 +70,13 @@ INGEST_SNAPSHOT = f"{RESUME_STOPPED_INGEST} WHERE poll_timestamp = (SELECT max(p
 INSERT_IF_ABSENT = f"""
 SELECT record_id, {SAMPLE_COLUMNS} FROM {VALID_FEED} ANTI JOIN wastewater_samples USING ({KEY})
 QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY poll_timestamp, record_id) = 1"""
+
+RETRACT_LOAD = f"""{WITH_SNAPSHOTS_LOADED},
+largest AS (SELECT load_no FROM added GROUP BY ALL ORDER BY count(*) DESC, load_no LIMIT 1),
+removed AS (
+    SELECT {KEY}, poll_timestamp AS retracted_poll, {VALUE} AS retracted_value
+    FROM added WHERE load_no = (FROM largest)),
+refills AS (
+    SELECT * FROM {LISTINGS} WHERE poll_timestamp > (FROM largest) AND poll_timestamp NOT IN (FROM failed)
+    QUALIFY poll_timestamp = min(poll_timestamp) OVER (PARTITION BY {KEY}))
+SELECT * FROM removed LEFT JOIN refills USING ({KEY})"""

@@ -34,7 +34,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not system.exists(target):
         return []
     names = (status.getPath().getName() for status in system.listStatus(target))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(name for name in names if not is_hidden(name))
 
 
 def list_entries(spark: SparkSession, folder: str) -> list[Entry]:
@@ -42,13 +42,21 @@ def list_entries(spark: SparkSession, folder: str) -> list[Entry]:
     system, target = resolve(spark, folder)
     if not system.exists(target):
         raise FileNotFoundError(folder)
-    entries = []
-    for status in system.listStatus(target):
-        path = status.getPath()
-        if not (name := path.getName()).startswith(("_", ".")):
-            details = path.toUri().toString(), status.getLen(), status.getModificationTime() // 1000
-            entries.append(Entry(name, f"{folder}/{name}", *details))
-    return entries
+    named = ((status, status.getPath().getName()) for status in system.listStatus(target))
+    return [_entry(status, name, f"{folder}/{name}") for status, name in named if not is_hidden(name)]
+
+
+def file_entry(spark: SparkSession, path: str) -> Entry:
+    """What ``list_entries`` would say of one file."""
+    system, target = resolve(spark, path)
+    if not system.isFile(target):
+        raise FileNotFoundError(path)
+    return _entry(system.getFileStatus(target), target.getName(), path)
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file of this name."""
+    return name.startswith(("_", "."))
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
@@ -108,5 +116,9 @@ def rename(spark: SparkSession, source: str, destination: str) -> None:
     context.rename(resolve(spark, source)[1], target, no_options)
 
 
+def _entry(status: JavaObject, name: str, path: str) -> Entry:
+    return Entry(name, path, status.getPath().toUri().toString(), status.getLen(), status.getModificationTime() // 1000)
+
+
 def _hadoop_class(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")

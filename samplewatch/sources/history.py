@@ -1,29 +1,49 @@
 """The append-only history of samples, with its load log and its quarantine."""
 
+import json
 import math
 from collections.abc import Collection
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from samplewatch.functions.times import around_days
-from samplewatch.schema import DATE, LOAD_LOG, REJECTS, SAMPLE_COLUMNS, SAMPLES
+from samplewatch.schema import DATE, KEY, LOAD_ID, LOAD_LOG, POLL, REJECTS, SAMPLE_COLUMNS, SAMPLES
 from samplewatch.sources import files
 from samplewatch.sources.batches import BatchFolder, StagedBatch
 from samplewatch.sources.tables import read_parquet
 
 # The parts of a batch. A load writes the first three. Compaction writes the last, which holds all
-# samples up to then and so stands in for everything before it.
+# samples up to then and so stands in for everything before it. A retraction writes the samples that
+# it removes, and those that it stores in their place.
 SAMPLES_PART = "samples"
 LOADS_PART = "loads"
 REJECTS_PART = "rejects"
+RETRACTED_PART = "retracted"
 COMPACTED_PART = "compacted"
 
 _BASE_NOTE = "base"
+_RETRACTION_NOTE = "retraction"
 # Appended and compacted samples lie in one folder for each collection month.
 MONTH = "month"
 _BY_MONTH = StructType([*SAMPLES, StructField(MONTH, DateType())])
+_WITH_LOAD = StructType([*_BY_MONTH, StructField(LOAD_ID, LongType())])
+
+
+class Retraction(NamedTuple):
+    """A load that is left out from a version on. ``lost`` counts its samples that got no replacement."""
+
+    version: int
+    poll: int
+    load_id: int
+    lost: int
+
+    def stage(self, batch: StagedBatch, removed: DataFrame) -> None:
+        """Make ``batch`` the one that retracts the load, which had stored the samples ``removed``."""
+        batch.write(RETRACTED_PART, removed)
+        batch.write_note(_RETRACTION_NOTE, json.dumps(self._asdict()))
 
 
 class History:
@@ -71,8 +91,9 @@ class History:
         """
         newest = math.inf if version is None else version
         compactions = [n for n in self._folder.batch_ids(having=COMPACTED_PART) if n <= newest]
-        rows = self._appended(max(compactions, default=0), newest)
-        rows = rows.union(self._folder.read(COMPACTED_PART, _BY_MONTH, compactions[-1:]))
+        rows = self._appended(max(compactions, default=0), newest).drop(LOAD_ID)
+        if compactions:
+            rows = rows.unionByName(self._compacted(compactions[-1], newest))
         if days is not None:
             rows = rows.where(around_days(F.col(MONTH), days, whole_months=True))
         rows = rows.select(*SAMPLE_COLUMNS)
@@ -81,8 +102,26 @@ class History:
         return rows if days is None else rows.where(around_days(F.col(DATE), days))
 
     def appended(self, after: int = 0, upto: float = math.inf) -> DataFrame:
-        """The samples that were added between two versions, each with its ``batch_id``."""
-        return self._appended(after, upto).drop(MONTH)
+        """The samples that were added between two versions and not retracted by then, each with its ``batch_id``."""
+        return self._appended(after, upto).drop(MONTH, LOAD_ID)
+
+    def stored_by(self, poll: int, load_id: int) -> DataFrame:
+        """The samples that came from one load and are still stored."""
+        return self._appended(0, math.inf).where(_is_load(poll, load_id)).select(*SAMPLE_COLUMNS)
+
+    def retractions(self, after: int = 0, upto: float = math.inf) -> list[Retraction]:
+        """The retractions between two versions, oldest first. Each is a repair by hand, so they are few."""
+        numbers = (n for n in self._folder.batch_ids(having=_RETRACTION_NOTE) if after < n <= upto)
+        return [Retraction(**json.loads(self._folder.read_note(n, _RETRACTION_NOTE))) for n in numbers]
+
+    def retracted(self) -> DataFrame:
+        """The samples that retractions removed, each with the ``batch_id`` of its retraction."""
+        return self._folder.read(RETRACTED_PART, SAMPLES)
+
+    def is_retracted(self, upto: float = math.inf) -> Column:
+        """Whether a row belongs to a load that has been retracted, at present or as of a version."""
+        matches = [_is_load(done.poll, done.load_id) for done in self.retractions(upto=upto)]
+        return F.greatest(F.lit(False), *matches) if matches else F.lit(False)
 
     def compacted(self) -> DataFrame:
         """The table that the newest compaction wrote, with its ``month`` partitions."""
@@ -103,4 +142,18 @@ class History:
 
     def _appended(self, after: int, upto: float) -> DataFrame:
         numbers = [n for n in self._folder.batch_ids(having=SAMPLES_PART) if after < n <= upto]
-        return self._folder.read(SAMPLES_PART, _BY_MONTH, numbers)
+        return self._folder.read(SAMPLES_PART, _WITH_LOAD, numbers).where(~self.is_retracted(upto))
+
+    def _compacted(self, compaction: int, upto: float) -> DataFrame:
+        rows = self._folder.read(COMPACTED_PART, _BY_MONTH, [compaction])
+        if not (since := self.retractions(compaction, upto)):
+            return rows
+        # Compacted rows don't name their load, so those of a retracted poll are told apart by key.
+        removed = self._folder.read(RETRACTED_PART, SAMPLES, [done.version for done in since]).hint("merge")
+        is_suspect = F.col(POLL).isin([done.poll for done in since])
+        return rows.where(~is_suspect).unionByName(rows.where(is_suspect).join(removed, list(KEY), "left_anti"))
+
+
+def _is_load(poll: int, load_id: int) -> Column:
+    """Samples that were appended already typed have no load id, and belong to no load."""
+    return (F.col(POLL) == poll) & F.col(LOAD_ID).eqNullSafe(load_id)
