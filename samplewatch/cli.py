@@ -4,9 +4,11 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
-from samplewatch.jobs import ingest, notify, upkeep
+from samplewatch.jobs import ingest, notify, retraction, upkeep
+from samplewatch.jobs.curation import CuratedHistory
 from samplewatch.operators import digest
 from samplewatch.operators.digest import Wording
+from samplewatch.operators.load import FAILED
 from samplewatch.operators.report import watch_report
 from samplewatch.operators.watchlist import Watchlist
 from samplewatch.plans.catalog import all_queries
@@ -30,6 +32,13 @@ def run(arguments: argparse.Namespace) -> None:
     notify.poll_and_notify(build_session(), *locations, *_digest_style(arguments), arguments.format)
 
 
+def run_file(arguments: argparse.Namespace) -> None:
+    """Like run, for one file that is republished under one name. A failed load leaves no digest."""
+    locations = arguments.source, arguments.history, arguments.outbox, arguments.base
+    if notify.poll_file(build_session(), *locations, *_digest_style(arguments), arguments.poll) == FAILED:
+        raise SystemExit(f"{arguments.source} has a new sample that is NaN, so nothing of it was stored.")
+
+
 def follow(arguments: argparse.Namespace) -> None:
     """Like run, but as a stream, for many small files that are named for their poll times."""
     history = History.open(build_session(), arguments.history, arguments.base)
@@ -56,6 +65,19 @@ def compact(arguments: argparse.Namespace) -> None:
     upkeep.compact(_existing_history(arguments))
 
 
+def retract(arguments: argparse.Namespace) -> None:
+    """Take one load back out of the history, and refill its samples from later files."""
+    history = _existing_history(arguments)
+    loads = csv_files.list_loads(history.spark, arguments.source)
+    retraction.retract_file(history, loads, arguments.poll, arguments.load_id)
+
+
+def curate(arguments: argparse.Namespace) -> None:
+    """Publish a cleaned copy of the history, with a quarantine of the samples that can't be right."""
+    history = _existing_history(arguments)
+    CuratedHistory(history.spark, arguments.output).publish(history.samples())
+
+
 def export(arguments: argparse.Namespace) -> None:
     """Write the history as CSV files in the feed's own format."""
     csv_files.export_samples(_existing_history(arguments).samples(), arguments.output)
@@ -114,6 +136,8 @@ def _parser() -> argparse.ArgumentParser:
 
     formats = {"choices": notify.SOURCE_FORMATS, "default": "csv"}
     add(run, loading, style).add_argument("--format", **formats, help="a folder of CSV files, or a table of downloads")
+    one_file = add(run_file, loading, style)
+    one_file.add_argument("--poll", type=int, help="poll time, if not the file's modification time")
     stream = add(follow, loading, style)
     stream.add_argument("--state", required=True, help="folder for the stream's saved progress")
     stream.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="most bytes of files in one micro-batch")
@@ -121,6 +145,11 @@ def _parser() -> argparse.ArgumentParser:
     snapshots.add_argument("--again", action="store_true", help="also load finished snapshots, to retry failed ones")
     add(report, stored, style)
     add(compact, stored)
+    repair = add(retract, stored)
+    repair.add_argument("--source", required=True, help="folder of the CSV files that were loaded since")
+    repair.add_argument("--poll", required=True, type=int, help="poll time of the bad load, as in the load log")
+    repair.add_argument("--load-id", type=int, help="its id in the load log, if several loads share that time")
+    add(curate, stored).add_argument("--output", required=True, help="folder of the cleaned copy")
     add(export, stored).add_argument("--output", required=True, help="new folder for the CSV files")
     ready_made = add(query)
     ready_made.add_argument("name", choices=all_queries(), metavar="NAME", help="one of the names that 'queries' lists")

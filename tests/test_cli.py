@@ -1,9 +1,13 @@
+import os
+
 import pytest
 
 from samplewatch.cli import main
+from samplewatch.jobs.curation import CuratedHistory
 from samplewatch.plans.catalog import all_queries
+from samplewatch.schema import VALUE
 from tests import golden
-from tests.builders import rows_of
+from tests.builders import csv_body, day, fields, poll_on, rows_of
 
 
 @pytest.fixture
@@ -68,3 +72,16 @@ def test_follow_refuses_a_name_that_could_be_republished(places, tmp_path):
     (tmp_path / "landing" / "latest.csv").write_text(golden.FIRST_SNAPSHOT)
     with pytest.raises(ValueError, match="latest.csv"):
         main(["follow", *places, "--state", str(tmp_path / "state")])
+
+
+def test_run_one_file_then_retract_a_load_and_curate(spark, history, tmp_path):
+    file, poll = tmp_path / "landing" / "latest.csv", poll_on(day(9))
+    file.parent.mkdir()
+    stored = ["--history", history.path]
+    for run_id, value in ((poll, "5000"), (poll + 1, "5")):
+        file.write_text(csv_body([fields(0, value)]))
+        os.utime(file, (run_id, run_id))
+        main(["run-file", *stored, "--source", str(file), "--outbox", str(tmp_path / "outbox")])
+    main(["retract", *stored, "--source", str(file.parent), "--poll", str(poll)])
+    main(["curate", *stored, "--output", str(tmp_path / "curated")])
+    assert rows_of(CuratedHistory(spark, str(tmp_path / "curated")).samples(), VALUE) == [(5.0,)]

@@ -30,10 +30,13 @@ def test_on_sample_tables(spark, data_dir, name):
 @pytest.mark.parametrize(
     "name",
     [
+        "county_wave_leads",
         "county_weekly_index",
+        "curated_history",
         "download_audit",
         "key_lookup",
         "report_as_of_polls",
+        "retract_load",
         "series_filter",
         "site_calibration",
         "snapshot_changes",
