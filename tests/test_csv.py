@@ -5,6 +5,7 @@ import os
 import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from samplewatch.jobs import ingest
@@ -190,3 +191,14 @@ def test_an_export_can_be_loaded_again(spark, history, awkward_dir, tmp_path, mo
     assert {end for body in bodies for end in re.findall("[\r\n]+", re.sub('"[^"]*"', "", body))} == {"\r\n"}
     exported = (row_by_row.decode(record) for body in bodies for record in row_by_row.read_csv(body))
     assert sorted((*key, *values) for key, *values in exported) == rows_of(samples, *FIELDS, OFFSET)
+
+
+@pytest.mark.parametrize("record", ["a,b", 'a,"two\nlines"'])
+def test_blocks_are_stored_so_that_a_task_reads_few_at_once(spark, tmp_path, monkeypatch, record):
+    monkeypatch.setattr(csv_blocks, "LINES_PER_BLOCK", 3)
+    text = "\n".join([record, "c,d", "e,f"] * 500)
+    (tmp_path / "1.csv").write_text(text)
+    blocks = csv_blocks.read_blocks(spark, [str(tmp_path / "1.csv")])
+    assert "\n".join(row.text for row in blocks.orderBy("block").collect()) == text
+    stored = [pq.read_metadata(file) for file in blocks.inputFiles() if "text" in pq.read_schema(file).names]
+    assert max(file.row_group(n).num_rows for file in stored for n in range(file.num_row_groups)) <= 32
