@@ -151,3 +151,9 @@ def test_reading_a_table_leaves_the_session_as_it_is(spark, data_dir):
     before = plain.conf.getAll
     history_queries.key_lookup(plain, data_dir)
     assert plain.conf.getAll == before
+
+
+def test_merging_the_latest_two_again_keeps_the_sign_of_a_zero(spark):
+    samples = samples_frame(spark, [sample(0, 1.0), sample(1, -0.0)])
+    merged = upkeep.merge_latest_two(samples, samples)
+    assert [(place, str(value)) for place, value in rows_of(merged, "row_num", VALUE)] == [(1, "-0.0"), (2, "1.0")]
