@@ -149,7 +149,7 @@ def _extent() -> dict[str, Column]:
 def _settle(history: History, records: DataFrame, extent: dict) -> tuple[DataFrame, DataFrame]:
     # The date is part of the key, so the history's other days can't matter.
     stored = history.samples(days=extent["days"]).select(*KEY)
-    return load.settle(decode.valid(records), stored, extent["arrivals"])
+    return load.settle(decode.valid(records), stored, extent["arrivals"], extent["count"])
 
 
 def _stage_log(batch: StagedBatch, log: DataFrame) -> None:

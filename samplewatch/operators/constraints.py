@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from samplewatch.operators.dealing import deal
 from samplewatch.schema import DATE, KEY, POLL, SAMPLE_COLUMNS, UPDATED, VALUE
 
 
@@ -13,7 +14,7 @@ class ConstraintViolation(ValueError):
 def enforce(samples: DataFrame) -> None:
     """Raise ``ConstraintViolation`` unless ``samples`` keep all three rules."""
     has_null = F.greatest(*map(F.isnull, SAMPLE_COLUMNS))
-    keys = samples.groupBy(*KEY).agg(
+    keys = deal(samples, samples.count()).groupBy(*KEY).agg(
         F.bool_or(has_null).alias("null"),
         F.bool_or(F.isnan(VALUE)).alias("nan"),
         (F.count("*") > 1).alias("repeated"),

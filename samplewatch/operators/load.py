@@ -12,7 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from samplewatch.operators.dealing import deal
 from samplewatch.operators.decode import is_valid
+from samplewatch.operators.sketches import KeyScreen
 from samplewatch.operators.skew import join_lookup
 from samplewatch.schema import KEY, LOAD, LOAD_LOG, OFFSET, POLL, REASON, RECORD_ID, UPDATED, VALUE
 from samplewatch.sources.scratch import materialize, materialize_counted, materialize_measured
@@ -44,36 +46,44 @@ def arrival_bounds() -> Column:
 
 
 def first_arrivals(samples: DataFrame, bounds: Bounds = ()) -> DataFrame:
-    """The first record of every key, in load and file order. Repeats collapse before the shuffle.
+    """The first record of every key, in load and file order.
 
     Passing the records' ``arrival_bounds`` makes it faster. ``has_nan`` says if any of its records is NaN.
     """
-    firsts = (F.min_by(name, "turn").alias(name) for name in (*_ARRIVAL, *_READING))
-    keys = samples.withColumn("turn", _turn(bounds)).groupBy(*KEY)
-    return keys.agg(*firsts, F.bool_or(F.isnan(VALUE)).alias("has_nan"))
+    return samples.withColumn("turn", _turn(bounds)).groupBy(*KEY).agg(*_first_arrival())
+
 
+def new_samples(samples: DataFrame, stored: DataFrame, bounds: Bounds = (), count: int | None = None) -> DataFrame:
+    """The ``first_arrivals`` of the keys that ``stored`` lacks. Each side is shuffled once, into one grouping.
 
-def new_samples(samples: DataFrame, stored: DataFrame, bounds: Bounds = ()) -> DataFrame:
-    """The ``first_arrivals`` of the keys that ``stored`` lacks. The anti join reuses their partitioning."""
-    return first_arrivals(samples, bounds).join(stored, list(KEY), "left_anti")
+    Passing the ``count`` of the samples, even a rough one, spares a pass over them.
+    """
+    count = stored.count() + (samples.count() if count is None else count)
+    offered = deal(samples, count).withColumn("turn", _turn(bounds))
+    taken = deal(stored.select(*KEY), count).withColumn("is_stored", F.lit(True))
+    keys = offered.unionByName(taken, allowMissingColumns=True).groupBy(*KEY)
+    return keys.agg(*_first_arrival(), F.count("is_stored").alias("stored")).where("stored = 0").drop("stored")
 
 
-def settle(samples: DataFrame, stored: DataFrame, bounds: Bounds = ()) -> tuple[DataFrame, DataFrame]:
+def settle(
+    samples: DataFrame, stored: DataFrame, bounds: Bounds = (), count: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The records that the loads store, and the keys that each failed load would have stored.
 
-    The history is read once. Failures concern only new keys that are NaN somewhere or that a failed
-    load brought first, so all later steps work on those alone.
+    The history's keys are read once. Failures concern only new keys that are NaN somewhere or that a
+    failed load brought first, so all later steps work on those alone.
     """
-    new, found = materialize_measured(new_samples(samples, stored, bounds), nans=F.count_if("has_nan"))
+    count = samples.count() if count is None else count
+    new, found = materialize_measured(new_samples(samples, stored, bounds, count), nans=F.count_if("has_nan"))
     failures = 0
     if found["nans"]:
-        failed, failures = materialize_counted(_failed_loads(_claims(samples, new.where("has_nan"))))
+        failed, failures = materialize_counted(_failed_loads(_claims(samples, new.where("has_nan"), count)))
     if not failures:
         return new, new.limit(0)
 
     failed = failed.withColumn("fails", F.lit(True))
-    reopened = materialize(join_lookup(new, failed, LOAD, "left_semi").select(*KEY))
-    claims = join_lookup(_claims(samples, reopened), failed, LOAD, "left")
+    reopened = join_lookup(new, failed, LOAD, "left_semi")
+    claims = join_lookup(_claims(samples, reopened, count), failed, LOAD, "left")
     # A key has one claim for each load at most. It falls to the first load that succeeds.
     earlier = Window.partitionBy(*KEY).orderBy(*LOAD).rowsBetween(Window.unboundedPreceding, -1)
     is_open = F.count_if(F.isnull("fails")).over(earlier) == 0
@@ -103,9 +113,20 @@ def load_log(decoded: DataFrame, inserted: DataFrame, rolled_back: DataFrame) ->
     return log.join(counts, list(LOAD), "left").fillna(0).withColumns(outcome).select(*LOAD_LOG.names)
 
 
-def _claims(samples: DataFrame, keys: DataFrame) -> DataFrame:
-    """Each load's first record of the given keys."""
-    return first_per_load(join_lookup(samples, keys.select(*KEY), KEY, "left_semi"), LOAD)
+def _first_arrival() -> list[Column]:
+    """Aggregates that give a key's record of the least ``turn``, and ``has_nan``."""
+    firsts = (F.min_by(name, "turn").alias(name) for name in (*_ARRIVAL, *_READING))
+    return [*firsts, F.bool_or(F.isnan(VALUE)).alias("has_nan")]
+
+
+def _claims(samples: DataFrame, keys: DataFrame, count: int) -> DataFrame:
+    """Each load's first record of the given keys. Hardly any other records are shuffled."""
+    claims = first_per_load(deal(KeyScreen.narrow(samples, keys), count), LOAD)
+    # The screen lets a few other keys pass. Unlike a join, this drops them without a second shuffle.
+    wanted = deal(keys.select(*KEY), count).withColumn("is_key", F.lit(True))
+    both = claims.unionByName(wanted, allowMissingColumns=True)
+    marked = both.withColumn("is_wanted", F.bool_or("is_key").over(Window.partitionBy(*KEY)))
+    return marked.where(F.col("is_wanted") & F.isnull("is_key")).select(*claims.columns)
 
 
 def _failed_loads(claims: DataFrame) -> DataFrame:

@@ -3,13 +3,15 @@
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from samplewatch.functions.times import month_of
+from samplewatch.operators.dealing import deal
 from samplewatch.operators.decode import is_valid
 from samplewatch.operators.extracts import measured
+from samplewatch.operators.skew import fits_broadcast, join_lookup
 from samplewatch.schema import DATE, KEY, PATHOGEN, POLL, VALUE, struct_type
 from samplewatch.sources import files
 from samplewatch.sources.tables import read_parquet
@@ -46,6 +48,13 @@ def distinct_keys(decoded: DataFrame) -> DataFrame:
     )
 
 
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the rows whose sample key is in the stored table ``keys``. Hardly any others are shuffled."""
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), list(KEY), "left_semi")
+    return join_lookup(KeyScreen.narrow(rows, keys), keys, KEY, "left_semi")
+
+
 class KeyScreen:
     """A Bloom filter of sample keys, stored as a table of 64-bit words.
 
@@ -57,6 +66,8 @@ class KeyScreen:
     KEYS_PER_WORD = 4.25
     BITS_PER_KEY = 5
     MIN_WORDS = 2**14
+    # A filter that is broadcast stops growing at 16 MB, and then lets more of the other keys pass.
+    MAX_BROADCAST_WORDS = 2**20
     _SCHEMA = struct_type({"word": LongType(), "bits": LongType()})
 
     def __init__(self, spark: SparkSession, path: str):
@@ -67,16 +78,34 @@ class KeyScreen:
     @classmethod
     def build(cls, samples: DataFrame, path: str) -> "KeyScreen":
         """Summarise the keys of ``samples`` in a new folder."""
-        word_count = max(cls.MIN_WORDS, math.ceil(samples.count() / cls.KEYS_PER_WORD))
-        cls._locate(samples, word_count).groupBy("word").agg(F.bit_or("mask").alias("bits")).write.parquet(path)
+        words, word_count = cls._summarise(samples)
+        words.write.parquet(path)
         files.write_text(samples.sparkSession, f"{path}/_word_count", str(word_count))
         return cls(samples.sparkSession, path)
 
     def probe(self, keys: DataFrame) -> DataFrame:
         """Add ``maybe_stored``. Where it is false, the key is certainly not among those summarised."""
-        all_set = F.col("bits").bitwiseAND(F.col("mask")).eqNullSafe(F.col("mask"))
         located = self._locate(keys, self._word_count).join(self._words, "word", "left")
-        return located.select(*keys.columns, all_set.alias("maybe_stored"))
+        return located.select(*keys.columns, self._all_set().alias("maybe_stored"))
+
+    @classmethod
+    def narrow(cls, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """All rows that have one of ``keys``, and a few more, found without shuffling them."""
+        words, word_count = cls._summarise(keys, cls.MAX_BROADCAST_WORDS)
+        located = cls._locate(rows, word_count).join(F.broadcast(words), "word", "left")
+        return located.where(cls._all_set()).select(*rows.columns)
+
+    @classmethod
+    def _summarise(cls, keys: DataFrame, max_words: float = math.inf) -> tuple[DataFrame, int]:
+        """The words of the filter that have any bit set, and the number of all its words."""
+        count = keys.count()
+        word_count = min(max(cls.MIN_WORDS, math.ceil(count / cls.KEYS_PER_WORD)), max_words)
+        located = deal(cls._locate(keys, word_count), count, by=["word"])
+        return located.groupBy("word").agg(F.bit_or("mask").alias("bits")), word_count
+
+    @staticmethod
+    def _all_set() -> Column:
+        return F.col("bits").bitwiseAND(F.col("mask")).eqNullSafe(F.col("mask"))
 
     @classmethod
     def _locate(cls, keys: DataFrame, word_count: int) -> DataFrame:
