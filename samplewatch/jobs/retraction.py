@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from samplewatch.functions.times import around_days, day_set
 from samplewatch.jobs import ingest
 from samplewatch.operators import constraints, decode, load
+from samplewatch.operators.dealing import deal
+from samplewatch.operators.sketches import KeyScreen, with_keys
 from samplewatch.operators.skew import join_lookup
 from samplewatch.schema import DATE, KEY, LOAD, LOAD_ID, POLL, SAMPLE_COLUMNS, VALUE
 from samplewatch.sources import csv_files
 from samplewatch.sources.history import History, Retraction
-from samplewatch.sources.scratch import materialize, materialize_measured, measure, temporary_tables
+from samplewatch.sources.scratch import materialize_counted, materialize_measured, measure, temporary_tables
 
 logger = logging.getLogger(__name__)
 
@@ -48,12 +50,14 @@ def retract(history: History, decoded: DataFrame, poll: int, load_id: int | None
         removed, extent = materialize_measured(stored, count=F.count("*"), days=day_set(DATE))
         keys = removed.select(*KEY)
         # If no other row has one of these keys, a refill can't double it.
-        constraints.enforce_same_rows(removed, history.samples(days=extent["days"]).join(keys, list(KEY), "left_semi"))
+        constraints.enforce_same_rows(removed, with_keys(history.samples(days=extent["days"]), keys))
 
         is_later = (F.col(POLL) > poll) | ((F.col(POLL) == poll) & (F.col(LOAD_ID) > load_id))
         sound = history.loads().where(is_later & (F.col("status") == load.LOADED) & ~history.is_retracted())
         listed = decode.valid(decoded).where(~F.isnan(VALUE) & around_days(F.col(DATE), extent["days"]))
-        offers = load.first_arrivals(join_lookup(listed, materialize(sound.select(*LOAD)), LOAD, "left_semi"))
+        later, later_count = materialize_counted(sound.select(*LOAD))
+        candidates = KeyScreen.narrow(join_lookup(listed, later, LOAD, "left_semi"), keys)
+        offers = load.first_arrivals(deal(candidates, later_count * extent["count"]))
         refills = offers.join(keys, list(KEY), "left_semi").select(*SAMPLE_COLUMNS, LOAD_ID)
         refilled = ingest.stage_samples(batch, refills).count()
         Retraction(batch.batch_id, poll, load_id, lost=extent["count"] - refilled).stage(batch, removed)
@@ -66,7 +70,7 @@ def outcomes(history: History) -> DataFrame:
     removed = history.retracted()
     stored = history.samples(days=measure(removed, days=day_set(DATE))["days"])
     before = removed.select(*KEY, F.col(POLL).alias("retracted_poll"), F.col(VALUE).alias("retracted_value"))
-    return before.join(stored, list(KEY), "left")
+    return before.join(with_keys(stored, removed.select(*KEY)), list(KEY), "left")
 
 
 def _logged_load_id(history: History, poll: int, load_id: int | None) -> int:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from samplewatch.jobs import ingest, retraction
 from samplewatch.operators import dealing, decode, load
 from samplewatch.operators.sketches import KeyScreen, with_keys
 from samplewatch.schema import KEY, POLL, VALUE
@@ -11,6 +12,14 @@ from tests.builders import fields, rows_of, sample, samples_frame, snapshots_fra
 from tests.test_physical_plans import operators
 
 
+@pytest.fixture
+def dealt(monkeypatch):
+    """The row counts for which tasks have been sized."""
+    counts, task_count = [], dealing.task_count
+    monkeypatch.setattr(dealing, "task_count", lambda count, cores: counts.append(count) or task_count(count, cores))
+    return counts
+
+
 @pytest.mark.parametrize("count", [0, 1, 10**5, 10**7, 10**9, 10**11])
 def test_a_task_has_a_bounded_number_of_rows(count):
     assert count / dealing.task_count(count, cores=12) <= dealing.MOST_ROWS
@@ -37,3 +46,14 @@ def test_rows_of_other_keys_are_dropped_before_a_shuffle_and_a_full_filter_stays
     assert rows_of(with_keys(rows, keys), VALUE) == expected
     monkeypatch.setattr(KeyScreen, "MAX_BROADCAST_WORDS", 1)
     assert rows_of(with_keys(rows, keys), VALUE) == expected
+
+
+def test_a_retraction_groups_only_the_records_of_its_own_keys(spark, history, monkeypatch, dealt):
+    records = snapshots_frame(spark, {1: [fields(0, "1")], 2: [fields(on, "2") for on in range(50)]})
+    ingest.load_snapshots(history, records)
+    grouped, first_arrivals = [], load.first_arrivals
+    monkeypatch.setattr(load, "first_arrivals", lambda rows: grouped.append(rows.count()) or first_arrivals(rows))
+    dealt.clear()
+    retraction.retract_snapshot(history, records, 1)
+    assert grouped == [1] and set(dealt) == {1}
+    assert rows_of(retraction.outcomes(history), "retracted_value", VALUE) == [(1.0, 2.0)]
