@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from samplewatch.operators import decode
+from samplewatch.operators.dealing import deal
 from samplewatch.operators.extracts import on_days_of
 from samplewatch.operators.load import first_per_load
 from samplewatch.operators.skew import join_lookup
@@ -16,9 +17,9 @@ from samplewatch.sources.scratch import materialize
 
 
 def listings(records: DataFrame) -> DataFrame:
-    """What each snapshot of the feed lists, as samples."""
+    """What each snapshot of the feed lists, as samples. Grouping them by key takes no further shuffle."""
     numbers = decode.valid(decode.decode(records)).where(~F.isnan(VALUE))
-    return first_per_load(numbers).select(*SAMPLE_COLUMNS)
+    return first_per_load(deal(numbers, records.count())).select(*SAMPLE_COLUMNS)
 
 
 def changes(records: DataFrame) -> DataFrame:
@@ -122,8 +123,9 @@ def corrections(listed: DataFrame, current: DataFrame) -> DataFrame:
     # A current row has no step, and so comes before all listings of its key.
     in_turn = Window.partitionBy(*KEY).orderBy(F.asc_nulls_first("step"))
     revisions = F.sum("revisions").over(in_turn) + F.row_number().over(in_turn) - 1
+    steps = listed.unionByName(current, allowMissingColumns=True)
     return (
-        listed.unionByName(current, allowMissingColumns=True)
+        deal(steps, steps.count())
         .withColumn("is_repeat", F.col(VALUE).eqNullSafe(F.lag(VALUE).over(in_turn)))
         .where(~F.col("is_repeat"))
         .withColumns({"revisions": revisions, "next_step": F.lead("step").over(in_turn)})

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from samplewatch.jobs import ingest, retraction
-from samplewatch.operators import dealing, decode, load
+from samplewatch.operators import dealing, decode, load, revisions
 from samplewatch.operators.sketches import KeyScreen, with_keys
 from samplewatch.schema import KEY, POLL, VALUE
 from samplewatch.sources.scratch import materialize
@@ -57,3 +57,11 @@ def test_a_retraction_groups_only_the_records_of_its_own_keys(spark, history, mo
     retraction.retract_snapshot(history, records, 1)
     assert grouped == [1] and set(dealt) == {1}
     assert rows_of(retraction.outcomes(history), "retracted_value", VALUE) == [(1.0, 2.0)]
+
+
+def test_corrections_are_worked_out_in_tasks_sized_by_rows(spark, monkeypatch):
+    monkeypatch.setattr(dealing, "USUAL_ROWS", 10)
+    listed, stored = (samples_frame(spark, [sample(0, value, str(site)) for site in range(55)]) for value in (2.0, 1.0))
+    changed = revisions.corrections(listed, stored.withColumn("revisions", F.lit(0).cast("long")))
+    assert changed.rdd.getNumPartitions() == 11
+    assert rows_of(changed, VALUE, "revisions") == [(2.0, 1)] * 55
