@@ -6,6 +6,7 @@ import os
 import pytest
 
 from samplewatch.schema import REASON, VALUE
+from samplewatch.sources import files
 from samplewatch.sources.batches import StagedBatch
 from samplewatch.streaming import ingest, latest_change, monitors
 from tests import golden
@@ -113,3 +114,15 @@ def test_a_late_sample_takes_second_place(spark, deliver, folder):
     late = sample(1, 1.0), sample(5, 4.0), sample(2, 2.0)
     assert report_after(*late) == [(4, 10.0, day(9), 6.0, day(5))]
     assert report_after(sample(9, 3.0, site="\U0001f600")) == [(5, 10.0, day(9), 7.0, day(9))]
+
+
+def test_only_files_that_a_stream_would_miss_are_looked_up_singly(history, outbox, tmp_path, folder, monkeypatch):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for poll in range(20):
+        (landing / f"{poll}.csv").write_text("" if poll == 7 else golden.FIRST_SNAPSHOT)
+    names, look_up = [], files._entry
+    monkeypatch.setattr(files, "_entry", lambda *parts: names.append(parts[1]) or look_up(*parts))
+    ingest.load_landed_files(history, outbox, str(landing), folder)
+    assert names == ["7.csv"]
+    assert rows_of(history.loads(), "status") == [("bad_header",), *[("loaded",)] * 19]
