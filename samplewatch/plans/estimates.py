@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from samplewatch.models import calibration, clusters, faults, forecast, neighbours, nowcast, seasonal
 from samplewatch.operators import decode, sketches
+from samplewatch.operators.dealing import deal
 from samplewatch.schema import COUNTY, GENE, KEY, SITE_NAME
 from samplewatch.sources import tables
 from samplewatch.sources.scratch import new_folder
@@ -73,4 +74,5 @@ def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_stored_key_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each key in the feed, whether a compact summary of the history allows that it is stored."""
     screen = sketches.KeyScreen.build(tables.samples(spark, data_dir), f"{new_folder(spark, 'screen')}/words")
-    return screen.probe(decode.valid(decode.decode(tables.feed_records(spark, data_dir))).select(*KEY).distinct())
+    records = tables.feed_records(spark, data_dir)
+    return screen.probe(deal(decode.valid(decode.decode(records)).select(*KEY), records.count()).distinct())

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from samplewatch.jobs import ingest, retraction
 from samplewatch.operators import dealing, decode, load, revisions
 from samplewatch.operators.sketches import KeyScreen, with_keys
+from samplewatch.plans.catalog import all_queries
 from samplewatch.schema import KEY, POLL, VALUE
 from samplewatch.sources.scratch import materialize
 from tests.builders import fields, rows_of, sample, samples_frame, snapshots_frame
@@ -20,6 +21,18 @@ def dealt(monkeypatch):
     return counts
 
 
+@pytest.fixture
+def steps_after_decoding(capsys):
+    """The shuffles and groupings of a plan, from where its records are decoded."""
+
+    def steps(result):
+        result.explain("formatted")
+        found = operators(capsys.readouterr().out)
+        return [name for name in found[found.index("Generate") :] if name == "Exchange" or "Aggregate" in name]
+
+    return steps
+
+
 @pytest.mark.parametrize("count", [0, 1, 10**5, 10**7, 10**9, 10**11])
 def test_a_task_has_a_bounded_number_of_rows(count):
     assert count / dealing.task_count(count, cores=12) <= dealing.MOST_ROWS
@@ -65,3 +78,13 @@ def test_corrections_are_worked_out_in_tasks_sized_by_rows(spark, monkeypatch):
     changed = revisions.corrections(listed, stored.withColumn("revisions", F.lit(0).cast("long")))
     assert changed.rdd.getNumPartitions() == 11
     assert rows_of(changed, VALUE, "revisions") == [(2.0, 1)] * 55
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "approx_stored_key_screen",
+    ],
+)
+def test_no_input_split_is_grouped_whole(spark, awkward_dir, steps_after_decoding, name):
+    assert steps_after_decoding(all_queries()[name](spark, awkward_dir))[:2] == ["Exchange", "HashAggregate"]
