@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from samplewatch.functions.times import around_days, day_set, week_of
 from samplewatch.operators import decode
+from samplewatch.operators.dealing import deal
 from samplewatch.operators.extracts import measured
 from samplewatch.schema import BATCH_ID, COUNTY, DATE, KEY, POLL, REASON, SITE, SITE_SERIES, VALUE
 from samplewatch.sources.batches import BatchFolder
@@ -37,9 +38,11 @@ def revision_alerts(records: DataFrame, stored: DataFrame, folder: str) -> DataF
     published = numbers.select(*KEY, F.col(VALUE).alias("published_value"))
     new, bookmark = take_from_inbox(published, folder, table.read_note(batch.batch_id - 1, _BOOKMARK_NOTE))
 
-    is_near = around_days(F.col(DATE), measure(new, days=day_set(DATE))["days"])
+    extent = measure(new, count=F.count("*"), days=day_set(DATE))
+    is_near = around_days(F.col(DATE), extent["days"])
     revised = (
-        new.distinct()
+        deal(new, extent["count"])
+        .distinct()
         .join(stored.where(is_near).select(*KEY, F.col(VALUE).alias("stored_value")), list(KEY))
         .where(F.col("published_value") != F.col("stored_value"))
     )

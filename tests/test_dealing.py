@@ -9,6 +9,7 @@ from samplewatch.operators.sketches import KeyScreen, with_keys
 from samplewatch.plans.catalog import all_queries
 from samplewatch.schema import KEY, POLL, VALUE
 from samplewatch.sources.scratch import materialize
+from samplewatch.streaming import monitors
 from tests.builders import fields, rows_of, sample, samples_frame, snapshots_frame
 from tests.test_physical_plans import operators
 
@@ -88,3 +89,12 @@ def test_corrections_are_worked_out_in_tasks_sized_by_rows(spark, monkeypatch):
 )
 def test_no_input_split_is_grouped_whole(spark, awkward_dir, steps_after_decoding, name):
     assert steps_after_decoding(all_queries()[name](spark, awkward_dir))[:2] == ["Exchange", "HashAggregate"]
+
+
+def test_alerts_are_found_in_tasks_sized_by_the_new_records(spark, tmp_path, dealt):
+    records = snapshots_frame(spark, {poll: [fields(0, "2")] for poll in range(7)})
+    records.write.parquet(str(tmp_path / "landing"))
+    stream = spark.readStream.schema(records.schema).parquet(str(tmp_path / "landing"))
+    alerts = monitors.revision_alerts(stream, samples_frame(spark, [sample(0, 1.0)]), str(tmp_path / "stream"))
+    assert dealt == [7]
+    assert rows_of(alerts, "published_value", "stored_value") == [(2.0, 1.0)]
