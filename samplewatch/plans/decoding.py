@@ -9,6 +9,7 @@ from samplewatch.functions.parsing import parse_wall_clock
 from samplewatch.functions.times import clock_status, clock_text, localize, offset_text
 from samplewatch.jobs import ingest
 from samplewatch.operators import constraints, decode, extracts, feed_audits, load
+from samplewatch.operators.dealing import deal
 from samplewatch.schema import (
     FIELDS,
     KEY,
@@ -109,7 +110,8 @@ def localize_update_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_wins_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's first valid record of every key, and whether its repeats disagree with it."""
-    firsts = load.first_per_load(decode.valid(_decoded_feed(spark, data_dir)))
+    count = tables.feed_records(spark, data_dir).count()
+    firsts = load.first_per_load(deal(decode.valid(_decoded_feed(spark, data_dir)), count))
     return firsts.select(POLL, *KEY, RECORD_ID, VALUE, "copies", "conflicting")
 
 

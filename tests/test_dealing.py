@@ -85,6 +85,7 @@ def test_corrections_are_worked_out_in_tasks_sized_by_rows(spark, monkeypatch):
     "name",
     [
         "approx_stored_key_screen",
+        "first_wins_dedup",
     ],
 )
 def test_no_input_split_is_grouped_whole(spark, awkward_dir, steps_after_decoding, name):
