@@ -76,7 +76,7 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = extracts.on_days_of(records, tables.samples(spark, data_dir)).select(*KEY)
     bounds = records.withColumn(LOAD_ID, F.lit(decode.SNAPSHOT_LOAD_ID)).agg(load.arrival_bounds()).first()[0]
     samples = decode.valid(decode.decode_snapshots(records))
-    return load.new_samples(samples, stored, bounds).select(RECORD_ID, *SAMPLE_COLUMNS)
+    return load.new_samples(samples, stored, bounds, records.count()).select(RECORD_ID, *SAMPLE_COLUMNS)
 
 
 def ingest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

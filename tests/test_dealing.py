@@ -88,6 +88,7 @@ def test_corrections_are_worked_out_in_tasks_sized_by_rows(spark, monkeypatch):
         "first_wins_dedup",
         "withdrawn_samples",
         "ignored_revisions",
+        "insert_if_absent",
     ],
 )
 def test_no_input_split_is_grouped_whole(spark, awkward_dir, steps_after_decoding, name):
