@@ -102,3 +102,9 @@ def test_alerts_are_found_in_tasks_sized_by_the_new_records(spark, tmp_path, dea
     alerts = monitors.revision_alerts(stream, samples_frame(spark, [sample(0, 1.0)]), str(tmp_path / "stream"))
     assert dealt == [7]
     assert rows_of(alerts, "published_value", "stored_value") == [(2.0, 1.0)]
+
+
+def test_versions_take_one_shuffle_of_the_records(spark, steps_after_decoding):
+    versions = revisions.versions(snapshots_frame(spark, {1: [fields(0, "1")], 2: [fields(0, "2")]}))
+    assert steps_after_decoding(versions) == ["Exchange", "HashAggregate", "HashAggregate"]
+    assert rows_of(versions, "version", "valid_from", "valid_to") == [(1, 1, 2), (2, 2, None)]
