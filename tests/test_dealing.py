@@ -92,7 +92,9 @@ def test_corrections_are_worked_out_in_tasks_sized_by_rows(spark, monkeypatch):
     ],
 )
 def test_no_input_split_is_grouped_whole(spark, awkward_dir, steps_after_decoding, name):
-    assert steps_after_decoding(all_queries()[name](spark, awkward_dir))[:2] == ["Exchange", "HashAggregate"]
+    # The preview also shuffles the stored keys into its grouping.
+    expected = ["Exchange"] * (2 if name == "insert_if_absent" else 1) + ["HashAggregate"]
+    assert steps_after_decoding(all_queries()[name](spark, awkward_dir))[: len(expected)] == expected
 
 
 def test_alerts_are_found_in_tasks_sized_by_the_new_records(spark, tmp_path, dealt):
