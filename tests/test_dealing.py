@@ -92,8 +92,9 @@ def test_corrections_are_worked_out_in_tasks_sized_by_rows(spark, monkeypatch):
     ],
 )
 def test_no_input_split_is_grouped_whole(spark, awkward_dir, steps_after_decoding, name):
-    # The preview also shuffles the stored keys into its grouping.
-    expected = ["Exchange"] * (2 if name == "insert_if_absent" else 1) + ["HashAggregate"]
+    # The preview also shuffles the stored keys, and sorts because these record ids lie too far apart to be packed.
+    preview = ["Exchange", "Exchange", "SortAggregate"]
+    expected = preview if name == "insert_if_absent" else ["Exchange", "HashAggregate"]
     assert steps_after_decoding(all_queries()[name](spark, awkward_dir))[: len(expected)] == expected
 
 
