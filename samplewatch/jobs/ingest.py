@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from samplewatch.functions.times import day_set, month_of
 from samplewatch.operators import constraints, decode, load
+from samplewatch.operators.sketches import within_reach
 from samplewatch.operators.skew import join_lookup
 from samplewatch.schema import (
     BATCH_ID,
@@ -147,9 +148,10 @@ def _extent() -> dict[str, Column]:
 
 
 def _settle(history: History, records: DataFrame, extent: dict) -> tuple[DataFrame, DataFrame]:
+    samples = decode.valid(records)
     # The date is part of the key, so the history's other days can't matter.
-    stored = history.samples(days=extent["days"]).select(*KEY)
-    return load.settle(decode.valid(records), stored, extent["arrivals"], extent["count"])
+    stored = within_reach(history.samples(days=extent["days"]).select(*KEY), samples)
+    return load.settle(samples, stored, extent["arrivals"], extent["count"])
 
 
 def _stage_log(batch: StagedBatch, log: DataFrame) -> None:

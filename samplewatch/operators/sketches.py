@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from samplewatch.functions.times import month_of
+from samplewatch.functions.times import day_set, month_of
 from samplewatch.operators.dealing import deal
 from samplewatch.operators.decode import is_valid
 from samplewatch.operators.extracts import measured
 from samplewatch.operators.skew import fits_broadcast, join_lookup
 from samplewatch.schema import DATE, KEY, PATHOGEN, POLL, VALUE, struct_type
 from samplewatch.sources import files
+from samplewatch.sources.scratch import materialize, measure
 from samplewatch.sources.tables import read_parquet
 
 PERCENTILES = (10, 50, 90, 99)
@@ -21,6 +22,8 @@ PERCENTILES = (10, 50, 90, 99)
 QUANTILE_ACCURACY = 1000
 # HyperLogLog with 2**15 registers has a standard error of about 0.6%.
 DISTINCT_SKETCH_BITS = 15
+# A day's stored rows are screened if they outnumber its incoming keys more than this many times.
+SCREENING_RATIO = 8
 
 
 def concentration_quantiles(samples: DataFrame) -> DataFrame:
@@ -55,6 +58,23 @@ def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_lookup(KeyScreen.narrow(rows, keys), keys, KEY, "left_semi")
 
 
+def within_reach(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """All stored rows that have a key of ``incoming``, and some more, found without shuffling either.
+
+    One late sample would otherwise bring all that is stored for its day into a join. Only the days
+    with few incoming keys are screened, so the filter stays small however many the other days have.
+    """
+    weights = incoming.select(DATE, F.lit(SCREENING_RATIO).alias("weight")).union(stored.select(DATE, F.lit(-1)))
+    balances = weights.groupBy(DATE).agg(F.sum("weight").alias("balance"))
+    quiet = measure(balances.where("balance < 0"), days=day_set(DATE))["days"]
+    if not quiet:
+        return stored
+    # ``isin`` would take several calls to the JVM for each day.
+    is_quiet = F.expr(f"unix_date({DATE}) IN ({', '.join(map(str, sorted(quiet)))})")
+    screened = materialize(KeyScreen.narrow(stored.where(is_quiet), incoming.where(is_quiet).select(*KEY)))
+    return stored.where(~is_quiet).unionByName(screened)
+
+
 class KeyScreen:
     """A Bloom filter of sample keys, stored as a table of 64-bit words.
 
