@@ -1,12 +1,15 @@
 """Loads and comparisons with the history shuffle, sort and write no more than they need."""
 
+import re
+
 import pytest
 
 from samplewatch.jobs import ingest
 from samplewatch.operators import load
 from samplewatch.operators.sketches import KeyScreen, within_reach
 from samplewatch.schema import BATCH_ID, SITE_NAME, VALUE
-from tests.builders import fields, rows_of, sample, samples_frame, snapshots_frame
+from samplewatch.sources import csv_blocks, csv_files
+from tests.builders import csv_body, fields, rows_of, sample, samples_frame, snapshots_frame
 
 # A well-filled day, and a snapshot that has only two late samples of it: one stored and one new.
 OLD_DAY = [sample(0, 1.0, site=str(site)) for site in range(500)]
@@ -41,3 +44,25 @@ def test_screening_keeps_every_copy_of_a_shared_key_on_quiet_and_busy_days(spark
     shared = [sample(on, 5.0 + on, site="shared") for on in (0, 1)]
     kept = within_reach(samples_frame(spark, OLD_DAY + shared * 2), samples_frame(spark, shared * 3))
     assert rows_of(kept.where(f"{SITE_NAME} = 'shared'"), VALUE) == [(5.0,), (5.0,), (6.0,), (6.0,)]
+
+
+def test_the_text_of_a_file_is_never_shuffled(spark, tmp_path, monkeypatch, capsys):
+    def explaining(rows, *rest, materialize=csv_blocks.materialize):
+        rows.explain("formatted")
+        return materialize(rows, *rest)
+
+    monkeypatch.setattr(csv_blocks, "materialize", explaining)
+    (tmp_path / "1.csv").write_text(csv_body(fields(0, str(number)) for number in range(1, 12_001)))
+    records = csv_files.split_files(csv_files.list_loads(spark, str(tmp_path))).where("record_no > 0")
+    records.explain("formatted")
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput (.*)", capsys.readouterr().out, re.MULTILINE)
+    assert not [columns for columns in shuffled if re.search("text#|buf#", columns)]
+    assert rows_of(records, "record_no", VALUE) == [(number, str(number)) for number in range(1, 12_001)]
+
+
+def test_blocks_keep_bytes_that_are_not_utf8(spark, tmp_path):
+    # Deliberately corrupted text, made up for the test.
+    body = b"a,\xff\xfe\n\n\xc3,b"
+    (tmp_path / "1.csv").write_bytes(body)
+    blocks = csv_blocks.read_blocks(spark, [str(tmp_path / "1.csv")])
+    assert rows_of(blocks.select(blocks.text.cast("binary"))) == [(body,)]
