@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from samplewatch.functions.times import day_set, month_of
 from samplewatch.operators import constraints, decode, load
+from samplewatch.operators.dealing import BOUNDED_SPLITS
 from samplewatch.operators.sketches import within_reach
 from samplewatch.operators.skew import join_lookup
 from samplewatch.schema import (
@@ -25,6 +26,7 @@ from samplewatch.schema import (
     REJECTS,
     SAMPLE_COLUMNS,
 )
+from samplewatch.session import temporary_defaults
 from samplewatch.sources import csv_files
 from samplewatch.sources.batches import BatchFolder, StagedBatch
 from samplewatch.sources.csv_text import BAD_HEADER, NO_BODY
@@ -78,7 +80,7 @@ def stage_loads(
     """
     batch = history.stage()
     finished = history.loads().select(*LOAD)
-    with temporary_tables(history.spark):
+    with temporary_tables(history.spark), temporary_defaults(history.spark, BOUNDED_SPLITS):
         records = decoded.where(~history.is_retracted()) if again else join_lookup(decoded, finished, LOAD, "left_anti")
         if on_storage:
             extent = measure(records, **_extent())

@@ -18,6 +18,9 @@ USUAL_ROWS = 250_000
 MOST_ROWS = 2_000_000
 # Up to this many tasks Spark writes a shuffle without buffering it, so tasks grow before their number passes it.
 UNBUFFERED_TASKS = 200
+# Beyond that a shuffle buffers its whole input split, and so does any write by month. These settings keep a split
+# of samples near ``MOST_ROWS``. A split is made of whole row groups, so they limit those as well.
+BOUNDED_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m", "parquet.block.row.count.limit": str(MOST_ROWS // 4)}
 
 
 def deal(rows: DataFrame, count: int, by: Sequence[str] = SITE_SERIES) -> DataFrame:

@@ -3,9 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from samplewatch.jobs import ingest
-from samplewatch.operators import load
+from samplewatch.operators import dealing, load
 from samplewatch.operators.sketches import KeyScreen, within_reach
 from samplewatch.schema import BATCH_ID, SITE_NAME, VALUE
 from samplewatch.sources import csv_blocks, csv_files
@@ -66,3 +67,20 @@ def test_blocks_keep_bytes_that_are_not_utf8(spark, tmp_path):
     (tmp_path / "1.csv").write_bytes(body)
     blocks = csv_blocks.read_blocks(spark, [str(tmp_path / "1.csv")])
     assert rows_of(blocks.select(blocks.text.cast("binary"))) == [(body,)]
+
+
+def test_a_load_reads_its_decoded_records_in_bounded_splits(spark, history, monkeypatch):
+    largest, settle = [], load.settle
+
+    def watching(samples, *rest):
+        largest.append(samples.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return settle(samples, *rest)
+
+    monkeypatch.setattr(load, "settle", watching)
+    monkeypatch.setitem(dealing.BOUNDED_SPLITS, "spark.sql.files.maxPartitionBytes", "2k")
+    monkeypatch.setitem(dealing.BOUNDED_SPLITS, "parquet.block.row.count.limit", "100")
+    records = snapshots_frame(spark, {1: [fields(0, str(site / 7), site=str(site)) for site in range(1000)]})
+    ingest.load_snapshots(history, records.coalesce(1))
+    assert largest[0] <= 200
+    assert history.samples().count() == 1000
+    assert not any(spark.conf.get(name, None) for name in dealing.BOUNDED_SPLITS)
