@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,3 +85,15 @@ def test_a_load_reads_its_decoded_records_in_bounded_splits(spark, history, monk
     assert largest[0] <= 200
     assert history.samples().count() == 1000
     assert not any(spark.conf.get(name, None) for name in dealing.BOUNDED_SPLITS)
+
+
+def test_only_the_scratch_copy_of_the_records_is_compressed_tightly(spark, history, monkeypatch):
+    def codecs(table):
+        written = (pq.read_metadata(file) for file in table.inputFiles())
+        return {file.row_group(0).column(0).compression for file in written if file.num_rows}
+
+    found, settle = [], load.settle
+    monkeypatch.setattr(load, "settle", lambda samples, *rest: found.append(codecs(samples)) or settle(samples, *rest))
+    ingest.load_snapshots(history, snapshots_frame(spark, {1: LATE}))
+    assert found == [{"ZSTD"}]
+    assert codecs(history.samples()) == {"SNAPPY"}
