@@ -14,9 +14,10 @@ class ConstraintViolation(ValueError):
 def enforce(samples: DataFrame) -> None:
     """Raise ``ConstraintViolation`` unless ``samples`` keep all three rules."""
     has_null = F.greatest(*map(F.isnull, SAMPLE_COLUMNS))
-    keys = deal(samples, samples.count()).groupBy(*KEY).agg(
-        F.bool_or(has_null).alias("null"),
-        F.bool_or(F.isnan(VALUE)).alias("nan"),
+    flags = samples.select(*KEY, has_null.alias("has_null"), F.isnan(VALUE).alias("is_nan"))
+    keys = deal(flags, samples.count()).groupBy(*KEY).agg(
+        F.bool_or("has_null").alias("null"),
+        F.bool_or("is_nan").alias("nan"),
         (F.count("*") > 1).alias("repeated"),
     )
     counts = keys.agg(*(F.count_if(rule).alias(rule) for rule in ("null", "nan", "repeated"))).first()

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from samplewatch.jobs import ingest
-from samplewatch.operators import dealing, load
+from samplewatch.operators import constraints, dealing, load
 from samplewatch.operators.sketches import KeyScreen, within_reach
-from samplewatch.schema import BATCH_ID, SITE_NAME, VALUE
+from samplewatch.schema import BATCH_ID, KEY, SAMPLE_COLUMNS, SITE_NAME, VALUE
 from samplewatch.sources import csv_blocks, csv_files
 from tests.builders import csv_body, fields, rows_of, sample, samples_frame, snapshots_frame
 
@@ -97,3 +97,12 @@ def test_only_the_scratch_copy_of_the_records_is_compressed_tightly(spark, histo
     ingest.load_snapshots(history, snapshots_frame(spark, {1: LATE}))
     assert found == [{"ZSTD"}]
     assert codecs(history.samples()) == {"SNAPPY"}
+
+
+def test_the_rules_are_checked_without_shuffling_the_readings(spark, monkeypatch):
+    shuffled, deal = [], constraints.deal
+    monkeypatch.setattr(constraints, "deal", lambda rows, count: shuffled.extend(rows.columns) or deal(rows, count))
+    samples = samples_frame(spark, [sample(0, None), sample(1, float("nan")), sample(2, 1.0), sample(2, 2.0)])
+    with pytest.raises(constraints.ConstraintViolation, match="1 keys have a null, 1 have NaN and 1 are repeated"):
+        constraints.enforce(samples)
+    assert set(shuffled) & set(SAMPLE_COLUMNS) == set(KEY)
