@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from samplewatch.operators.dealing import BOUNDED_SPLITS
 from samplewatch.session import STORAGE_DEFAULTS, fixed_partitions, temporary_defaults
 from samplewatch.sources import files
 from samplewatch.sources.keyed_table import KeyedTable
@@ -25,6 +26,9 @@ STATE_DEFAULTS = {
 }
 
 _ARRIVAL = "arrival"
+# Spark sorts all of a task's rows by their folder unless it may keep more files open than there are folders.
+# A micro-batch goes to one folder of the inbox.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
 
 
 def append_to_table(stream: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -45,7 +49,8 @@ def take_from_inbox(stream: DataFrame, folder: str, bookmark: str | None) -> tup
     A bookmark is the newest micro-batch taken and their number. Should the clock have gone back, the
     two disagree and all rows are returned, so the caller must be able to take a row twice.
     """
-    inbox = append_to_table(stream.withColumn(_ARRIVAL, arrival()), folder, partition_by=[_ARRIVAL])
+    with temporary_defaults(stream.sparkSession, {**_UNSORTED_WRITE, **BOUNDED_SPLITS}):
+        inbox = append_to_table(stream.withColumn(_ARRIVAL, arrival()), folder, partition_by=[_ARRIVAL])
     arrivals = [int(name.partition("=")[2]) for name in files.list_names(stream.sparkSession, f"{folder}/table")]
     newest, taken = map(int, (bookmark or "0 0").split())
     if sum(earlier <= newest for earlier in arrivals) == taken:

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from samplewatch.operators import constraints, dealing, load
 from samplewatch.operators.sketches import KeyScreen, within_reach
 from samplewatch.schema import BATCH_ID, KEY, SAMPLE_COLUMNS, SITE_NAME, VALUE
 from samplewatch.sources import csv_blocks, csv_files
+from samplewatch.streaming.runs import take_from_inbox
 from tests.builders import csv_body, fields, rows_of, sample, samples_frame, snapshots_frame
 
 # A well-filled day, and a snapshot that has only two late samples of it: one stored and one new.
@@ -106,3 +108,17 @@ def test_the_rules_are_checked_without_shuffling_the_readings(spark, monkeypatch
     with pytest.raises(constraints.ConstraintViolation, match="1 keys have a null, 1 have NaN and 1 are repeated"):
         constraints.enforce(samples)
     assert set(shuffled) & set(SAMPLE_COLUMNS) == set(KEY)
+
+
+def test_a_task_writes_to_the_inbox_before_it_has_read_all_its_rows(spark, tmp_path):
+    def with_files_so_far(batches):
+        for batch in batches:
+            begun = len(list(tmp_path.glob("stream/table/*/*.parquet")))
+            # The padding fills the buffers on the way back, so this can't run far ahead of the writer.
+            yield pa.record_batch({"begun": [begun] * len(batch), "padding": ["x" * 500] * len(batch)})
+
+    spark.range(150_000, numPartitions=1).write.parquet(str(tmp_path / "landing"))
+    stream = spark.readStream.schema("id long").parquet(str(tmp_path / "landing"))
+    watched = stream.mapInArrow(with_files_so_far, "begun long, padding string")
+    inbox, _ = take_from_inbox(watched, str(tmp_path / "stream"), None)
+    assert tuple(inbox.agg(F.count("*"), F.max("begun")).first()) == (150_000, 1)
