@@ -86,6 +86,12 @@ def decode_split(split: DataFrame) -> DataFrame:
     return decode(records).withColumns(only_for_records).drop("well_formed")
 
 
+def keys(records: DataFrame) -> DataFrame:
+    """The sample key of each text record as ``decode`` gives it, without parsing the other fields."""
+    names = (F.coalesce(name, F.lit("")).alias(name) for name in SITE_SERIES)
+    return records.select(parse_date(F.col(DATE)).alias(DATE), *names)
+
+
 def is_valid() -> Column:
     """Whether a decoded row is a record that can be stored."""
     return F.isnull(REASON) & F.isnotnull(RECORD_ID)

@@ -11,6 +11,7 @@ from samplewatch.operators import decode
 from samplewatch.operators.dealing import deal
 from samplewatch.operators.extracts import on_days_of
 from samplewatch.operators.load import first_per_load
+from samplewatch.operators.sketches import within_reach
 from samplewatch.operators.skew import join_lookup
 from samplewatch.schema import DATE, KEY, POLL, REASON, RECORD_ID, SAMPLE_COLUMNS, VALUE
 from samplewatch.sources.scratch import materialize
@@ -82,7 +83,7 @@ def withdrawn(records: DataFrame, stored: DataFrame) -> DataFrame:
     )
     return (
         careers.where(F.col("last_poll") < records.agg(F.max(POLL)).scalar())
-        .join(on_days_of(records, stored).select(*KEY, F.lit(True).alias("in_history")), list(KEY), "left")
+        .join(_counterparts(records, stored.select(*KEY)).withColumn("in_history", F.lit(True)), list(KEY), "left")
         .fillna(False, "in_history")
     )
 
@@ -134,6 +135,12 @@ def corrections(listed: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
+def _counterparts(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored rows that the feed may list, ready for a join by key."""
+    # Without the hint, Spark would judge them by their compressed size and might broadcast them.
+    return within_reach(on_days_of(records, stored), decode.keys(records)).hint("merge")
+
+
 def _with_neighbours(records: DataFrame) -> DataFrame:
     """Each listing with the polls just before and after it, and what those list for its key."""
     # This window has one row per snapshot.

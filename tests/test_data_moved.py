@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from samplewatch.jobs import ingest
-from samplewatch.operators import constraints, dealing, load
+from samplewatch.operators import constraints, dealing, load, revisions
 from samplewatch.operators.sketches import KeyScreen, within_reach
 from samplewatch.schema import BATCH_ID, KEY, SAMPLE_COLUMNS, SITE_NAME, VALUE
 from samplewatch.sources import csv_blocks, csv_files
@@ -122,3 +122,14 @@ def test_a_task_writes_to_the_inbox_before_it_has_read_all_its_rows(spark, tmp_p
     watched = stream.mapInArrow(with_files_so_far, "begun long, padding string")
     inbox, _ = take_from_inbox(watched, str(tmp_path / "stream"), None)
     assert tuple(inbox.agg(F.count("*"), F.max("begun")).first()) == (150_000, 1)
+
+
+def rows_read_for(result):
+    return sum(pq.read_metadata(file).num_rows for file in result.inputFiles())
+
+
+def test_withdrawn_samples_meet_only_the_screened_rows_of_a_quiet_day(spark):
+    records = snapshots_frame(spark, {1: [*LATE, fields(0, "4", site=None)], 2: [fields(9, "1")]})
+    withdrawn = revisions.withdrawn(records, samples_frame(spark, [*OLD_DAY, sample(0, 1.0, site="")]))
+    assert rows_read_for(withdrawn) == 2
+    assert rows_of(withdrawn, SITE_NAME, "in_history") == [("", True), ("7", True), ("late", False)]
