@@ -61,8 +61,7 @@ def ignored(records: DataFrame, stored: DataFrame) -> DataFrame:
         .agg(F.max_by(VALUE, POLL).alias("published_value"), F.max(POLL).alias("published_poll"))
     )
     return (
-        on_days_of(records, stored)
-        .select(*KEY, F.col(VALUE).alias("stored_value"))
+        _counterparts(records, stored.select(*KEY, F.col(VALUE).alias("stored_value")))
         .join(published, list(KEY))
         .where(F.col("published_value") != F.col("stored_value"))
         .withColumn("difference", F.col("published_value") - F.col("stored_value"))

@@ -133,3 +133,9 @@ def test_withdrawn_samples_meet_only_the_screened_rows_of_a_quiet_day(spark):
     withdrawn = revisions.withdrawn(records, samples_frame(spark, [*OLD_DAY, sample(0, 1.0, site="")]))
     assert rows_read_for(withdrawn) == 2
     assert rows_of(withdrawn, SITE_NAME, "in_history") == [("", True), ("7", True), ("late", False)]
+
+
+def test_ignored_revisions_meet_only_the_screened_rows_of_a_quiet_day(spark):
+    ignored = revisions.ignored(snapshots_frame(spark, {1: LATE}), samples_frame(spark, OLD_DAY))
+    assert rows_read_for(ignored) == 1
+    assert rows_of(ignored, SITE_NAME, "stored_value", "published_value") == [("7", 1.0, 2.0)]
