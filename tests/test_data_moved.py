@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from samplewatch.jobs import ingest
 from samplewatch.operators import constraints, dealing, load, revisions
 from samplewatch.operators.sketches import KeyScreen, within_reach
+from samplewatch.plans.catalog import all_queries
 from samplewatch.schema import BATCH_ID, KEY, SAMPLE_COLUMNS, SITE_NAME, VALUE
 from samplewatch.sources import csv_blocks, csv_files
 from samplewatch.streaming.runs import take_from_inbox
@@ -139,3 +140,16 @@ def test_ignored_revisions_meet_only_the_screened_rows_of_a_quiet_day(spark):
     ignored = revisions.ignored(snapshots_frame(spark, {1: LATE}), samples_frame(spark, OLD_DAY))
     assert rows_read_for(ignored) == 1
     assert rows_of(ignored, SITE_NAME, "stored_value", "published_value") == [("7", 1.0, 2.0)]
+
+
+@pytest.fixture
+def late_dir(spark, tmp_path):
+    samples_frame(spark, OLD_DAY).write.parquet(str(tmp_path / "wastewater_samples.parquet"))
+    snapshots_frame(spark, {1: LATE}).write.parquet(str(tmp_path / "feed_records.parquet"))
+    return str(tmp_path)
+
+
+def test_a_screened_load_still_counts_the_stored_key_as_skipped(spark, late_dir, stored_keys):
+    stats = all_queries()["ingest_stats"](spark, late_dir)
+    assert stored_keys == [1]
+    assert rows_of(stats, "total", "inserted", "skipped", "history_rows") == [(2, 1, 1, 501)]
