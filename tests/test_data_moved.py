@@ -153,3 +153,9 @@ def test_a_screened_load_still_counts_the_stored_key_as_skipped(spark, late_dir,
     stats = all_queries()["ingest_stats"](spark, late_dir)
     assert stored_keys == [1]
     assert rows_of(stats, "total", "inserted", "skipped", "history_rows") == [(2, 1, 1, 501)]
+
+
+def test_the_latest_two_still_come_from_the_whole_history_after_a_screened_load(spark, late_dir, stored_keys):
+    latest = all_queries()["refresh_latest_two"](spark, late_dir)
+    assert stored_keys == [1]
+    assert rows_of(latest, "row_num", SITE_NAME) == [(1, "0"), (2, "1")]
