@@ -159,3 +159,9 @@ def test_the_latest_two_still_come_from_the_whole_history_after_a_screened_load(
     latest = all_queries()["refresh_latest_two"](spark, late_dir)
     assert stored_keys == [1]
     assert rows_of(latest, "row_num", SITE_NAME) == [(1, "0"), (2, "1")]
+
+
+def test_the_everyday_run_screens_the_history_and_adds_the_late_sample(spark, late_dir, stored_keys):
+    added = all_queries()["ingest_snapshot"](spark, late_dir)
+    assert stored_keys == [1]
+    assert rows_of(added, SITE_NAME, VALUE) == [("late", 3.0)]
