@@ -6,6 +6,7 @@ from pyspark.sql.types import LongType, StructType
 
 from samplewatch.functions.times import around_days, day_set, month_of
 from samplewatch.operators import constraints, revisions
+from samplewatch.operators.dealing import BOUNDED_SPLITS
 from samplewatch.operators.ranking import latest_k
 from samplewatch.operators.skew import join_lookup
 from samplewatch.schema import (
@@ -20,6 +21,7 @@ from samplewatch.schema import (
     SITE,
     VALUE,
 )
+from samplewatch.session import temporary_defaults
 from samplewatch.sources.batches import StagedBatch
 from samplewatch.sources.history import COMPACTED_PART, MONTH, History
 from samplewatch.sources.keyed_table import KeyedTable
@@ -29,6 +31,8 @@ from samplewatch.sources.tables import read_parquet
 _NO_POLL_YET = -(2**63)
 _POLLS = StructType().add(POLL, LongType())
 _SIZE = StructType().add("samples", LongType())
+# A load leaves many small files. Every task that ranks them passes on two rows per series, so they should share tasks.
+_PACKED_SPLITS = {"spark.sql.files.openCostInBytes": "256k"}
 
 
 def compact(history: History) -> None:
@@ -73,10 +77,12 @@ def latest_two_table(spark: SparkSession, path: str) -> KeyedTable:
 def refresh_latest_two(table: KeyedTable, history: History) -> None:
     """Build the table on first use and after a retraction. Otherwise read only the samples added since."""
     merged, version = table.progress(), history.version()
-    if merged is None or history.retractions(merged, version):
-        table.replace(latest_k(history.samples(version), 2), version)
-    elif merged < version:
-        table.replace(merge_latest_two(table.read(), history.appended(merged, version)), version)
+    # A task sorts its whole split to find the newest samples, and would spill a large one.
+    with temporary_defaults(history.spark, BOUNDED_SPLITS | _PACKED_SPLITS):
+        if merged is None or history.retractions(merged, version):
+            table.replace(latest_k(history.samples(version), 2), version)
+        elif merged < version:
+            table.replace(merge_latest_two(table.read(), history.appended(merged, version)), version)
 
 
 def merge_latest_two(current: DataFrame, added: DataFrame) -> DataFrame:

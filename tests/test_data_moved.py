@@ -7,11 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from samplewatch.jobs import ingest
+from samplewatch.jobs import ingest, upkeep
 from samplewatch.operators import constraints, dealing, load, revisions
 from samplewatch.operators.sketches import KeyScreen, within_reach
 from samplewatch.plans.catalog import all_queries
 from samplewatch.schema import BATCH_ID, KEY, SAMPLE_COLUMNS, SITE_NAME, VALUE
+from samplewatch.session import temporary_defaults
 from samplewatch.sources import csv_blocks, csv_files
 from samplewatch.streaming.runs import take_from_inbox
 from tests.builders import csv_body, fields, rows_of, sample, samples_frame, snapshots_frame
@@ -90,6 +91,28 @@ def test_a_load_reads_its_decoded_records_in_bounded_splits(spark, history, monk
     assert not any(spark.conf.get(name, None) for name in dealing.BOUNDED_SPLITS)
 
 
+def test_the_latest_two_are_built_and_merged_from_bounded_splits(spark, history, tmp_path, monkeypatch):
+    largest, latest_k = [], upkeep.latest_k
+
+    def watching(samples, k):
+        largest.append(samples.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return latest_k(samples, k)
+
+    monkeypatch.setattr(upkeep, "latest_k", watching)
+    monkeypatch.setitem(dealing.BOUNDED_SPLITS, "spark.sql.files.maxPartitionBytes", "1k")
+    table = upkeep.latest_two_table(spark, str(tmp_path / "latest"))
+    for on in (0, 1):
+        samples = samples_frame(spark, [sample(on, on + site / 4, site=str(site)) for site in range(1000)])
+        batch = history.stage()
+        with temporary_defaults(spark, {"parquet.block.row.count.limit": "100"}):
+            ingest.stage_samples(batch, samples.coalesce(1))
+        batch.commit()
+        upkeep.refresh_latest_two(table, history)
+        assert rows_of(table.read(), "row_num", SITE_NAME, VALUE) == [(1, "0", on), (2, "1", on + 0.25)]
+    assert max(largest) <= 200
+    assert not any(spark.conf.get(name, None) for name in dealing.BOUNDED_SPLITS)
+
+
 def test_only_the_scratch_copy_of_the_records_is_compressed_tightly(spark, history, monkeypatch):
     def codecs(table):
         written = (pq.read_metadata(file) for file in table.inputFiles())
