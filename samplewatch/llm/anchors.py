@@ -13,14 +13,14 @@ from samplewatch.llm.arrays import Ragged, is_first_of_run, lists_by_row, record
 from samplewatch.llm.columns import SPANS
 
 # Positions count bytes from the start of the text.
-ANCHORED = f"segments array<struct<hash: long, start: int, anchor: int, end: int>>, periodic {SPANS}"
+ANCHORED = f"length int, segments array<struct<hash: long, start: int, anchor: int, end: int>>, periodic {SPANS}"
 
 _WINDOWS_AT_ONCE = 1 << 15
 _BASE = 0x9E3779B97F4A7C15
 
 
 def find_segments(texts: Ragged, window: int, gram: int) -> pa.Array:
-    """Each text's segments, and its periodic stretches, which are repeats within themselves.
+    """Each text's length, its segments, and its periodic stretches, which are repeats within themselves.
 
     A periodic stretch has a segment for every period. All but the first are left out, since their
     windows are known to be repeated and have an equal in the first period.
@@ -46,7 +46,8 @@ def find_segments(texts: Ragged, window: int, gram: int) -> pa.Array:
 
     segments = {"start": starts[is_needed], "anchor": anchors[is_needed], "end": ends[is_needed]}
     periodic = dict(zip(("start", "end"), np.array(stretches, np.int64).reshape(-1, 2).T))
-    return records(segments=by_text(segments, hash=hashes[is_needed]), periodic=by_text(periodic))
+    lengths = texts.lengths.astype(np.int32)
+    return records(length=lengths, segments=by_text(segments, hash=hashes[is_needed]), periodic=by_text(periodic))
 
 
 def _segments(texts: Ragged, window: int, gram: int) -> np.ndarray:

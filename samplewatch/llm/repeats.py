@@ -8,10 +8,14 @@ the reversed prefixes that end there. A window is repeated if another segment sh
 An anchor with too many segments for one task, as in a passage that millions of documents share, isn't
 sorted. Its segments are searched again as texts of their own, in which equal ones collapse and the
 others get longer anchors. In the end an anchor is a whole window, so this stops, and loses nothing.
+
+A passage of many short words can have too few bytes to be removed. The same jobs find those in texts whose
+words were replaced by their hashes, where a window of a fixed size holds a fixed number of words.
 """
 
-from collections.abc import Iterator
-from functools import partial, reduce
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -23,10 +27,13 @@ from samplewatch.llm.anchors import ANCHORED, find_segments
 from samplewatch.llm.arrays import Ragged, bytes_of, ranges, runs_of_size, whole_groups
 from samplewatch.llm.columns import digest, gaps, let, map_texts, merge_spans, or_empty, row_digest, span
 from samplewatch.llm.suffix_sort import sort_suffixes
+from samplewatch.llm.words import word_hashes
 from samplewatch.operators.skew import broadcast_if_small, join_lookup
 from samplewatch.sources.scratch import materialize, materialize_measured, temporary_tables
 
 MIN_LENGTH = 400
+# A repeat of over fifty words is a passage, however few bytes it has.
+PASSAGE_WORDS = 51
 # The most segments of one anchor that are sorted together.
 MAX_GROUP = 2048
 
@@ -35,80 +42,143 @@ _NARROWING = 8
 _BYTES_SORTED_AT_ONCE = 1 << 20
 
 
-def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_group: int = MAX_GROUP) -> DataFrame:
+@dataclass(frozen=True)
+class _Search:
+    """A search for repeats of ``length`` units, each of ``width`` bytes once a text has passed through ``encode``."""
+
+    name: str
+    length: int
+    width: int = 1
+    encode: Callable[[Ragged], Ragged] | None = None
+
+    @property
+    def window(self) -> int:
+        return self.length * self.width
+
+    @property
+    def is_own(self) -> Column:
+        return F.col("search") == self.name
+
+    def in_units(self, part: Column) -> Column:
+        """The whole units in a span of bytes. A match may reach a few bytes into a unit that differs."""
+        return span(F.ceil(part["start"] / self.width), F.floor(part["end"] / self.width))
+
+    def encoded(self, data: Column) -> Column:
+        """The data, encoded in the rows of this search. That of other rows isn't sent to Python."""
+
+        def as_binary(texts: Ragged) -> pa.Array:
+            return pa.array([text.tobytes() for text in self.encode(texts)], pa.binary())
+
+        return F.when(self.is_own, map_texts(as_binary, F.when(self.is_own, data), "binary")).otherwise(data)
+
+
+def remove_repeats(
+    docs: DataFrame, min_length: int = MIN_LENGTH, max_group: int = MAX_GROUP, passage_words: int | None = None
+) -> DataFrame:
     """Cut out each UTF-8 byte that lies in a string of ``min_length`` bytes which also starts elsewhere.
 
     All occurrences go, in the same document too, and they may overlap. None crosses documents. For each
     row the result has ``doc_id``, ``n_bytes``, the maximal ``spans`` of bytes removed, the ``kept`` bytes,
     and those as ``text``, where a character that was cut in two reads as U+FFFD.
 
+    With ``passage_words`` it also has ``passages``: the maximal spans of words, counted from 0, that lie in
+    a run of so many words which also starts elsewhere in the input. They don't affect what is removed. Words
+    are split at any ASCII white space, and compared by a 64-bit hash with A to Z lowered.
+
     A null text is an empty one. Every row gets a result, even if its id is null or repeated; a repeated
     row is a copy like any other. Other columns are ignored. ``max_group`` doesn't affect the result.
     """
     if min_length < 1:
         raise ValueError("min_length must be at least one byte.")
+    searches = [_Search("spans", min_length)]
+    if passage_words is not None:
+        if passage_words < 1:
+            raise ValueError("passage_words must be at least one word.")
+        searches.append(_Search("passages", passage_words, width=8, encode=_hash_words))
+    names = [search.name for search in searches]
     data = or_empty("text").cast("binary").alias("data")
     docs = docs.select("doc_id", row_digest(F.col("doc_id"), F.col("text")).alias("document"), data)
     with temporary_tables(docs.sparkSession) as keep:
-        pieces = docs.select("document", F.lit(0).alias("offset"), "data").where(F.length("data") >= min_length)
-        found = reduce(DataFrame.union, _repeated_spans(pieces, min_length, max_group))
-        spans = keep(found.groupBy("document").agg(merge_spans(F.collect_set("span")).alias("spans")))
+        pieces = docs.select(F.lit(names).alias("searches"), "document", F.lit(0).alias("offset"), "data")
+        found = reduce(DataFrame.union, _repeated_spans(pieces, searches, max_group))
+        own = (F.collect_set(F.when(search.is_own, search.in_units(F.col("span")))) for search in searches)
+        spans = keep(found.groupBy("document").agg(*map(merge_spans, own)).toDF("document", *names))
 
     def remainder(data: Column) -> Column:
         parts = F.transform(gaps(F.col("spans"), F.length(data)), lambda gap: _cut(data, gap).cast("string"))
         return F.array_join(parts, "").cast("binary")
 
     marked = docs.join(broadcast_if_small(spans), "document", "left")
-    marked = marked.withColumn("spans", F.coalesce("spans", F.array()))
+    marked = marked.withColumns({name: F.coalesce(name, F.array()) for name in names})
     n_bytes, kept = F.length("data").cast("long").alias("n_bytes"), let(F.col("data"), remainder).alias("kept")
     text = F.make_valid_utf8(F.col("kept").cast("string"))
-    return marked.select("doc_id", n_bytes, "spans", kept).withColumn("text", text)
+    return marked.select("doc_id", n_bytes, *names, kept).withColumn("text", text)
+
 
+def _hash_words(texts: Ragged) -> Ragged:
+    words = word_hashes(texts)
+    return Ragged(words.values.view(np.uint8), words.offsets * words.values.itemsize)
 
-def _repeated_spans(pieces: DataFrame, window: int, max_group: int) -> Iterator[DataFrame]:
-    """Tables of ``document`` and ``span`` that together cover the repeated windows of all pieces.
 
-    A piece is some ``data`` at an ``offset`` in a ``document``. No window may lie in two pieces.
+def _repeated_spans(pieces: DataFrame, searches: list[_Search], max_group: int) -> Iterator[DataFrame]:
+    """Tables of ``search``, ``document`` and ``span`` that together cover the repeated windows of all pieces.
+
+    A piece is some ``data`` at an ``offset`` in a ``document``, with the names of the ``searches`` that it is
+    part of. No window may lie in two pieces of one search.
     """
-    places = window - window // 6
+    shortest = min(search.window for search in searches)
+    places = shortest - shortest // 6
     while True:
-        anchored = _anchor(pieces, window, gram=window - max(places, 1) + 1)
+        anchored = _anchor(pieces, searches, max(places, 1))
         whole = F.array(span(F.lit(0), F.col("length")))
         evident = anchored.select("*", F.inline(F.when(F.col("has_copy"), whole).otherwise(F.col("periodic"))))
-        offset = F.col("offset")
-        yield evident.select("document", span(offset + F.col("start"), offset + F.col("end")).alias("span"))
+        start, end = F.col("offset") + F.col("start"), F.col("offset") + F.col("end")
+        yield evident.select("search", "document", span(start, end).alias("span"))
 
         # After a search by whole windows, all that can still crowd an anchor are collisions of its hash.
         is_crowded = (F.col("count") > max_group) & F.lit(places > 0)
-        segments, measured = materialize_measured(_shared_segments(pieces, anchored), crowded=F.count_if(is_crowded))
-        yield _sort_groups(segments.where(~is_crowded), window)
+        shared = _shared_segments(pieces, anchored, searches)
+        segments, measured = materialize_measured(shared, crowded=F.count_if(is_crowded))
+        for search in searches:
+            own = segments.where(search.is_own & ~is_crowded).drop("search")
+            yield _sort_groups(own, search.window).select(F.lit(search.name).alias("search"), "*")
         if not measured["crowded"]:
             return
-        pieces = segments.where(is_crowded).select("document", "offset", "data")
+        pieces = segments.where(is_crowded).select(F.array("search").alias("searches"), "document", "offset", "data")
+        searches = [replace(search, encode=None) for search in searches]
         places = max(places // _NARROWING, 1) if places > 1 else 0
 
 
-def _anchor(pieces: DataFrame, window: int, gram: int) -> DataFrame:
+def _anchor(pieces: DataFrame, searches: list[_Search], places: int) -> DataFrame:
     """Each piece's segments and periodic stretches, and whether it ``has_copy``. One copy stands for all."""
-    data = F.col("data")
-    found = map_texts(partial(find_segments, window=window, gram=gram), data, ANCHORED)
-    described = pieces.withColumns({"length": F.length(data), "content": digest(data), "found": found}).drop("data")
+    described = reduce(DataFrame.union, (_describe(pieces, search, places) for search in searches))
     described = materialize(described.withColumn("number", F.monotonically_increasing_id()))
-    copies = described.groupBy("content").agg(F.count("*").alias("count"), F.min("number").alias("first"))
+    key = ["search", "content"]
+    copies = described.groupBy(*key).agg(F.count("*").alias("count"), F.min("number").alias("first"))
     has_copy = F.isnotnull("first")
     segments = F.when(~has_copy | (F.col("first") == F.col("number")), F.col("found.segments"))
-    return materialize(
-        join_lookup(described, materialize(copies.where(F.col("count") > 1).drop("count")), ["content"], "left").select(
-            "document", "offset", "length", has_copy.alias("has_copy"), "found.periodic", segments.alias("segments")
-        )
-    )
+    joined = join_lookup(described, materialize(copies.where(F.col("count") > 1).drop("count")), key, "left")
+    joined = joined.withColumns({"has_copy": has_copy, "periodic": F.col("found.periodic"), "segments": segments})
+    return materialize(joined.select("search", "document", "offset", "length", "has_copy", "periodic", "segments"))
+
+
+def _describe(pieces: DataFrame, search: _Search, places: int) -> DataFrame:
+    """The pieces of a search that hold a window, with what was ``found`` in their data instead of that data."""
+
+    def find(texts: Ragged) -> pa.Array:
+        return find_segments(search.encode(texts) if search.encode else texts, search.window, gram)
+
+    data, gram = F.col("data"), search.window - places + 1
+    columns = {"search": F.lit(search.name), "content": digest(data), "found": map_texts(find, data, ANCHORED)}
+    described = pieces.where(F.array_contains("searches", search.name)).withColumns(columns).drop("searches", "data")
+    return described.withColumn("length", F.col("found.length")).where(F.col("length") >= search.window)
 
 
-def _shared_segments(pieces: DataFrame, anchored: DataFrame) -> DataFrame:
+def _shared_segments(pieces: DataFrame, anchored: DataFrame, searches: list[_Search]) -> DataFrame:
     """The segments whose anchor's ``hash`` has a ``count`` above one, as pieces that know their ``anchor``."""
-    segments = anchored.select("document", "offset", F.inline("segments"))
+    segments = anchored.select("search", "document", "offset", F.inline("segments"))
     shared = materialize(segments.groupBy("hash").count().where(F.col("count") > 1))
-    wanted = join_lookup(segments, shared, ["hash"]).groupBy("document", "offset")
+    wanted = join_lookup(segments, shared, ["hash"]).groupBy("search", "document", "offset")
     segment = F.struct("hash", "count", "start", "anchor", "end")
     wanted = materialize(wanted.agg(F.collect_list(segment).alias("wanted")))
 
@@ -121,8 +191,13 @@ def _shared_segments(pieces: DataFrame, anchored: DataFrame) -> DataFrame:
             _cut(data, segment).alias("data"),
         )
 
+    pieces = pieces.join(broadcast_if_small(wanted), ["document", "offset"])
+    pieces = pieces.where(F.array_contains("searches", F.col("search")))
+    for search in searches:
+        if search.encode:
+            pieces = pieces.withColumn("data", search.encoded(F.col("data")))
     cut_out = let(F.col("data"), lambda data: F.transform("wanted", lambda segment: as_piece(data, segment)))
-    return pieces.join(broadcast_if_small(wanted), ["document", "offset"]).select("document", F.inline(cut_out))
+    return pieces.select("search", "document", F.inline(cut_out))
 
 
 def _cut(data: Column, part: Column) -> Column:
